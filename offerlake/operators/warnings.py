@@ -1,0 +1,177 @@
+"""Data-quality findings that deserve a look but do not block Gold."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from offerlake.frames import union_all
+from offerlake.functions.labels import MODES
+from offerlake.functions.lists import is_empty
+from offerlake.functions.text import city_key
+from offerlake.operators.dimensions import PATTERN_DIMENSIONS, Dimensions
+from offerlake.operators.ordering import with_position
+from offerlake.operators.silver import Silver
+from offerlake.portals import Portal, RawTables, union_portals
+
+SALARY_FIELDS = ("contract_type", "salary_min", "salary_max", "currency", "period", "salary_type")
+
+
+def missing_fields(raw: RawTables) -> DataFrame:
+    """Raw rows that lack mandatory fields, with the names of those fields."""
+
+    def columns(portal: Portal) -> list[Column | str]:
+        names = (F.when(portal.is_missing(field), field) for field in portal.mandatory)
+        missing = F.concat_ws(", ", *names).alias("missing_columns")
+        return ["raw_id", "offer_id", _load_date(), missing]
+
+    return union_portals(raw, columns).where("missing_columns != ''")
+
+
+def duplicate_offers(raw: RawTables) -> DataFrame:
+    """Ids that a portal loaded more than once on one day."""
+    ids = union_portals(raw, lambda _: [_load_date(), "offer_id"])
+    return ids.groupBy(ids.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def unmatched_benefits(silver: Silver, dimensions: Dimensions) -> DataFrame:
+    """Mentions (`cnt`) per day of each benefit wording that no pattern covers."""
+    return _unmatched(silver, dimensions, "benefits", "benefit")
+
+
+def unmatched_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
+    """Mentions (`cnt`) per day of each technology name that no pattern covers."""
+    return _unmatched(silver, dimensions, "technologies", "technology")
+
+
+def with_day_rank(counts: DataFrame, name: str) -> DataFrame:
+    """Number each day's unmatched names, the most frequent first."""
+    # Most names occur once, so the opening letters are what divides a day.
+    band = F.struct(-F.col("cnt"), F.substring(name, 1, 2))
+    ranked = with_position(counts, ["offer_date"], band, [name])
+    return ranked.selectExpr("offer_date", name, "cnt", "int(position) AS day_rank")
+
+
+def unmatched_specs(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each offer's specialisation names that are nobody's alias, sorted and joined."""
+    known = F.col("spec_matches.text")
+    unknown = F.filter("specs", lambda name: ~F.array_contains(known, name))
+    return (
+        dimensions.with_matches(offers, "spec")
+        .withColumn("unknown", F.explode(F.array(unknown)))
+        .where("size(unknown) > 0")
+        .selectExpr("offer_id", "offer_date", "array_join(sort_array(unknown), ', ') AS spec")
+    )
+
+
+def unknown_labels(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Contracts, levels and work modes that the dimensions do not know, and null levels."""
+    lists = offers.selectExpr(
+        "offer_id",
+        "offer_date",
+        "stack(3, 'contract', contracts, 'level', levels, 'mode', modes) AS (label_kind, labels)",
+    )
+    kind, label = F.col("label_kind"), F.col("label")
+    is_common_mode = (kind == "mode") & label.isin(*MODES)
+    members = dimensions.members.selectExpr("dim_name AS label_kind", "member_name AS label")
+    return (
+        lists.withColumn("label", F.explode("labels"))
+        .where((kind == "level") | (label.isNotNull() & ~is_common_mode))
+        .join(members, ["label_kind", "label"], "left_anti")
+        .select("offer_id", "offer_date", "label_kind", "label")
+    )
+
+
+def unlabelled_schedules(silver: Silver) -> DataFrame:
+    """One row per null among an offer's schedules."""
+    schedules = silver.children("schedules").where("schedule_name IS NULL")
+    return schedules.select("offer_id", "offer_date", "schedule_name")
+
+
+def incomplete_salaries(silver: Silver, dimensions: Dimensions) -> DataFrame:
+    """Salaries that lack a field or name an unknown contract, with their offer's address."""
+    return (
+        silver.children("salaries")
+        .join(dimensions.ids("contract", "contract_type"), "contract_type", "left")
+        .where(" OR ".join(f"{name} IS NULL" for name in ("d_contract_id", *SALARY_FIELDS)))
+        .select(silver.child_key("salaries"), "offer_id", "offer_date", "url", *SALARY_FIELDS)
+    )
+
+
+def rejected_offers(silver: Silver, dimensions: Dimensions, *, by_city: bool = False) -> DataFrame:
+    """Dated offers that a missing dimension keeps out of the demand fact, or the one by city.
+
+    A gap that the portal itself causes is not flagged: protocol has no specialisations, pracuj
+    and joinit may state none or no contract, and nofluff names contracts only along with pay.
+    """
+    kinds = ("spec", "level", "mode", "contract") + (("location",) if by_city else ())
+    offers = dimensions.with_members(silver.dated().offers, *kinds)
+    portal = F.col("portal")
+    flags = {kind: is_empty(f"{kind}_ids") for kind in kinds}
+    flags["spec"] &= (portal != "protocol") & ~((portal == "pracuj") & is_empty("specs"))
+    flags["contract"] &= ~((portal == "joinit") & is_empty("contracts"))
+
+    header = "offer_id", "offer_date", "portal", "source_offer_id", "url", "title", "company_name"
+    any_flag = " OR ".join(f"missing_{kind}" for kind in kinds)
+    named_flags = F.struct(*(flag.alias(f"missing_{kind}") for kind, flag in flags.items()))
+    suspects = offers.select(*header, F.inline(F.array(named_flags))).where(any_flag)
+
+    # Only the few suspects are joined with the salaries.
+    paid = silver.child_table("salaries").selectExpr("offer_id", "true AS has_pay").distinct()
+    still_missing = F.expr("missing_contract AND (portal != 'nofluff' OR has_pay IS NOT NULL)")
+    return (
+        suspects.join(paid, "offer_id", "left")
+        .withColumn("missing_contract", still_missing)
+        .where(any_flag)
+        .drop("has_pay")
+    )
+
+
+def pattern_coverage(silver: Silver, dimensions: Dimensions) -> DataFrame:
+    """Mentions and spellings per pattern, and how many mentions also match another member."""
+    sources = (
+        ("technology", silver.child_table("technologies").select("technology_name")),
+        ("benefit", silver.child_table("benefits").select("benefit_name")),
+        ("location", silver.child_table("locations").select("city")),
+    )
+    mentions = union_all(
+        rows.toDF("spelling").withColumn("dim_name", F.lit(name)) for name, rows in sources
+    )
+    is_city = F.col("dim_name") == "location"
+    spellings = (
+        mentions.groupBy("dim_name", "spelling")
+        .count()
+        .withColumn("text", F.when(is_city, city_key("spelling")).otherwise(F.lower("spelling")))
+    )
+    # A spelling has at most one row per pattern.
+    same_spelling = Window.partitionBy("dim_name", "spelling")
+    is_shared = F.min("member_id").over(same_spelling) != F.max("member_id").over(same_spelling)
+    coverage = (
+        dimensions.join_terms(spellings)
+        .withColumn("shared", F.when(is_shared, F.col("count")))
+        .groupBy("member_id", "term")
+        .agg(
+            F.sum("count").alias("mentions"),
+            F.count("*").alias("spellings"),
+            F.sum("shared").alias("shared_mentions"),
+        )
+    )
+    patterns = dimensions.terms.where(F.col("dim_name").isin(*PATTERN_DIMENSIONS))
+    return (
+        patterns.select("member_id", "term", "dim_name")
+        .join(coverage, ["member_id", "term"], "left")
+        .withColumnRenamed("term", "pattern")
+        .fillna(0)
+    )
+
+
+def _unmatched(silver: Silver, dimensions: Dimensions, kind: str, dimension: str) -> DataFrame:
+    name = f"{dimension}_name"
+    spellings = dimensions.spellings(silver.child_table(kind), name, dimension)
+    mentions = silver.dated().children(kind).where(F.isnotnull(name))
+    unmatched = mentions.join(spellings, name, "left_anti")
+    return unmatched.groupBy("offer_date", name).agg(F.count("*").alias("cnt"))
+
+
+def _load_date() -> Column:
+    return F.to_date("loaded_at").alias("load_date")
