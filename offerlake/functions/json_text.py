@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.functions.lists import let
+from offerlake.functions.lists import let, literal_map
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_TYPES_BY_OPENING = {
+    '"': "string",
+    "[": "array",
+    "{": "object",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 
 def json_object(text: Column | str, shape: str) -> Column:
     """The text read as a struct or map type, or null unless it is exactly one JSON object.
@@ -20,15 +30,27 @@ def json_object(text: Column | str, shape: str) -> Column:
     return let(pair, lambda elements: F.when(F.size(elements) == 2, F.get(elements, 0)))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    return let(
-        opening,
-        lambda first: F.when(first == '"', "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first != "n", "number")
-        .otherwise("null"),
-    )
+def key_types(text: Column | str) -> Column:
+    """One code per distinct top-level key of a JSON object; null if the text is no object.
+
+    A code is the first character of the key's value followed by the key. `from_json` drops the
+    quotes that tell "1" from 1, so every string, keys included, is first given one to keep.
+    """
+    quoted = F.regexp_replace(text, _JSON_STRING, r'"\\"$1')
+
+    def codes(entries: Column) -> Column:
+        return F.transform(
+            F.array_distinct(F.map_keys(entries)),
+            lambda key: F.overlay(key, F.coalesce(F.substring(entries[key], 1, 1), F.lit("n")), 1),
+        )
+
+    return let(json_object(quoted, "map<string, string>"), codes)
+
+
+def key_and_type(code: str) -> list[Column]:
+    """The `json_key` and `value_type` that a code from `key_types` stands for."""
+    named = literal_map(_TYPES_BY_OPENING)[F.substring(code, 1, 1)]
+    return [
+        F.substr(code, F.lit(2)).alias("json_key"),
+        F.coalesce(named, F.lit("number")).alias("value_type"),
+    ]

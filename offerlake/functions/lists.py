@@ -1,8 +1,8 @@
-"""Helpers for array columns."""
+"""Helpers for array and map columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def is_empty(items: Column | str) -> Column:
     return F.size(or_empty(items)) == 0
 
 
+def literal_map(mapping: Mapping) -> Column:
+    """A small Python mapping as a map column. A key that it lacks gives null."""
+    return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` evaluated once, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.labels import GROSS, HOME_CURRENCY, HOURLY
 from offerlake.functions.lists import let
-from offerlake.functions.text import Rules, first_label, piece
+from offerlake.functions.text import Rules, before, first_label, piece
 from offerlake.schemas import MONEY
 
 # An amount this high is not an hourly rate, whatever the text says.
@@ -45,7 +45,7 @@ class PayFormat:
     def entry(self, index: Column, amounts: Column, terms: Column, contract: Column) -> Column:
         """One pay statement with its amounts read and its wording still to be classified."""
         is_range = amounts.rlike(self.range_pattern)
-        low = F.when(is_range, piece(amounts, self.dash, 1)).otherwise(self._before_sign(amounts))
+        low = F.when(is_range, before(amounts, self.dash)).otherwise(self._before_sign(amounts))
         high = self._before_sign(F.when(is_range, piece(amounts, self.dash, 2)).otherwise(amounts))
         return F.struct(
             index.alias("index"),
@@ -90,7 +90,7 @@ class PayFormat:
         )
 
     def _before_sign(self, text: Column) -> Column:
-        return F.substring_index(text, self.currency_sign, 1) if self.currency_sign else text
+        return before(text, self.currency_sign) if self.currency_sign else text
 
     def _amount(self, text: Column) -> Column:
         number = F.regexp_replace(text, f"[^0-9{self.decimal_mark}]+", "")

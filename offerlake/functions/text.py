@@ -53,9 +53,18 @@ def split_on(text: Column | str, *separators: str) -> Column:
     return F.split(text, "|".join(map(re.escape, separators)))
 
 
+def before(text: Column | str, separator: str) -> Column:
+    """The text up to the first separator, or all of it if there is none."""
+    return F.substring_index(text, separator, 1)
+
+
 def piece(text: Column | str, separator: str, number: int) -> Column:
-    """The piece of that number, counted from 1 or back from -1; empty if there is none."""
-    return F.split_part(text, F.lit(separator), F.lit(number))
+    """The piece of that number between separators, counted from 1; empty if there is none.
+
+    The same as `split_part`, which compiles a regular expression for every value.
+    """
+    mark = re.escape(separator)
+    return F.regexp_extract(text, rf"(?s)\A(?>.*?{mark}){{{number - 1}}}(.*?)(?:{mark}|\z)", 1)
 
 
 def last_parentheses(text: Column | str) -> Column:
@@ -65,8 +74,13 @@ def last_parentheses(text: Column | str) -> Column:
 
 def has_token(text: Column, tokens: Sequence[str]) -> Column:
     """Whether the text contains any of the tokens, in which % stands for any characters."""
-    tests = (text.like(f"%{token}%") if "%" in token else text.contains(token) for token in tokens)
-    return reduce(or_, tests)
+
+    def contains(token: str) -> Column:
+        start, wildcard, _ = token.partition("%")
+        found = text.contains(start)
+        return found & text.like(f"%{token}%") if wildcard else found
+
+    return reduce(or_, map(contains, tokens))
 
 
 def first_label(text: Column, rules: Rules, otherwise: Column | str | None = None) -> Column:

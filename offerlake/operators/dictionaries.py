@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.labels import REQUIREMENT_TYPE_MEMBERS
+from offerlake.functions import labels
+from offerlake.functions.lists import literal_map
 from offerlake.functions.times import date_id
 from offerlake.operators.ordering import with_position
 from offerlake.portals import PORTALS
@@ -28,10 +29,18 @@ MONTH_NAMES = [
     "Grudzień",
 ]
 
-# The members that every warehouse needs.
-FIXED_SEEDS: dict[str, Sequence[str]] = {
+# The members that Silver itself depends on.
+FIXED_MEMBERS = {
     "portal": list(PORTALS),
-    "requirement_type": list(REQUIREMENT_TYPE_MEMBERS.values()),
+    "requirement_type": list(labels.REQUIREMENT_TYPE_MEMBERS.values()),
+}
+
+# The members that a new warehouse starts with: one for every common label.
+STANDARD_MEMBERS = {
+    **FIXED_MEMBERS,
+    "level": list(labels.LEVEL_RULES),
+    "mode": list(labels.MODE_MEMBERS.values()),
+    "contract": list(labels.CONTRACT_RULES),
 }
 
 
@@ -56,13 +65,17 @@ def calendar(offers: DataFrame) -> DataFrame:
     )
 
 
+def member_names(spark: SparkSession, names: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Names listed by dimension as rows of dim_name and member_name."""
+    lists = spark.range(1, numPartitions=1).select(F.explode(literal_map(names)))
+    return lists.selectExpr("key AS dim_name", "explode(value) AS member_name")
+
+
 def seeds(offers: DataFrame) -> DataFrame:
     """The fixed members and the offers' levels and contracts, as dim_name and member_name."""
-    fixed = F.create_map(*(F.lit(value) for pair in FIXED_SEEDS.items() for value in pair))
-    lists = offers.selectExpr("explode(map('level', levels, 'contract', contracts))").union(
-        offers.sparkSession.range(1, numPartitions=1).select(F.explode(fixed))
-    )
-    return lists.selectExpr("key AS dim_name", "explode(value) AS member_name")
+    lists = offers.selectExpr("stack(2, 'level', levels, 'contract', contracts) AS (dim_name, names)")
+    in_use = lists.selectExpr("dim_name", "explode(names) AS member_name")
+    return in_use.union(member_names(offers.sparkSession, FIXED_MEMBERS))
 
 
 def new_members(members: DataFrame, wanted: DataFrame) -> DataFrame:

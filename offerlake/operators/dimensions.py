@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlake.functions.labels import MODE_MEMBERS
-from offerlake.functions.lists import or_empty
+from offerlake.functions.lists import literal_map, or_empty
 from offerlake.functions.text import city_key
 from offerlake.sources.scratch import materialize
 
@@ -56,9 +56,7 @@ class Dimensions:
 
         `like` is a pattern in the form that Spark accepts, or null if it can match nothing.
         """
-        mode_labels = F.create_map(
-            *(F.lit(text) for label, name in MODE_MEMBERS.items() for text in (name, label))
-        )
+        mode_labels = literal_map({name: label for label, name in MODE_MEMBERS.items()})
         dimension = F.col("dim_name")
         terms = (
             F.when(dimension.isin(*PATTERN_DIMENSIONS), F.col("like_patterns"))
@@ -150,8 +148,6 @@ def offer_texts(dimension: str) -> Column:
     """An offer's list for a dimension, in the form in which it is compared with the terms."""
     if dimension == "location":
         return F.transform(or_empty("locations.city"), city_key)
-    if dimension == "benefit":
-        return F.transform(or_empty("benefits"), F.lower)
     return or_empty(f"{dimension}s")
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.days import Grain
+from offerlake.frames import union_all
 from offerlake.functions import labels, pay
+from offerlake.functions.lists import literal_map
 from offerlake.functions.times import date_id
 from offerlake.operators.dimensions import Dimensions, per_member
 from offerlake.operators.ordering import exact_quantiles
@@ -56,9 +58,7 @@ def day_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
     mentions = specialised.children("technologies").join(spellings, "technology_name")
     counts = _count_per_day(mentions, "d_technology_id", "requirement_type_id", "d_spec_id")
 
-    type_names = F.create_map(
-        *(F.lit(value) for pair in labels.REQUIREMENT_TYPE_MEMBERS.items() for value in pair)
-    )
+    type_names = literal_map(labels.REQUIREMENT_TYPE_MEMBERS)
     return (
         counts.withColumn("type_name", F.try_element_at(type_names, "requirement_type_id"))
         .join(dimensions.ids("requirement_type", "type_name"), "type_name")
@@ -96,6 +96,23 @@ def day_salaries(silver: Silver, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def offer_members(silver: Silver, dimensions: Dimensions) -> DataFrame:
+    """The bridge from offers to dimensions: one row per offer and member that its texts mean."""
+    listed = "spec", "level", "mode", "contract", "location"
+    ids = F.concat(*(f"{dimension}_ids" for dimension in listed))
+    links = [dimensions.with_members(silver.offers, *listed).select("offer_id", F.explode(ids))]
+    for kind, dimension in (("technologies", "technology"), ("benefits", "benefit")):
+        name = f"{dimension}_name"
+        spellings = dimensions.spellings(silver.child_table(kind), name, dimension)
+        mentions = silver.children(kind).join(spellings, name)
+        links.append(mentions.select("offer_id", f"d_{dimension}_id").distinct())
+    return (
+        union_all(rows.toDF("offer_id", "member_id") for rows in links)
+        .join(dimensions.members, "member_id")
+        .select("offer_id", "dim_name", "member_id", "member_name")
+    )
+
+
 def monthly_salaries(salaries: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The salary rows that the pay facts can use, with both bounds in złoty a month."""
     return _comparable(salaries, dimensions).select(

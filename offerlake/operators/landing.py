@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_text import STRICT_JSON, json_object, json_type
+from offerlake.functions.json_text import STRICT_JSON, json_object, key_and_type, key_types
 from offerlake.functions.lists import or_empty
 from offerlake.portals import PORTALS, Portal
 from offerlake.sources.scratch import materialize
@@ -107,25 +107,23 @@ def record_summaries(records: DataFrame) -> DataFrame:
 
 def key_drift(records: DataFrame) -> DataFrame:
     """How often, and between which dates, each portal delivered each key with each JSON type."""
-    objects = _parsed_once(deliveries(records), json_object("body", "map<string, variant>"))
-    # Each record also counts once under a null key, which gives the portal's total in one pass.
-    keys = F.array_append(F.array_distinct(F.map_keys("parsed")), F.lit(None).cast("string"))
+    # Each object also counts once under an empty code, which gives the portal's total in one pass.
     counts = materialize(
-        objects.withColumn("json_key", F.explode(keys))
-        .withColumn("value_type", json_type(F.try_element_at("parsed", "json_key")))
-        .groupBy("portal", "json_key", "value_type")
+        deliveries(records)
+        .withColumn("code", F.explode(F.array_append(key_types("body"), "")))
+        .groupBy("portal", "code")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("count").alias("records"),
             F.min("file_date").alias("first_date"),
             F.max("file_date").alias("last_date"),
         )
     )
-    totals = counts.where("json_key IS NULL").selectExpr("portal", "records AS portal_records")
+    totals = counts.where("code = ''").selectExpr("portal", "records AS portal_records")
     return (
-        counts.where("json_key IS NOT NULL")
+        counts.where("code != ''")
         .join(totals, "portal")
         .withColumn("share", F.expr("records / portal_records"))
-        .select("portal", "json_key", "value_type", "records", "share", "first_date", "last_date")
+        .select("portal", *key_and_type("code"), "records", "share", "first_date", "last_date")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import distinct_dates, run_together, union_all
 from offerlake.operators import facts
-from offerlake.operators.checks import GATE_CHECKS, Check, gate_failures
+from offerlake.operators.checks import GATE_CHECKS, Check, gate_failures, gate_verdicts
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.runs import GATE_STEP
 from offerlake.operators.silver import Silver
@@ -50,10 +50,8 @@ def run_gate(
     """Test those days, store the failures, and say for each date with offers whether it passed."""
     silver = silver.where(days.contain("offer_date"))
     warehouse.gate_failures.replace_days(gate_failures(silver, checks), days)
-    outcomes = silver.offers.selectExpr("offer_date", "true AS passed").union(
-        warehouse.gate_failures.read(days).selectExpr("offer_date", "false")
-    )
-    return dict(sorted(outcomes.groupBy("offer_date").agg(F.every("passed")).collect()))
+    verdicts = gate_verdicts(silver.offers, warehouse.gate_failures.read(days))
+    return dict(sorted(verdicts.select("offer_date", "passed").collect()))
 
 
 def build_gold(

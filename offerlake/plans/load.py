@@ -37,16 +37,15 @@ def load_files(
     """
     log = log or warehouse.start_run()
     with log.step("judge_records"):
-        audit = warehouse.audit.read()
         pending = (
             with_file_ids(selected_files(landing.files))
             .where(F.col("portal").isin(*portals) & days.contain("file_date"))
-            .join(audit, "file_id", "left_anti")
+            .join(warehouse.audit.read(days), "file_id", "left_anti")
         )
         # One row per portal and day at most.
         waiting = pending.selectExpr("portal", "file_date", "date(arrived_at) AS day").collect()
         nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
-        history = _stored_ids(warehouse, audit, portals, nearby)
+        history = stored_ids(warehouse.raw(portals, nearby)).where(nearby.contain("stored_on"))
         verdicts = materialize(judge_records(pending, landing.records, history))
 
     def load_portal(portal: str) -> None:
@@ -71,19 +70,6 @@ def loaded_records(warehouse: Warehouse, portal: str) -> DataFrame:
     return rows.selectExpr(*lineage, *PORTALS[portal].fields)
 
 
-def _stored_ids(
-    warehouse: Warehouse, audit: DataFrame, portals: Collection[str], days: Days
-) -> DataFrame:
-    audited = audit.selectExpr("file_id AS source_file_id")
-    raw = {
-        portal: warehouse.with_earlier_raw(
-            portal, warehouse.bronze[portal].read(days).join(audited, "source_file_id", "left_semi")
-        )
-        for portal in portals
-    }
-    return stored_ids(raw).where(days.contain("stored_on"))
-
-
 def _store(
     warehouse: Warehouse, portal: str, verdicts: DataFrame, records: DataFrame, arrival_days: Days
 ) -> None:

@@ -47,12 +47,8 @@ def rebuild_slices(
     audit = warehouse.audit.read(days).where(F.col("portal").isin(*portals))
     first, last = audit.selectExpr("date(min(loaded_at))", "date(max(loaded_at))").first()
     load_days = Days.between(first, last) if first else Days.of([])
-    raw = {
-        portal: warehouse.with_earlier_raw(portal, warehouse.bronze[portal].read(load_days))
-        for portal in portals
-    }
     loads = accepted_loads(audit)
-    offers = nested_offers(accepted_rows(raw, loads), now)
+    offers = nested_offers(accepted_rows(warehouse.raw(portals, load_days), loads), now)
     warehouse.offers.merge(offers, keys=loads.select(*SLICE), days=days)
 
 

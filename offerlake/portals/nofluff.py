@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlake.functions import labels
 from offerlake.functions.lists import is_empty, joined
 from offerlake.functions.pay_text import EN_DASH, PayFormat
-from offerlake.functions.text import NOT_GIVEN, clean, first_label, folded, last_parentheses, piece
+from offerlake.functions.text import NOT_GIVEN, before, clean, first_label, folded, last_parentheses
 from offerlake.portals.base import LIST, TEXT, Portal, any_not_given, by_need, names_a_city, place
 
 # The board's wording for work modes; anything else is office work.
@@ -108,7 +108,7 @@ class Nofluff(Portal):
             "employer_address",
             lambda text: names_a_city(text, NON_CITY_WORDS) & ~folded(text).isin(*WHOLE_COUNTRY),
         )
-        return F.transform(cities, lambda text: place(piece(piece(text, "\n", 1), ",", 1), None))
+        return F.transform(cities, lambda text: place(before(before(text, "\n"), ","), None))
 
     def technologies(self) -> Column:
         return by_need("technology_expected", "technology_optional")

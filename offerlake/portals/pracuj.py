@@ -9,6 +9,7 @@ from offerlake.functions import labels
 from offerlake.functions.pay_text import EN_DASH, PayFormat
 from offerlake.functions.text import (
     NOT_GIVEN,
+    before,
     clean,
     first_label,
     last_parentheses,
@@ -99,10 +100,8 @@ class Pracuj(Portal):
 
     def locations(self) -> Column:
         address = F.replace("employer_address", F.lit(ADDRESS_CAPTION))
-        after_street = piece(piece(address, "(", 1), ",", -1)
-        had_street = piece(address, "(", 1).contains(",")
-        city = F.when(had_street, F.regexp_replace(after_street, r"^\s+", ""))
-        return F.array(place(city.otherwise(after_street), last_parentheses(address)))
+        street_and_city = F.split(before(address, "("), r",\s*")
+        return F.array(place(F.element_at(street_and_city, -1), last_parentheses(address)))
 
     def technologies(self) -> Column:
         return by_need("technology_expected", "technology_optional")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions import labels
 from offerlake.functions.pay_text import HYPHEN, HYPHEN_BETWEEN_DIGITS, PayFormat
-from offerlake.functions.text import clean, first_label, folded, piece, split_on
+from offerlake.functions.text import before, clean, first_label, folded, piece, split_on
 from offerlake.portals.base import LIST, TEXT, Portal, any_not_given, by_need, names_a_city, place
 
 # The board's wording for work modes; anything else is kept as written, in lower case.
@@ -83,7 +83,7 @@ class Protocol(Portal):
 
     def locations(self) -> Column:
         address = F.col("offer_location")
-        location = place(piece(address, ",", 1), piece(address, ",", 2))
+        location = place(before(address, ","), piece(address, ",", 2))
         return F.when(names_a_city(address, NON_CITY_WORDS), F.array(location))
 
     def technologies(self) -> Column:

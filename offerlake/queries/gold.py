@@ -73,6 +73,12 @@ def primary_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_choices(data.table("silver_offers"), data.dimensions())
 
 
+def offer_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension member that each offer matches, for tracing a fact back to its offers."""
+    data = Dataset(spark, data_dir)
+    return facts.offer_members(data.silver("technologies"), data.dimensions())
+
+
 def monthly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily, monthly and annual pay on one scale of złoty a month."""
     data = Dataset(spark, data_dir)

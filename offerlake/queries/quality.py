@@ -18,6 +18,12 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gate_failures.read()
 
 
+def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each date passes the gate, and how many offers depend on it."""
+    silver = Dataset(spark, data_dir).silver("technologies", "salaries")
+    return checks.gate_verdicts(silver.offers, checks.gate_failures(silver))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null in a required Silver column."""
     silver = Dataset(spark, data_dir).silver("technologies")

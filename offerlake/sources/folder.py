@@ -16,6 +16,11 @@ class Folder:
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         path = f"{self.path}/{prefix}-{uuid4().hex}"

@@ -6,6 +6,7 @@ each by one task; what is read is stored as Parquet, which later steps can split
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
+from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import union_all
 from offerlake.functions.json_text import STRICT_JSON
 from offerlake.operators.landing import Landing, deliveries
 from offerlake.portals import PORTALS, Portal
 from offerlake.portals.base import TEXT
+from offerlake.sources.folder import Folder
 from offerlake.sources.scratch import materialize
 
 _UNPARSED = "_unparsed"
@@ -31,7 +34,7 @@ _UNREADABLE_BODY = "null"
 class JsonFolder:
     """What a folder of deliveries held when it was read.
 
-    `files` has path, file_name, portal, file_date and arrived_at. `records` has the columns of
+    `files` has uri, file_name, portal, file_date and arrived_at. `records` has the columns of
     landing records; a body holds the keys that its portal declares.
     """
 
@@ -39,15 +42,23 @@ class JsonFolder:
     records: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> JsonFolder:
-        """Read every delivery under `root` with its portal's declared schema."""
-        files = _list_deliveries(spark, root)
-        present = [row.portal for row in files.select("portal").distinct().collect()]
-        if not present:
+    def read(cls, spark: SparkSession, root: str, days: Days = ALL_DAYS) -> JsonFolder:
+        """Read the deliveries in those days' folders, each with its portal's declared schema."""
+        folders = [
+            f"{root}/{name}"
+            for name in Folder(spark, root).names()
+            if re.fullmatch(r"\d{8}", name) and days.touches(f"{name[:4]}-{name[4:6]}-{name[6:]}")
+        ]
+        files = materialize(_list_deliveries(spark, folders))
+        # One path per delivery, which Spark would hold in its own listing anyway.
+        paths = files.groupBy("portal").agg(F.collect_list("path")).collect()
+        if not paths:
             return cls(files, spark.createDataFrame([], schemas.LANDING_RECORDS))
-        bodies = union_all(_read_portal(spark, root, PORTALS[name]) for name in present)
+        bodies = union_all(_read_portal(spark, own, PORTALS[portal]) for portal, own in paths)
         records = materialize(bodies.withColumn("record_id", F.monotonically_increasing_id()))
-        return cls(files, records.join(files, "file_name", "left_semi"))
+        is_no_array = F.col("file_name").isin(_lone_objects(files, records))
+        body = F.when(is_no_array, _UNREADABLE_BODY).otherwise(F.col("body"))
+        return cls(files, records.withColumn("body", body))
 
     def landing(self) -> Landing:
         """The folder as input for the loader."""
@@ -64,6 +75,8 @@ class JsonFolder:
         Returns the number of files. The executors do the copying, and repeating it is harmless.
         The originals stay: emptying the delivery folder is left to its owner.
         """
+        spark = self.files.sparkSession
+        archive_root, quarantine_root = (Folder(spark, r).uri for r in (archive_root, quarantine_root))
         quarantined = self.quarantined().select("file_name", F.lit(True).alias("is_quarantined"))
         folder = F.when(
             F.col("is_quarantined"),
@@ -72,38 +85,54 @@ class JsonFolder:
             F.concat_ws("/", F.lit(archive_root), F.date_format("file_date", "yyyy/MM/yyyyMMdd"))
         )
         placed = self.files.join(quarantined, "file_name", "left")
-        return _copy_files(placed.select("path", folder.alias("folder"), "file_name"))
+        return _copy_files(placed.select("uri", folder.alias("folder"), "file_name"))
 
 
-def _list_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+def _list_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The well-named files that lie in their own day's folder, and so have unique names."""
     arrived_at = F.convert_timezone(None, F.lit("UTC"), F.to_timestamp_ntz("modificationTime"))
-    return deliveries(listing.select("path", "_metadata.file_name", arrived_at.alias("arrived_at")))
+    listing = spark.read.load(folders, "binaryFile").select(
+        "path",
+        F.col("_metadata.file_path").alias("uri"),
+        "_metadata.file_name",
+        arrived_at.alias("arrived_at"),
+    )
+    own_place = F.concat_ws("/", F.date_format("file_date", "yyyyMMdd"), "file_name")
+    return deliveries(listing).where(F.endswith("path", own_place))
 
 
-def _read_portal(spark: SparkSession, root: str, portal: Portal) -> DataFrame:
+def _read_portal(spark: SparkSession, paths: list[str], portal: Portal) -> DataFrame:
     # Lists and objects are read as variants: a wrong type there would spoil the whole file.
     keys = {portal.id_key: TEXT, **portal.json_fields}
     declared = [f"{key} {TEXT if kind == TEXT else 'variant'}" for key, kind in keys.items()]
     objects = spark.read.options(**STRICT_JSON).json(
-        root,
+        paths,
         schema=", ".join([*declared, f"{_UNPARSED} string"]),
         multiLine=True,
-        encoding="UTF-8",
         columnNameOfCorruptRecord=_UNPARSED,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"{portal.name}_*.json",
     )
     body = F.when(F.isnull(_UNPARSED), F.to_json(F.struct(*keys))).otherwise(_UNREADABLE_BODY)
     return objects.select("_metadata.file_name", body.alias("body"))
 
 
+def _lone_objects(files: DataFrame, records: DataFrame) -> list[str]:
+    """Files that hold an object, such as an error reply, which Spark reads like an array of one."""
+    single = records.groupBy("file_name").count().where("count = 1")
+    paths = [file.path for file in files.join(single, "file_name").select("path").collect()]
+    contents = files.sparkSession.read.load(paths, "binaryFile")
+    no_arrays = contents.where(~F.col("content").cast("string").rlike(r"^\x{FEFF}?\s*\["))
+    return [file.file_name for file in no_arrays.select("_metadata.file_name").collect()]
+
+
 def _copy_files(copies: DataFrame) -> int:
+    def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+        return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                source_fs, source = arrow_fs.FileSystem.from_uri(row["path"])
-                target_fs, folder = arrow_fs.FileSystem.from_uri(row["folder"])
+                source_fs, source = locate(row["uri"])
+                target_fs, folder = locate(row["folder"])
                 target_fs.create_dir(folder)
                 arrow_fs.copy_files(source, f"{folder}/{row['file_name']}", source_fs, target_fs)
             yield batch

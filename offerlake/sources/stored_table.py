@@ -105,7 +105,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        self._commit(self._write(self._clustered(rows)), [], batch_id)
+        self._commit(self._write(self._prepared(rows)), [], batch_id)
 
     def adopt(self, write: str) -> None:
         """Add the period folders that another program has put in the subfolder `write`."""
@@ -114,7 +114,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         replaced = self.folders()
-        self._commit(self._write(self._clustered(rows)), replaced)
+        self._commit(self._write(self._prepared(rows)), replaced)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of the given days. A day that gets no rows is left empty."""
@@ -164,14 +164,25 @@ class StoredTable:
             located = stale(stored.withColumn("_folder", folder_of(F.col("_metadata.file_path"))))
             touched = [row[0] for row in located.select("_folder").distinct().collect()]
         if touched:
-            rows = kept(self.read_folders(touched)).unionByName(rows.to(self.schema))
-        self._commit(self._write(self._clustered(rows)), touched, batch_id)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Even-sized tasks that keep a day together, unless it is too large for one."""
-        rows = rows.to(self.schema)
-        if not self._date:
-            return rows.hint("rebalance")
+            rows = kept(self.read_folders(touched)).unionByName(self._conformed(rows))
+        self._commit(self._write(self._prepared(rows)), touched, batch_id)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in their declared order and types; those not given are null."""
+        given = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({column.name if column.name in given else 'NULL'} AS "
+                f"{column.dataType.simpleString()}) AS {column.name}"
+                for column in self.schema
+            )
+        )
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        """Rows are written where they are, unless each task could open a file for every day."""
+        rows = self._conformed(rows)
+        if self._grain != "day":
+            return rows
         return rows.withColumn("_day", F.expr(self._date)).hint("rebalance", "_day").drop("_day")
 
     def _write(self, rows: DataFrame) -> list[str]:

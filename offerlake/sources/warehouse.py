@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
 from offerlake.days import Days, Grain
+from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.silver import Silver
 from offerlake.portals import PORTALS, RawTables
 from offerlake.sources.run_log import RunLog, read_run_events
@@ -70,9 +73,25 @@ class Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"), earlier_raw)
 
-    def with_earlier_raw(self, portal: str, rows: DataFrame) -> DataFrame:
-        """Some of a portal's Bronze rows together with its earlier raw table, if it has one."""
-        return rows.unionByName(self.earlier_raw[portal]) if portal in self.earlier_raw else rows
+    def raw(self, portals: Iterable[str] = PORTALS, load_days: Days | None = None) -> RawTables:
+        """The portals' Bronze rows, without those of loads that stopped before their audit row.
+
+        `load_days` spares reading the warehouse's own rows of other days.
+        """
+        audited = self.audit.read().selectExpr("file_id AS source_file_id")
+
+        def rows(portal: str) -> DataFrame:
+            table, earlier = self.bronze[portal], self.earlier_raw.get(portal)
+            if earlier is not None and not table.folders(load_days):
+                return earlier
+            own = table.read(load_days).join(audited, "source_file_id", "left_semi")
+            return own if earlier is None else earlier.unionByName(own)
+
+        return {portal: rows(portal) for portal in portals}
+
+    def dimensions(self) -> Dimensions:
+        """The stored dimension members."""
+        return Dimensions(self.members.read())
 
     def silver(self, days: Days | None = None) -> Silver:
         """The stored offers with all their attributes."""

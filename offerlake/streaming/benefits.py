@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.operators.dimensions import Dimensions, per_member
+from offerlake.operators.dimensions import Dimensions
+from offerlake.operators.silver import Silver
 from offerlake.sources.scratch import materialize
 from offerlake.sources.stored_table import StoredTable
 from offerlake.streaming.runner import catch_up_table
@@ -17,9 +18,14 @@ KEY = ["first_day", "last_day", "d_benefit_id"]
 
 def benefit_demand(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Offers per benefit and seven-day period, with one period starting on every day."""
-    dated = dimensions.with_members(offers.where("offer_date IS NOT NULL"), "benefit")
+    mentions = Silver(offers).dated().children("benefits")
+    spellings = dimensions.spellings(mentions, "benefit_name", "benefit")
     # Counted by day first, so that it is the counts and not the offers that are repeated.
-    daily = per_member(dated, "benefit").groupBy("offer_date", "d_benefit_id").count()
+    daily = (
+        mentions.join(spellings, "benefit_name")
+        .groupBy("offer_date", "d_benefit_id")
+        .agg(F.count_distinct("offer_id").alias("count"))
+    )
     first_days = F.sequence(F.date_sub("offer_date", PERIOD_DAYS - 1), "offer_date")
     return (
         daily.withColumn("first_day", F.explode(first_days))
@@ -39,5 +45,5 @@ def maintain_benefit_demand(offers: DataFrame, dimensions: Dimensions, path: str
         after = before.unionByName(added).groupBy(KEY).agg(F.sum("offers").alias("offers"))
         table.merge(after, keys=added.select(KEY), batch_id=batch_id)
 
-    catch_up_table(offers.select("offer_date", "benefits"), table, upsert)
+    catch_up_table(offers.select("offer_id", "offer_date", "benefits"), table, upsert)
     return table

@@ -1,17 +1,40 @@
-"""Shared helpers: the sample tables, and comparing results."""
+"""Shared helpers: the sample tables, staged crashes, and comparing results."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
 from offerlake.sources.dataset import TABLE_SCHEMAS
+from offerlake.sources.stored_table import StoredTable
+
+
+class Crash(Exception):
+    """A stop that a test brings about on purpose."""
+
+
+@contextmanager
+def crash_at_commit(path_end: str, *, after: bool = False) -> Iterator[None]:
+    """Stop whoever commits to the table whose path ends so, just before the commit or after it."""
+    commit = StoredTable._commit
+
+    def crashing(table: StoredTable, *args: Any) -> None:
+        is_target = table.path.endswith(path_end)
+        if after or not is_target:
+            commit(table, *args)
+        if is_target:
+            raise Crash(path_end)
+
+    with mock.patch.object(StoredTable, "_commit", crashing):
+        yield
 
 
 def sample_dir(size: str) -> str:
