@@ -28,7 +28,7 @@ def with_technology_codes(silver: Silver) -> DataFrame:
     """The offers with `technology_codes`. Names are hashed first, which bounds each offer's set."""
     code = F.pmod(F.hash(folded("technology_name")), F.lit(FEATURES))
     mentions = silver.child_table("technologies").where("technology_name IS NOT NULL")
-    codes = mentions.groupBy("offer_id").agg(F.collect_set(code).alias("technology_codes"))
+    codes = mentions.groupBy("offer_id").agg(F.collect_set(code).cast("array<string>").alias("technology_codes"))
     return silver.offers.join(codes, "offer_id", "left")
 
 
@@ -38,12 +38,9 @@ def words(text: Column | str) -> Column:
 
 
 def tokens(**groups: Column | str) -> Column:
-    """The elements of several lists as one, each marked with the name of its group."""
-
-    def marked(name: str, items: Column | str) -> Column:
-        return F.transform(or_empty(items), lambda item: F.concat_ws("=", F.lit(name), item))
-
-    return F.concat(*(marked(name, items) for name, items in groups.items())).alias("tokens")
+    """The elements of several lists, or single texts, each marked with the name of its group."""
+    marked = (F.concat_ws(f"\n{name}=", F.lit(""), items) for name, items in groups.items())
+    return F.split(F.concat(*marked), "\n").alias("tokens")
 
 
 def token_encoder() -> HashingTF:

@@ -33,7 +33,7 @@ def city_market(silver: Silver, dimensions: Dimensions) -> DataFrame:
     )
     keys = ["year", "month", "d_location_id"]
     salaries = with_pay(silver.child_table("salaries"))
-    medians = exact_quantiles(offers.join(salaries, "offer_id"), keys, "units", {"median": 0.5})
+    medians = exact_quantiles(offers.join(salaries, "offer_id"), keys, {"median": ("units", 0.5)})
     paid = salaries.selectExpr("offer_id", "true AS has_pay").distinct()
     counts = (
         offers.join(paid, "offer_id", "left")

@@ -37,21 +37,16 @@ def contract_pay_gap(silver: Silver) -> DataFrame:
         )
         .dropna()
     )
-    measures = {
-        "b2b_median": pay.monthly("b2b"),
-        "uop_median": pay.monthly("uop"),
-        "ratio_median": F.expr("b2b / uop"),
-    }
-    values = (
-        silver.dated()
-        .offers.join(both_pays, "offer_id")
-        .select(*year_and_month("offer_date"), "portal", F.posexplode(F.array(*measures.values())))
-    )
+    offers = silver.dated().offers.select("offer_id", *year_and_month("offer_date"), "portal")
+    compared = offers.join(both_pays, "offer_id").withColumn("ratio", F.expr("b2b / uop"))
     keys = ["year", "month", "portal"]
-    medians = exact_quantiles(values, [*keys, "pos"], "col", {"median": 0.5})
-    return medians.groupBy(keys).agg(
-        F.max("value_count").alias("offers"),
-        *(F.expr(f"max(median) FILTER (WHERE pos = {i}) AS {name}") for i, name in enumerate(measures)),
+    medians = {name: (name, 0.5) for name in ("b2b", "uop", "ratio")}
+    return exact_quantiles(compared, keys, medians).select(
+        *keys,
+        F.col("value_count").alias("offers"),
+        pay.monthly("b2b").alias("b2b_median"),
+        pay.monthly("uop").alias("uop_median"),
+        F.col("ratio").alias("ratio_median"),
     )
 
 
@@ -86,7 +81,7 @@ def salary_outliers(silver: Silver, factor: float = OUTLIER_FACTOR) -> DataFrame
     salaries = with_pay(silver.dated().children("salaries")).withColumn(
         "peers", F.struct(F.trunc("offer_date", "month"), "contract_type")
     )
-    medians = materialize(exact_quantiles(salaries, ["peers"], "units", {"median": 0.5}))
+    medians = materialize(exact_quantiles(salaries, ["peers"], {"median": ("units", 0.5)}))
     units, median = F.col("units"), F.col("median")
     reason = (
         F.when(F.expr("least(salary_min, salary_max) <= 0"), "NOT_POSITIVE")

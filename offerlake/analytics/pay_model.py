@@ -30,10 +30,10 @@ def pay_examples(silver: Silver) -> DataFrame:
     salaries = with_pay(silver.child_table("salaries")).where("units > 0")
     labels = salaries.groupBy("offer_id").agg(pay.monthly(F.avg("units")).alias("actual_pay"))
     tokens = features.tokens(
-        portal=F.array("portal"),
-        employer=F.array(name_key("company_name")),
-        levels=F.array(F.concat_ws("+", "levels")),
-        contracts=F.array(F.concat_ws("+", F.sort_array("contracts"))),
+        portal="portal",
+        employer=name_key("company_name"),
+        levels=F.concat_ws("+", "levels"),
+        contracts=F.concat_ws("+", F.sort_array("contracts")),
         level="levels",
         mode="modes",
         spec="specs",

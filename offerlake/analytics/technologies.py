@@ -80,7 +80,7 @@ def technology_pay(silver: Silver, dimensions: Dimensions) -> DataFrame:
     offer_counts = per_member(offers, "technology", "level").groupBy(keys).count()
     pays = per_member(offers.join(salaries, "offer_id"), "technology", "level")
     return (
-        exact_quantiles(pays, keys, "units", QUARTILES)
+        exact_quantiles(pays, keys, {name: ("units", p) for name, p in QUARTILES.items()})
         .join(offer_counts, keys)
         .select(
             *keys,
@@ -94,28 +94,35 @@ def technology_pay(silver: Silver, dimensions: Dimensions) -> DataFrame:
 def technology_pairs(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """How many offers have each two technologies, and the lift over what chance would give.
 
-    No offer's pairs are listed. The mean stack vector of the offers that have a technology is
-    that technology's row of the co-occurrence matrix, and is summed up before the shuffle.
+    No offer's pairs are listed. Summed over the offers that have a technology, the stack vectors
+    give that technology's row of the co-occurrence matrix, and they are summed before the shuffle.
     """
     axes = technology_axes(dimensions)
     stacks = materialize(distinct_stacks(with_stacks(silver, dimensions)))
-    mean_stack = Summarizer.mean(F.col("vector"), F.col("offers").cast("double"))
-    rows = materialize(
+    stack_sum = Summarizer.normL1(F.col("vector"), F.col("offers").cast("double"))
+    matrix = materialize(
         per_member(with_vectors(stacks, axes), "technology")
         .groupBy("d_technology_id")
-        .agg(F.sum("offers").alias("offers"), vector_to_array(mean_stack).alias("shares"))
-        .join(dimensions.ids("technology", "technology"), "d_technology_id")
+        .agg(F.sum("offers").alias("offers"), vector_to_array(stack_sum).alias("together"))
+        .join(dimensions.ids("technology", "name"), "d_technology_id")
+    )
+    first = matrix.selectExpr(
+        "name AS technology_a", "offers AS offers_a", "posexplode(together) AS (axis, shared)"
     )
-    first = rows.selectExpr("technology AS technology_a", "offers AS offers_a", "posexplode(shares)")
-    second = rows.selectExpr("d_technology_id", "technology AS technology_b", "offers AS offers_b")
+    second = matrix.selectExpr("d_technology_id", "name AS technology_b", "offers AS offers_b")
     all_offers = stacks.agg(F.sum("offers")).scalar()
     return (
-        first.withColumn("d_technology_id", F.get(F.lit(axes).cast("array<bigint>"), "pos"))
-        .withColumn("offers", F.expr("bigint(rint(col * offers_a))"))
+        first.withColumn("d_technology_id", F.get(F.lit(axes).cast("array<bigint>"), "axis"))
         .join(second, "d_technology_id")
-        .where("offers > 0 AND technology_a < technology_b")
-        .withColumn("lift", F.expr("offers / offers_a / offers_b") * all_offers)
-        .select("technology_a", "technology_b", "offers", "offers_a", "offers_b", "lift")
+        .where("shared > 0 AND technology_a < technology_b")
+        .select(
+            "technology_a",
+            "technology_b",
+            F.col("shared").cast("bigint").alias("offers"),
+            "offers_a",
+            "offers_b",
+            (F.expr("shared / offers_a / offers_b") * all_offers).alias("lift"),
+        )
     )
 
 

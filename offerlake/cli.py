@@ -18,13 +18,12 @@ from offerlake.operators.runs import failed_steps, step_ledger, step_timings
 from offerlake.plans.compaction import compact
 from offerlake.plans.dictionaries import import_members, seed_members
 from offerlake.plans.gold import build_gold
-from offerlake.plans.load import load_files
+from offerlake.plans.load import load_files, receive_deliveries
 from offerlake.plans.refresh import daily_refresh, refresh_summary
 from offerlake.plans.reports import finalise_runs, latest_warnings, report_warnings
 from offerlake.plans.silver import build_silver
 from offerlake.portals import PORTALS
 from offerlake.session import build_session
-from offerlake.sources.json_folder import JsonFolder
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.usage import storage_sizes
 from offerlake.sources.warehouse import Warehouse
@@ -64,13 +63,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take delivered files through Bronze, Silver and the quality gate to Gold."""
     warehouse, days = _warehouse(spark, args), _days(args)
     with _run(warehouse) as log:
-        with log.step("read_deliveries"):
-            deliveries = JsonFolder.read(spark, args.deliveries, days)
-        daily_refresh(warehouse, deliveries.landing(), warehouse.dimensions(), days, log)
-        if args.archive:
-            with log.step("archive_deliveries"):
-                deliveries.archive(args.archive, f"{args.archive}/quarantine")
-        _show("Quarantined files", deliveries.quarantined().select("path").orderBy("path"))
+        landing = receive_deliveries(warehouse, args.deliveries, days, args.archive, log)
+        daily_refresh(warehouse, landing, warehouse.dimensions(), days, log)
         _show("Dates", refresh_summary(warehouse, days).orderBy("offer_date"))
 
 
@@ -78,9 +72,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delivered files into Bronze."""
     warehouse, days = _warehouse(spark, args), _days(args)
     with _run(warehouse) as log:
-        with log.step("read_deliveries"):
-            deliveries = JsonFolder.read(spark, args.deliveries, days)
-        load_files(warehouse, deliveries.landing(), days, args.portals, log)
+        landing = receive_deliveries(warehouse, args.deliveries, days, args.archive, log)
+        load_files(warehouse, landing, days, args.portals, log)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,6 +96,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, days = _warehouse(spark, args), _days(args)
     loads = load_summary(warehouse.audit.read(days))
     _show("Loads", loads.orderBy("file_date", "portal", ascending=False))
+    _show("Quarantined files", warehouse.quarantine.read().orderBy("arrived_at", ascending=False))
     latest = warehouse.runs.read().orderBy("start_time", ascending=False).limit(1)
     steps = step_ledger(warehouse.run_events().join(latest, "run_id", "left_semi"))
     _show("Latest run", latest.drop("error_excerpt"))
@@ -185,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--until", **day, help="without --date: the last file date")
     portals.add_argument("--portals", nargs="+", choices=list(PORTALS), default=list(PORTALS))
     deliveries.add_argument("deliveries", help="the folder that holds the YYYYMMDD folders")
+    deliveries.add_argument("--archive", help="a folder to copy the files to once they are read")
 
     parser = argparse.ArgumentParser(prog="offerlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -197,8 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     members = add("members", _members, warehouse)
     members.add_argument("--file", help="the members, as Parquet or as a .json array")
-    refresh = add("refresh", _refresh, warehouse, deliveries, days)
-    refresh.add_argument("--archive", help="a folder to copy the files to once they are read")
+    add("refresh", _refresh, warehouse, deliveries, days)
     add("load", _load, warehouse, deliveries, days, portals)
     add("silver", _silver, warehouse, days, portals)
     add("gold", _gold, warehouse, days)

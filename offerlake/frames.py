@@ -22,6 +22,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows of a schema, in a form that the optimiser removes from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())

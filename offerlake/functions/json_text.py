@@ -30,7 +30,7 @@ def json_object(text: Column | str, shape: str) -> Column:
     return let(pair, lambda elements: F.when(F.size(elements) == 2, F.get(elements, 0)))
 
 
-def key_types(text: Column | str) -> Column:
+def key_codes(text: Column | str) -> Column:
     """One code per distinct top-level key of a JSON object; null if the text is no object.
 
     A code is the first character of the key's value followed by the key. `from_json` drops the
@@ -48,7 +48,7 @@ def key_types(text: Column | str) -> Column:
 
 
 def key_and_type(code: str) -> list[Column]:
-    """The `json_key` and `value_type` that a code from `key_types` stands for."""
+    """The `json_key` and `value_type` that one of the `key_codes` stands for."""
     named = literal_map(_TYPES_BY_OPENING)[F.substring(code, 1, 1)]
     return [
         F.substr(code, F.lit(2)).alias("json_key"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def or_empty(items: Column | str) -> Column:
     """The list, or an empty one in place of null."""
-    return F.coalesce(items, F.array())
+    return F.nvl(items, F.expr("array()"))
 
 
 def joined(*lists: Column | str) -> Column:

@@ -46,15 +46,14 @@ def judge_records(
             *files.columns, "record_id", "offer_id", "is_object", is_undated.alias("is_undated")
         )
     )
-    unreadable = heads.where("NOT is_object").select("file_name").distinct()
-    # Taken from the list of files, so that Spark knows this side to be no larger than that list.
-    broken = files.join(unreadable, "file_name", "left_semi")
-    heads = heads.join(broken.selectExpr("file_name", "true AS is_broken"), "file_name", "left")
+    # No more than the selected files, which are one per portal and day.
+    unreadable = heads.where("NOT is_object").select("file_name").distinct().collect()
+    is_broken = F.col("file_name").isin([file.file_name for file in unreadable])
 
-    candidates = heads.where("is_broken IS NULL AND NOT is_undated")
+    candidates = heads.where(~is_broken & ~F.col("is_undated"))
     admissions = _admissions(candidates, history, window_days).withColumn("is_new", F.lit(True))
     verdict = (
-        F.when(F.col("is_broken"), ERROR)
+        F.when(is_broken, ERROR)
         .when(F.col("is_undated"), UNDATED)
         .when(F.col("is_new"), ADMITTED)
         .otherwise(REPEAT)
@@ -62,7 +61,7 @@ def judge_records(
     return heads.join(admissions, ["file_name", "offer_id"], "left").select(
         *files.columns,
         "record_id",
-        F.when(F.isnull("is_broken"), F.col("offer_id")).alias("offer_id"),
+        F.when(~is_broken, F.col("offer_id")).alias("offer_id"),
         verdict.alias("verdict"),
     )
 

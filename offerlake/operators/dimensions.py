@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import cached_property, reduce
 from operator import or_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ class Dimensions:
     def __init__(self, members: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> None:
         self.members = members
         self._max_inline_terms = max_inline_terms
+        self._terms_lock = Lock()
 
     def ids(self, dimension: str, name_column: str) -> DataFrame:
         """A dimension for joining on names: `name_column` and `d_<dimension>_id`."""
@@ -56,28 +58,28 @@ class Dimensions:
 
         `like` is a pattern in the form that Spark accepts, or null if it can match nothing.
         """
-        mode_labels = literal_map({name: label for label, name in MODE_MEMBERS.items()})
-        dimension = F.col("dim_name")
-        terms = (
-            F.when(dimension.isin(*PATTERN_DIMENSIONS), F.col("like_patterns"))
-            .when(dimension == "spec", F.col("spec_aliases"))
-            .when(dimension == "mode", F.array(F.try_element_at(mode_labels, "member_name")))
-            .otherwise(F.array("member_name"))
-        )
-        return self.members.select(
+        mode_labels = ", ".join(f"'{name}', '{label}'" for label, name in MODE_MEMBERS.items())
+        terms = f"""CASE
+            WHEN dim_name IN {PATTERN_DIMENSIONS} THEN like_patterns
+            WHEN dim_name = 'spec' THEN spec_aliases
+            WHEN dim_name = 'mode' THEN array(map({mode_labels})[member_name])
+            ELSE array(member_name) END"""
+        return self.members.selectExpr(
             "dim_name",
             "member_id",
-            F.coalesce("priority", F.lit(_LAST_RANK)).alias("rank"),
-            F.explode(F.array_distinct(F.array_compact(terms))).alias("term"),
+            f"coalesce(priority, {_LAST_RANK}) AS rank",
+            f"explode(array_distinct(array_compact({terms}))) AS term",
         ).withColumn("like", _as_spark_pattern(F.col("term")))
 
     def with_matches(self, offers: DataFrame, dimension: str) -> DataFrame:
         """Add `<dimension>_matches`: a (rank, member_id, text) per element and member it means."""
         name, texts = f"{dimension}_matches", offer_texts(dimension)
-        if self._inline_terms is None:
+        with self._terms_lock:
+            inline_terms = self._inline_terms
+        if inline_terms is None:
             return self._join_matches(offers, dimension, texts, name)
         match = _match_patterns if dimension in PATTERN_DIMENSIONS else _match_names
-        return offers.withColumn(name, match(texts, self._inline_terms[dimension]))
+        return offers.withColumn(name, match(texts, inline_terms[dimension]))
 
     def with_members(self, offers: DataFrame, *dimensions: str) -> DataFrame:
         """Add `<dimension>_ids`, the offer's distinct members, for each of the dimensions."""
@@ -154,9 +156,9 @@ def offer_texts(dimension: str) -> Column:
 def per_member(rows: DataFrame, *dimensions: str) -> DataFrame:
     """Repeat each row for every combination of its `<dimension>_ids`, as `d_<dimension>_id`."""
     for dimension in dimensions:
-        # Given a bare column, Spark would add a filter that repeats the whole matching.
-        rows = rows.withColumn(f"d_{dimension}_id", F.explode(or_empty(f"{dimension}_ids")))
-    return rows
+        # Before a plain explode, Spark would put a filter that repeats the whole matching.
+        rows = rows.selectExpr("*", f"explode_outer({dimension}_ids) AS d_{dimension}_id")
+    return rows.where(" AND ".join(f"d_{dimension}_id IS NOT NULL" for dimension in dimensions))
 
 
 def _match_names(texts: Column, terms: list[Row]) -> Column:

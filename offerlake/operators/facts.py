@@ -7,6 +7,8 @@ number of offers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +34,20 @@ MEDIANS = ("salary_min_median", "salary_max_median")
 
 def day_offers(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Offers per day, specialisation (by priority), level, work mode and contract."""
-    offers = with_spec(silver.dated().offers, dimensions, by_priority)
+    profiles = with_spec(_profiles(silver.dated().offers), dimensions, by_priority)
     kinds = "level", "mode", "contract"
-    return _count_per_day(per_member(dimensions.with_members(offers, *kinds), *kinds), *CELL)
+    cells = per_member(dimensions.with_members(profiles, *kinds), *kinds)
+    return _per_day(cells, CELL, F.sum("count"))
 
 
 def day_offers_loc(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Hybrid and office offers per day, city, specialisation, level, work mode and contract."""
     on_site = F.lit(list(ON_SITE_MODES))
-    offers = (
-        silver.dated()
-        .offers.where(F.arrays_overlap("modes", on_site))
-        .withColumn("modes", F.array_intersect("modes", on_site))
-    )
+    profiles = _profiles(silver.dated().offers.where(F.arrays_overlap("modes", on_site)), "locations")
+    profiles = profiles.withColumn("modes", F.array_intersect("modes", on_site))
     kinds = "location", "level", "mode", "contract"
-    offers = dimensions.with_members(with_spec(offers, dimensions), *kinds)
-    return _count_per_day(per_member(offers, *kinds), "d_location_id", *CELL)
+    cells = per_member(dimensions.with_members(with_spec(profiles, dimensions), *kinds), *kinds)
+    return _per_day(cells, ("d_location_id", *CELL), F.sum("count"))
 
 
 def day_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
@@ -56,7 +56,7 @@ def day_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
     spellings = dimensions.spellings(names, "technology_name", "technology")
     specialised = silver.with_offers(with_spec(silver.dated().offers, dimensions))
     mentions = specialised.children("technologies").join(spellings, "technology_name")
-    counts = _count_per_day(mentions, "d_technology_id", "requirement_type_id", "d_spec_id")
+    counts = _per_day(mentions, ("d_technology_id", "requirement_type_id", "d_spec_id"), F.count("*"))
 
     type_names = literal_map(labels.REQUIREMENT_TYPE_MEMBERS)
     return (
@@ -71,7 +71,7 @@ def day_benefits(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Mentions, not offers, per day and benefit."""
     mentions = silver.dated().children("benefits")
     spellings = dimensions.spellings(mentions, "benefit_name", "benefit")
-    return _count_per_day(mentions.join(spellings, "benefit_name"), "d_benefit_id")
+    return _per_day(mentions.join(spellings, "benefit_name"), ["d_benefit_id"], F.count("*"))
 
 
 def day_salaries(silver: Silver, dimensions: Dimensions) -> DataFrame:
@@ -81,18 +81,14 @@ def day_salaries(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """
     offers = dimensions.with_members(with_spec(silver.dated().offers, dimensions), "level", "mode")
     salaries = _comparable(silver.with_offers(offers).children("salaries"), dimensions)
-    bounds = F.create_map(
-        F.lit(True), pay.units("salary_min"), F.lit(False), pay.units("salary_max")
-    )
-    keys = "offer_date", *CELL
-    values = per_member(salaries, "level", "mode").select(
-        *keys, F.explode(bounds).alias("is_lower", "units")
-    )
-    medians = exact_quantiles(values, [*keys, "is_lower"], "units", {"median": 0.5})
-    return medians.groupBy(date_id("offer_date").alias("d_date_id"), *CELL).agg(
-        _whole(pay.monthly(F.max_by("median", "is_lower"))).alias("salary_min_median"),
-        _whole(pay.monthly(F.min_by("median", "is_lower"))).alias("salary_max_median"),
-        F.max("value_count").alias("offer_count"),
+    bounds = {bound: pay.units(bound) for bound in ("salary_min", "salary_max")}
+    cells = per_member(salaries.withColumns(bounds), "level", "mode")
+    wanted = {f"{bound}_median": (bound, 0.5) for bound in bounds}
+    return exact_quantiles(cells, ["offer_date", *CELL], wanted).select(
+        date_id("offer_date").alias("d_date_id"),
+        *CELL,
+        *(_whole(pay.monthly(median)).alias(median) for median in wanted),
+        F.col("value_count").alias("offer_count"),
     )
 
 
@@ -157,11 +153,14 @@ def period_totals(fact: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def _count_per_day(rows: DataFrame, *keys: str) -> DataFrame:
-    counts = rows.groupBy("offer_date", *keys).count()
-    return counts.select(
-        date_id("offer_date").alias("d_date_id"), *keys, F.col("count").alias("total_offers")
-    )
+def _profiles(offers: DataFrame, *more_lists: str) -> DataFrame:
+    """A day's offers counted by the lists that place them, so that equal ones are matched once."""
+    return offers.groupBy("offer_date", "specs", "levels", "modes", "contracts", *more_lists).count()
+
+
+def _per_day(rows: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
+    totals = rows.groupBy("offer_date", *keys).agg(total.alias("total_offers"))
+    return totals.select(date_id("offer_date").alias("d_date_id"), *keys, "total_offers")
 
 
 def _comparable(salaries: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_text import STRICT_JSON, json_object, key_and_type, key_types
+from offerlake.functions.json_text import STRICT_JSON, json_object, key_and_type, key_codes
 from offerlake.functions.lists import or_empty
 from offerlake.portals import PORTALS, Portal
 from offerlake.sources.scratch import materialize
@@ -107,23 +107,24 @@ def record_summaries(records: DataFrame) -> DataFrame:
 
 def key_drift(records: DataFrame) -> DataFrame:
     """How often, and between which dates, each portal delivered each key with each JSON type."""
-    # Each object also counts once under an empty code, which gives the portal's total in one pass.
+    # Each object also counts once under a null key, which gives the portal's total in one pass.
+    codes = F.array_append(key_codes("body"), F.lit(None).cast("string"))
+    daily = deliveries(records).withColumn("code", F.explode(codes)).groupBy("portal", "file_date", "code")
     counts = materialize(
-        deliveries(records)
-        .withColumn("code", F.explode(F.array_append(key_types("body"), "")))
-        .groupBy("portal", "code")
+        daily.count()
+        .groupBy("portal", *key_and_type("code"))
         .agg(
             F.sum("count").alias("records"),
             F.min("file_date").alias("first_date"),
             F.max("file_date").alias("last_date"),
         )
     )
-    totals = counts.where("code = ''").selectExpr("portal", "records AS portal_records")
+    totals = counts.where("json_key IS NULL").selectExpr("portal", "records AS portal_records")
     return (
-        counts.where("code != ''")
+        counts.where("json_key IS NOT NULL")
         .join(totals, "portal")
         .withColumn("share", F.expr("records / portal_records"))
-        .select("portal", *key_and_type("code"), "records", "share", "first_date", "last_date")
+        .select("portal", "json_key", "value_type", "records", "share", "first_date", "last_date")
     )
 
 

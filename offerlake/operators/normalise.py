@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -206,9 +207,12 @@ def _offer_key() -> Column:
     return F.concat_ws(":", "portal", "bronze_file_id", "raw_id")
 
 
+# These columns take hundreds of calls into the JVM to build, and never change.
+@cache
 def _read(portal: Portal, kind: str) -> Column:
     return getattr(portal, kind)().alias(kind)
 
 
+@cache
 def _finished(kind: str) -> Column:
     return or_empty(ATTRIBUTES[kind].finish(F.col(kind)))

@@ -56,26 +56,30 @@ def with_position(
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, tuple[str, float]]
 ) -> DataFrame:
-    """Per group, the `value_count` and the named quantiles of a double column, ignoring nulls.
+    """Per group, each named quantile (column, p) of a double column, and the `value_count`.
 
-    Quantile p lies at index p × (n − 1) of the sorted values, interpolated linearly. Equal
-    values are counted before the shuffle, so a value that fills a third of a group is one row.
+    Quantile p lies at index p × (n − 1) of the sorted non-null values, interpolated linearly.
+    Equal values are counted before the shuffle, so one that fills a third of a group is one row.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    band = F.expr(f"bigint(signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})")
-    placed = with_position(counts, keys, band, [value], F.col("count"))
+    columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("series", "value"))
+    counts = values.where("value IS NOT NULL").groupBy(*keys, "series", "value").count()
+    band = F.expr(f"bigint(signum(value) * log1p(abs(value)) * {_BANDS_PER_LOG_UNIT})")
+    placed = with_position(counts, [*keys, "series"], band, ["value"], F.col("count"))
 
-    def value_at(index: str) -> str:
-        return f"max(IF({index} BETWEEN position - count AND position - 1, {value}, NULL))"
+    def value_at(column: str, index: str) -> str:
+        is_there = f"{index} >= position - count AND {index} < position"
+        return f"max(IF(series = {columns.index(column)} AND {is_there}, value, NULL))"
 
-    def quantile(p: float) -> Column:
+    def quantile(column: str, p: float) -> Column:
         index = f"double({p}) * (group_size - 1)"
-        below, above = value_at(f"floor({index})"), value_at(f"ceil({index})")
-        return F.expr(f"{below} + ({above} - {below}) * max({index} - floor({index}))")
+        below, above = value_at(column, f"floor({index})"), value_at(column, f"ceil({index})")
+        fraction = f"max(IF(series = {columns.index(column)}, {index} % 1, NULL))"
+        return F.expr(f"{below} + ({above} - {below}) * {fraction}")
 
     return placed.groupBy(*keys).agg(
         F.max("group_size").alias("value_count"),
-        *(quantile(p).alias(name) for name, p in quantiles.items()),
+        *(quantile(*wanted).alias(name) for name, wanted in quantiles.items()),
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.days import Days
 from offerlake.operators.normalise import unnest
 
 _CHILD_TABLE_KEYS = {"technologies": "mention_id", "salaries": "salary_id"}
@@ -29,6 +30,10 @@ class Silver:
         """Only the offers that meet a condition."""
         return replace(self, offers=self.offers.where(condition))
 
+    def on(self, days: Days) -> Silver:
+        """Only the offers of some days."""
+        return self.where(days.contain("offer_date"))
+
     def dated(self) -> Silver:
         """Only the offers that have a date."""
         return self.where("offer_date IS NOT NULL")

@@ -6,7 +6,6 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import distinct_dates, run_together, union_all
@@ -48,7 +47,7 @@ def run_gate(
     checks: Sequence[Check] = GATE_CHECKS,
 ) -> dict[date, bool]:
     """Test those days, store the failures, and say for each date with offers whether it passed."""
-    silver = silver.where(days.contain("offer_date"))
+    silver = silver.on(days)
     warehouse.gate_failures.replace_days(gate_failures(silver, checks), days)
     verdicts = gate_verdicts(silver.offers, warehouse.gate_failures.read(days))
     return dict(sorted(verdicts.select("offer_date", "passed").collect()))
@@ -73,10 +72,9 @@ def build_gold(
         if blocked:
             step.fail(f"withheld from Gold: {', '.join(blocked)}")
 
-    passed_days = Days.of(day for day, passed in verdicts.items() if passed)
-    clean = silver.where(passed_days.contain("offer_date"))
     with log.step("extend_calendar"):
-        extend_calendar(warehouse, clean.offers)
+        extend_calendar(warehouse, silver.on(days).offers)
+    clean = silver.on(Days.of(day for day, passed in verdicts.items() if passed))
     publish_facts(warehouse, clean, dimensions, days, FINAL_FACTS, log)
     return verdicts
 
@@ -95,7 +93,7 @@ def publish_facts(
     the stored days, and their years from the stored months.
     """
     log = log or warehouse.start_run()
-    silver = silver.where(days.contain("offer_date"))
+    silver = silver.on(days)
 
     def publish(name: str) -> None:
         source, grain = ROLLUPS.get(name), fact_grain(name)

@@ -13,6 +13,7 @@ from offerlake.operators.admission import ADMITTED, REPEAT_WINDOW_DAYS, judge_re
 from offerlake.operators.audit import audit_rows, with_file_ids
 from offerlake.operators.landing import Landing, selected_files, with_raw_columns
 from offerlake.portals import PORTALS
+from offerlake.sources.json_folder import JsonFolder
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.scratch import materialize
 from offerlake.sources.warehouse import Warehouse
@@ -22,6 +23,24 @@ class PortalLoadError(RuntimeError):
     """A portal's files could not be stored. The other portals were loaded all the same."""
 
 
+def receive_deliveries(
+    warehouse: Warehouse,
+    root: str,
+    days: Days = ALL_DAYS,
+    archive_root: str | None = None,
+    log: RunLog | None = None,
+) -> Landing:
+    """Read a folder of JSON deliveries, list the unreadable ones, and archive all if asked to."""
+    log = log or warehouse.start_run()
+    with log.step("read_deliveries"):
+        folder = JsonFolder.read(warehouse.spark, root, days)
+        warehouse.quarantine.merge(folder.quarantined(), keys=folder.files.select("file_name"))
+    if archive_root:
+        with log.step("archive_deliveries"):
+            folder.archive(archive_root)
+    return folder.landing()
+
+
 def load_files(
     warehouse: Warehouse,
     landing: Landing,
@@ -37,16 +56,18 @@ def load_files(
     """
     log = log or warehouse.start_run()
     with log.step("judge_records"):
-        pending = (
+        pending = materialize(
             with_file_ids(selected_files(landing.files))
             .where(F.col("portal").isin(*portals) & days.contain("file_date"))
             .join(warehouse.audit.read(days), "file_id", "left_anti")
         )
         # One row per portal and day at most.
         waiting = pending.selectExpr("portal", "file_date", "date(arrived_at) AS day").collect()
-        nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
-        history = stored_ids(warehouse.raw(portals, nearby)).where(nearby.contain("stored_on"))
-        verdicts = materialize(judge_records(pending, landing.records, history))
+        if waiting:
+            nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
+            raw = warehouse.raw({file.portal for file in waiting}, nearby)
+            history = stored_ids(raw).where(nearby.contain("stored_on"))
+            verdicts = materialize(judge_records(pending, landing.records, history))
 
     def load_portal(portal: str) -> None:
         with log.step(f"load_{portal}") as step:
@@ -81,7 +102,7 @@ def _store(
     rows = with_raw_columns(bodies.join(admitted, "record_id"), PORTALS[portal])
     warehouse.bronze[portal].merge(
         rows.withColumnRenamed("record_id", "raw_id"),
-        keys=admitted.select("source_file_id").distinct(),
+        keys=verdicts.selectExpr("file_id AS source_file_id"),
         days=arrival_days,
     )
     warehouse.audit.append(audit_rows(verdicts))

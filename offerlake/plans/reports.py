@@ -70,4 +70,4 @@ def report_warnings(
 
 def finalise_runs(warehouse: Warehouse, events: DataFrame) -> None:
     """Store the outcome of every run that has events, in place of any stored before."""
-    warehouse.runs.merge(run_outcomes(events), keys=events.select("run_id").distinct())
+    warehouse.runs.merge(run_outcomes(events), keys=events.select("run_id"))

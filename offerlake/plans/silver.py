@@ -62,11 +62,13 @@ def mark_processed(warehouse: Warehouse, offers: DataFrame, now: datetime) -> Da
 def export_salaries(warehouse: Warehouse, raw: RawTables, audit: DataFrame) -> None:
     """Write the accepted raw rows' pay ranges to the flat salary table.
 
-    Whole loads are replaced, so an offer that no longer shows pay loses its rows.
+    Each of those offers' stored rows are replaced, also if it no longer shows any pay.
     """
-    loads = accepted_loads(audit)
-    salaries = attribute_rows(accepted_rows(raw, loads), "salaries", keep=LINEAGE)
-    warehouse.salaries.merge(salaries, keys=loads.where(F.col("portal").isin(*raw)))
+    accepted = accepted_rows(raw, accepted_loads(audit))
+    warehouse.salaries.merge(
+        attribute_rows(accepted, "salaries", keep=LINEAGE),
+        keys=union_portals(accepted, lambda _: ["bronze_file_id", "raw_id"]),
+    )
 
 
 def replace_technologies(warehouse: Warehouse, offers: DataFrame, raw: RawTables) -> None:
@@ -97,5 +99,4 @@ def replace_technologies(warehouse: Warehouse, offers: DataFrame, raw: RawTables
     )
     stored = warehouse.technologies.read().select("offer_id").distinct()
     deleted = stored.join(offers, "offer_id", "left_anti")
-    replaced = materialize(deleted.union(incoming.select("silver_id")))
-    warehouse.technologies.merge(mentions, keys=replaced)
+    warehouse.technologies.merge(mentions, keys=deleted.union(incoming.select("silver_id")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlake.days import ALL_DAYS, Days
 from offerlake.operators import facts
 from offerlake.operators.dictionaries import seeds
 from offerlake.operators.specialisation import compare_choices
@@ -13,19 +14,19 @@ from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Take the waiting files and the raw tables to Gold, and sum up each date's results."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.raw())
     warehouse.audit.append(data.table("audit_file_log"))
-    refresh.daily_refresh(warehouse, data.landing(), data.dimensions())
+    refresh.daily_refresh(warehouse, data.landing(), data.dimensions(), days)
     return refresh.refresh_summary(warehouse)
 
 
-def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gold(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Store all eleven facts for the dates that pass the gate, and return their control totals."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    gold.build_gold(warehouse, data.silver("technologies", "salaries"), data.dimensions())
+    gold.build_gold(warehouse, data.silver("technologies", "salaries"), data.dimensions(), days)
     return gold.gold_totals(warehouse)
 
 

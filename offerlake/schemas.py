@@ -7,6 +7,7 @@ MONEY = "decimal(20,4)"
 
 LANDING_FILES = "file_name string, arrived_at timestamp_ntz"
 LANDING_RECORDS = "record_id bigint, file_name string, body string"
+QUARANTINED_FILES = f"{LANDING_FILES}, portal string, file_date date, path string"
 
 AUDIT_FILE_LOG = """
     file_id bigint, file_name string, portal string, file_date date,

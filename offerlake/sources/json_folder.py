@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerlake import schemas
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import union_all
+from offerlake.frames import empty_frame, union_all
 from offerlake.functions.json_text import STRICT_JSON
 from offerlake.operators.landing import Landing, deliveries
 from offerlake.portals import PORTALS, Portal
@@ -34,7 +35,7 @@ _UNREADABLE_BODY = "null"
 class JsonFolder:
     """What a folder of deliveries held when it was read.
 
-    `files` has uri, file_name, portal, file_date and arrived_at. `records` has the columns of
+    `files` has path, uri, file_name, portal, file_date and arrived_at. `records` has the columns of
     landing records; a body holds the keys that its portal declares.
     """
 
@@ -53,7 +54,7 @@ class JsonFolder:
         # One path per delivery, which Spark would hold in its own listing anyway.
         paths = files.groupBy("portal").agg(F.collect_list("path")).collect()
         if not paths:
-            return cls(files, spark.createDataFrame([], schemas.LANDING_RECORDS))
+            return cls(files, empty_frame(spark, schemas.LANDING_RECORDS))
         bodies = union_all(_read_portal(spark, own, PORTALS[portal]) for portal, own in paths)
         records = materialize(bodies.withColumn("record_id", F.monotonically_increasing_id()))
         is_no_array = F.col("file_name").isin(_lone_objects(files, records))
@@ -69,23 +70,22 @@ class JsonFolder:
         unreadable = self.records.where(F.col("body") == _UNREADABLE_BODY)
         return self.files.join(unreadable, "file_name", "left_semi")
 
-    def archive(self, archive_root: str, quarantine_root: str) -> int:
-        """Copy readable files to ARCHIVE/YYYY/MM/YYYYMMDD and the others to QUARANTINE/YYYYMMDD.
+    def archive(self, root: str) -> int:
+        """Copy readable files to ROOT/YYYY/MM/YYYYMMDD and the others to ROOT/quarantine/YYYYMMDD.
 
         Returns the number of files. The executors do the copying, and repeating it is harmless.
         The originals stay: emptying the delivery folder is left to its owner.
         """
-        spark = self.files.sparkSession
-        archive_root, quarantine_root = (Folder(spark, r).uri for r in (archive_root, quarantine_root))
-        quarantined = self.quarantined().select("file_name", F.lit(True).alias("is_quarantined"))
-        folder = F.when(
-            F.col("is_quarantined"),
-            F.concat_ws("/", F.lit(quarantine_root), F.date_format("file_date", "yyyyMMdd")),
-        ).otherwise(
-            F.concat_ws("/", F.lit(archive_root), F.date_format("file_date", "yyyy/MM/yyyyMMdd"))
+        quarantined = self.quarantined().selectExpr("file_name", "'quarantine' AS shelf")
+        folder = F.concat_ws(
+            "/",
+            F.lit(Folder(self.files.sparkSession, root).uri),
+            F.coalesce("shelf", F.date_format("file_date", "yyyy/MM")),
+            F.date_format("file_date", "yyyyMMdd"),
         )
         placed = self.files.join(quarantined, "file_name", "left")
-        return _copy_files(placed.select("uri", folder.alias("folder"), "file_name"))
+        copies = placed.select("uri", folder.alias("folder"), "file_name")
+        return _copy_files(copies.repartition(copies.sparkSession.sparkContext.defaultParallelism))
 
 
 def _list_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -125,16 +125,27 @@ def _lone_objects(files: DataFrame, records: DataFrame) -> list[str]:
 
 
 def _copy_files(copies: DataFrame) -> int:
+    """Copy each file unless that was done before. A newer delivery never replaces an older copy."""
+
     def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy(uri: str, folder: str, file_name: str) -> None:
+        (source_fs, source), (target_fs, folder) = locate(uri), locate(folder)
+        delivered = source_fs.get_file_info(source).mtime
+        target = target_fs.get_file_info(f"{folder}/{file_name}")
+        if target.is_file and target.mtime < delivered:
+            target = target_fs.get_file_info(f"{target.path}.{delivered:%Y%m%d_%H%M%S}")
+        if not target.is_file:
+            draft = f"{folder}/_{uuid4().hex}"
+            target_fs.create_dir(folder)
+            arrow_fs.copy_files(source, draft, source_fs, target_fs)
+            target_fs.move(draft, target.path)
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                source_fs, source = locate(row["uri"])
-                target_fs, folder = locate(row["folder"])
-                target_fs.create_dir(folder)
-                arrow_fs.copy_files(source, f"{folder}/{row['file_name']}", source_fs, target_fs)
+                copy(**row)
             yield batch
 
-    return copies.mapInArrow(copy, copies.schema).count()
+    return copies.mapInArrow(copy_all, copies.schema).count()

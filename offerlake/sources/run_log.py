@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
+from offerlake.frames import empty_frame
 from offerlake.functions.times import utc_now
 from offerlake.operators.runs import ERROR, SKIPPED, START, SUCCESS
 from offerlake.sources.folder import Folder
@@ -83,5 +84,5 @@ class RunLog:
 def read_run_events(spark: SparkSession, path: str) -> DataFrame:
     """The events of all runs logged under a path."""
     if not Folder(spark, path).names():
-        return spark.createDataFrame([], schemas.RUN_EVENTS)
+        return empty_frame(spark, schemas.RUN_EVENTS)
     return spark.read.schema(schemas.RUN_EVENTS).json(path, recursiveFileLookup=True)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake.days import Days, Grain
+from offerlake.frames import empty_frame
 from offerlake.sources.folder import Folder
-from offerlake.sources.scratch import WRITE_OPTIONS
+from offerlake.sources.scratch import WRITE_OPTIONS, materialize
 
 PERIOD = "stored_period"
 UNDATED = "undated"
@@ -85,7 +86,7 @@ class StoredTable:
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_frame(self.spark, self._ddl)
         return self.spark.read.schema(self.schema).parquet(*self.paths(folders))
 
     def paths(self, folders: Iterable[str]) -> list[str]:
@@ -135,11 +136,14 @@ class StoredTable:
     ) -> None:
         """Remove the stored rows that equal a row of `keys` in all its columns, and add `rows`.
 
-        `days` limits the search for such rows. `keys` is read twice, so it should be cheap.
+        `days` limits the search for such rows.
         """
+        candidates = self.folders(days)
+        if candidates:
+            keys = materialize(keys.distinct())
         self._replace(
             rows,
-            self.folders(days),
+            candidates,
             stale=lambda stored: stored.join(keys, keys.columns, "left_semi"),
             kept=lambda stored: stored.join(keys, keys.columns, "left_anti"),
             batch_id=batch_id,

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.frames import union_all
+from offerlake.frames import empty_frame, union_all
 from offerlake.sources.stored_table import StoredTable, folder_of
 
 TOTAL = "Total"
@@ -29,7 +29,7 @@ def period_sizes(table: StoredTable) -> DataFrame:
     """The number of `files` and `rows` in each stored `period` of a table."""
     folders = table.folders()
     if not folders:
-        return table.spark.createDataFrame([], "period string, files bigint, rows bigint")
+        return empty_frame(table.spark, "period string, files bigint, rows bigint")
     files = table.read_folders(folders).groupBy(F.col("_metadata.file_path").alias("path")).count()
     period = F.substring_index(folder_of(F.col("path")), "=", -1).alias("period")
     return files.groupBy(period).agg(F.count("*").alias("files"), F.sum("count").alias("rows"))

@@ -53,6 +53,7 @@ class Warehouse:
             for name, portal in PORTALS.items()
         }
         self.audit = table("Bronze", "audit_file_log", schemas.AUDIT_FILE_LOG, "file_date", "year")
+        self.quarantine = table("Bronze", "quarantined_files", schemas.QUARANTINED_FILES)
         self.offers = table("Silver", "offers", schemas.NESTED_OFFERS, "offer_date", grain)
         self.salaries = table("Silver", "salaries", schemas.SALARY_TABLE, "offer_date", grain)
         self.technologies = table("Silver", "technologies", schemas.TECHNOLOGY_TABLE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from offerlake import schemas
 from offerlake.operators.runs import step_ledger
+from offerlake.sources.scratch import materialize
 from offerlake.sources.stored_table import StoredTable
 from offerlake.streaming.runner import catch_up_table
 
@@ -23,11 +24,13 @@ def maintain_step_ledger(events: DataFrame, path: str) -> StoredTable:
     ledger = StoredTable(spark, f"{path}/steps", schemas.STEP_LEDGER, "date(start_time)")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        mentioned, known = batch.select(STEP), batch
+        if received.folders():
+            mentioned = materialize(mentioned.distinct())
+            known = batch.unionByName(received.read().join(mentioned, STEP, "left_semi"))
         if not received.has_batch(batch_id):
             received.append(batch, batch_id)
-        mentioned = batch.select(STEP).distinct()
-        steps = step_ledger(received.read().join(mentioned, STEP, "left_semi"))
-        ledger.merge(steps, keys=mentioned, batch_id=batch_id)
+        ledger.merge(step_ledger(known), keys=mentioned, batch_id=batch_id)
 
     catch_up_table(events, ledger, upsert)
     return ledger

@@ -14,8 +14,10 @@ from offerlake.analytics.pay import QUANTILES, pay_quantiles
 from offerlake.analytics.pay_model import estimate_pay, pay_examples
 from offerlake.analytics.segments import stack_segments
 from offerlake.analytics.spec_model import infer_specs
+from offerlake.queries import market
+from offerlake.queries.expected import expected_sql
 from tests.builders import ID, day, mention, offer, salary
-from tests.support import rows
+from tests.support import duckdb_over, rows, sample_dir
 
 
 def periods(on):
@@ -54,6 +56,25 @@ def test_pay_quantiles_are_within_one_percent_of_rank(build):
             assert np.quantile(pays, p - 0.01) <= row[name] <= np.quantile(pays, p + 0.01)
 
 
+def test_employer_estimates_on_the_sample_tables(spark):
+    tables = sample_dir("sf0.01")
+    exact = duckdb_over(tables).sql(expected_sql("exact_employer_counts")).fetchall()
+    expected = [(*row[:-1], pytest.approx(row[-1], rel=0.05, abs=1)) for row in exact]
+    assert rows(market.approx_distinct_employers(spark, tables)) == expected
+
+
+def test_pay_quantiles_on_the_sample_tables(spark):
+    tables = sample_dir("sf0.01")
+    exact = duckdb_over(tables).sql(expected_sql("sorted_pays")).fetchall()
+    found = rows(market.approx_salary_quantiles(spark, tables))
+    for (*key, count, p10, p50, p90), (*exact_key, pays) in zip(found, exact, strict=True):
+        assert (key, count) == (exact_key, len(pays))
+        for p, estimate in ((0.1, p10), (0.5, p50), (0.9, p90)):
+            low = max(math.floor((p - 0.01) * count), 1)
+            high = min(math.ceil((p + 0.01) * count + 1), count)
+            assert pays[low - 1] - 1e-6 <= estimate <= pays[high - 1] + 1e-6
+
+
 def paid_market(build, held_out_factor=1):
     rng = random.Random(10)
     offers, mentions, salaries = [offer(-1, None, levels=None, contracts=[None])], [], []
@@ -123,12 +144,12 @@ def test_segment_distances_are_to_the_mean_stack(build, dimensions, tmp_path, se
 
 
 def test_the_forecast_follows_the_week_and_ignores_the_horizon(build):
-    def market(horizon_factor):
+    def forecast(horizon_factor):
         counts = {on: 3 if day(on).weekday() > 4 else 12 for on in range(70)} | {0: 200, 40: 0}
         days = [on for on, n in counts.items() for _ in range(n * (horizon_factor if on > 55 else 1))]
         offers = [offer(n, on) for n, on in enumerate([*days, None])] + [offer(-1, 60, portal="new")]
         return demand_forecast(build.table("silver_offers", offers)).orderBy("forecast_date").toPandas()
 
-    usual, doubled = market(1), market(2)
+    usual, doubled = forecast(1), forecast(2)
     assert list(usual.forecast_date) == [day(on) for on in range(56, 70)]
     assert list(usual.forecast_offers) == list(usual.actual_offers) == list(doubled.forecast_offers)

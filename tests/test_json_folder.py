@@ -1,8 +1,10 @@
+import os
+
 import pytest
 
 from offerlake.days import Days
 from offerlake.operators.landing import record_summaries
-from offerlake.plans.load import load_files, loaded_records
+from offerlake.plans.load import load_files, loaded_records, receive_deliveries
 from offerlake.sources.json_folder import JsonFolder
 from tests.builders import day
 from tests.support import rows
@@ -53,17 +55,27 @@ def test_files_that_are_no_array_of_objects_are_quarantined(folder):
 
 def test_archiving_copies_each_file_unchanged_and_keeps_the_original(folder, root, tmp_path):
     for _ in range(2):
-        folder.archive(str(tmp_path / "the archive"), str(tmp_path / "quarantine"))
+        folder.archive(str(tmp_path / "the archive"))
     copies = {str(p.relative_to(tmp_path)): p.read_text("utf-8") for p in tmp_path.rglob("*.json")}
     assert copies == {
         **{f"the archive/2026/01/{name}": text for name, text in READABLE.items()},
-        **{f"quarantine/{name}": text for name, text in UNREADABLE.items()},
+        **{f"the archive/quarantine/{name}": text for name, text in UNREADABLE.items()},
     }
     assert all((root / name).exists() for name in {**READABLE, **UNREADABLE})
 
 
-def test_the_loader_stores_readable_files_and_audits_the_others_as_failed(folder, warehouse):
-    load_files(warehouse, folder.landing())
+def test_a_file_delivered_anew_is_archived_beside_the_older_copy(folder, tmp_path):
+    older = tmp_path / "2026/01/20260102/nofluff_20260102_180000.json"
+    older.parent.mkdir(parents=True)
+    older.write_text("[{}]")
+    os.utime(older, (0, 0))
+    folder.archive(str(tmp_path))
+    assert [path.read_text() for path in sorted(older.parent.iterdir())] == ["[{}]", "[]"]
+
+
+def test_the_loader_stores_readable_files_and_audits_the_others_as_failed(root, warehouse):
+    load_files(warehouse, receive_deliveries(warehouse, str(root)))
+    assert warehouse.quarantine.read().count() == len(UNREADABLE)
     assert rows(warehouse.audit.read(), "status") == [("ERROR",)] * 4 + [("SUCCESS",)] * 2
     joinit = loaded_records(warehouse, "joinit")
     assert rows(joinit.selectExpr("location_city", "string(date_posted)", "salary")) == [

@@ -29,8 +29,15 @@ def test_quantiles_agree_with_sorting_each_group(build):
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     quantiles = {"least": 0.0, "low": 0.1, "median": 0.5, "upper": 0.75, "greatest": 1.0}
-    found = exact_quantiles(build.frame("key string, v double", values), ["key"], "v", quantiles)
+    wanted = {name: ("v", p) for name, p in quantiles.items()}
+    found = exact_quantiles(build.frame("key string, v double", values), ["key"], wanted)
     assert {row[0]: row[1:] for row in found.collect()} == {
         key: pytest.approx((len(group), *np.quantile(group, list(quantiles.values()))), rel=1e-12)
         for key, group in groups.items()
     }
+
+
+def test_columns_with_different_nulls_keep_their_own_quantiles(build):
+    frame = build.frame("key int, a double, b double", [(1, 1, 10), (1, 2, 30), (1, 9, None)])
+    found = exact_quantiles(frame, ["key"], {"mid_a": ("a", 0.5), "low_b": ("b", 0.25)})
+    assert rows(found, "mid_a", "low_b") == [(2, 15)]

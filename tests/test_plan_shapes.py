@@ -40,6 +40,7 @@ def test_a_days_demand_pushes_its_date_to_the_scan_and_joins_nothing(data):
     text = plan(facts.day_offers(one_day, data.dimensions()))
     assert "GreaterThanOrEqual(offer_date,2026-01-01)" in text
     assert "Join" not in text
+    assert not re.search("Filter .*lambdafunction", text)
 
 
 def test_top_employers_are_cut_down_before_the_shuffle(spark, data):
