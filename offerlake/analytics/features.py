@@ -6,7 +6,6 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.lists import or_empty
 from offerlake.functions.text import folded
 from offerlake.operators.silver import Silver
 
@@ -27,8 +26,9 @@ def with_split(offers: DataFrame, label: str) -> DataFrame:
 def with_technology_codes(silver: Silver) -> DataFrame:
     """The offers with `technology_codes`. Names are hashed first, which bounds each offer's set."""
     code = F.pmod(F.hash(folded("technology_name")), F.lit(FEATURES))
+    code_set = F.collect_set(code).cast("array<string>").alias("technology_codes")
     mentions = silver.child_table("technologies").where("technology_name IS NOT NULL")
-    codes = mentions.groupBy("offer_id").agg(F.collect_set(code).cast("array<string>").alias("technology_codes"))
+    codes = mentions.groupBy("offer_id").agg(code_set)
     return silver.offers.join(codes, "offer_id", "left")
 
 

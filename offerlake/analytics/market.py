@@ -44,7 +44,8 @@ def city_market(silver: Silver, dimensions: Dimensions) -> DataFrame:
             (F.count("has_pay") / F.count("*")).alias("pay_share"),
         )
     )
-    return counts.join(medians.select(*keys, pay.monthly("median").alias("pay_median")), keys, "left")
+    pay_medians = medians.select(*keys, pay.monthly("median").alias("pay_median"))
+    return counts.join(pay_medians, keys, "left")
 
 
 def offer_subtotals(offers: DataFrame) -> DataFrame:

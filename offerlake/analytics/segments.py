@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake import schemas
@@ -60,12 +60,12 @@ def _distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     means = profiles.groupBy("segment").agg(
         F.sort_array(F.collect_list(F.struct("d_technology_id", "share"))).alias("mean")
     )
-    squared = F.aggregate(
-        "mean",
-        F.lit(0.0),
-        lambda total, axis: total
-        + (F.array_contains("technology_ids", axis["d_technology_id"]).cast("int") - axis["share"]) ** 2,
-    )
+
+    def add_square(total: Column, axis: Column) -> Column:
+        coordinate = F.array_contains("technology_ids", axis["d_technology_id"]).cast("int")
+        return total + (coordinate - axis["share"]) ** 2
+
+    squared = F.aggregate("mean", F.lit(0.0), add_square)
     return assigned.join(means, "segment").select(
         "technology_ids", "segment", F.sqrt(squared).alias("distance")
     )

@@ -29,7 +29,7 @@ SKETCH_BITS = 14
 
 
 def technology_ranking(silver: Silver, dimensions: Dimensions, top: int = 10) -> DataFrame:
-    """Each specialisation's most wanted technologies per month, with this and last month's share."""
+    """Each specialisation's most wanted technologies per month, with shares now and before."""
     specialised = silver.with_offers(with_spec(silver.dated().offers, dimensions))
     # Every offer also counts under a null technology, which gives the totals in the same pass.
     technologies = F.array_append(or_empty("technology_ids"), F.lit(None).cast("bigint"))
@@ -70,7 +70,8 @@ def technology_ranking(silver: Silver, dimensions: Dimensions, top: int = 10) ->
 def technology_pay(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Exact quartiles of pay per technology and level."""
     salaries = with_pay(silver.child_table("salaries")).select("offer_id", "units")
-    paid = silver.with_offers(silver.offers.join(salaries.select("offer_id").distinct(), "offer_id"))
+    paid_ids = salaries.select("offer_id").distinct()
+    paid = silver.with_offers(silver.offers.join(paid_ids, "offer_id"))
     offers = materialize(
         dimensions.with_members(with_stacks(paid, dimensions), "level").select(
             "offer_id", "technology_ids", "level_ids"
@@ -147,13 +148,15 @@ def technology_bundles(silver: Silver, dimensions: Dimensions, one_in: int = 100
 
 
 def employer_sketches(silver: Silver, dimensions: Dimensions) -> DataFrame:
-    """Per technology and month, the number of offers and a HyperLogLog sketch of their employers."""
+    """Per technology and month, the offer count and a HyperLogLog sketch of the employers."""
     offers = silver.dated().offers.withColumn("employer", name_key("company_name"))
     named = silver.with_offers(offers.where("employer IS NOT NULL"))
     return (
         per_member(with_stacks(named, dimensions), "technology")
         .groupBy("d_technology_id", F.trunc("offer_date", "month").alias("month"))
-        .agg(F.count("*").alias("offers"), F.hll_sketch_agg("employer", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("offers"), F.hll_sketch_agg("employer", SKETCH_BITS).alias("sketch")
+        )
     )
 
 

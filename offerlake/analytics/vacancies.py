@@ -45,7 +45,9 @@ def vacancy_clusters(offers: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Dat
 def _with_runs(offers: DataFrame, max_gap_days: int) -> DataFrame:
     """Add `run`: the lowest id among the offers that company, title and dates chain together."""
     text = ["company_key", "title_key"]
-    keyed = offers.withColumns({"company_key": name_key("company_name"), "title_key": name_key("title")})
+    keyed = offers.withColumns(
+        {"company_key": name_key("company_name"), "title_key": name_key("title")}
+    )
     # One row per day, so that the windows stay small however often a title is posted.
     days = keyed.groupBy(*text, "offer_date").agg(F.min("offer_id").alias("first_id")).dropna()
     in_order = Window.partitionBy(text).orderBy("offer_date")

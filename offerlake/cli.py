@@ -132,15 +132,24 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
             print(path)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse's tables."""
+    _warehouse(spark, args).create_views()
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of input tables."""
     module, _, name = args.name.partition(".")
     query = getattr(importlib.import_module(f"offerlake.queries.{module}"), name)
-    result = query(spark, args.tables)
+    _deliver(query(spark, args.tables), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(name, result)
+        _show("Result", result)
 
 
 @contextmanager
@@ -168,7 +177,9 @@ def _show(title: str, rows: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, days, portals, deliveries = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, days, portals, deliveries, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     warehouse.add_argument("warehouse", help="the warehouse's root folder")
     warehouse.add_argument(
         "--grain", choices=["day", "month"], default="month", help="how a backfill is divided"
@@ -180,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     portals.add_argument("--portals", nargs="+", choices=list(PORTALS), default=list(PORTALS))
     deliveries.add_argument("deliveries", help="the folder that holds the YYYYMMDD folders")
     deliveries.add_argument("--archive", help="a folder to copy the files to once they are read")
+    output.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
     parser = argparse.ArgumentParser(prog="offerlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -200,8 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, warehouse)
     add("sizes", _sizes, warehouse)
     add("unused", _unused, warehouse)
-    query = add("query", _query)
+    add("sql", _sql, warehouse, output).add_argument("statement")
+    query = add("query", _query, output)
     query.add_argument("name", help="module and function, such as market.top_employers")
     query.add_argument("tables", help="the folder of input tables")
-    query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     return parser

@@ -45,7 +45,9 @@ class Days:
 
     def padded(self, days: int) -> Days:
         """These days and the given number of days on either side."""
-        return self._joined((_shift(first, -days), _shift(last, days)) for first, last in self.spans)
+        return self._joined(
+            (_shift(first, -days), _shift(last, days)) for first, last in self.spans
+        )
 
     def widened(self, grain: Grain) -> Days:
         """The whole months or years that these days fall in."""

@@ -11,7 +11,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _TYPES_BY_OPENING = {
-    '"': "string",
+    "s": "string",
     "[": "array",
     "{": "object",
     "t": "boolean",
@@ -34,9 +34,9 @@ def key_codes(text: Column | str) -> Column:
     """One code per distinct top-level key of a JSON object; null if the text is no object.
 
     A code is the first character of the key's value followed by the key. `from_json` drops the
-    quotes that tell "1" from 1, so every string, keys included, is first given one to keep.
+    quotes that tell "1" from 1, so every string, keys included, is first prefixed with an s.
     """
-    quoted = F.regexp_replace(text, _JSON_STRING, r'"\\"$1')
+    quoted = F.regexp_replace(text, _JSON_STRING, '"s$1')
 
     def codes(entries: Column) -> Column:
         return F.transform(

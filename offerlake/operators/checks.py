@@ -113,9 +113,10 @@ def gate_failures(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> Data
 
 def gate_verdicts(offers: DataFrame, failures: DataFrame) -> DataFrame:
     """For every date with offers: their number, that of its `gate_failures`, and the verdict."""
-    dated = offers.where("offer_date IS NOT NULL").selectExpr("offer_date", "1 AS offers", "0 AS failures")
     return (
-        dated.union(failures.selectExpr("offer_date", "0", "failures"))
+        offers.where("offer_date IS NOT NULL")
+        .selectExpr("offer_date", "1 AS offers", "0 AS failures")
+        .union(failures.selectExpr("offer_date", "0", "failures"))
         .groupBy("offer_date")
         .agg(F.sum("offers").alias("offers"), F.sum("failures").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)

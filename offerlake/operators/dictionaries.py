@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerlake.functions import labels
 from offerlake.functions.lists import literal_map
 from offerlake.functions.times import date_id
-from offerlake.operators.ordering import with_position
+from offerlake.operators.ordering import with_row_number
 from offerlake.portals import PORTALS
 
 # The months' Polish names.
@@ -73,7 +73,9 @@ def member_names(spark: SparkSession, names: Mapping[str, Sequence[str]]) -> Dat
 
 def seeds(offers: DataFrame) -> DataFrame:
     """The fixed members and the offers' levels and contracts, as dim_name and member_name."""
-    lists = offers.selectExpr("stack(2, 'level', levels, 'contract', contracts) AS (dim_name, names)")
+    lists = offers.selectExpr(
+        "stack(2, 'level', levels, 'contract', contracts) AS (dim_name, names)"
+    )
     in_use = lists.selectExpr("dim_name", "explode(names) AS member_name")
     return in_use.union(member_names(offers.sparkSession, FIXED_MEMBERS))
 
@@ -83,6 +85,5 @@ def new_members(members: DataFrame, wanted: DataFrame) -> DataFrame:
     names = ["dim_name", "member_name"]
     absent = wanted.select(*names).dropna().distinct().join(members, names, "left_anti")
     highest = members.agg(F.coalesce(F.max("member_id"), F.lit(0))).scalar()
-    band = F.pmod(F.hash(*names), F.lit(1024))
-    numbered = with_position(absent.withColumn("highest_id", highest), ["highest_id"], band, names)
+    numbered = with_row_number(absent.withColumn("highest_id", highest), ["highest_id"], names)
     return numbered.select(F.expr("highest_id + position AS member_id"), *names)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlake.functions.labels import MODE_MEMBERS
-from offerlake.functions.lists import literal_map, or_empty
+from offerlake.functions.lists import or_empty
 from offerlake.functions.text import city_key
 from offerlake.sources.scratch import materialize
 
@@ -135,7 +135,8 @@ class Dimensions:
         if dimension in PATTERN_DIMENSIONS:
             matched = self.join_terms(elements)
         else:
-            matched = elements.join(self.terms.withColumnRenamed("term", "text"), ["dim_name", "text"])
+            names = self.terms.withColumnRenamed("term", "text")
+            matched = elements.join(names, ["dim_name", "text"])
         by_list = (
             matched.select("_texts", "position", F.struct("rank", "member_id", "text").alias(name))
             .distinct()
@@ -163,8 +164,8 @@ def per_member(rows: DataFrame, *dimensions: str) -> DataFrame:
 
 def _match_names(texts: Column, terms: list[Row]) -> Column:
     by_text = defaultdict(list)
-    for term in terms:
-        by_text[term.term].append({"rank": term.rank, "member_id": term.member_id, "text": term.term})
+    for row in terms:
+        by_text[row.term].append({"rank": row.rank, "member_id": row.member_id, "text": row.term})
     lookup = F.from_json(F.lit(json.dumps(by_text)), f"map<string, array<{_MATCH}>>")
     return F.flatten(F.transform(texts, lambda text: or_empty(F.try_element_at(lookup, text))))
 

@@ -43,7 +43,8 @@ def day_offers(silver: Silver, dimensions: Dimensions) -> DataFrame:
 def day_offers_loc(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Hybrid and office offers per day, city, specialisation, level, work mode and contract."""
     on_site = F.lit(list(ON_SITE_MODES))
-    profiles = _profiles(silver.dated().offers.where(F.arrays_overlap("modes", on_site)), "locations")
+    offers = silver.dated().offers.where(F.arrays_overlap("modes", on_site))
+    profiles = _profiles(offers, "locations")
     profiles = profiles.withColumn("modes", F.array_intersect("modes", on_site))
     kinds = "location", "level", "mode", "contract"
     cells = per_member(dimensions.with_members(with_spec(profiles, dimensions), *kinds), *kinds)
@@ -56,7 +57,8 @@ def day_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
     spellings = dimensions.spellings(names, "technology_name", "technology")
     specialised = silver.with_offers(with_spec(silver.dated().offers, dimensions))
     mentions = specialised.children("technologies").join(spellings, "technology_name")
-    counts = _per_day(mentions, ("d_technology_id", "requirement_type_id", "d_spec_id"), F.count("*"))
+    keys = "d_technology_id", "requirement_type_id", "d_spec_id"
+    counts = _per_day(mentions, keys, F.count("*"))
 
     type_names = literal_map(labels.REQUIREMENT_TYPE_MEMBERS)
     return (
@@ -155,7 +157,8 @@ def period_totals(fact: DataFrame, grain: Grain) -> DataFrame:
 
 def _profiles(offers: DataFrame, *more_lists: str) -> DataFrame:
     """A day's offers counted by the lists that place them, so that equal ones are matched once."""
-    return offers.groupBy("offer_date", "specs", "levels", "modes", "contracts", *more_lists).count()
+    lists = "specs", "levels", "modes", "contracts", *more_lists
+    return offers.groupBy("offer_date", *lists).count()
 
 
 def _per_day(rows: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from offerlake.functions.labels import MODES
 from offerlake.functions.lists import is_empty
 from offerlake.functions.text import city_key
 from offerlake.operators.dimensions import PATTERN_DIMENSIONS, Dimensions
-from offerlake.operators.ordering import with_position
+from offerlake.operators.ordering import with_row_number
 from offerlake.operators.silver import Silver
 from offerlake.portals import Portal, RawTables, union_portals
 
@@ -46,9 +46,7 @@ def unmatched_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
 
 def with_day_rank(counts: DataFrame, name: str) -> DataFrame:
     """Number each day's unmatched names, the most frequent first."""
-    # Most names occur once, so the opening letters are what divides a day.
-    band = F.struct(-F.col("cnt"), F.substring(name, 1, 2))
-    ranked = with_position(counts, ["offer_date"], band, [name])
+    ranked = with_row_number(counts, ["offer_date"], [F.desc("cnt"), name])
     return ranked.selectExpr("offer_date", name, "cnt", "int(position) AS day_rank")
 
 

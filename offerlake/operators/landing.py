@@ -20,7 +20,7 @@ _HEAD = "struct<offer_id string, title string, employer string, date_posted stri
 
 @dataclass(frozen=True)
 class Landing:
-    """Delivered `files` (file_name, arrived_at) and their `records` (record_id, file_name, body)."""
+    """Delivered `files` (file_name, arrived_at) with `records` (record_id, file_name, body)."""
 
     files: DataFrame
     records: DataFrame
@@ -109,9 +109,11 @@ def key_drift(records: DataFrame) -> DataFrame:
     """How often, and between which dates, each portal delivered each key with each JSON type."""
     # Each object also counts once under a null key, which gives the portal's total in one pass.
     codes = F.array_append(key_codes("body"), F.lit(None).cast("string"))
-    daily = deliveries(records).withColumn("code", F.explode(codes)).groupBy("portal", "file_date", "code")
     counts = materialize(
-        daily.count()
+        deliveries(records)
+        .withColumn("code", F.explode(codes))
+        .groupBy("portal", "file_date", "code")
+        .count()
         .groupBy("portal", *key_and_type("code"))
         .agg(
             F.sum("count").alias("records"),

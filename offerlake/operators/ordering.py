@@ -11,48 +11,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.sources.scratch import materialize
+
 # Values that differ by more than 1 / 64 of their size, about 1.6%, fall into different bands.
 _BANDS_PER_LOG_UNIT = 64
 
 
-def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    band: Column,
-    order: Sequence[Column | str],
-    weight: Column | None = None,
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add each row's `position` in its group, counted from 1, and the `group_size`.
 
-    Rows are ordered by `band`, then by `order`, so the band should be a coarse form of the
-    order. A row with a `weight` stands for that many, and gets the position of the last.
+    The bands are ranges of about equal size, found by sampling. They are stored, because
+    another sample would give other ranges.
     """
-    banded = rows.withColumns({"_band": band, "_weight": F.lit(1 if weight is None else weight)})
-    sizes = banded.groupBy(*keys, "_band").agg(F.sum("_weight").alias("_weight"))
-    group = Window.partitionBy(*keys)
-    # Each band opens with an extra row that weighs as much as all the bands before it.
-    openings = sizes.withColumns(
-        {
-            "_weight": F.sum("_weight").over(group.orderBy("_band")) - F.col("_weight"),
-            "_group_size": F.sum("_weight").over(group),
-        }
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_band")
-        .orderBy(F.desc_nulls_last("_group_size"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        banded.unionByName(openings, allowMissingColumns=True)
-        .withColumns(
-            {
-                "position": F.sum("_weight").over(so_far),
-                "group_size": F.max("_group_size").over(so_far),
-            }
-        )
-        .where("_group_size IS NULL")
-        .drop("_band", "_weight", "_group_size")
-    )
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_band", F.spark_partition_id())
+    return _with_position(materialize(ranges).withColumn("_weight", F.lit(1)), keys, order)
 
 
 def exact_quantiles(
@@ -67,7 +41,8 @@ def exact_quantiles(
     values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("series", "value"))
     counts = values.where("value IS NOT NULL").groupBy(*keys, "series", "value").count()
     band = F.expr(f"bigint(signum(value) * log1p(abs(value)) * {_BANDS_PER_LOG_UNIT})")
-    placed = with_position(counts, [*keys, "series"], band, ["value"], F.col("count"))
+    banded = counts.withColumns({"_band": band, "_weight": F.col("count")})
+    placed = _with_position(banded, [*keys, "series"], ["value"])
 
     def value_at(column: str, index: str) -> str:
         is_there = f"{index} >= position - count AND {index} < position"
@@ -83,3 +58,34 @@ def exact_quantiles(
         F.max("group_size").alias("value_count"),
         *(quantile(*wanted).alias(name) for name, wanted in quantiles.items()),
     )
+
+
+def _with_position(
+    banded: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Number rows by `_band`, then `order`. A row uses up `_weight` numbers and gets the last."""
+    sizes = banded.groupBy(*keys, "_band").agg(F.sum("_weight").alias("_weight"))
+    group = Window.partitionBy(*keys)
+    # Each band opens with an extra row that weighs as much as all the bands before it.
+    openings = sizes.withColumns(
+        {
+            "_weight": F.sum("_weight").over(group.orderBy("_band")) - F.col("_weight"),
+            "_group_size": F.sum("_weight").over(group),
+        }
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_band")
+        .orderBy(F.desc_nulls_last("_group_size"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        banded.unionByName(openings, allowMissingColumns=True)
+        .withColumns(
+            {
+                "position": F.sum("_weight").over(so_far),
+                "group_size": F.max("_group_size").over(so_far),
+            }
+        )
+        .where("_group_size IS NULL")
+        .drop("_band", "_weight", "_group_size")
+    )

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import duration_text, local_text, minute_number, seconds_between
-from offerlake.operators.ordering import with_position
-from offerlake.sources.scratch import materialize
+from offerlake.operators.ordering import with_row_number
 
 START, SUCCESS, ERROR, SKIPPED = "START", "SUCCESS", "ERROR", "SKIPPED"
 PENDING, PARTIAL_SUCCESS = "PENDING", "PARTIAL_SUCCESS"
@@ -69,10 +68,7 @@ def step_ledger(events: DataFrame) -> DataFrame:
 
 def step_timings(steps: DataFrame) -> DataFrame:
     """A ledger's steps numbered within their run, with Warsaw times and durations."""
-    steps = materialize(steps.drop("error_details"))
-    numbered = with_position(
-        steps, ["run_id"], minute_number("start_time"), ["start_time", "step_id"]
-    )
+    numbered = with_row_number(steps.drop("error_details"), ["run_id"], ["start_time", "step_id"])
     seconds = seconds_between("start_time", "end_time")
     return numbered.select(
         "step_id",

@@ -41,7 +41,9 @@ class PeriodOutcome:
     error: str | None = None
 
 
-def compact(table: StoredTable, policy: CompactionPolicy = CompactionPolicy()) -> list[PeriodOutcome]:
+def compact(table: StoredTable, policy: CompactionPolicy = CompactionPolicy()) -> list[
+    PeriodOutcome
+]:
     """Rewrite a table's fragmented periods into fewer files, leaving the rows as they are.
 
     Each period is swapped in on its own, so one that fails or is stopped stays as it was.

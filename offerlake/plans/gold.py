@@ -123,7 +123,9 @@ def restate_late_days(
 def gold_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals of every stored fact and period."""
     return union_all(
-        facts.period_totals(table.read(), fact_grain(name)).selectExpr(f"'{name}' AS fact_name", "*")
+        facts.period_totals(table.read(), fact_grain(name)).selectExpr(
+            f"'{name}' AS fact_name", "*"
+        )
         for name, table in warehouse.facts.items()
     )
 

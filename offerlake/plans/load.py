@@ -55,7 +55,7 @@ def load_files(
     load is tried again.
     """
     log = log or warehouse.start_run()
-    with log.step("judge_records"):
+    with log.step("judge_records") as step:
         pending = materialize(
             with_file_ids(selected_files(landing.files))
             .where(F.col("portal").isin(*portals) & days.contain("file_date"))
@@ -63,11 +63,13 @@ def load_files(
         )
         # One row per portal and day at most.
         waiting = pending.selectExpr("portal", "file_date", "date(arrived_at) AS day").collect()
-        if waiting:
-            nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
-            raw = warehouse.raw({file.portal for file in waiting}, nearby)
-            history = stored_ids(raw).where(nearby.contain("stored_on"))
-            verdicts = materialize(judge_records(pending, landing.records, history))
+        if not waiting:
+            step.skip()
+            return
+        nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
+        raw = warehouse.raw({file.portal for file in waiting}, nearby)
+        history = stored_ids(raw).where(nearby.contain("stored_on"))
+        verdicts = materialize(judge_records(pending, landing.records, history))
 
     def load_portal(portal: str) -> None:
         with log.step(f"load_{portal}") as step:

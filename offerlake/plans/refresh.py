@@ -52,7 +52,9 @@ def daily_refresh(
 def refresh_summary(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
     """For each stored Silver date: its offers, whether it passed the gate, and its fact totals."""
     sums = union_all(
-        warehouse.facts[fact].read(days).selectExpr("d_date_id", f"'{total}' AS total", f"{count} AS n")
+        warehouse.facts[fact]
+        .read(days)
+        .selectExpr("d_date_id", f"'{total}' AS total", f"{count} AS n")
         for total, (fact, count) in _TOTALS.items()
     )
     totals = sums.groupBy("d_date_id").agg(

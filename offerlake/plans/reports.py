@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.frames import union_all
-from offerlake.operators import warnings
+from offerlake.operators import findings
 from offerlake.operators.admission import stored_ids
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.runs import run_outcomes
@@ -21,21 +21,21 @@ EXTRACT_ROWS = 10_000
 
 def latest_warnings(raw: RawTables, silver: Silver, dimensions: Dimensions) -> dict[str, DataFrame]:
     """The ten warning lists by name, for the latest load date and the latest Silver date."""
-    loaded_on = stored_ids(raw).agg(F.max("stored_on")).first()[0]
-    raw = {name: rows.where(F.to_date("loaded_at") == F.lit(loaded_on)) for name, rows in raw.items()}
+    latest = F.lit(stored_ids(raw).agg(F.max("stored_on")).first()[0])
+    raw = {name: rows.where(F.to_date("loaded_at") == latest) for name, rows in raw.items()}
     silver = silver.latest_day()
-    unknown = warnings.unknown_labels(silver.offers, dimensions)
+    unknown = findings.unknown_labels(silver.offers, dimensions)
     return {
-        "bronze_raw_offers_check": warnings.missing_fields(raw),
-        "bronze_double_offers": warnings.duplicate_offers(raw),
-        "silver_benefits": warnings.unmatched_benefits(silver, dimensions),
-        "silver_tech": warnings.unmatched_technologies(silver, dimensions),
-        "silver_salaries": warnings.incomplete_salaries(silver, dimensions),
-        "silver_specs": warnings.unmatched_specs(silver.offers, dimensions),
+        "bronze_raw_offers_check": findings.missing_fields(raw),
+        "bronze_double_offers": findings.duplicate_offers(raw),
+        "silver_benefits": findings.unmatched_benefits(silver, dimensions),
+        "silver_tech": findings.unmatched_technologies(silver, dimensions),
+        "silver_salaries": findings.incomplete_salaries(silver, dimensions),
+        "silver_specs": findings.unmatched_specs(silver.offers, dimensions),
         "silver_contracts": unknown.where("label_kind = 'contract'"),
         "silver_levels": unknown.where("label_kind = 'level'"),
         "silver_modes": unknown.where("label_kind = 'mode'"),
-        "silver_schedules": warnings.unlabelled_schedules(silver),
+        "silver_schedules": findings.unlabelled_schedules(silver),
     }
 
 
@@ -47,7 +47,7 @@ def report_warnings(
     Each finding is stored as JSON text. A list that is too long keeps its most frequent names
     if it counts them (`cnt`), and otherwise the findings that sort first.
     """
-    findings = materialize(
+    found = materialize(
         union_all(
             rows.selectExpr(
                 f"'{name}' AS warning_name",
@@ -57,14 +57,15 @@ def report_warnings(
             for name, rows in lists.items()
         )
     )
-    counts = findings.groupBy("warning_name").agg(F.count("*").alias("total_rows"))
+    counts = found.groupBy("warning_name").agg(F.count("*").alias("total_rows"))
     name = F.col("warning_name")
     too_long = [row.warning_name for row in counts.collect() if row.total_rows > extract_rows]
     shortened = (
-        findings.where(name == warning).orderBy(F.desc("cnt"), "finding").limit(extract_rows)
+        found.where(name == warning).orderBy(F.desc("cnt"), "finding").limit(extract_rows)
         for warning in too_long
     )
-    warehouse.warning_extracts.overwrite(union_all([findings.where(~name.isin(too_long)), *shortened]))
+    whole = found.where(~name.isin(too_long))
+    warehouse.warning_extracts.overwrite(union_all([whole, *shortened]))
     return counts.withColumn("extracted_rows", F.least("total_rows", F.lit(extract_rows)))
 
 

@@ -42,13 +42,21 @@ def rebuild_slices(
 
     An offer's attributes go with it, and a load that has no rows is left with no offers.
     """
-    if not portals:
-        return
     audit = warehouse.audit.read(days).where(F.col("portal").isin(*portals))
-    first, last = audit.selectExpr("date(min(loaded_at))", "date(max(loaded_at))").first()
-    load_days = Days.between(first, last) if first else Days.of([])
+    span = audit.selectExpr(
+        "collect_set(portal) AS portals",
+        "array(min(file_id), max(file_id)) AS file_ids",
+        "array(date(min(loaded_at)), date(max(loaded_at))) AS load_days",
+    ).first()
+    if not span.portals:
+        return
+    # The load days rule out the warehouse's own folders, and the ids parts of earlier tables.
+    raw = {
+        portal: rows.where(F.col("source_file_id").between(*span.file_ids))
+        for portal, rows in warehouse.raw(span.portals, Days.between(*span.load_days)).items()
+    }
     loads = accepted_loads(audit)
-    offers = nested_offers(accepted_rows(warehouse.raw(portals, load_days), loads), now)
+    offers = nested_offers(accepted_rows(raw, loads), now)
     warehouse.offers.merge(offers, keys=loads.select(*SLICE), days=days)
 
 

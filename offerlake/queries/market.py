@@ -61,7 +61,9 @@ def approx_distinct_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employers per technology and period, estimated from stored monthly sketches."""
     data, path = Dataset(spark, data_dir), scratch_path(spark, "sketches")
     sketches = StoredTable(spark, path, schemas.EMPLOYER_SKETCHES, "month", "year")
-    sketches.overwrite(technologies.employer_sketches(data.silver("technologies"), data.dimensions()))
+    sketches.overwrite(
+        technologies.employer_sketches(data.silver("technologies"), data.dimensions())
+    )
     return technologies.employer_estimates(sketches.read())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators import checks, normalise, warnings
+from offerlake.operators import checks, findings, normalise
 from offerlake.plans.gold import run_gate
 from offerlake.plans.reports import latest_warnings, report_warnings
 from offerlake.sources.dataset import Dataset
@@ -50,19 +50,24 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store extracts of the latest day's ten warning lists, and count their rows."""
-    data = Dataset(spark, data_dir)
-    lists = latest_warnings(data.raw(), data.silver("technologies", "salaries"), data.dimensions())
-    return report_warnings(Warehouse.temporary(spark), lists)
+    return report_warnings(Warehouse.temporary(spark), _latest_warnings(Dataset(spark, data_dir)))
+
+
+def warning_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings in the latest day's report: up to 10,000 per warning, each as JSON."""
+    warehouse = Warehouse.temporary(spark)
+    report_warnings(warehouse, _latest_warnings(Dataset(spark, data_dir)))
+    return warehouse.warning_extracts.read()
 
 
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that lack mandatory fields, and which."""
-    return warnings.missing_fields(Dataset(spark, data_dir).raw())
+    return findings.missing_fields(Dataset(spark, data_dir).raw())
 
 
 def duplicate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that a portal loaded more than once on one day."""
-    return warnings.duplicate_offers(Dataset(spark, data_dir).raw())
+    return findings.duplicate_offers(Dataset(spark, data_dir).raw())
 
 
 def unmapped_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,48 +78,52 @@ def unmapped_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's benefit wordings that no pattern covers, ranked by frequency."""
     data = Dataset(spark, data_dir)
-    counts = warnings.unmatched_benefits(data.silver(), data.dimensions())
-    return warnings.with_day_rank(counts, "benefit_name")
+    counts = findings.unmatched_benefits(data.silver(), data.dimensions())
+    return findings.with_day_rank(counts, "benefit_name")
 
 
 def unmatched_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's technology names that no pattern covers, ranked by frequency."""
     data = Dataset(spark, data_dir)
-    counts = warnings.unmatched_technologies(data.silver("technologies"), data.dimensions())
-    return warnings.with_day_rank(counts, "technology_name")
+    counts = findings.unmatched_technologies(data.silver("technologies"), data.dimensions())
+    return findings.with_day_rank(counts, "technology_name")
 
 
 def unmatched_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's specialisation names that are nobody's alias."""
     data = Dataset(spark, data_dir)
-    return warnings.unmatched_specs(data.table("silver_offers"), data.dimensions())
+    return findings.unmatched_specs(data.table("silver_offers"), data.dimensions())
 
 
 def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts, levels and work modes that the dimensions do not know."""
     data = Dataset(spark, data_dir)
-    return warnings.unknown_labels(data.table("silver_offers"), data.dimensions())
+    return findings.unknown_labels(data.table("silver_offers"), data.dimensions())
 
 
 def incomplete_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries that lack a field or name an unknown contract, with a link to the offer."""
     data = Dataset(spark, data_dir)
-    return warnings.incomplete_salaries(data.silver("salaries"), data.dimensions())
+    return findings.incomplete_salaries(data.silver("salaries"), data.dimensions())
 
 
 def rejected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which missing dimension keeps an offer out of the daily demand fact."""
     data = Dataset(spark, data_dir)
-    return warnings.rejected_offers(data.silver("salaries"), data.dimensions())
+    return findings.rejected_offers(data.silver("salaries"), data.dimensions())
 
 
 def rejected_offers_loc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which missing dimension keeps an offer out of the daily fact by city."""
     data = Dataset(spark, data_dir)
-    return warnings.rejected_offers(data.silver("salaries"), data.dimensions(), by_city=True)
+    return findings.rejected_offers(data.silver("salaries"), data.dimensions(), by_city=True)
 
 
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each pattern matches, which exposes dead and overly wide ones."""
     data = Dataset(spark, data_dir)
-    return warnings.pattern_coverage(data.silver("technologies"), data.dimensions())
+    return findings.pattern_coverage(data.silver("technologies"), data.dimensions())
+
+
+def _latest_warnings(data: Dataset) -> dict[str, DataFrame]:
+    return latest_warnings(data.raw(), data.silver("technologies", "salaries"), data.dimensions())

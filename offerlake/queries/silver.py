@@ -160,7 +160,9 @@ def mark_files_processed(
     changed = silver.mark_processed(warehouse, data.table("silver_offers"), now)
     return (
         warehouse.audit.read()
-        .select("file_id", "file_name", "status", "is_processed_to_silver", "processed_to_silver_at")
+        .select(
+            "file_id", "file_name", "status", "is_processed_to_silver", "processed_to_silver_at"
+        )
         .join(changed.selectExpr("file_id", "true AS updated"), "file_id", "left")
         .fillna({"updated": False})
     )

@@ -20,9 +20,7 @@ def incremental_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.raw())
-    refresh_from_stream(
-        warehouse, data.table("landing_files"), data.stream("landing_records"), data.dimensions()
-    )
+    refresh_from_stream(warehouse, data, data.dimensions())
     return warehouse.facts["month_offers"].read()
 
 

@@ -150,8 +150,8 @@ class StoredTable:
         )
 
     def rewrite(self, folders: Sequence[str], files: int) -> None:
-        """Store the rows of one period's folders again, unchanged, in that many files."""
-        self._commit(self._write(self.read_folders(folders).repartition(files)), folders)
+        """Store the rows of one period's folders again, unchanged, in at most that many files."""
+        self._commit(self._write(self.read_folders(folders).coalesce(files)), folders)
 
     def _replace(
         self,

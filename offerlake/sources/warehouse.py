@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake import schemas
 from offerlake.days import Days, Grain
 from offerlake.operators.dimensions import Dimensions
+from offerlake.operators.normalise import ATTRIBUTES
+from offerlake.operators.runs import step_ledger
 from offerlake.operators.silver import Silver
 from offerlake.portals import PORTALS, RawTables
 from offerlake.sources.run_log import RunLog, read_run_events
@@ -98,6 +100,22 @@ class Warehouse:
         """The stored offers with all their attributes."""
         return Silver(self.offers.read(days))
 
+    def create_views(self) -> None:
+        """Make every table readable from Spark SQL under its own name.
+
+        Each kind of attribute also appears as a flat table, such as `offer_levels`.
+        """
+        silver = self.silver()
+        keyed = silver.with_offers(silver.offers.select("offer_id", "offer_date", *ATTRIBUTES))
+        views = {
+            **{name: table.read() for (_, name), table in self.tables.items()},
+            **{f"raw_offers_{portal}": rows for portal, rows in self.raw().items()},
+            **{f"offer_{kind}": keyed.children(kind).drop(*ATTRIBUTES) for kind in ATTRIBUTES},
+            "run_steps": step_ledger(self.run_events()),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def start_run(self) -> RunLog:
         """The log for a new run."""
         return RunLog(self.spark, self._run_events_path)

@@ -10,22 +10,21 @@ from offerlake.operators.landing import Landing, selected_files
 from offerlake.plans.gold import build_gold
 from offerlake.plans.load import load_files
 from offerlake.plans.silver import build_silver
+from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
 from offerlake.streaming.runner import catch_up
 
 
-def refresh_from_stream(
-    warehouse: Warehouse, files: DataFrame, records: DataFrame, dimensions: Dimensions
-) -> None:
-    """Take newly arrived `records` to Gold, rebuilding only the days that their files are for.
+def refresh_from_stream(warehouse: Warehouse, inbox: Dataset, dimensions: Dimensions) -> None:
+    """Take the inbox's new landing records to Gold, rebuilding only the days that they are for.
 
-    Whoever delivers a file lists it in `files` first and then adds all its records in one
+    Whoever delivers a file lists it in landing_files first and then adds all its records in one
     write, in order of arrival. The result then does not depend on how files fall into batches.
     Every step is repeatable, so a batch that Spark replays changes nothing.
     """
 
     def refresh(batch: DataFrame, _: int) -> None:
-        names = batch.select("file_name").distinct()
+        files, names = inbox.table("landing_files"), batch.select("file_name").distinct()
         # One row per portal and day at most.
         arrived = selected_files(files).join(names, "file_name", "left_semi").collect()
         if not arrived:
@@ -37,4 +36,4 @@ def refresh_from_stream(
         build_silver(warehouse, days, dimensions.known("portal", portals), log=log)
         build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)
 
-    catch_up(records, f"{warehouse.root}/_refresh_checkpoint", refresh)
+    catch_up(inbox.stream("landing_records"), f"{warehouse.root}/_refresh_checkpoint", refresh)

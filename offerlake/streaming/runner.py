@@ -11,15 +11,13 @@ from offerlake.sources.stored_table import StoredTable
 BatchJob = Callable[[DataFrame, int], None]
 
 
-def catch_up(stream: DataFrame, checkpoint: str, job: BatchJob, mode: str = "append") -> None:
+def catch_up(stream: DataFrame, checkpoint: str, job: BatchJob) -> None:
     """Give `job` every micro-batch that has arrived since the checkpoint, with the batch's id."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer.foreachBatch(job).trigger(availableNow=True).start().awaitTermination()
 
 
-def catch_up_table(
-    stream: DataFrame, table: StoredTable, job: BatchJob, mode: str = "append"
-) -> None:
+def catch_up_table(stream: DataFrame, table: StoredTable, job: BatchJob) -> None:
     """Like `catch_up`, for a job that ends by committing its batch id to `table`.
 
     After a stop Spark repeats the last batch. If the table has it already, it is passed over.
@@ -27,10 +25,7 @@ def catch_up_table(
     """
 
     def unless_done(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # A stateful stream only saves its state once the batch has been computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not table.has_batch(batch_id):
             job(batch, batch_id)
 
-    catch_up(stream, f"{table.path}/_checkpoint", unless_done, mode)
+    catch_up(stream, f"{table.path}/_checkpoint", unless_done)

@@ -27,7 +27,17 @@ MODES = ["Praca zdalna", "hybrid,", "home office • Elastyczna • ", "Remote",
 CONTRACTS = ["B2B, Permanent, Any", "UMOWA\nO PRACĘ", "any", "staż,zlecenie", "b2b", "B2B"]
 SCHEDULES = ["pełny etat, weekendy, Weekendy ", "Part-time", "freelance", "CZĘŚĆ"]
 SPECS = ["Data", "Java", "Python", "QA", "DevOps", "Other", " Java", "Data &amp; QA, R&D"]
-TECHNOLOGIES = ["Python", "python 3", " SQL ", "PostgreSQL", "Java", "JAVA 17", "c_b", "100%", "Zig"]
+TECHNOLOGIES = [
+    "Python",
+    "python 3",
+    " SQL ",
+    "PostgreSQL",
+    "Java",
+    "JAVA 17",
+    "c_b",
+    "100%",
+    "Zig",
+]
 BENEFITS = ["Opieka MEDYCZNA", "sport\nhealthcare", "transport", "Kawa", "kawa", "żel", "🎲"]
 SENTENCES = ["• SQL", "SQL", "•", " N/A • ", "x" * 3000]
 CITIES = ["ŁÓDŹ", " Warszawa ", "Warsaw", "Poland", "Remote", "Kraków 1", "Radom"]
@@ -42,7 +52,14 @@ ADDRESSES = [
     ", x",
 ]
 PAY = {
-    "pracuj": ["8 000 – 12\xa0000,50 zł", "110,00 zł", "0 zł", "1,2,3 – x", "do uzgodnienia", "9 – "],
+    "pracuj": [
+        "8 000 – 12\xa0000,50 zł",
+        "110,00 zł",
+        "0 zł",
+        "1,2,3 – x",
+        "do uzgodnienia",
+        "9 – ",
+    ],
     "terms": ["netto / godz. | kontrakt B2B", "gross / mth | Contract of employment | x", "hr.|a"],
     "nofluff": [
         "18 000 – 24 000 PLN (+ VAT) (B2B) miesięcznie",
@@ -97,7 +114,9 @@ class _Maker:
             "landing_records": numbered("record_id", (r for d in deliveries for r in d.records)),
             "audit_file_log": [self.load(file_id) for file_id in range(80)],
             **{
-                f"raw_offers_{portal}": numbered("raw_id", (self.raw_row(portal) for _ in range(150)))
+                f"raw_offers_{portal}": numbered(
+                    "raw_id", (self.raw_row(portal) for _ in range(150))
+                )
                 for portal in PORTALS
             },
             "silver_offers": numbered("offer_id", self.times(600, self.offer)),
@@ -123,9 +142,13 @@ class _Maker:
             "source_file_id": self.one(own_loads, range(90), 0.05),
             "offer_id": self.one([str(number) for number in range(60)], [""]),
             "loaded_at": evening(self.random.randrange(-40, -25)),
-            **{name: self.field(portal, name, kind) for name, kind in PORTALS[portal].fields.items()},
+            **self.fields(portal),
         }
 
+    def fields(self, portal: str) -> dict:
+        kinds = PORTALS[portal].fields
+        return {name: self.field(portal, name, kind) for name, kind in kinds.items()}
+
     def field(self, portal: str, name: str, kind: str) -> Any:
         if kind == "timestamp_ntz":
             return None
@@ -136,7 +159,10 @@ class _Maker:
             return self.one([both], [None, [], both[:1]])
         if name.startswith("salary") and portal == "protocol":
             contracts = [" kontrakt B2B ", "umowa o pracę", "DZIEŁO"]
-            pays = [{"salary": text, "contract_type": self.one(contracts, BLANKS)} for text in PAY[portal]]
+            pays = [
+                {"salary": text, "contract_type": self.one(contracts, BLANKS)}
+                for text in PAY[portal]
+            ]
             return self.some(pays)
         words = {
             "salary": PAY[portal],
@@ -156,17 +182,21 @@ class _Maker:
         return (self.one if kind == "string" else self.some)(next(fitting, SENTENCES), BLANKS)
 
     def body(self, portal: str) -> str:
-        record = {name: self.field(portal, name, kind) for name, kind in PORTALS[portal].fields.items()}
+        record = self.fields(portal)
         times = ["2026-01-05", "2026-03-08T02:30:00", "2026-01-05T07:08:09.000Z", "N/A", "2026"]
         record |= {
-            self.one([PORTALS[portal].id_key], ["Id"], 0.05): self.one([1, "1", 2, "70", "71", "ż"]),
+            self.one([PORTALS[portal].id_key], ["Id"], 0.05): self.one(
+                [1, "1", 2, "70", "71", "ż"]
+            ),
             "date_posted": self.one(times),
             "valid_through": self.one([*times, "2026-01-05T07:08:09+02:00"]),
             "location": self.one([{"city": "Łódź", "postal_code": 90}], ["N/A", None, []]),
             "salary_list": self.one([record.get("salary")], ['["90 PLN per hour"]', {"a": 1}]),
             self.one(["crawl", "benefits", "tech_optional"]) or "a.b": self.one([True, 1.5, "N/A"]),
         }
-        return self.one([json.dumps(record, ensure_ascii=self.one([False], [True]))], BROKEN_BODIES, 0.04)
+        return self.one(
+            [json.dumps(record, ensure_ascii=self.one([False], [True]))], BROKEN_BODIES, 0.04
+        )
 
     def deliveries(self) -> Iterator[Delivery]:
         for _ in range(150):
@@ -203,7 +233,9 @@ class _Maker:
             "offer_date": None if on is None else day(on),
             "created_at": evening((on or 0) + (on in (-1, 8)) * self.random.randrange(2)),
             "levels": self.some(["Junior", "Mid", "Senior"], [None, "mid", "ALL"]),
-            "modes": self.some(["Remote", "Hybrid", "Office", "N/A"], [None, "Biuro", "remote"], odds),
+            "modes": self.some(
+                ["Remote", "Hybrid", "Office", "N/A"], [None, "Biuro", "remote"], odds
+            ),
             "contracts": self.some(["B2B", "UoP", "B2B", "UMOWA O DZIEŁO"], [None, "Any"], odds),
             "schedules": self.some(["Pełny etat"], [None, "staż"], odds),
             "specs": self.some(SPECS, odds=odds),
@@ -232,7 +264,9 @@ class _Maker:
             "salary_min": self.one(amounts, [None, 0, -5], 0.1),
             "salary_max": self.one(amounts, [None, 0], 0.1),
             "currency": self.one(["PLN"], [None, "pln"], 0.1),
-            "period": self.one(["MONTHLY", "MONTHLY", "ANNUALLY", "HOURLY", "DAILY"], [None, "daily"]),
+            "period": self.one(
+                ["MONTHLY", "MONTHLY", "ANNUALLY", "HOURLY", "DAILY"], [None, "daily"]
+            ),
             "salary_type": self.one(["NETTO", "BRUTTO"]),
         }
 
@@ -242,7 +276,9 @@ class _Maker:
         kind = self.one(["START", "START", "SUCCESS", "SKIPPED"], ["ERROR", "ERROR", "NOTE"])
         return {
             "run_id": self.one(range(30), [0], 0.3),
-            "step_name": self.one(["scrape_a", "scrape_"], ["scrapeX", "test_silver", "Scrape_a"], 0.3),
+            "step_name": self.one(
+                ["scrape_a", "scrape_"], ["scrapeX", "test_silver", "Scrape_a"], 0.3
+            ),
             "event_type": kind,
             "event_time": start + timedelta(seconds=self.random.randrange(16) * 29.5),
             "error_details": self.one(["ż😀" * 500, ""]),

@@ -187,10 +187,14 @@ class Build:
             "status": "SUCCESS",
             "is_processed_to_silver": False,
         }
-        return self.table("audit_file_log", numbered("file_id", ({**defaults, **r} for r in records)))
+        return self.table(
+            "audit_file_log", numbered("file_id", ({**defaults, **r} for r in records))
+        )
 
     def silver(
-        self, offers: Iterable[Record], mentions: Iterable[Record] = (), salaries: Iterable[Record] = ()
+        self, offers: Iterable[Record], mentions: Iterable[Record] = (), salaries: Iterable[
+            Record
+        ] = ()
     ) -> Silver:
         children = {
             "technologies": self.table("silver_technologies", numbered("mention_id", mentions)),

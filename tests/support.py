@@ -71,7 +71,7 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
-    """Fail unless the frame has the columns, types and rows that the SQL gives. Returns the count."""
+    """Fail unless the frame has the SQL's columns, types and rows. Returns the row count."""
     actual, expected = frame.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):

@@ -35,7 +35,9 @@ def test_undated_and_unreadable_records_block_nothing(build):
         Delivery("joinit", 0, [{"id": "a"}]),
         # The second body is cut off on purpose.
         Delivery("joinit", 1, [{"id": "a", "date_posted": "2026-01-01"}, '{"id": "b", ']),
-        Delivery("joinit", 2, [{"id": "a", "date_posted": "N/A"}, {"id": "a", "date_posted": None}]),
+        Delivery(
+            "joinit", 2, [{"id": "a", "date_posted": "N/A"}, {"id": "a", "date_posted": None}]
+        ),
     )
     assert found == ["UNDATED", "ERROR", "ERROR", "ADMITTED", "UNDATED"]
 

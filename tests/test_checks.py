@@ -1,7 +1,7 @@
 from offerlake import schemas
 from offerlake.operators import checks
+from offerlake.operators.findings import rejected_offers
 from offerlake.operators.silver import Silver
-from offerlake.operators.warnings import rejected_offers
 from tests.builders import day, mention, offer, salary
 from tests.support import rows
 
@@ -38,7 +38,7 @@ def test_each_fault_fails_its_own_test_on_its_own_date(build):
         for on, (table, _, fault) in enumerate(FAULTS)
     ]
     failures = checks.gate_failures(Silver(build.frame(schemas.NESTED_OFFERS, offers)))
-    assert rows(failures) == [(day(on), table, test, 1) for on, (table, test, _) in enumerate(FAULTS)]
+    assert rows(failures) == [(day(on), *fault[:2], 1) for on, fault in enumerate(FAULTS)]
 
 
 def test_harmless_oddities_pass_the_gate(build):

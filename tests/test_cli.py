@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 
@@ -22,8 +23,8 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
         (folder / Delivery("nofluff", on, []).name).write_text(json.dumps([record]))
 
     assert cli.main(["members", warehouse.root, "--file", str(members)]) == 0
-    archive = ["--archive", str(tmp_path / "archive")]
-    assert cli.main(["refresh", warehouse.root, str(deliveries), "--until", "2026-01-02", *archive]) == 1
+    options = ["--until", "2026-01-02", "--archive", str(tmp_path / "archive")]
+    assert cli.main(["refresh", warehouse.root, str(deliveries), *options]) == 1
     assert capsys.readouterr().out.strip().endswith(": test_silver")
     assert len(list(tmp_path.glob("archive/2026/01/*/*.json"))) == 2
     assert rows(warehouse.facts["year_offers_loc"].read(), "year", "total_offers") == [(2026, 1)]
@@ -34,8 +35,12 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("SUMA", "QUALITY_GATE", "silver_benefits", "kB"))
 
+    statement = "SELECT currency, level_name FROM offer_salaries JOIN offer_levels USING (offer_id)"
+    assert cli.main(["sql", warehouse.root, statement]) == 0
+    assert re.search(r"EUR *\|Mid", capsys.readouterr().out)
+
 
 def test_a_query_can_be_written_out(spark, tmp_path):
-    output = str(tmp_path / "result")
-    assert cli.main(["query", "landing.load_summary", sample_dir("sf0.001"), "--output", output]) == 0
+    tables, output = sample_dir("sf0.001"), str(tmp_path / "result")
+    assert cli.main(["query", "landing.load_summary", tables, "--output", output]) == 0
     assert not spark.read.parquet(output).isEmpty()

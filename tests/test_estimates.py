@@ -27,7 +27,9 @@ def periods(on):
 def test_employer_estimates_are_close_to_the_true_counts(build, dimensions):
     rng = random.Random(8)
     facts = [(n, rng.choice([-1, 0, 0, 31]), rng.randrange(9000)) for n in range(12_000)]
-    offers = [offer(n, on, company_name=rng.choice(["Firm", " FIRM"]) + str(f)) for n, on, f in facts]
+    offers = [
+        offer(n, on, company_name=rng.choice(["Firm", " FIRM"]) + str(f)) for n, on, f in facts
+    ]
     offers += [offer(-1, company_name="n/a"), offer(-2, None, company_name="Undated")]
     mentions = [mention(row["offer_id"], name) for row in offers for name in ("Java", "java 17")]
     firms = defaultdict(list)
@@ -45,7 +47,8 @@ def test_employer_estimates_are_close_to_the_true_counts(build, dimensions):
 def test_pay_quantiles_are_within_one_percent_of_rank(build):
     rng = random.Random(9)
     facts = [(rng.choice([-1, 0, 31]), int(rng.lognormvariate(9, 1))) for _ in range(20_000)]
-    salaries = [salary(on, pay) for on, pay in facts] + [salary(0, 1, contract_type=None), salary(0, None)]
+    salaries = [salary(on, pay) for on, pay in facts]
+    salaries += [salary(0, 1, contract_type=None), salary(0, None)]
     found = pay_quantiles(build.silver([offer(on, on) for on in (-1, 0, 31)], salaries=salaries))
     estimates = found.collect()
     assert len(estimates) == 6
@@ -104,13 +107,16 @@ def test_pay_model_beats_the_median_without_seeing_held_out_pay(build, tmp_path)
         assert estimates == pytest.approx(list(found.estimated_pay))
 
 
-def test_specialisations_are_inferred_for_held_out_and_unlabelled_offers(build, dimensions, tmp_path):
+def test_specs_are_inferred_for_held_out_and_unlabelled_offers(build, dimensions, tmp_path):
     rng = random.Random(11)
     tools = {"Data": "Spark", "Backend": "Spring", "DevOps": "Helm", "Testing": "Cypress"}
     truth = [rng.choice(list(tools)) for _ in range(800)]
     offers = [offer(n, n % 100, specs=[spec] if n % 9 else None) for n, spec in enumerate(truth)]
-    mentions = [mention(n, name) for n, spec in enumerate(truth) for name in (tools[spec], "Git", None)]
-    found = infer_specs(build.silver(offers, mentions), dimensions, str(tmp_path / "model")).collect()
+    mentions = [
+        mention(n, name) for n, spec in enumerate(truth) for name in (tools[spec], "Git", None)
+    ]
+    silver = build.silver(offers, mentions)
+    found = infer_specs(silver, dimensions, str(tmp_path / "model")).collect()
 
     assert Counter(row.split for row in found) == {"TRAIN": 562, "TEST": 149, "UNLABELLED": 89}
     assert all(row.predicted_spec_id == ID[truth[row.offer_id]] for row in found)
@@ -130,10 +136,14 @@ def test_models_cope_with_next_to_no_examples(build, dimensions, tmp_path, older
 @pytest.mark.parametrize("segments", [3, 30])
 def test_segment_distances_are_to_the_mean_stack(build, dimensions, tmp_path, segments):
     rng, names = random.Random(12), ["python", "sql", "postgres", "java"]
-    stacks = np.array([[rng.random() < share for share in (0.8, 0.5, 0.1, 0.3)] for _ in range(400)])
-    mentions = [mention(n, name) for n, stack in enumerate(stacks) for name in np.extract(stack, names)]
+    stacks = np.array(
+        [[rng.random() < share for share in (0.8, 0.5, 0.1, 0.3)] for _ in range(400)]
+    )
+    mentions = [
+        mention(n, name) for n, stack in enumerate(stacks) for name in np.extract(stack, names)
+    ]
     silver = build.silver(map(offer, range(400)), [*mentions, *mentions[:50], mention(999, "sql")])
-    found = stack_segments(silver, dimensions, str(tmp_path), segments).orderBy("offer_id").toPandas()
+    found = stack_segments(silver, dimensions, str(tmp_path), segments).sort("offer_id").toPandas()
 
     assert list(found.offer_id) == list(np.flatnonzero(stacks.any(axis=1)))
     vectors = stacks[found.offer_id]
@@ -146,9 +156,12 @@ def test_segment_distances_are_to_the_mean_stack(build, dimensions, tmp_path, se
 def test_the_forecast_follows_the_week_and_ignores_the_horizon(build):
     def forecast(horizon_factor):
         counts = {on: 3 if day(on).weekday() > 4 else 12 for on in range(70)} | {0: 200, 40: 0}
-        days = [on for on, n in counts.items() for _ in range(n * (horizon_factor if on > 55 else 1))]
-        offers = [offer(n, on) for n, on in enumerate([*days, None])] + [offer(-1, 60, portal="new")]
-        return demand_forecast(build.table("silver_offers", offers)).orderBy("forecast_date").toPandas()
+        days = [
+            on for on, n in counts.items() for _ in range(n * (horizon_factor if on > 55 else 1))
+        ]
+        offers = [offer(n, on) for n, on in enumerate([*days, None])]
+        table = build.table("silver_offers", [*offers, offer(-1, 60, portal="new")])
+        return demand_forecast(table).orderBy("forecast_date").toPandas()
 
     usual, doubled = forecast(1), forecast(2)
     assert list(usual.forecast_date) == [day(on) for on in range(56, 70)]

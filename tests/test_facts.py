@@ -35,7 +35,11 @@ def test_technologies_count_mentions_and_not_offers(build, dimensions):
 def test_all_periods_meet_on_one_monthly_scale(build, dimensions):
     amounts = {"HOURLY": 100, "DAILY": 800, "MONTHLY": 16_000, "ANNUALLY": 192_000, "WEEKLY": 1}
     salaries = [salary(1, amount, period=period) for period, amount in amounts.items()]
-    salaries += [salary(1, 1, currency="EUR"), salary(1, 1, contract_type="Any"), salary(1, None, 1)]
+    salaries += [
+        salary(1, 1, currency="EUR"),
+        salary(1, 1, contract_type="Any"),
+        salary(1, None, 1),
+    ]
     stored = build.silver([], salaries=salaries).child_table("salaries")
     assert rows(facts.monthly_salaries(stored, dimensions), "salary_min_monthly") == [(16_000,)] * 4
 
@@ -45,7 +49,10 @@ def test_medians_go_half_to_even(build, dimensions):
     # Neither twelfth has an exact double, but their mean is exactly 8334.5.
     salaries += [salary(2, amount, period="ANNUALLY") for amount in (100_001, 100_027)]
     silver = build.silver([offer(1), offer(2, 1)], salaries=salaries)
-    assert rows(facts.day_salaries(silver, dimensions), *PAY) == [(8334, 8334, 2), (10_000, 10_002, 2)]
+    assert rows(facts.day_salaries(silver, dimensions), *PAY) == [
+        (8334, 8334, 2),
+        (10_000, 10_002, 2),
+    ]
 
 
 def test_rollups_take_unweighted_medians_of_medians(build, dimensions):

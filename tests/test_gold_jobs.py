@@ -61,7 +61,10 @@ def test_extending_the_calendar_adds_only_missing_days(build, warehouse):
 
 def test_seeding_adds_each_absent_name_once_under_a_new_id(build, dimensions, warehouse):
     warehouse.members.append(dimensions.members)
-    offers = [offer(1, levels=["mid", "Mid", None, "B2B"]), offer(2, levels=["mid"], contracts=[""])]
+    offers = [
+        offer(1, levels=["mid", "Mid", None, "B2B"]),
+        offer(2, levels=["mid"], contracts=[""]),
+    ]
     seed_members(warehouse, seeds(build.table("silver_offers", offers)))
     once = rows(warehouse.members.read())
     seed_members(warehouse, seeds(build.table("silver_offers", offers)))

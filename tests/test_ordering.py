@@ -4,18 +4,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerlake.operators.ordering import exact_quantiles, with_position
+from offerlake.operators.ordering import exact_quantiles, with_row_number
+from tests.builders import Build
 from tests.support import rows
 
 
-def test_positions_do_not_depend_on_the_bands(build):
+@pytest.mark.parametrize("bands", [1, 7])
+def test_row_numbers_do_not_depend_on_the_bands(spark, bands):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", bands)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbers = random.Random(3).sample(range(1000), 300)
-    frame = build.frame("odd boolean, n int", [(n % 2 == 1 or None, n) for n in numbers])
-    groups = [sorted(n for n in numbers if n % 2 == rest) for rest in (0, 1)]
+    frame = Build(session).frame("odd boolean, n int", [(n % 2 == 1 or None, n) for n in numbers])
+    groups = [sorted((n for n in numbers if n % 2 == rest), reverse=True) for rest in (0, 1)]
     expected = sorted((n, i, len(group)) for group in groups for i, n in enumerate(group, start=1))
-    for width in (1, 37, 1000):
-        placed = with_position(frame, ["odd"], F.expr(f"n div {width}"), ["n"])
-        assert rows(placed, "n", "position", "group_size") == expected
+    numbered = with_row_number(frame, ["odd"], [F.desc("n")])
+    assert rows(numbered, "n", "position", "group_size") == expected
 
 
 def test_quantiles_agree_with_sorting_each_group(build):

@@ -4,14 +4,17 @@ from decimal import Decimal
 
 import pytest
 
+from offerlake.operators.findings import SALARY_FIELDS
 from offerlake.operators.normalise import attribute_rows
-from offerlake.operators.warnings import SALARY_FIELDS
 from tests.support import rows
 
 CASES = {
     "pracuj": [
         (["120,50 zł", "netto / godz. | kontrakt B2B"], "B2B|120.5|120.5|PLN|HOURLY|NETTO"),
-        (["7 000 – 9 000 zł", "brutto / mies. | umowa o pracę"], "UoP|7000|9000|PLN|MONTHLY|BRUTTO"),
+        (
+            ["7 000 – 9 000 zł", "brutto / mies. | umowa o pracę"],
+            "UoP|7000|9000|PLN|MONTHLY|BRUTTO",
+        ),
         (["1 000 zł", "netto / godz. | Inna umowa "], "Inna umowa|1000|1000|PLN||NETTO"),
         (["do uzgodnienia", "gross / mth"], "|||PLN|MONTHLY|BRUTTO"),
         (["0 zł"], "|0|0|PLN||"),
@@ -32,7 +35,10 @@ CASES = {
         ([" 900 PLN", None, "0 PLN"], None),
     ],
     "joinit": [
-        (["9 100.25 - 9 900 PLNGross per month - Permanent"], "UoP|9100.25|9900|PLN|MONTHLY|BRUTTO"),
+        (
+            ["9 100.25 - 9 900 PLNGross per month - Permanent"],
+            "UoP|9100.25|9900|PLN|MONTHLY|BRUTTO",
+        ),
         (["95 PLNNet per hour - B2B"], "B2B|95|95|PLN|HOURLY|NETTO"),
         (["800 PLNNet per day - Any"], "Any|800|800|PLN|DAILY|NETTO"),
         (["95 PLNNet per hour - B2B", "n/a"], None),

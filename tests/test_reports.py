@@ -1,7 +1,10 @@
 import json
+from collections import Counter
 
 from offerlake.plans.reports import report_warnings
-from tests.support import rows
+from offerlake.queries.expected import expected_sql
+from offerlake.queries.quality import warning_extracts
+from tests.support import duckdb_over, rows, sample_dir
 
 
 def test_extracts_keep_the_most_frequent_names_and_replace_the_last_report(build, warehouse):
@@ -17,3 +20,12 @@ def test_extracts_keep_the_most_frequent_names_and_replace_the_last_report(build
         ("names", {"name": "b", "cnt": 7}),
         ("names", {"name": "c", "cnt": 3}),
     ]
+
+
+def test_the_stored_extracts_hold_every_finding_of_the_latest_day(spark):
+    tables = sample_dir("sf0.01")
+    counts = duckdb_over(tables).sql(expected_sql("warning_report")).fetchall()
+    extracts = rows(warning_extracts(spark, tables))
+    assert Counter(name for name, _ in extracts) == {name: kept for name, _, kept in counts}
+    silver_findings = [json.loads(text) for name, text in extracts if name.startswith("silver")]
+    assert len({finding["offer_date"] for finding in silver_findings}) == 1

@@ -22,9 +22,17 @@ def events(build, *reports):
 
 
 def test_the_next_end_closes_all_open_starts(build):
-    kinds = [("ERROR", 0), ("START", 0), ("START", 90), ("SKIPPED", 900), ("ERROR", 900), ("START", 900)]
+    kinds = [
+        ("ERROR", 0),
+        ("START", 0),
+        ("START", 90),
+        ("SKIPPED", 900),
+        ("ERROR", 900),
+        ("START", 900),
+    ]
     reported = events(build, *((1, "load", kind, seconds) for kind, seconds in kinds))
-    assert rows(runs.step_ledger(reported.union(reported)), "step_id", "status", "error_details") == [
+    ledger = runs.step_ledger(reported.union(reported))
+    assert rows(ledger, "step_id", "status", "error_details") == [
         (1, "SKIPPED", "details 3"),
         (2, "SKIPPED", "details 3"),
         (5, "PENDING", None),

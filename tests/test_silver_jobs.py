@@ -52,8 +52,16 @@ def test_an_offer_that_no_longer_shows_pay_loses_its_salary_rows(build, warehous
 
 
 def test_merging_technologies_twice_equals_merging_once(build, warehouse):
-    stored = [mention(1, "Old"), mention(2, "Old"), mention(3, None), mention(3, None), mention(9, "Gone")]
-    warehouse.technologies.append(build.table("silver_technologies", numbered("mention_id", stored)))
+    stored = [
+        mention(1, "Old"),
+        mention(2, "Old"),
+        mention(3, None),
+        mention(3, None),
+        mention(9, "Gone"),
+    ]
+    warehouse.technologies.append(
+        build.table("silver_technologies", numbered("mention_id", stored))
+    )
     offers = build.table("silver_offers", [offer(1), offer(2), offer(3)])
     raw = build.raw(
         "pracuj",
@@ -65,5 +73,10 @@ def test_merging_technologies_twice_equals_merging_once(build, warehouse):
     once = warehouse.technologies.read()
     silver.replace_technologies(warehouse, offers, raw)
 
-    assert rows(once, "offer_id", "technology_name") == [(1, "Go"), (1, "SQL"), (3, None), (3, None)]
+    assert rows(once, "offer_id", "technology_name") == [
+        (1, "Go"),
+        (1, "SQL"),
+        (3, None),
+        (3, None),
+    ]
     assert rows(warehouse.technologies.read()) == rows(once)

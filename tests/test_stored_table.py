@@ -2,7 +2,7 @@ import pytest
 
 from offerlake.days import Days
 from offerlake.plans.compaction import CompactionPolicy, compact
-from offerlake.sources.stored_table import StoredTable
+from offerlake.sources.stored_table import PERIOD, StoredTable
 from offerlake.sources.usage import period_sizes, size_text, storage_sizes
 from tests.builders import day
 from tests.support import Crash, crash_at_commit, rows
@@ -51,6 +51,13 @@ def test_merging_moves_and_deletes_rows_by_key(table, build):
     assert table.has_batch(3) and not table.has_batch(4)
 
 
+def test_folders_written_by_others_count_once_adopted(table, build):
+    build.frame(SCHEMA, [(5, day(2))]).write.parquet(f"{table.path}/imported/{PERIOD}=2026-01")
+    assert rows(table.read()) == FIRST_ROWS
+    table.adopt("imported")
+    assert rows(table.read(Days.of([day(2)]))) == [(5, day(2))]
+
+
 def test_a_stopped_write_changes_nothing(table, build):
     with pytest.raises(Crash), crash_at_commit("table"):
         table.overwrite(build.frame(SCHEMA, [(9, day(0))]))
@@ -101,7 +108,11 @@ def fragmented(spark, build, tmp_path):
 def test_compaction_merges_fragmented_periods_and_keeps_every_row(fragmented):
     before, policy = rows(fragmented.read()), CompactionPolicy(min_rows=4)
     assert [outcome.rewritten for outcome in compact(fragmented, policy)] == [True, True, False]
-    assert rows(period_sizes(fragmented)) == [("2026-01", 1, 6), ("2026-02", 1, 6), ("undated", 3, 3)]
+    assert rows(period_sizes(fragmented)) == [
+        ("2026-01", 1, 6),
+        ("2026-02", 1, 6),
+        ("undated", 3, 3),
+    ]
     assert rows(fragmented.read()) == before
     assert not any(outcome.rewritten for outcome in compact(fragmented, policy))
 

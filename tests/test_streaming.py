@@ -45,9 +45,9 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, tmp_path, quer
 
     add_file(inbox, source, everything.take(order[0::3]))
     table = resume()
-    for batch, after_commit in ((1, False), (2, True)):
+    for batch, is_late in ((1, False), (2, True)):
         add_file(inbox, source, everything.take(order[batch::3]))
-        with pytest.raises(StreamingQueryException), crash_at_commit(table.path, after=after_commit):
+        with pytest.raises(StreamingQueryException), crash_at_commit(table.path, after=is_late):
             resume()
     assert assert_matches_sql(resume().read().drop("file_name"), expected_sql(query), tables)
 
@@ -62,8 +62,7 @@ def test_a_late_file_changes_only_its_own_periods(spark, tmp_path, warehouse, di
         add_file(inbox, "landing_records", arrow_table(schemas.LANDING_RECORDS, records))
 
     def resume():
-        files, records = inbox.table("landing_files"), inbox.stream("landing_records")
-        refresh_from_stream(warehouse, files, records, dimensions)
+        refresh_from_stream(warehouse, inbox, dimensions)
         return rows(months.read(), "month", "total_offers")
 
     deliver(0, *(Delivery("nofluff", on, [nofluff_record(str(on))]) for on in (0, 31, 59)))

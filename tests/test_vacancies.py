@@ -48,7 +48,8 @@ def test_vacancies_agree_with_comparing_all_pairs(build):
         if a["source_offer_id"] and all(a[key] == b[key] for key in ("portal", "source_offer_id")):
             return True
         ours, theirs = (
-            [(row[key] or "").strip(" ").lower() for key in ("company_name", "title")] for row in (a, b)
+            [(row[key] or "").strip(" ").lower() for key in ("company_name", "title")]
+            for row in (a, b)
         )
         dates = a["offer_date"], b["offer_date"]
         is_near = all(dates) and abs((dates[0] - dates[1]).days) <= 7
