@@ -14,6 +14,7 @@ from offerlake import schemas
 from offerlake.days import Days
 from offerlake.operators.audit import load_summary
 from offerlake.operators.dictionaries import STANDARD_MEMBERS, member_names
+from offerlake.operators.landing import Landing
 from offerlake.operators.runs import failed_steps, step_ledger, step_timings
 from offerlake.plans.compaction import compact
 from offerlake.plans.dictionaries import import_members, seed_members
@@ -27,6 +28,7 @@ from offerlake.session import build_session
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.usage import storage_sizes
 from offerlake.sources.warehouse import Warehouse
+from offerlake.streaming.refresh import refresh_from_folder
 
 SHOWN_ROWS = 100
 
@@ -63,16 +65,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take delivered files through Bronze, Silver and the quality gate to Gold."""
     warehouse, days = _warehouse(spark, args), _days(args)
     with _run(warehouse) as log:
-        landing = receive_deliveries(warehouse, args.deliveries, days, args.archive, log)
+        landing = _receive(warehouse, args, log)
         daily_refresh(warehouse, landing, warehouse.dimensions(), days, log)
         _show("Dates", refresh_summary(warehouse, days).orderBy("offer_date"))
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh just the days for which files have appeared since the last catch-up."""
+    warehouse = _warehouse(spark, args)
+    with _run(warehouse) as log:
+        refresh_from_folder(warehouse, args.deliveries, warehouse.dimensions(), args.archive, log)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delivered files into Bronze."""
     warehouse, days = _warehouse(spark, args), _days(args)
     with _run(warehouse) as log:
-        landing = receive_deliveries(warehouse, args.deliveries, days, args.archive, log)
+        landing = _receive(warehouse, args, log)
         load_files(warehouse, landing, days, args.portals, log)
 
 
@@ -163,6 +172,11 @@ def _run(warehouse: Warehouse) -> Iterator[RunLog]:
         raise JobFailed(f"Failed steps of run {log.run_id}: {', '.join(log.failed_steps)}")
 
 
+def _receive(warehouse: Warehouse, args: argparse.Namespace, log: RunLog) -> Landing:
+    landing = receive_deliveries(warehouse, args.deliveries, _days(args), args.archive, log)
+    return landing.as_if_punctual() if args.punctual else landing
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, grain=args.grain)
 
@@ -177,8 +191,8 @@ def _show(title: str, rows: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, days, portals, deliveries, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    warehouse, days, portals, deliveries, backfill, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     warehouse.add_argument("warehouse", help="the warehouse's root folder")
     warehouse.add_argument(
@@ -191,6 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     portals.add_argument("--portals", nargs="+", choices=list(PORTALS), default=list(PORTALS))
     deliveries.add_argument("deliveries", help="the folder that holds the YYYYMMDD folders")
     deliveries.add_argument("--archive", help="a folder to copy the files to once they are read")
+    backfill.add_argument(
+        "--punctual", action="store_true", help="take old files to have arrived on their own dates"
+    )
     output.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
     parser = argparse.ArgumentParser(prog="offerlake", description=__doc__)
@@ -204,8 +221,9 @@ def _parser() -> argparse.ArgumentParser:
 
     members = add("members", _members, warehouse)
     members.add_argument("--file", help="the members, as Parquet or as a .json array")
-    add("refresh", _refresh, warehouse, deliveries, days)
-    add("load", _load, warehouse, deliveries, days, portals)
+    add("refresh", _refresh, warehouse, deliveries, days, backfill)
+    add("catch-up", _catch_up, warehouse, deliveries)
+    add("load", _load, warehouse, deliveries, days, portals, backfill)
     add("silver", _silver, warehouse, days, portals)
     add("gold", _gold, warehouse, days)
     add("report", _report, warehouse, days)

@@ -25,6 +25,15 @@ class Landing:
     files: DataFrame
     records: DataFrame
 
+    def as_if_punctual(self) -> Landing:
+        """The same files, taken to have arrived on their own dates.
+
+        Repeats are judged by when an offer was stored, so this is how to load old files whose
+        true times of arrival are lost.
+        """
+        arrived_at = F.to_timestamp_ntz("file_date").alias("arrived_at")
+        return Landing(deliveries(self.files).select("file_name", arrived_at), self.records)
+
 
 def with_name_parts(rows: DataFrame) -> DataFrame:
     """Add the `portal` and `file_date` that `file_name` suggests, whatever kind of name it is."""

@@ -62,14 +62,16 @@ def load_files(
             .join(warehouse.audit.read(days), "file_id", "left_anti")
         )
         # One row per portal and day at most.
-        waiting = pending.selectExpr("portal", "file_date", "date(arrived_at) AS day").collect()
+        waiting = pending.withColumn("day", F.to_date("arrived_at")).collect()
         if not waiting:
             step.skip()
             return
         nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
         raw = warehouse.raw({file.portal for file in waiting}, nearby)
         history = stored_ids(raw).where(nearby.contain("stored_on"))
-        verdicts = materialize(judge_records(pending, landing.records, history))
+        names = [file.file_name for file in waiting]
+        records = landing.records.where(F.col("file_name").isin(names))
+        verdicts = materialize(judge_records(pending, records, history))
 
     def load_portal(portal: str) -> None:
         with log.step(f"load_{portal}") as step:
@@ -78,7 +80,7 @@ def load_files(
                 step.skip()
                 return
             try:
-                _store(warehouse, portal, verdicts, landing.records, Days.of(arrival_days))
+                _store(warehouse, portal, verdicts, records, Days.of(arrival_days))
             except Exception as error:
                 raise PortalLoadError(f"could not load the files of {portal}") from error
 

@@ -11,6 +11,7 @@ from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.landing import Landing
 from offerlake.operators.silver import Silver
 from offerlake.portals import PORTALS, RawTables
+from offerlake.sources.folder import STREAM_OPTIONS
 
 TABLE_SCHEMAS = {
     "landing_files": schemas.LANDING_FILES,
@@ -40,7 +41,8 @@ class Dataset:
         """One table as a stream, which picks up files that are added to it."""
         # A stream takes a folder or a pattern, and the pattern {x} also matches a single file x.
         pattern = f"{self.path}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        reader = self.spark.readStream.options(**STREAM_OPTIONS)
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
     def landing(self) -> Landing:
         """The delivered files and their records."""

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a stream ignores files that are a week older than the newest it has seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, and so local, HDFS or an object store."""

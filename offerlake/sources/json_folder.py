@@ -23,9 +23,10 @@ from offerlake.functions.json_text import STRICT_JSON
 from offerlake.operators.landing import Landing, deliveries
 from offerlake.portals import PORTALS, Portal
 from offerlake.portals.base import TEXT
-from offerlake.sources.folder import Folder
+from offerlake.sources.folder import STREAM_OPTIONS, Folder
 from offerlake.sources.scratch import materialize
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _UNPARSED = "_unparsed"
 # The one record of an unreadable file. As it is no object, the loader audits the file as failed.
 _UNREADABLE_BODY = "null"
@@ -35,8 +36,8 @@ _UNREADABLE_BODY = "null"
 class JsonFolder:
     """What a folder of deliveries held when it was read.
 
-    `files` has path, uri, file_name, portal, file_date and arrived_at. `records` has the columns of
-    landing records; a body holds the keys that its portal declares.
+    `files` has path, uri, file_name, portal, file_date and, from the time of its last change,
+    arrived_at. `records` are landing records; a body holds the keys that its portal declares.
     """
 
     files: DataFrame
@@ -88,6 +89,13 @@ class JsonFolder:
         return _copy_files(copies.repartition(copies.sparkSession.sparkContext.defaultParallelism))
 
 
+def arriving_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the file_name, portal and file_date of each delivery as it appears."""
+    reader = spark.readStream.options(**STREAM_OPTIONS).schema(_FILE_SCHEMA)
+    files = reader.load(f"{root}/*", "binaryFile")
+    return deliveries(files.select(F.substring_index("path", "/", -1).alias("file_name")))
+
+
 def _list_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The well-named files that lie in their own day's folder, and so have unique names."""
     arrived_at = F.convert_timezone(None, F.lit("UTC"), F.to_timestamp_ntz("modificationTime"))

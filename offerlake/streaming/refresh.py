@@ -1,39 +1,71 @@
-"""Keeping the warehouse current as files arrive."""
+"""Keeping the warehouse current as files arrive.
+
+A batch rebuilds only the days that its files are for, and their months and years. Every step is
+repeatable, so a batch that Spark replays after a stop changes nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from offerlake.days import Days
+from offerlake.frames import distinct_dates
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.landing import Landing, selected_files
 from offerlake.plans.gold import build_gold
-from offerlake.plans.load import load_files
+from offerlake.plans.load import load_files, receive_deliveries
 from offerlake.plans.silver import build_silver
 from offerlake.sources.dataset import Dataset
+from offerlake.sources.json_folder import arriving_deliveries
+from offerlake.sources.run_log import RunLog
 from offerlake.sources.warehouse import Warehouse
 from offerlake.streaming.runner import catch_up
 
 
 def refresh_from_stream(warehouse: Warehouse, inbox: Dataset, dimensions: Dimensions) -> None:
-    """Take the inbox's new landing records to Gold, rebuilding only the days that they are for.
+    """Take the landing records that were added to the inbox since the last call to Gold.
 
     Whoever delivers a file lists it in landing_files first and then adds all its records in one
     write, in order of arrival. The result then does not depend on how files fall into batches.
-    Every step is repeatable, so a batch that Spark replays changes nothing.
     """
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        files, names = inbox.table("landing_files"), batch.select("file_name").distinct()
-        # One row per portal and day at most.
-        arrived = selected_files(files).join(names, "file_name", "left_semi").collect()
-        if not arrived:
-            return
-        days = Days.of(file.file_date for file in arrived)
-        portals = sorted({file.portal for file in arrived})
-        log = warehouse.start_run()
-        load_files(warehouse, Landing(files, batch), days, portals, log)
-        build_silver(warehouse, days, dimensions.known("portal", portals), log=log)
-        build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)
-
-    catch_up(inbox.stream("landing_records"), f"{warehouse.root}/_refresh_checkpoint", refresh)
+    def refresh(records: DataFrame, _: int) -> None:
+        landing = Landing(inbox.table("landing_files"), records)
+        _refresh_files(warehouse, landing, records, dimensions, warehouse.start_run())
+
+    catch_up(inbox.stream("landing_records"), f"{warehouse.root}/_checkpoints/records", refresh)
+
+
+def refresh_from_folder(
+    warehouse: Warehouse,
+    root: str,
+    dimensions: Dimensions,
+    archive_root: str | None = None,
+    log: RunLog | None = None,
+) -> None:
+    """Take the JSON files that have appeared under `root` since the last call to Gold."""
+    log = log or warehouse.start_run()
+
+    def refresh(files: DataFrame, _: int) -> None:
+        days = Days.of(distinct_dates(files, "file_date"))
+        landing = receive_deliveries(warehouse, root, days, archive_root, log)
+        _refresh_files(warehouse, landing, files, dimensions, log)
+
+    arrivals = arriving_deliveries(warehouse.spark, root)
+    catch_up(arrivals, f"{warehouse.root}/_checkpoints/deliveries", refresh)
+
+
+def _refresh_files(
+    warehouse: Warehouse, landing: Landing, batch: DataFrame, dimensions: Dimensions, log: RunLog
+) -> None:
+    """Refresh the portals and days of those selected files that `batch` names."""
+    names = batch.select("file_name").distinct()
+    # One row per portal and day at most.
+    arrived = selected_files(landing.files).join(names, "file_name", "left_semi").collect()
+    if not arrived:
+        return
+    days = Days.of(file.file_date for file in arrived)
+    portals = sorted({file.portal for file in arrived})
+    load_files(warehouse, landing, days, portals, log)
+    build_silver(warehouse, days, dimensions.known("portal", portals), log=log)
+    build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)

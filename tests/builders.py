@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -149,6 +150,12 @@ class Delivery:
         texts = (body if isinstance(body, str) else json.dumps(body) for body in self.bodies)
         return [{"file_name": self.name, "body": text} for text in texts]
 
+    def write_under(self, root: Path) -> Path:
+        path = root / f"{day(self.on):%Y%m%d}" / self.name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"[{', '.join(record['body'] for record in self.records)}]")
+        return path
+
 
 def numbered(key: str, records: Iterable[Record], start: int = 1) -> list[dict]:
     return [{key: number, **record} for number, record in enumerate(records, start)]

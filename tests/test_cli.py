@@ -4,7 +4,7 @@ import re
 import pytest
 
 from offerlake import cli
-from tests.builders import MEMBERS, Delivery, day, nofluff_record
+from tests.builders import MEMBERS, Delivery, nofluff_record
 from tests.support import rows, sample_dir
 
 
@@ -17,17 +17,16 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     members, deliveries = tmp_path / "members.json", tmp_path / "deliveries"
     members.write_text(json.dumps(MEMBERS))
     in_euro = nofluff_record("b", salary_info=["5 000 EUR"], benefits=["Piłkarzyki"])
-    for on, record in enumerate([nofluff_record("a"), in_euro, nofluff_record("c")]):
-        folder = deliveries / f"{day(on):%Y%m%d}"
-        folder.mkdir(parents=True)
-        (folder / Delivery("nofluff", on, []).name).write_text(json.dumps([record]))
+    for on, records in enumerate([[], [in_euro], [nofluff_record("c")]]):
+        Delivery("nofluff", on, [nofluff_record("a"), *records]).write_under(deliveries)
 
     assert cli.main(["members", warehouse.root, "--file", str(members)]) == 0
-    options = ["--until", "2026-01-02", "--archive", str(tmp_path / "archive")]
+    options = ["--until", "2026-01-02", "--punctual", "--archive", str(tmp_path / "archive")]
     assert cli.main(["refresh", warehouse.root, str(deliveries), *options]) == 1
     assert capsys.readouterr().out.strip().endswith(": test_silver")
     assert len(list(tmp_path.glob("archive/2026/01/*/*.json"))) == 2
     assert rows(warehouse.facts["year_offers_loc"].read(), "year", "total_offers") == [(2026, 1)]
+    assert rows(warehouse.offers.read(), "source_offer_id") == [("a",), ("b",)]
     assert rows(warehouse.runs.read(), "status", "first_failed_step") == [("ERROR", "test_silver")]
 
     for command in ("report", "compact", "sizes", "unused"):

@@ -1,5 +1,6 @@
 """Streams end in the same tables however their input is batched, stopped and resumed."""
 
+import os
 import random
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from offerlake import schemas
 from offerlake.queries.expected import expected_sql
 from offerlake.sources.dataset import Dataset
 from offerlake.streaming.benefits import maintain_benefit_demand
-from offerlake.streaming.refresh import refresh_from_stream
+from offerlake.streaming.refresh import refresh_from_folder, refresh_from_stream
 from offerlake.streaming.sightings import maintain_current_offers, maintain_listing_spells
 from offerlake.streaming.steps import maintain_step_ledger
 from tests.awkward import write_awkward_tables
@@ -78,3 +79,19 @@ def test_a_late_file_changes_only_its_own_periods(spark, tmp_path, warehouse, di
     assert resume() == [(2, 1), (3, 2)]
     assert warehouse.offers.read().count() == 5
     assert not any(folder.endswith("2026-02") for folder in months.unused_folders())
+
+
+def test_json_files_are_picked_up_once_however_old_they_look(tmp_path, warehouse, dimensions):
+    root = tmp_path / "deliveries"
+
+    def resume():
+        refresh_from_folder(warehouse, str(root), dimensions)
+        return rows(warehouse.facts["month_offers"].read(), "month", "total_offers")
+
+    Delivery("nofluff", 31, [nofluff_record("a")]).write_under(root)
+    assert resume() == [(2, 1)]
+    os.utime(Delivery("nofluff", 0, [nofluff_record("b")]).write_under(root), (1e9, 1e9))
+    assert resume() == [(1, 1), (2, 1)]
+    events = warehouse.run_events().count()
+    assert resume() == [(1, 1), (2, 1)] and warehouse.run_events().count() == events
+    assert warehouse.offers.unused_folders() == []
