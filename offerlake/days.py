@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 Grain = Literal["day", "month", "year"]
 
+# Scattered days are looked up in one set. A test per span would be too much code to compile well.
+_LISTED_SPAN_DAYS = 366
+
 
 @dataclass(frozen=True)
 class Days:
@@ -62,8 +65,16 @@ class Days:
 
     def contain(self, day: str) -> Column:
         """Whether the date column or SQL expression `day` is one of the days; false for null."""
-        spans = [f"{day} BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in self.spans]
-        return F.expr(f"{day} IS NOT NULL AND ({' OR '.join(spans) or 'false'})")
+        tests, listed = [], []
+        for first, last in self.spans:
+            length = (last - first).days + 1
+            if length > _LISTED_SPAN_DAYS or len(self.spans) == 1:
+                tests.append(f"{day} BETWEEN DATE'{first}' AND DATE'{last}'")
+            else:
+                listed += (f"DATE'{_shift(first, offset)}'" for offset in range(length))
+        if listed:
+            tests.append(f"{day} IN ({', '.join(listed)})")
+        return F.expr(f"{day} IS NOT NULL AND ({' OR '.join(tests) or 'false'})")
 
 
 ALL_DAYS = Days.between()

@@ -23,6 +23,15 @@ from offerlake.sources.scratch import materialize
 
 PATTERN_DIMENSIONS = ("technology", "benefit", "location")
 
+# The dimensions that are matched within an offer's row, each with the list that it is matched to.
+OFFER_LISTS = {
+    "spec": "specs",
+    "level": "levels",
+    "mode": "modes",
+    "contract": "contracts",
+    "location": "locations.city",
+}
+
 # Up to this many terms are built into the plan, so that offers are matched without a shuffle.
 # Larger dimensions are joined instead, with the same result.
 MAX_INLINE_TERMS = 1000
@@ -113,8 +122,10 @@ class Dimensions:
 
     @cached_property
     def _inline_terms(self) -> dict[str, list[Row]] | None:
-        """The terms by dimension, or None if there are too many to hold in a plan."""
-        rows = self.terms.take(self._max_inline_terms + 1)
+        """The terms for the `OFFER_LISTS`, or None if there are too many to hold in a plan."""
+        rows = self.terms.where(F.col("dim_name").isin(*OFFER_LISTS)).take(
+            self._max_inline_terms + 1
+        )
         if len(rows) > self._max_inline_terms:
             return None
         terms = defaultdict(list)
@@ -149,9 +160,8 @@ class Dimensions:
 
 def offer_texts(dimension: str) -> Column:
     """An offer's list for a dimension, in the form in which it is compared with the terms."""
-    if dimension == "location":
-        return F.transform(or_empty("locations.city"), city_key)
-    return or_empty(f"{dimension}s")
+    texts = or_empty(OFFER_LISTS[dimension])
+    return F.transform(texts, city_key) if dimension == "location" else texts
 
 
 def per_member(rows: DataFrame, *dimensions: str) -> DataFrame:

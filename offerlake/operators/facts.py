@@ -17,7 +17,7 @@ from offerlake.frames import union_all
 from offerlake.functions import labels, pay
 from offerlake.functions.lists import literal_map
 from offerlake.functions.times import date_id
-from offerlake.operators.dimensions import Dimensions, per_member
+from offerlake.operators.dimensions import OFFER_LISTS, Dimensions, per_member
 from offerlake.operators.ordering import exact_quantiles
 from offerlake.operators.silver import Silver
 from offerlake.operators.specialisation import by_priority, with_spec
@@ -96,9 +96,9 @@ def day_salaries(silver: Silver, dimensions: Dimensions) -> DataFrame:
 
 def offer_members(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """The bridge from offers to dimensions: one row per offer and member that its texts mean."""
-    listed = "spec", "level", "mode", "contract", "location"
-    ids = F.concat(*(f"{dimension}_ids" for dimension in listed))
-    links = [dimensions.with_members(silver.offers, *listed).select("offer_id", F.explode(ids))]
+    offers = dimensions.with_members(silver.offers, *OFFER_LISTS)
+    ids = F.concat(*(f"{dimension}_ids" for dimension in OFFER_LISTS))
+    links = [offers.select("offer_id", F.explode(ids))]
     for kind, dimension in (("technologies", "technology"), ("benefits", "benefit")):
         name = f"{dimension}_name"
         spellings = dimensions.spellings(silver.child_table(kind), name, dimension)

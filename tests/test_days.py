@@ -39,3 +39,9 @@ def test_the_filter_is_never_null(build):
     dates = build.frame("d date", [(None,), (day(0),), (day(1),)])
     tested = dates.select("d", Days.of([day(1)]).contain("d"), Days.of([]).contain("d"))
     assert rows(tested) == [(None, False, False), (day(0), False, False), (day(1), True, False)]
+
+
+def test_short_and_long_spans_filter_alike(build):
+    chosen = [day(n) for n in (0, 2, 3, *range(10, 500))]
+    dates = build.frame("d date", [(day(n),) for n in range(-1, 502)])
+    assert rows(dates.where(Days.of(chosen).contain("d"))) == [(d,) for d in chosen]
