@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +89,7 @@ def violations(silver: Silver, checks: Sequence[Check]) -> DataFrame:
         _failures(silver.child_tables.get(table, silver.offers), table, own_checks).selectExpr(
             "table_name", "test_name", f"{silver.child_key(table)} AS row_id", "bad_value"
         )
-        for table, own_checks in _by_stored_table(silver, checks)
+        for table, own_checks in _by_stored_table(silver, checks).items()
     )
 
 
@@ -99,7 +98,7 @@ def gate_failures(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> Data
     silver = silver.dated()
     keys = ["offer_date", "table_name", "test_name"]
     failures = []
-    for table, own_checks in _by_stored_table(silver, checks):
+    for table, own_checks in _by_stored_table(silver, checks).items():
         rows = silver.offers if table == OFFERS else silver.children(table)
         failures.append(_failures(rows, table, own_checks).selectExpr(*keys, "1L AS count"))
     repeated_keys = (
@@ -147,38 +146,37 @@ def broken_links(silver: Silver, audit: DataFrame, dimensions: Dimensions) -> Da
     )
 
 
-def _by_stored_table(silver: Silver, checks: Iterable[Check]) -> Iterator[tuple[str, list[Check]]]:
+def _by_stored_table(silver: Silver, checks: Iterable[Check]) -> dict[str, list[Check]]:
     """The checks grouped by the table to scan: a child table, or the offers with their lists."""
-    groups: dict[str, list[Check]] = {}
+    groups = defaultdict(list)
     for check in checks:
-        table = check.table if check.table in silver.child_tables else OFFERS
-        groups.setdefault(table, []).append(check)
-    return iter(groups.items())
+        groups[check.table if check.table in silver.child_tables else OFFERS].append(check)
+    return groups
 
 
 def _failures(rows: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
     """Repeat the rows for each value that fails a check, in one scan."""
-    bad_values = [_bad_values(check, table) for check in checks]
-    is_bad = (
-        check.fails(F.col(check.column)) if check.table == table else F.size(values) > 0
-        for check, values in zip(checks, bad_values)
-    )
-    outcomes = (
-        F.struct(*_names(check.table, check.name), values.cast("array<string>").alias("bad_values"))
-        for check, values in zip(checks, bad_values)
-    )
+    any_bad, outcomes = F.lit(False), []
+    for check in checks:
+        has_bad, bad_values = _apply(check, table)
+        any_bad |= has_bad
+        as_texts = bad_values.cast("array<string>").alias("bad_values")
+        outcomes.append(F.struct(*_names(check.table, check.name), as_texts))
     return (
-        rows.where(reduce(or_, is_bad))
+        rows.where(any_bad)
         .select("*", F.inline(F.array(*outcomes)))
         .withColumn("bad_value", F.explode("bad_values"))
     )
 
 
-def _bad_values(check: Check, table: str) -> Column:
+def _apply(check: Check, table: str) -> tuple[Column, Column]:
+    """Whether a row of the table has values that fail the check, and the list of those values."""
     if check.table == table:
-        return F.when(check.fails(F.col(check.column)), F.array(check.column))
+        fails = check.fails(F.col(check.column))
+        return fails, F.when(fails, F.array(check.column))
     is_plain = ATTRIBUTES[check.table].element is not None
-    return F.filter(check.table if is_plain else f"{check.table}.{check.column}", check.fails)
+    values = F.col(check.table if is_plain else f"{check.table}.{check.column}")
+    return F.exists(values, check.fails), F.filter(values, check.fails)
 
 
 def _names(table: str, test: str) -> list[Column]:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import run_together
-from offerlake.operators.admission import ADMITTED, REPEAT_WINDOW_DAYS, judge_records, stored_ids
+from offerlake.operators.admission import (
+    ADMITTED,
+    ERROR,
+    REPEAT_WINDOW_DAYS,
+    judge_records,
+    stored_ids,
+)
 from offerlake.operators.audit import audit_rows, with_file_ids
 from offerlake.operators.landing import Landing, selected_files, with_raw_columns
 from offerlake.portals import PORTALS
@@ -52,7 +58,7 @@ def load_files(
 
     A file counts as loaded once its audit row exists, and is passed over from then on. That row
     is written last. Bronze rows without one are ignored by every reader, and replaced when the
-    load is tried again.
+    load is tried again. An unreadable file stores nothing and marks its portal's step as failed.
     """
     log = log or warehouse.start_run()
     with log.step("judge_records") as step:
@@ -72,6 +78,7 @@ def load_files(
         names = [file.file_name for file in waiting]
         records = landing.records.where(F.col("file_name").isin(names))
         verdicts = materialize(judge_records(pending, records, history))
+        unreadable = _unreadable_files(verdicts)
 
     def load_portal(portal: str) -> None:
         with log.step(f"load_{portal}") as step:
@@ -83,6 +90,8 @@ def load_files(
                 _store(warehouse, portal, verdicts, records, Days.of(arrival_days))
             except Exception as error:
                 raise PortalLoadError(f"could not load the files of {portal}") from error
+            if portal in unreadable:
+                step.fail(f"set aside as unreadable: {', '.join(unreadable[portal])}")
 
     run_together(warehouse.spark, load_portal, portals)
 
@@ -95,6 +104,11 @@ def loaded_records(warehouse: Warehouse, portal: str) -> DataFrame:
     return rows.selectExpr(*lineage, *PORTALS[portal].fields)
 
 
+def _unreadable_files(verdicts: DataFrame) -> dict[str, list[str]]:
+    failed = verdicts.where(F.col("verdict") == ERROR)
+    return dict(failed.groupBy("portal").agg(F.sort_array(F.collect_set("file_name"))).collect())
+
+
 def _store(
     warehouse: Warehouse, portal: str, verdicts: DataFrame, records: DataFrame, arrival_days: Days
 ) -> None:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Otherwise one nested object that repeats a key would send its whole JSON file to quarantine.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run has more distinct stages than the default cache of 100 compiled classes holds.
@@ -21,7 +23,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No job's result depends on these settings, only its speed."""
+    """Start or reuse a session with the default settings and any others."""
     builder = SparkSession.builder.appName("offerlake")
     if master:
         builder = builder.master(master)

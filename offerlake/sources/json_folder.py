@@ -125,7 +125,8 @@ def _read_portal(spark: SparkSession, paths: list[str], portal: Portal) -> DataF
 
 def _lone_objects(files: DataFrame, records: DataFrame) -> list[str]:
     """Files that hold an object, such as an error reply, which Spark reads like an array of one."""
-    single = records.groupBy("file_name").count().where("count = 1")
+    readable = records.where(F.col("body") != _UNREADABLE_BODY)
+    single = readable.groupBy("file_name").count().where("count = 1")
     paths = [file.path for file in files.join(single, "file_name").select("path").collect()]
     contents = files.sparkSession.read.load(paths, "binaryFile")
     no_arrays = contents.where(~F.col("content").cast("string").rlike(r"^\x{FEFF}?\s*\["))

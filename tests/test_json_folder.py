@@ -15,7 +15,7 @@ READABLE = {
         {"ID": 1, "title": "Żółw", "salary_info": ["1 zł", "netto"], "unknown": {}},
         {"id": 2, "title": 5, "salary_info": "[\\"no list\\"]", "benefits": ["Sport"]}]""",
     "20260101/joinit_20260101_180000.json": """[{"id": "j", "salary_list": ["a", null],
-        "date_posted": "2026-03-08T02:30:00.000Z", "location": {"city": "Łódź"}}]""",
+        "date_posted": "2026-03-08T02:30:00.000Z", "location": {"city": 1, "city": "Łódź"}}]""",
     "20260102/nofluff_20260102_180000.json": "[]",
 }
 UNREADABLE = {

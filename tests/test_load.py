@@ -23,8 +23,10 @@ def stored(warehouse):
 
 
 def test_each_file_with_records_is_stored_and_audited_once(build, warehouse):
-    for _ in range(2):
-        load_files(warehouse, build.landing(*DELIVERIES), portals=["nofluff"])
+    for failed_steps in (["load_nofluff"], []):
+        log = warehouse.start_run()
+        load_files(warehouse, build.landing(*DELIVERIES), portals=["nofluff"], log=log)
+        assert log.failed_steps == failed_steps
     assert stored(warehouse) == STORED
     assert warehouse.bronze["protocol"].read().isEmpty()
     assert rows(warehouse.audit.read(), "file_date", *COUNTS) == [
