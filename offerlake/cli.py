@@ -21,7 +21,7 @@ from offerlake.plans.dictionaries import import_members, seed_members
 from offerlake.plans.gold import build_gold
 from offerlake.plans.load import load_files, receive_deliveries
 from offerlake.plans.refresh import daily_refresh, refresh_summary
-from offerlake.plans.reports import finalise_runs, latest_warnings, report_warnings
+from offerlake.plans.reports import finalise_runs, report_latest_day
 from offerlake.plans.silver import build_silver
 from offerlake.portals import PORTALS
 from offerlake.session import build_session
@@ -111,8 +111,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Latest run", latest.drop("error_excerpt"))
     _show("Steps", step_timings(steps).orderBy("step_no").drop("step_id", "run_id"))
     _show("Failures", failed_steps(steps).select("step_name", "failure_kind", "error_details"))
-    lists = latest_warnings(warehouse.raw(), warehouse.silver(days), warehouse.dimensions())
-    _show("Warnings", report_warnings(warehouse, lists).orderBy("warning_name"))
+    _show("Warnings", report_latest_day(warehouse, days).orderBy("warning_name"))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

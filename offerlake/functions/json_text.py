@@ -36,7 +36,7 @@ def key_codes(text: Column | str) -> Column:
     A code is the first character of the key's value followed by the key. `from_json` drops the
     quotes that tell "1" from 1, so every string, keys included, is first prefixed with an s.
     """
-    quoted = F.regexp_replace(text, _JSON_STRING, '"s$1')
+    prefixed = F.regexp_replace(text, _JSON_STRING, '"s$1')
 
     def codes(entries: Column) -> Column:
         return F.transform(
@@ -44,7 +44,7 @@ def key_codes(text: Column | str) -> Column:
             lambda key: F.overlay(key, F.coalesce(F.substring(entries[key], 1, 1), F.lit("n")), 1),
         )
 
-    return let(json_object(quoted, "map<string, string>"), codes)
+    return let(json_object(prefixed, "map<string, string>"), codes)
 
 
 def key_and_type(code: str) -> list[Column]:

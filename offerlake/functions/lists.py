@@ -31,3 +31,8 @@ def literal_map(mapping: Mapping) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` evaluated once, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters read, where Spark would otherwise copy it into them."""
+    return F.explode(F.array(value))

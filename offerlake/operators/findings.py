@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.frames import union_all
 from offerlake.functions.labels import MODES
-from offerlake.functions.lists import is_empty
+from offerlake.functions.lists import computed_once, is_empty
 from offerlake.functions.text import city_key
 from offerlake.operators.dimensions import PATTERN_DIMENSIONS, Dimensions
 from offerlake.operators.ordering import with_row_number
@@ -56,7 +56,7 @@ def unmatched_specs(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     unknown = F.filter("specs", lambda name: ~F.array_contains(known, name))
     return (
         dimensions.with_matches(offers, "spec")
-        .withColumn("unknown", F.explode(F.array(unknown)))
+        .withColumn("unknown", computed_once(unknown))
         .where("size(unknown) > 0")
         .selectExpr("offer_id", "offer_date", "array_join(sort_array(unknown), ', ') AS spec")
     )
@@ -112,7 +112,8 @@ def rejected_offers(silver: Silver, dimensions: Dimensions, *, by_city: bool = F
     header = "offer_id", "offer_date", "portal", "source_offer_id", "url", "title", "company_name"
     any_flag = " OR ".join(f"missing_{kind}" for kind in kinds)
     named_flags = F.struct(*(flag.alias(f"missing_{kind}") for kind, flag in flags.items()))
-    suspects = offers.select(*header, F.inline(F.array(named_flags))).where(any_flag)
+    flagged = offers.withColumn("flags", computed_once(named_flags))
+    suspects = flagged.select(*header, "flags.*").where(any_flag)
 
     # Only the few suspects are joined with the salaries.
     paid = silver.child_table("salaries").selectExpr("offer_id", "true AS has_pay").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.json_text import STRICT_JSON, json_object, key_and_type, key_codes
-from offerlake.functions.lists import or_empty
+from offerlake.functions.lists import computed_once, or_empty
 from offerlake.portals import PORTALS, Portal
 from offerlake.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def with_heads(records: DataFrame) -> DataFrame:
         keys = portal.id_key, portal.staged["title"], portal.staged["company_name"], "date_posted"
         shape = f"struct<{', '.join(f'{key} string' for key in keys)}>"
         heads.append(F.when(F.col("portal") == name, json_object("body", shape).cast(_HEAD)))
-    return _parsed_once(records, F.coalesce(*heads)).selectExpr(
+    return _with_parsed(records, F.coalesce(*heads)).selectExpr(
         "* EXCEPT (parsed)",
         "parsed IS NOT NULL AS is_object",
         "coalesce(parsed.offer_id, '') AS offer_id",
@@ -97,7 +97,7 @@ def sightings(records: DataFrame) -> DataFrame:
 def with_raw_columns(records: DataFrame, portal: Portal) -> DataFrame:
     """Replace `body` by the portal's raw columns. A key of the wrong type costs only itself."""
     schema = ", ".join(f"{key} {kind}" for key, kind in portal.json_fields.items())
-    parsed = _parsed_once(records, F.from_json("body", schema, STRICT_JSON))
+    parsed = _with_parsed(records, F.from_json("body", schema, STRICT_JSON))
     return parsed.selectExpr("* EXCEPT (parsed)", "parsed.*").withColumns(portal.raw_columns())
 
 
@@ -139,6 +139,5 @@ def key_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_once(records: DataFrame, parsed: Column) -> DataFrame:
-    """Replace `body` by `parsed`. Coming from a generator, it is not copied into later filters."""
-    return records.withColumn("parsed", F.explode(F.array(parsed))).drop("body")
+def _with_parsed(records: DataFrame, parsed: Column) -> DataFrame:
+    return records.withColumn("parsed", computed_once(parsed)).drop("body")

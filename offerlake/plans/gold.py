@@ -122,11 +122,12 @@ def restate_late_days(
 
 def gold_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals of every stored fact and period."""
-    return union_all(
-        facts.period_totals(table.read(), fact_grain(name)).selectExpr(
-            f"'{name}' AS fact_name", "*"
-        )
+    totals = {
+        name: facts.period_totals(table.read(), fact_grain(name))
         for name, table in warehouse.facts.items()
+    }
+    return union_all(
+        rows.selectExpr(f"'{name}' AS fact_name", "*") for name, rows in totals.items()
     )
 
 

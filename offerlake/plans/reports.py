@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import union_all
 from offerlake.operators import findings
 from offerlake.operators.admission import stored_ids
@@ -69,6 +70,17 @@ def report_warnings(
     return counts.withColumn("extracted_rows", F.least("total_rows", F.lit(extract_rows)))
 
 
+def report_latest_day(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """`report_warnings` for the warehouse's own tables, reading only the latest of those days."""
+    filled = warehouse.audit.read(days).where("records_inserted > 0")
+    latest = filled.selectExpr("date(max(loaded_at))", "max(file_date)").first()
+    load_day, offer_day = (Days.of([day] if day else []) for day in latest)
+    lists = latest_warnings(
+        warehouse.raw(load_days=load_day), warehouse.silver(offer_day), warehouse.dimensions()
+    )
+    return report_warnings(warehouse, lists)
+
+
 def finalise_runs(warehouse: Warehouse, events: DataFrame) -> None:
     """Store the outcome of every run that has events, in place of any stored before."""
     warehouse.runs.merge(run_outcomes(events), keys=events.select("run_id"))

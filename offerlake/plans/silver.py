@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import datetime
 
@@ -43,21 +44,26 @@ def rebuild_slices(
     An offer's attributes go with it, and a load that has no rows is left with no offers.
     """
     audit = warehouse.audit.read(days).where(F.col("portal").isin(*portals))
-    span = audit.selectExpr(
-        "collect_set(portal) AS portals",
-        "array(min(file_id), max(file_id)) AS file_ids",
-        "array(date(min(loaded_at)), date(max(loaded_at))) AS load_days",
-    ).first()
-    if not span.portals:
-        return
-    # The load days rule out the warehouse's own folders, and the ids parts of earlier tables.
-    raw = {
-        portal: rows.where(F.col("source_file_id").between(*span.file_ids))
-        for portal, rows in warehouse.raw(span.portals, Days.between(*span.load_days)).items()
+    if raw := raw_rows_of(warehouse, audit):
+        loads = accepted_loads(audit)
+        offers = nested_offers(accepted_rows(raw, loads), now)
+        warehouse.offers.merge(offers, keys=loads.select(*SLICE), days=days)
+
+
+def raw_rows_of(warehouse: Warehouse, audit: DataFrame) -> RawTables:
+    """The Bronze rows of some audited loads, for the portals that have any.
+
+    A portal has a load or two a day. Their ids go into the scan, which skips all other files.
+    """
+    loads = audit.selectExpr("portal", "file_id", "date(loaded_at) AS day").collect()
+    file_ids = defaultdict(list)
+    for load in loads:
+        file_ids[load.portal].append(f"{load.file_id}L")
+    raw = warehouse.raw(file_ids, Days.of(load.day for load in loads if load.day))
+    return {
+        portal: rows.where(f"source_file_id IN ({', '.join(file_ids[portal])})")
+        for portal, rows in raw.items()
     }
-    loads = accepted_loads(audit)
-    offers = nested_offers(accepted_rows(raw, loads), now)
-    warehouse.offers.merge(offers, keys=loads.select(*SLICE), days=days)
 
 
 def mark_processed(warehouse: Warehouse, offers: DataFrame, now: datetime) -> DataFrame:

@@ -9,8 +9,10 @@ from pyarrow import parquet
 from offerlake.days import Days
 from offerlake.operators import facts, normalise
 from offerlake.operators.audit import accepted_loads
+from offerlake.plans.silver import raw_rows_of
 from offerlake.queries import gold, landing, market, quality, runs, silver, streams
 from offerlake.sources.dataset import TABLE_SCHEMAS, Dataset
+from offerlake.sources.warehouse import Warehouse
 from tests.builders import arrow_table, day, evening
 from tests.support import sample_dir
 
@@ -36,13 +38,19 @@ def test_an_attribute_reads_only_its_columns_and_parses_once(spark, data):
 
 
 def test_a_days_demand_pushes_its_date_to_the_scan_and_joins_nothing(data):
-    one_day = data.silver().where(Days.of([day(0)]).contain("offer_date"))
+    one_day = data.silver().on(Days.of([day(0)]))
     text = plan(facts.day_offers(one_day, data.dimensions()))
     assert "GreaterThanOrEqual(offer_date,2026-01-01)" in text
     assert "Join" not in text
     assert not re.search("Filter .*lambdafunction", text)
 
 
+def test_a_days_silver_pushes_its_loads_to_the_bronze_scan(spark, data, build):
+    warehouse = Warehouse.temporary(spark, data.raw())
+    raw = raw_rows_of(warehouse, build.audit({"file_id": 500}))
+    assert list(raw) == ["pracuj"] and "EqualTo(source_file_id,500)" in plan(raw["pracuj"])
+
+
 def test_top_employers_are_cut_down_before_the_shuffle(spark, data):
     assert re.search(r"WindowGroupLimit .* Partial", plan(market.top_employers(spark, data.path)))
 
