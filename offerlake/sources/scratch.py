@@ -22,7 +22,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     application = spark.sparkContext.applicationId
     with _roots_lock:
         if application not in _roots_by_application:
-            shared = Folder(spark, _shared_folder(spark))
+            shared = Folder(spark, shared_folder(spark))
             _roots_by_application[application] = shared.temporary_child("offerlake")
     return f"{_roots_by_application[application]}/{purpose}-{uuid4().hex}"
 
@@ -39,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
