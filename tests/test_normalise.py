@@ -41,7 +41,7 @@ CASES = [
     (
         "locations",
         "nofluff",
-        {"employer_address": ["Kraków, Rynek\nPolska", "Łódź, Piotrkowska 1", "Polska", None]},
+        {"employer_address": ["Kraków, Dębniki\nPolska", "Łódź, Piotrkowska 1", "Polska", None]},
         [("Kraków", None, "PL")],
     ),
     (
