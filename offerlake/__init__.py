@@ -1 +1,8 @@
 """A Spark warehouse for job offers: landed JSON to Bronze, Silver, a quality gate and Gold."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions that run in tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,16 @@ class Folder:
         self._fs.deleteOnExit(self._new_path(path))
         return path
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that is removed when the block ends, and give its path."""
+        path = f"{self.path}/{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._new_path(path))
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._new_path(path), True)
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder is missing."""
         if not self._fs.exists(self._root):

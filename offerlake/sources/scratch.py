@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -15,16 +18,26 @@ WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _roots_by_application: dict[str, str] = {}
 _roots_lock = Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach and that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    with _roots_lock:
-        if application not in _roots_by_application:
-            shared = Folder(spark, shared_folder(spark))
-            _roots_by_application[application] = shared.temporary_child("offerlake")
-    return f"{_roots_by_application[application]}/{purpose}-{uuid4().hex}"
+    """An unused path that all executors can reach.
+
+    It lasts until the innermost `scratch_scope` ends or, outside any, until the application does.
+    """
+    return f"{_scope.get() or _application_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables that are made inside the block as soon as it ends."""
+    with Folder(spark, _application_root(spark)).passing_child("scope") as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it only if it is below `spark.sql.autoBroadcastJoinThreshold`; otherwise both
     sides are plain shuffles, whose hot keys adaptive execution splits.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    return store(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet to a path that must not exist yet, and read them back from there."""
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -48,3 +65,12 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return tempfile.gettempdir()
+
+
+def _application_root(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _roots_lock:
+        if application not in _roots_by_application:
+            shared = Folder(spark, shared_folder(spark))
+            _roots_by_application[application] = shared.temporary_child("offerlake")
+    return _roots_by_application[application]
