@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.lists import let
 from offerlake.llm.documents import whole_text
-from offerlake.llm.expressions import let, running, slices
+from offerlake.llm.expressions import running, slices
 
 # A fold copies its text at every step, so turns are folded this many at a time.
 _TURNS_PER_FOLD = 32

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.lists import let
 from offerlake.llm.documents import whole_text
-from offerlake.llm.expressions import in_text_order, let, regex_matches
+from offerlake.llm.expressions import in_text_order, regex_matches
 from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize
 

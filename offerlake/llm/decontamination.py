@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.lists import let
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
-from offerlake.llm.expressions import let, merge_overlaps
+from offerlake.llm.expressions import merge_overlaps
 from offerlake.llm.words import ALPHANUMERIC, Words, offsets, text_chunks
 from offerlake.sources.scratch import materialize
 
@@ -149,7 +150,7 @@ def _frequencies(texts: DataFrame, sieve: _Sieve) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, chunk in text_chunks(batch["text"]):
+            for chunk in text_chunks(batch["text"]):
                 _, _, shingles = sieve.passing(Words(chunk, ALPHANUMERIC, lower=True))
                 yield pa.record_batch([*np.unique_counts(shingles)], ["shingle", "frequency"])
 
@@ -190,7 +191,7 @@ def _probes(texts: DataFrame, sieve: _Sieve, window_words: int, shingle_words: i
 
     @F.arrow_udf(f"struct<n_words:long, probes:{_PROBES}>")
     def scan(batch: pa.Array) -> pa.Array:
-        chunks = (Words(chunk, ALPHANUMERIC, lower=True) for _, chunk in text_chunks(batch))
+        chunks = (Words(chunk, ALPHANUMERIC, lower=True) for chunk in text_chunks(batch))
         return pa.concat_arrays([probe(words) for words in chunks])
 
     return texts.select("doc_id", scan("text").alias("scan")).select("doc_id", "scan.*")

@@ -207,7 +207,7 @@ def _shingle_set(text: str, width: int, share: Fraction | int) -> Column:
 
     @F.arrow_udf("struct<n_shingles:long, digest:binary, shingles:array<long>>")
     def shingle_set(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe(chunk) for _, chunk in text_chunks(texts)])
+        return pa.concat_arrays([describe(chunk) for chunk in text_chunks(texts)])
 
     return shingle_set(text)
 

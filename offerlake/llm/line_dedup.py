@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.lists import let
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
-from offerlake.llm.expressions import let, merge_overlaps
+from offerlake.llm.expressions import merge_overlaps
 from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize
 
@@ -64,6 +65,11 @@ class LineDedup:
             removed_runs=runs,
         )
 
+    @property
+    def _match_lines(self) -> int:
+        """How far a match is extended. It takes two lines for matches to overlap and so chain."""
+        return max(self.min_lines, 2)
+
     def _is_long(self, run: Column) -> Column:
         return (F.size(run) >= self.min_lines) | (_chars(run) >= self.min_chars)
 
@@ -82,8 +88,8 @@ class LineDedup:
                 return i + let(F.slice(lines, i + 1, self.min_lines), window_minimum)
 
             def described(i: Column) -> Column:
-                at = F.least(i, F.lit(self.min_lines - 1))
-                around = F.slice(lines, i - at + 1, at + self.min_lines)
+                at = F.least(i, F.lit(self._match_lines - 1))
+                around = F.slice(lines, i - at + 1, at + self._match_lines)
                 return F.struct(lines[i]["hash"].alias("fingerprint"), at.alias("at"), around)
 
             selected = F.array_distinct(F.array_compact(F.transform(lines, selected_from)))
@@ -104,13 +110,13 @@ class LineDedup:
         )
 
     def _extensions(self, fingerprints: DataFrame) -> DataFrame:
-        """Every long enough run of up to `min_lines` lines through a fingerprint that recurs."""
+        """Every way to extend a fingerprint that recurs into a run that is long enough."""
         recurring = fingerprints.groupBy("fingerprint").count().where("count > 1")
         joined = look_up(fingerprints, recurring, ["fingerprint"], "count", F.col("document"))
         runs = [
             F.when(F.col("at") >= up, F.slice("around", F.col("at") - up + 1, up + 1 + down))
-            for up in range(self.min_lines)
-            for down in range(self.min_lines - up)
+            for up in range(self._match_lines)
+            for down in range(self._match_lines - up)
         ]
         run = F.col("run")
         return (

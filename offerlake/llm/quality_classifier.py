@@ -92,7 +92,7 @@ class QualityClassifier:
 
         @F.arrow_udf("struct<score:double, attention:array<double>>")
         def judge(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([judge_chunk(chunk) for _, chunk in text_chunks(texts)])
+            return pa.concat_arrays([judge_chunk(chunk) for chunk in text_chunks(texts)])
 
         judged = docs.withColumn("score", judge(whole_text()))
         return judged.withColumns({name: F.col("score")[name] for name in names})
@@ -135,7 +135,7 @@ def encode_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encoded(texts: pa.Array) -> pa.Array:
-    encoded = (encode_passages(chunk) for _, chunk in text_chunks(texts))
+    encoded = (encode_passages(chunk) for chunk in text_chunks(texts))
     return pa.concat_arrays(
         [pa.ListArray.from_arrays(offsets(sizes * FEATURES), x.ravel()) for x, sizes in encoded]
     )

@@ -37,6 +37,7 @@ STATISTICS = {
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_share": ("n_repeat_words", "n_words"),
 }
+_LEAST_WEIGHT = 0.05
 # Scores have this many decimals, which bounds their histogram at 10,001 rows.
 _SCORE_DECIMALS = 4
 
@@ -78,10 +79,11 @@ class QualityRules:
 
     def _grow(self, labelled: DataFrame) -> IsolationForest:
         rank = F.xxhash64("doc_id", F.lit(self.seed))
-        points = labelled.select(rank.alias("rank"), _point().alias("point"))
+        points = labelled.select(rank.alias("rank"), _point().alias("point"), "quality")
         sample = points.orderBy("rank", "point").limit(self.max_training_rows).toArrow()
         matrix = _matrix(sample["point"].combine_chunks())
-        return IsolationForest.grow(matrix, self.trees, self.rows_per_tree, self.seed)
+        weights = _split_weights(matrix, sample["quality"].to_numpy() == 1)
+        return IsolationForest.grow(matrix, weights, self.trees, self.rows_per_tree, self.seed)
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def rule_counts(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}:long' for name in COUNTS)}>")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count_chunk(chunk) for _, chunk in text_chunks(texts)])
+        return pa.concat_arrays([_count_chunk(chunk) for chunk in text_chunks(texts)])
 
     return docs.select("doc_id", count(whole_text()).alias("counts")).select("doc_id", "counts.*")
 
@@ -108,6 +110,14 @@ def calibrated_threshold(scored: DataFrame) -> float:
     return 1.0 if kept == len(histogram) else (scores[kept] + scores[kept + 1]) / 2
 
 
+def _split_weights(points: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+    """Favour the statistics in which bad documents differ, over those that are merely rare."""
+    if is_good.all() or not is_good.any():
+        return np.ones(len(STATISTICS))
+    gap = np.abs(points[is_good].mean(axis=0) - points[~is_good].mean(axis=0))
+    return _LEAST_WEIGHT + (gap / np.maximum(points.std(axis=0), 1e-9)) ** 2
+
+
 def _count_chunk(texts: list[bytes]) -> pa.StructArray:
     words = Words(texts, BLANK_SEPARATED)
     byte_counts = words.byte_counts(words.text_starts)

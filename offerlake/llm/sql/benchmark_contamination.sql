@@ -14,15 +14,17 @@ WITH texts AS (
     ) AS passage
     FROM worded WHERE is_item AND len(words) > 0
 ), stretches AS (
-    SELECT id AS doc_id, unnest(range(1, len(words) - size + 2)) AS first, unnest(
-        [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
+    SELECT doc_id, size, first, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, size ORDER BY first ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING
     ) AS passage
-    FROM worded, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+    FROM (SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first
+          FROM worded WHERE NOT is_item),
+        (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS items
     FROM (SELECT doc_id, item_id, unnest(range(first, first + size)) AS word
-          FROM stretches JOIN windows USING (passage))
+          FROM stretches JOIN windows USING (passage, size))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,

@@ -4,13 +4,15 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, CASE WHEN len(words) = 0 THEN [] ELSE list_distinct(
-        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]
-    ) END AS shingles
-    FROM worded
-), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), postings AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (
+        SELECT DISTINCT doc_id,
+            concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+        FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word,
+                  generate_subscripts(words, 1) AS place FROM worded)
+        WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY place <= greatest(n - 2, 1)
+    )
 ), links AS MATERIALIZED (
     SELECT x.doc_id AS a, y.doc_id AS b
     FROM postings x JOIN postings y ON x.shingle = y.shingle AND x.doc_id != y.doc_id
@@ -21,7 +23,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reach JOIN links ON a = other
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(other) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
+SELECT doc_id,
+    (SELECT count(*) FROM postings WHERE postings.doc_id = documents.doc_id) AS n_shingles,
+    (SELECT min(other) FROM reach WHERE reach.doc_id = documents.doc_id) AS component_id,
     (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
-FROM sets
+FROM documents

@@ -18,15 +18,17 @@ CHUNK_BYTES = 1 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
-    """Consecutive runs of whole texts as UTF-8, null as empty, with the rows that they are from."""
-    first, size, chunk = 0, 0, []
+def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Consecutive runs of whole texts, as UTF-8 and with null as empty."""
+    chunk, size = [], 0
     for text in texts.cast(pa.large_binary()):
+        if size >= CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
         chunk.append(text.as_py() or b"")
         size += len(chunk[-1])
-        if size >= CHUNK_BYTES or first + len(chunk) == len(texts):
-            yield slice(first, first + len(chunk)), chunk
-            first, size, chunk = first + len(chunk), 0, []
+    if chunk:
+        yield chunk
 
 
 def mix(values: np.ndarray) -> np.ndarray:
