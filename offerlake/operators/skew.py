@@ -27,13 +27,14 @@ def look_up(
     Otherwise the rows that have their values already are salted with `spread`, so the heaviest
     key that is shuffled stands on less than one in `hot_keys` of the rows.
     """
-    table = materialize(table)
     entry = F.struct(*(name for name in table.columns if name not in keys))
+    # The salt is stored, as the optimiser would take a constant out of the join's keys.
+    table = materialize(table.withColumn("_salt", F.lit(0).cast("long")))
     heaviest = table.orderBy(F.desc(weight), *keys).limit(hot_keys)
     found = rows.join(F.broadcast(heaviest.select(*keys, entry.alias("_hot"))), list(keys), "left")
     if table.count() > hot_keys:
         salt = F.when(F.col("_hot").isNotNull(), F.xxhash64(spread)).otherwise(0)
-        others = table.select(*keys, F.lit(0).cast("long").alias("_salt"), entry.alias("_other"))
+        others = table.select(*keys, "_salt", entry.alias("_other")).hint("merge")
         found = found.withColumn("_salt", salt).join(others, [*keys, "_salt"], "left")
         found = found.withColumn("_hot", F.coalesce("_hot", "_other"))
     return found.select(*rows.columns, "_hot.*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -47,13 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it only if it is below `spark.sql.autoBroadcastJoinThreshold`; otherwise both
     sides are plain shuffles, whose hot keys adaptive execution splits.
     """
-    return store(rows, scratch_path(rows.sparkSession, "step"))
+    return _store(rows, scratch_path(rows.sparkSession, "step"))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a path that must not exist yet, and read them back from there."""
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a job returns, and release the scratch tables that it made on the way."""
+    path = scratch_path(spark, "outcome")
+    with scratch_scope(spark):
+        return _store(job(), path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,6 +68,11 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_root(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _roots_lock:

@@ -1,9 +1,11 @@
 import tempfile
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from offerlake.sources.scratch import materialize, scratch_path, shared_folder
+from offerlake.frames import run_together
+from offerlake.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 
 
 def session(master, checkpoint_dir=None):
@@ -31,3 +33,14 @@ def test_materialized_rows_are_read_from_a_new_path_in_the_shared_folder(spark):
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2]
     assert all(f"{shared_folder(spark)}/offerlake-" in path for path in stored.inputFiles())
     assert scratch_path(spark, "step") != scratch_path(spark, "step")
+
+
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    def new_file(size):
+        return Path(materialize(spark.range(size)).inputFiles()[0].removeprefix("file:"))
+
+    outside = new_file(1)
+    with scratch_scope(spark):
+        inside = [new_file(1), *run_together(spark, new_file, [2])]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
