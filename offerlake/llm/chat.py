@@ -14,7 +14,7 @@ from offerlake.llm.expressions import running, slices
 
 # A fold copies its text at every step, so turns are folded this many at a time.
 _TURNS_PER_FOLD = 32
-_FOLD_STATE = "struct<role:string, text:string, messages:int, loss:array<struct<start:int,end:int>>>"
+_FOLD_STATE = "struct<role:string,text:string,messages:int,loss:array<struct<start:int,end:int>>>"
 
 
 @dataclass(frozen=True)

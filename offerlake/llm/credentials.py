@@ -104,8 +104,9 @@ def find_secrets(
         .when(~F.col("looks_live"), "unlikely")
         .when(F.col("n_owners") > 1, "shared")
         .otherwise("live")
+        .alias("verdict")
     )
-    secret = F.struct("kind", "start", "end", "n_repositories", "n_owners", verdict.alias("verdict"))
+    secret = F.struct("kind", "start", "end", "n_repositories", "n_owners", verdict)
     numbered = F.collect_list(F.struct("number", secret.alias("secret")))
     judged = look_up(found.drop("candidate"), holders, ["digest"], "n_repositories", F.col("row"))
     judged = judged.groupBy("row").agg(F.sort_array(numbered)["secret"].alias("secrets"))

@@ -35,7 +35,7 @@ from offerlake.llm.expressions import let
 from offerlake.llm.words import BLANK_SEPARATED, Words, offsets, text_chunks
 from offerlake.operators.components import connected_components
 from offerlake.operators.skew import look_up
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import materialize, materialize_outcome
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -73,8 +73,8 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One unchanged row of each component: the one that names it."""
-        firsts = materialize(self._labelled(docs).select(F.col("first").alias("document")))
-        kept = packed(docs, document=document_key()).join(firsts.distinct(), "document", "semi")
+        firsts = self._labelled(docs).where("document = first").select("document")
+        kept = packed(docs, document=document_key()).join(firsts.hint("merge"), "document", "semi")
         return unpacked(kept.dropDuplicates(["document"]))
 
     @property
@@ -84,19 +84,22 @@ class JaccardJoin:
     def _labelled(self, docs: DataFrame) -> DataFrame:
         """Per input row its `document` key, `n_shingles`, `n_links` and its component's `first`."""
         texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+        with _shuffles_released(docs.sparkSession):
+            return materialize_outcome(docs.sparkSession, lambda: self._join(texts))
+
+    def _join(self, texts: DataFrame) -> DataFrame:
         # Twice the share that a set may lack: enough to rule out any that is half its own.
         leading = _shingle_set("text", self.shingle_words, min(2 * (1 - self._ratio), 1))
-        with _shuffles_released(docs.sparkSession):
-            rows = texts.select("document", leading.alias("set")).select("document", "set.*")
-            rows = materialize(rows.withColumn("set_id", F.monotonically_increasing_id()))
-            sets = materialize(_distinct_sets(rows))
-            blocked = self._blocked(materialize(self._segmented(texts, sets)))
-            links = materialize(self._links(blocked))
-            labels = _component_labels(sets, links)
-            rows = rows.select("document", "n_shingles", "digest")
-            rows = look_up(rows, labels, ["digest"], "copies", F.col("document"))
-        return rows.withColumns(
-            {"first": F.coalesce("first", "document"), "n_links": F.coalesce("n_links", F.lit(0))}
+        rows = texts.select("document", leading.alias("set")).select("document", "set.*")
+        rows = materialize(rows.withColumn("set_id", F.monotonically_increasing_id()))
+        sets = materialize(_distinct_sets(rows))
+        blocked = self._blocked(materialize(self._segmented(texts, sets)))
+        labels = _component_labels(sets, materialize(self._links(blocked)))
+        return look_up(rows, labels, ["digest"], "copies", F.col("document")).select(
+            "document",
+            "n_shingles",
+            F.coalesce("first", "document").alias("first"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
     def _slack(self) -> Column:
@@ -112,7 +115,7 @@ class JaccardJoin:
         """
         about = ["set_id", "n_shingles", "copies"]
         hopeful = sets.where(F.col("n_private") <= self._slack()).select("document", *about)
-        whole = texts.join(hopeful, "document").dropDuplicates(["document"])
+        whole = texts.join(hopeful.hint("merge"), "document").dropDuplicates(["document"])
         shingles = _shingle_set("text", self.shingle_words, 1)["shingles"]
         whole = materialize(whole.select(*about, shingles.alias("shingles")))
 
@@ -150,7 +153,7 @@ class JaccardJoin:
         return sized.withColumn("block", F.xxhash64("anchor", salt))
 
     def _links(self, blocked: DataFrame) -> DataFrame:
-        """Per linked set, the documents it is linked with, and the lowest set of each tile's part."""
+        """Per linked set, its `n_links` and `roots`: the lowest set it reaches in each tile."""
         probes = blocked.select("set_id", "n_shingles", "block", F.explode("prefix").alias("rare"))
         index = probes.groupBy("rare", F.col("block").alias("other")).agg(
             F.count("*").alias("holders"),
@@ -185,7 +188,7 @@ class JaccardJoin:
 
 
 def _shingle_set(text: str, width: int, share: Fraction | int) -> Column:
-    """A text's `n_shingles`, a `digest` of them, and the `shingles` in a leading share of hashes."""
+    """A text's `n_shingles`, their `digest`, and the `shingles` in a leading share of hashes."""
     highest = np.uint64(max(int(share * 2**64) - 1, 0))
 
     def sets_of(words: Words) -> Iterator[np.ndarray]:

@@ -117,9 +117,8 @@ class _NoticeFinder:
         blanked = text.lower().translate(_BLANK_OUT)
         words = blanked.split()
         plain = b" ".join(words).decode(errors="replace")
-        candidates = {
-            (notice, last + 1 - end) for last, uses in self._seeds.iter(plain) for notice, end in uses
-        }
+        hits = self._seeds.iter(plain)
+        candidates = {(notice, last + 1 - end) for last, uses in hits for notice, end in uses}
         if not candidates:
             return len(words), []
 

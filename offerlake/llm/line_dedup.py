@@ -95,9 +95,8 @@ class LineDedup:
             selected = F.array_distinct(F.array_compact(F.transform(lines, selected_from)))
             return F.transform(selected, described)
 
-        trimmed = F.transform(F.split(whole_text(), "\n"), lambda x: F.btrim(x, F.lit(_WHITE_SPACE)))
         lines = F.transform(
-            trimmed,
+            F.transform(F.split(whole_text(), "\n"), lambda x: F.btrim(x, F.lit(_WHITE_SPACE))),
             lambda line, number: F.struct(
                 number.alias("number"),
                 F.xxhash64(line).alias("hash"),

@@ -56,10 +56,9 @@ class QualityClassifier:
         ranked = known.withColumn("rank", F.xxhash64("doc_id", F.lit(training.seed)))
         chosen = F.broadcast(ranked.orderBy("rank").limit(max_documents))
         texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-        encode = F.arrow_udf(_encoded, "array<float>")
-        bags = materialize(
-            texts.select("rank", F.xxhash64("text").alias("tie"), "quality", encode("text").alias("x"))
-        )
+        encoded = F.arrow_udf(_encoded, "array<float>")("text").alias("x")
+        bags = texts.select("rank", F.xxhash64("text").alias("tie"), "quality", encoded)
+        bags = materialize(bags)
 
         room, left_out = max_passages * FEATURES, []
         for rank, values in sorted(bags.groupBy("rank").agg(F.sum(F.size("x"))).collect()):
@@ -80,7 +79,7 @@ class QualityClassifier:
         The score is the chance of label 1, and `attention` has the weight of each passage in
         order. Every row is scored whole and by itself; a null or empty text is one empty passage.
         """
-        network = self.network
+        network, names = self.network, ["score", "attention"]
 
         def judge_chunk(texts: list[bytes]) -> pa.StructArray:
             passages, sizes = encode_passages(texts)
@@ -88,8 +87,6 @@ class QualityClassifier:
             attention = pa.ListArray.from_arrays(offsets(sizes), result.attention.round(9))
             return pa.StructArray.from_arrays([result.score.round(9), attention], names)
 
-        names = ["score", "attention"]
-
         @F.arrow_udf("struct<score:double, attention:array<double>>")
         def judge(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([judge_chunk(chunk) for chunk in text_chunks(texts)])

@@ -71,7 +71,8 @@ class QualityRules:
             f"100 * n_repeat_words > {self.max_repeat_percent} * n_words"
         )
         counts = materialize(rule_counts(docs).withColumn("base_failed", failed))
-        labelled = materialize(counts.where("NOT base_failed").join(quality_labels(labels), "doc_id"))
+        passing = counts.where("NOT base_failed")
+        labelled = materialize(passing.join(quality_labels(labels), "doc_id"))
         anomaly = _anomaly(self._grow(labelled))
         threshold = calibrated_threshold(labelled.select(anomaly.alias("anomaly"), "quality"))
         scored = counts.withColumns({"anomaly": anomaly, "threshold": F.lit(threshold)})

@@ -23,7 +23,8 @@ def test_matches_are_placed_and_cut_out_by_code_point(build):
     pattern = "﻿?[0-9]+"
     matches = regex_matches(F.col("text"), pattern, context_chars=1)
     frame = build.frame("text string", [(text,) for text in texts])
-    for text, found, parts in frame.select("text", matches, slices(F.col("text"), matches)).collect():
+    frame = frame.select("text", matches, slices(F.col("text"), matches))
+    for text, found, parts in frame.collect():
         assert [(m.start, m.end) for m in found] == [m.span() for m in re.finditer(pattern, text)]
         assert parts == [m.value for m in found] == re.findall(pattern, text)
         if text.startswith("😀"):

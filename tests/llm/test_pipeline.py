@@ -15,8 +15,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_tables(folder, texts, labels, items):
     docs = [
-        {"doc_id": doc_id, "text": text, "source": ["a", "b", None][n % 3], "n_chars": len(text or "")}
-        for n, (doc_id, text) in enumerate(texts)
+        {"doc_id": n, "text": text, "source": ["a", "b", None][n % 3], "n_chars": len(text)}
+        for n, text in texts
     ]
     for name, ddl, records in (
         ("documents", DOCUMENTS, docs),

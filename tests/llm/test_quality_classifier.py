@@ -49,7 +49,7 @@ def test_a_long_text_is_read_to_its_end(build, classifier):
     assert kept.columns == docs.columns and rows(kept, "doc_id", "score") == [(1, "theirs")]
 
 
-def test_scores_depend_on_the_text_alone_and_refitting_repeats_them(build, texts, labels, classifier):
+def test_scores_depend_on_the_text_alone_and_are_repeatable(build, texts, labels, classifier):
     again = QualityClassifier.fit(documents(build, texts[::-1]).repartition(7), labels)
     sample = [*texts[:20], *ODD_ROWS]
     renumbered = documents(build, [(0, text) for _, text in sample])

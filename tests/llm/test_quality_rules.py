@@ -19,7 +19,7 @@ def test_counts_agree_with_counting_plainly(build):
         lines = [line for line in (text or "").split("\n") if re.search(BLANK_SEPARATED, line)]
         windows = list(zip(words, words[1:], words[2:]))
         times = Counter(windows)
-        repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+        repeated = {i + k for i, run in enumerate(windows) if times[run] > 1 for k in range(3)}
         symbols = len(re.findall("[#*$%&|<>]", text or ""))
         return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -35,7 +35,8 @@ def test_counts_agree_with_counting_plainly(build):
 def test_unlabelled_junk_is_dropped_and_prose_kept(build):
     rng = random.Random(2)
     quality = [int(number % 8 > 0) for number in range(1500)]
-    texts = [(n, (prose if good else junk)(rng, rng.randrange(60, 200))) for n, good in enumerate(quality)]
+    writers = (prose if good else junk for good in quality)
+    texts = list(enumerate(write(rng, rng.randrange(60, 200)) for write in writers))
     labels = build.frame(LABELS, [*enumerate(quality[:900]), (None, 0), (1, None), (1, 1)])
     docs = documents(build, texts + ODD_ROWS)
     judged = QualityRules().judge(docs, with_clashing_columns(labels)).collect()
