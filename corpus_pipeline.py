@@ -7,6 +7,7 @@ tables `documents`, `labels` and `benchmark`.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from offerlake.llm.quality_classifier import QualityClassifier
 from offerlake.llm.queries import TRAINING_MIX, read_table, training_labels
 from offerlake.llm.words import BLANK_SEPARATED
 from offerlake.session import build_session
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import materialize_outcome
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
