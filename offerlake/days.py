@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Grain = Literal["day", "month", "year"]
@@ -58,6 +58,21 @@ class Days:
             (_period_of(first, grain)[0], _period_of(last, grain)[1]) for first, last in self.spans
         )
 
+    def closed_by(self, dates: Collection[date]) -> Days:
+        """These days, with an open end put at the earliest or latest of the dates."""
+        earliest, latest = min(dates, default=date.max), max(dates, default=date.min)
+        spans = (
+            (earliest if first == date.min else first, latest if last == date.max else last)
+            for first, last in self.spans
+        )
+        return self._joined((first, last) for first, last in spans if first <= last)
+
+    def as_rows(self, spark: SparkSession, column: str) -> DataFrame:
+        """One row per day."""
+        spans = ", ".join(f"sequence(DATE'{first}', DATE'{last}')" for first, last in self.spans)
+        days = f"flatten(CAST(array({spans}) AS array<array<date>>))"
+        return spark.sql(f"SELECT explode({days}) AS {column}")
+
     def touches(self, period: str) -> bool:
         """Whether any of the days lies in a period written as YYYY, YYYY-MM or YYYY-MM-DD."""
         width = len(period)

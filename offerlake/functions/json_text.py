@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from offerlake.functions.lists import let, literal_map
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no text can know of.
+_END_KEY = f"end_{uuid4().hex}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _TYPES_BY_OPENING = {
     "s": "string",
@@ -24,10 +28,23 @@ def json_object(text: Column | str, shape: str) -> Column:
     """The text read as a struct or map type, or null unless it is exactly one JSON object.
 
     On its own, `from_json` turns a broken text into a struct of nulls and ignores whatever
-    follows the first value. Read as the first of two array elements, the text has to be whole.
+    follows the first value. So the text is put into an array before an end marker. Only if it is
+    whole, and nothing more, is that marker read as the second element.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{shape}>", STRICT_JSON)
-    return let(pair, lambda elements: F.when(F.size(elements) == 2, F.get(elements, 0)))
+    is_struct = shape.startswith("struct<")
+    element = f"{shape.removesuffix('>')}, {_END_KEY} string>" if is_struct else shape
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}": "end"}}]'))
+
+    def first_if_alone(pair: Column) -> Column:
+        first = F.get(pair, 0).dropFields(_END_KEY) if is_struct else F.get(pair, 0)
+        return F.when(F.get(pair, 1)[_END_KEY].isNotNull(), first)
+
+    return let(F.from_json(marked, f"array<{element}>", STRICT_JSON), first_if_alone)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON object."""
+    return json_object(text, "struct<id string>").isNotNull()
 
 
 def key_codes(text: Column | str) -> Column:

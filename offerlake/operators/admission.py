@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.days import Days
 from offerlake.operators.landing import with_heads
 from offerlake.portals import PORTALS, RawTables, union_portals
 from offerlake.sources.scratch import materialize
@@ -23,6 +24,11 @@ def stored_ids(raw: RawTables) -> DataFrame:
     return union_portals(raw, lambda _: ["offer_id", F.to_date("loaded_at").alias("stored_on")])
 
 
+def repeat_history(raw: RawTables, file_days: Days) -> DataFrame:
+    """Those `stored_ids` that can make a record of the given days' files a repeat."""
+    return stored_ids(raw).where(file_days.padded(REPEAT_WINDOW_DAYS).contain("stored_on"))
+
+
 def judge_records(
     files: DataFrame,
     records: DataFrame,

@@ -11,6 +11,8 @@ from offerlake.functions.times import timestamp_literal
 from offerlake.operators import admission
 
 SUCCESS, SUCCESS_EMPTY, PARTIAL, ERROR = "SUCCESS", "SUCCESS_EMPTY", "PARTIAL", "ERROR"
+# A load whose rows were taken out again, because its day was delivered anew.
+SUPERSEDED = "SUPERSEDED"
 # Loads whose rows may go on to Silver, and loads that ended well.
 ACCEPTED = (SUCCESS, PARTIAL)
 SUCCESSFUL = (SUCCESS, SUCCESS_EMPTY)
@@ -19,17 +21,21 @@ DAILY_TOTAL = "SUMA"
 
 
 def with_file_ids(files: DataFrame) -> DataFrame:
-    """Add `file_id`: the same whenever a load is retried, but new if the file is delivered anew."""
-    digest = F.xxhash64("file_name", "arrived_at")
+    """Add `file_id`: the same whenever a load is retried, but new if the file's content changes.
+
+    A file that comes without a `delivery_digest` gets one from its time of arrival.
+    """
+    if "delivery_digest" not in files.columns:
+        files = files.withColumn("delivery_digest", F.xxhash64("arrived_at"))
+    digest = F.xxhash64("file_name", "delivery_digest")
     return files.withColumn("file_id", F.shiftrightunsigned(digest, 1))
 
 
 def audit_rows(verdicts: DataFrame) -> DataFrame:
     """One audit row per file that has judged records, with their counts and the load's status."""
     verdict = F.col("verdict")
-    counts = verdicts.groupBy(
-        "file_id", "file_name", "portal", "file_date", F.col("arrived_at").alias("loaded_at")
-    ).agg(
+    file = "file_id", "file_name", "portal", "file_date", "delivery_digest"
+    counts = verdicts.groupBy(*file, F.col("arrived_at").alias("loaded_at")).agg(
         F.count("*").alias("records_total"),
         F.count_if(verdict == admission.ADMITTED).alias("records_inserted"),
         F.count_if(verdict.isin(admission.REPEAT, admission.UNDATED)).alias("records_skipped"),
@@ -49,9 +55,9 @@ def audit_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_loads(audit: DataFrame) -> DataFrame:
+def accepted_loads(audit: DataFrame, statuses: tuple[str, ...] = ACCEPTED) -> DataFrame:
     """The loads that Silver is built from, as portal, bronze_file_id and offer_date."""
-    accepted = audit.where(F.col("status").isin(*ACCEPTED) & F.isnotnull("file_date"))
+    accepted = audit.where(F.col("status").isin(*statuses) & F.isnotnull("file_date"))
     return accepted.selectExpr("portal", "file_id AS bronze_file_id", "file_date AS offer_date")
 
 

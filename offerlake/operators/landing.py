@@ -20,7 +20,11 @@ _HEAD = "struct<offer_id string, title string, employer string, date_posted stri
 
 @dataclass(frozen=True)
 class Landing:
-    """Delivered `files` (file_name, arrived_at) with `records` (record_id, file_name, body)."""
+    """Delivered `files` (file_name, arrived_at) with `records` (record_id, file_name, body).
+
+    Files may also have a `delivery_digest` of their content, which tells one that was merely
+    touched from one that was corrected.
+    """
 
     files: DataFrame
     records: DataFrame
@@ -31,8 +35,8 @@ class Landing:
         Repeats are judged by when an offer was stored, so this is how to load old files whose
         true times of arrival are lost.
         """
-        arrived_at = F.to_timestamp_ntz("file_date").alias("arrived_at")
-        return Landing(deliveries(self.files).select("file_name", arrived_at), self.records)
+        punctual = deliveries(self.files).withColumn("arrived_at", F.to_timestamp_ntz("file_date"))
+        return Landing(punctual.select(self.files.columns), self.records)
 
 
 def with_name_parts(rows: DataFrame) -> DataFrame:
@@ -114,6 +118,17 @@ def record_summaries(records: DataFrame) -> DataFrame:
     )
 
 
+def pay_texts() -> Column:
+    """The pay entries in a record's `body` as texts, given its `portal`; null if it has no list."""
+
+    def texts(portal: Portal) -> Column:
+        kind = portal.json_fields[portal.pay_key]
+        entries = F.from_json("body", f"{portal.pay_key} {kind}", STRICT_JSON)[portal.pay_key]
+        return entries["salary"] if "struct" in kind else entries
+
+    return F.coalesce(*(F.when(F.col("portal") == name, texts(p)) for name, p in PORTALS.items()))
+
+
 def key_drift(records: DataFrame) -> DataFrame:
     """How often, and between which dates, each portal delivered each key with each JSON type."""
     # Each object also counts once under a null key, which gives the portal's total in one pass.

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import duration_text, local_text, minute_number, seconds_between
+from offerlake.operators.audit import SUCCESSFUL
 from offerlake.operators.ordering import with_row_number
+from offerlake.portals import PORTALS
 
 START, SUCCESS, ERROR, SKIPPED = "START", "SUCCESS", "ERROR", "SKIPPED"
 PENDING, PARTIAL_SUCCESS = "PENDING", "PARTIAL_SUCCESS"
 
-# Steps that fetch a portal's file are named by this prefix and the portal.
-SOURCE_PREFIX = "scrape_"
+# Steps that fetch a portal's file, and that load it, are named by a prefix and the portal.
+SOURCE_PREFIX, LOAD_PREFIX = "scrape_", "load_"
 GATE_STEP = "test_silver"
 
 EXCERPT_LENGTH = 800
@@ -147,5 +149,40 @@ def run_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def dated_steps(dates: DataFrame, loads: DataFrame, gate_failures: DataFrame) -> DataFrame:
+    """The `status` of each portal's source and load, and of the gate, on every `run_date`.
+
+    `loads` has a row per delivered file: run_date, portal, has_records and load_status. A load is
+    skipped without records, and has failed if it has records and did not end well.
+    """
+    source = F.when(F.col("is_delivered"), SUCCESS).otherwise(ERROR)
+    load = F.when(F.col("load_status").isin(*SUCCESSFUL), SUCCESS).when(F.col("has_records"), ERROR)
+    statuses = F.create_map(
+        *(F.concat(F.lit(SOURCE_PREFIX), "portal"), source),
+        *(F.concat(F.lit(LOAD_PREFIX), "portal"), load.otherwise(SKIPPED)),
+    )
+    per_portal = (
+        dates.withColumn("portal", F.explode(F.lit(list(PORTALS))))
+        .join(loads.withColumn("is_delivered", F.lit(True)), ["run_date", "portal"], "left")
+        .select("run_date", F.explode(statuses).alias("step_name", "status"))
+    )
+    blocked = gate_failures.selectExpr("offer_date AS run_date", f"'{ERROR}' AS status").distinct()
+    gate = dates.join(blocked, "run_date", "left").fillna({"status": SUCCESS})
+    return per_portal.unionByName(gate.withColumn("step_name", F.lit(GATE_STEP)))
+
+
+def dated_outcomes(steps: DataFrame) -> DataFrame:
+    """Grade each date by its `dated_steps`. Some missing sources are all that it can do without."""
+    name, has_failed = F.col("step_name"), F.col("status") == ERROR
+    is_lost = F.expr(f"failed_loads > 0 OR NOT gate_passed OR missing_sources = {len(PORTALS)}")
+    status = F.when(is_lost, ERROR).when(F.col("missing_sources") > 0, PARTIAL_SUCCESS)
+    counts = steps.groupBy("run_date").agg(
+        F.count_if(has_failed & _is_source()).alias("missing_sources"),
+        F.count_if(has_failed & name.startswith(LOAD_PREFIX)).alias("failed_loads"),
+        F.bool_or(~has_failed & (name == GATE_STEP)).alias("gate_passed"),
+    )
+    return counts.withColumn("status", status.otherwise(SUCCESS))
+
+
 def _is_source() -> Column:
     return F.col("step_name").startswith(SOURCE_PREFIX)

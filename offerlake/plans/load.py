@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import run_together
+from offerlake.frames import distinct_dates, run_together
 from offerlake.operators.admission import (
     ADMITTED,
     ERROR,
     REPEAT_WINDOW_DAYS,
     judge_records,
-    stored_ids,
+    repeat_history,
 )
-from offerlake.operators.audit import audit_rows, with_file_ids
+from offerlake.operators.audit import SUPERSEDED, audit_rows, with_file_ids
 from offerlake.operators.landing import Landing, selected_files, with_raw_columns
+from offerlake.operators.runs import LOAD_PREFIX
 from offerlake.portals import PORTALS
 from offerlake.sources.json_folder import JsonFolder
 from offerlake.sources.run_log import RunLog
@@ -59,29 +60,32 @@ def load_files(
     A file counts as loaded once its audit row exists, and is passed over from then on. That row
     is written last. Bronze rows without one are ignored by every reader, and replaced when the
     load is tried again. An unreadable file stores nothing and marks its portal's step as failed.
+
+    A portal has one file a day. If a later name or new content arrives for a day that was loaded,
+    the earlier load is marked SUPERSEDED and its rows are taken out, so the day ends up as if only
+    the new file had come. Other days that were loaded in between are not judged again.
     """
     log = log or warehouse.start_run()
     with log.step("judge_records") as step:
-        pending = materialize(
-            with_file_ids(selected_files(landing.files))
-            .where(F.col("portal").isin(*portals) & days.contain("file_date"))
-            .join(warehouse.audit.read(days), "file_id", "left_anti")
-        )
+        files = with_file_ids(selected_files(landing.files))
+        files = files.where(F.col("portal").isin(*portals) & days.contain("file_date"))
+        pending = materialize(_not_loaded(files, warehouse.audit.read(days)))
         # One row per portal and day at most.
         waiting = pending.withColumn("day", F.to_date("arrived_at")).collect()
         if not waiting:
             step.skip()
             return
-        nearby = Days.of(file.file_date for file in waiting).padded(REPEAT_WINDOW_DAYS)
-        raw = warehouse.raw({file.portal for file in waiting}, nearby)
-        history = stored_ids(raw).where(nearby.contain("stored_on"))
+        file_days = Days.of(file.file_date for file in waiting)
+        if warehouse.audit.folders(file_days):
+            _retire_superseded(warehouse, pending, file_days)
+        raw = warehouse.raw({file.portal for file in waiting}, file_days.padded(REPEAT_WINDOW_DAYS))
         names = [file.file_name for file in waiting]
         records = landing.records.where(F.col("file_name").isin(names))
-        verdicts = materialize(judge_records(pending, records, history))
+        verdicts = materialize(judge_records(pending, records, repeat_history(raw, file_days)))
         unreadable = _unreadable_files(verdicts)
 
     def load_portal(portal: str) -> None:
-        with log.step(f"load_{portal}") as step:
+        with log.step(f"{LOAD_PREFIX}{portal}") as step:
             arrival_days = [file.day for file in waiting if file.portal == portal]
             if not arrival_days:
                 step.skip()
@@ -104,6 +108,38 @@ def loaded_records(warehouse: Warehouse, portal: str) -> DataFrame:
     return rows.selectExpr(*lineage, *PORTALS[portal].fields)
 
 
+def _not_loaded(files: DataFrame, audit: DataFrame) -> DataFrame:
+    """The files that are not loaded, and whose day is not loaded from a later name either."""
+    loads = _own_loads(audit).where(F.col("status") != SUPERSEDED)
+    is_done = F.expr(
+        "file.portal = load.portal AND file.file_date = load.file_date "
+        "AND (file.file_id = load.file_id OR file.file_name < load.file_name)"
+    )
+    return files.alias("file").join(loads.alias("load"), is_done, "left_anti")
+
+
+def _retire_superseded(warehouse: Warehouse, pending: DataFrame, days: Days) -> None:
+    """Take out the loads that pending files replace. The audit log changes last, as for a load."""
+    news = pending.selectExpr("portal", "file_date", "file_id AS new_id")
+    earlier = _own_loads(warehouse.audit.read(days)).join(news, ["portal", "file_date"])
+    # A file that comes back after it was superseded gives up its old audit row.
+    earlier = earlier.where(f"status != '{SUPERSEDED}' OR file_id = new_id")
+    # One row per portal at most.
+    portals = [load.portal for load in earlier.select("portal").distinct().collect()]
+    if not portals:
+        return
+    load_days = Days.of(distinct_dates(earlier.selectExpr("date(loaded_at) AS day"), "day"))
+    for portal in portals:
+        warehouse.bronze[portal].remove(earlier.selectExpr("file_id AS source_file_id"), load_days)
+    retired = earlier.where("file_id != new_id").withColumn("status", F.lit(SUPERSEDED))
+    warehouse.audit.merge(retired, keys=earlier.select("file_id"), days=days)
+
+
+def _own_loads(audit: DataFrame) -> DataFrame:
+    """Loads that were taken over from another system have no digest, and are left alone."""
+    return audit.where("delivery_digest IS NOT NULL")
+
+
 def _unreadable_files(verdicts: DataFrame) -> dict[str, list[str]]:
     failed = verdicts.where(F.col("verdict") == ERROR)
     return dict(failed.groupBy("portal").agg(F.sort_array(F.collect_set("file_name"))).collect())

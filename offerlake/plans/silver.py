@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
+from offerlake.frames import distinct_dates
 from offerlake.functions.times import utc_now
-from offerlake.operators.audit import accepted_loads, newly_processed
+from offerlake.operators.audit import ACCEPTED, SUPERSEDED, accepted_loads, newly_processed
 from offerlake.operators.normalise import LINEAGE, accepted_rows, attribute_rows, nested_offers
 from offerlake.portals import PORTALS, RawTables, union_portals
 from offerlake.sources.run_log import RunLog
@@ -41,25 +42,29 @@ def rebuild_slices(
 ) -> None:
     """Replace the offers of each accepted load of those days and portals, in one step.
 
-    An offer's attributes go with it, and a load that has no rows is left with no offers.
+    An offer's attributes go with it, and a load that has no rows, or was superseded, is left with
+    no offers.
     """
     audit = warehouse.audit.read(days).where(F.col("portal").isin(*portals))
     if raw := raw_rows_of(warehouse, audit):
-        loads = accepted_loads(audit)
-        offers = nested_offers(accepted_rows(raw, loads), now)
-        warehouse.offers.merge(offers, keys=loads.select(*SLICE), days=days)
+        offers = nested_offers(accepted_rows(raw, accepted_loads(audit)), now)
+        replaced = accepted_loads(audit, (*ACCEPTED, SUPERSEDED))
+        warehouse.offers.merge(offers, keys=replaced.select(*SLICE), days=days)
 
 
 def raw_rows_of(warehouse: Warehouse, audit: DataFrame) -> RawTables:
     """The Bronze rows of some audited loads, for the portals that have any.
 
     A portal has a load or two a day. Their ids go into the scan, which skips all other files.
+    Only of the warehouse's own loads is it known on which day their rows were stored.
     """
-    loads = audit.selectExpr("portal", "file_id", "date(loaded_at) AS day").collect()
+    day = "IF(delivery_digest IS NULL, NULL, date(loaded_at)) AS day"
+    loads = audit.selectExpr("portal", "file_id", day).collect()
     file_ids = defaultdict(list)
     for load in loads:
         file_ids[load.portal].append(f"{load.file_id}L")
-    raw = warehouse.raw(file_ids, Days.of(load.day for load in loads if load.day))
+    days = {load.day for load in loads}
+    raw = warehouse.raw(file_ids, None if None in days else Days.of(days))
     return {
         portal: rows.where(f"source_file_id IN ({', '.join(file_ids[portal])})")
         for portal, rows in raw.items()
@@ -82,6 +87,7 @@ def export_salaries(warehouse: Warehouse, raw: RawTables, audit: DataFrame) -> N
     warehouse.salaries.merge(
         attribute_rows(accepted, "salaries", keep=LINEAGE),
         keys=union_portals(accepted, lambda _: ["bronze_file_id", "raw_id"]),
+        days=Days.of(distinct_dates(audit, "file_date")) if warehouse.salaries.folders() else None,
     )
 
 

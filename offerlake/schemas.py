@@ -15,6 +15,8 @@ AUDIT_FILE_LOG = """
     status string, loaded_at timestamp_ntz,
     is_processed_to_silver boolean, processed_to_silver_at timestamp_ntz
 """
+# The warehouse's own loads also note what was delivered.
+STORED_AUDIT = f"{AUDIT_FILE_LOG}, delivery_digest bigint"
 
 _OFFER = """
     portal string, bronze_file_id bigint, source_offer_id string, url string, title string,
@@ -78,6 +80,18 @@ FACTS = {
     "year_salaries": f"year int, {_PAY}",
 }
 
+MARKET_DASHBOARD = f"""
+    year int, month int, {_CELL}, month_name string,
+    spec_name string, level_name string, mode_name string, contract_name string,
+    total_offers bigint, salary_min_median bigint, salary_max_median bigint, salary_rows bigint,
+    offers_ratio double, pay_ratio double
+"""
+
+FAILURE_ROWS = """
+    offer_date date, offer_id string, portal string, source_offer_id string, url string,
+    table_name string, test_name string, row_id string, bad_value string
+"""
+DATE_RELEASES = "offer_date date, is_finished boolean"
 GATE_FAILURES = "offer_date date, table_name string, test_name string, failures bigint"
 WARNING_EXTRACTS = "warning_name string, finding string"
 
@@ -92,8 +106,13 @@ STEP_LEDGER = """
 RUNS = """
     run_id bigint, status string, start_time timestamp_ntz, end_time timestamp_ntz,
     duration_seconds bigint, total_steps bigint, failed_steps bigint, pending_steps bigint,
-    first_failed_step string, error_excerpt string
+    first_failed_step string, error_excerpt string, first_date date, last_date date
 """
+DAILY_RUNS = """
+    run_date date, missing_sources int, failed_loads int, offers bigint, gate_passed boolean,
+    status string, run_id bigint, start_time timestamp_ntz, end_time timestamp_ntz
+"""
+DAILY_RUN_STEPS = "run_date date, run_id bigint, step_name string, status string"
 
 BENEFIT_DEMAND = "first_day date, last_day date, d_benefit_id bigint, offers bigint"
 LISTING_SPELLS = """
@@ -104,6 +123,11 @@ CURRENT_OFFERS = """
     portal string, offer_id string, first_seen date, last_seen date, sightings bigint,
     record_id bigint, title string, employer string, file_name string
 """
+OFFER_VERSIONS = """
+    portal string, offer_id string, version int, valid_from date, valid_to date, days_seen bigint,
+    title string, employer string, pay_texts array<string>,
+    sightings array<struct<file_date date, file_name string, record_id bigint>>
+"""
 
 EMPLOYER_SKETCHES = "d_technology_id bigint, month date, offers bigint, sketch binary"
 SEGMENT_PROFILES = "segment int, segment_offers bigint, d_technology_id bigint, share double"

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Split a skewed join even when that costs the next stage a shuffle.
+_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Otherwise one nested object that repeats a key would send its whole JSON file to quarantine.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a skewed join even when that costs the next stage a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _ALWAYS_SPLIT_SKEW: "true",
     # A run has more distinct stages than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column makes wide plans several times slower to build.
@@ -28,3 +28,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Give a session from elsewhere the one setting that the jobs count on, unless it has it."""
+    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")

@@ -11,7 +11,8 @@ from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.landing import Landing
 from offerlake.operators.silver import Silver
 from offerlake.portals import PORTALS, RawTables
-from offerlake.sources.folder import STREAM_OPTIONS
+from offerlake.session import split_skewed_joins
+from offerlake.sources.folder import BATCH_BYTES, stream_options
 
 TABLE_SCHEMAS = {
     "landing_files": schemas.LANDING_FILES,
@@ -32,6 +33,10 @@ class Dataset:
 
     spark: SparkSession
     path: str
+    batch_bytes: int = BATCH_BYTES
+
+    def __post_init__(self) -> None:
+        split_skewed_joins(self.spark)
 
     def table(self, name: str) -> DataFrame:
         """One table."""
@@ -41,7 +46,7 @@ class Dataset:
         """One table as a stream, which picks up files that are added to it."""
         # A stream takes a folder or a pattern, and the pattern {x} also matches a single file x.
         pattern = f"{self.path}/{{{name}.parquet}}"
-        reader = self.spark.readStream.options(**STREAM_OPTIONS)
+        reader = self.spark.readStream.options(**stream_options(self.batch_bytes))
         return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
     def landing(self) -> Landing:

@@ -8,8 +8,13 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# By default a stream ignores files that are a week older than the newest it has seen.
-STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# A backlog is worked off in micro-batches of about this size, so that a stop repeats little.
+BATCH_BYTES = 16 << 30
+
+
+def stream_options(batch_bytes: int) -> dict[str, str]:
+    """Options for a file stream, which by default ignores files a week older than its newest."""
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes)}
 
 
 class Folder:
@@ -50,6 +55,19 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> Iterator[dict[str, str | int]]:
+        """Each file's name, path, uri, length and time of change in milliseconds, empty or not."""
+        for status in self._fs.listStatus(self._root):
+            if status.isFile():
+                path = status.getPath()
+                yield {
+                    "file_name": path.getName(),
+                    "path": path.toString(),
+                    "uri": path.toUri().toASCIIString(),
+                    "length": status.getLen(),
+                    "changed": status.getModificationTime(),
+                }
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._new_path(self._root, name))

@@ -1,7 +1,7 @@
 """Deliveries as the portals leave them: ROOT/YYYYMMDD/PORTAL_YYYYMMDD_HHMMSS.json.
 
-Each file is one JSON array. That format cannot be split, so files are read in parallel but
-each by one task; what is read is stored as Parquet, which later steps can split.
+Each file is one JSON array of records. The records are kept as text, and the loader reads them
+with their portal's declared schema.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake import schemas
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import empty_frame, union_all
-from offerlake.functions.json_text import STRICT_JSON
+from offerlake.functions.json_text import is_json_object
 from offerlake.operators.landing import Landing, deliveries
-from offerlake.portals import PORTALS, Portal
-from offerlake.portals.base import TEXT
-from offerlake.sources.folder import STREAM_OPTIONS, Folder
+from offerlake.sources.folder import Folder, stream_options
+from offerlake.sources.json_arrays import array_elements, locate
 from offerlake.sources.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_UNPARSED = "_unparsed"
-# The one record of an unreadable file. As it is no object, the loader audits the file as failed.
+_LISTING = pa.schema(
+    dict.fromkeys(["file_name", "path", "uri"], pa.string())
+    | dict.fromkeys(["length", "changed"], pa.int64())
+)
+# Stands for what could not be cut out. As it is no object, the loader audits the file as failed.
 _UNREADABLE_BODY = "null"
 
 
@@ -36,8 +36,9 @@ _UNREADABLE_BODY = "null"
 class JsonFolder:
     """What a folder of deliveries held when it was read.
 
-    `files` has path, uri, file_name, portal, file_date and, from the time of its last change,
-    arrived_at. `records` are landing records; a body holds the keys that its portal declares.
+    `files` has path, uri, file_name, portal, file_date, `is_readable`, the `delivery_digest` of its
+    content and, from the time of its last change, arrived_at. `records` are landing records, whose
+    ids follow from their file's name and their place in it.
     """
 
     files: DataFrame
@@ -45,31 +46,35 @@ class JsonFolder:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, days: Days = ALL_DAYS) -> JsonFolder:
-        """Read the deliveries in those days' folders, each with its portal's declared schema."""
+        """Read the deliveries in those days' folders, each to its last byte."""
         folders = [
             f"{root}/{name}"
             for name in Folder(spark, root).names()
             if re.fullmatch(r"\d{8}", name) and days.touches(f"{name[:4]}-{name[4:6]}-{name[6:]}")
         ]
-        files = materialize(_list_deliveries(spark, folders))
-        # One path per delivery, which Spark would hold in its own listing anyway.
-        paths = files.groupBy("portal").agg(F.collect_list("path")).collect()
-        if not paths:
-            return cls(files, empty_frame(spark, schemas.LANDING_RECORDS))
-        bodies = union_all(_read_portal(spark, own, PORTALS[portal]) for portal, own in paths)
-        records = materialize(bodies.withColumn("record_id", F.monotonically_increasing_id()))
-        is_no_array = F.col("file_name").isin(_lone_objects(files, records))
-        body = F.when(is_no_array, _UNREADABLE_BODY).otherwise(F.col("body"))
-        return cls(files, records.withColumn("body", body))
+        files = _list_deliveries(spark, folders)
+        # A file's ids count on from a hash of its name, which leaves 2 ** 62 of them to be used.
+        first_id = F.shiftrightunsigned(F.xxhash64("file_name"), 2)
+        records = array_elements(files).select(
+            (first_id + F.col("position")).alias("record_id"),
+            "file_name",
+            F.coalesce("body", F.lit(_UNREADABLE_BODY)).alias("body"),
+        )
+        contents = records.groupBy("file_name").agg(
+            F.bool_and(is_json_object("body")).alias("is_readable"),
+            F.bit_xor(F.xxhash64("record_id", "body")).alias("delivery_digest"),
+        )
+        files = files.join(contents, "file_name", "left")
+        return cls(materialize(files.fillna({"is_readable": True, "delivery_digest": 0})), records)
 
     def landing(self) -> Landing:
-        """The folder as input for the loader."""
-        return Landing(self.files.select("file_name", "arrived_at"), self.records)
+        """The folder as input for the loader, which stores nothing of an unreadable file."""
+        files = self.files.select("file_name", "arrived_at", "delivery_digest")
+        return Landing(files, self.records)
 
     def quarantined(self) -> DataFrame:
         """The files that are no valid array of objects."""
-        unreadable = self.records.where(F.col("body") == _UNREADABLE_BODY)
-        return self.files.join(unreadable, "file_name", "left_semi")
+        return self.files.where("NOT is_readable")
 
     def archive(self, root: str) -> int:
         """Copy readable files to ROOT/YYYY/MM/YYYYMMDD and the others to ROOT/quarantine/YYYYMMDD.
@@ -89,56 +94,29 @@ class JsonFolder:
         return _copy_files(copies.repartition(copies.sparkSession.sparkContext.defaultParallelism))
 
 
-def arriving_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def arriving_deliveries(spark: SparkSession, root: str, batch_bytes: int) -> DataFrame:
     """A stream of the file_name, portal and file_date of each delivery as it appears."""
-    reader = spark.readStream.options(**STREAM_OPTIONS).schema(_FILE_SCHEMA)
+    reader = spark.readStream.options(**stream_options(batch_bytes)).schema(_FILE_SCHEMA)
     files = reader.load(f"{root}/*", "binaryFile")
     return deliveries(files.select(F.substring_index("path", "/", -1).alias("file_name")))
 
 
 def _list_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """The well-named files that lie in their own day's folder, and so have unique names."""
-    arrived_at = F.convert_timezone(None, F.lit("UTC"), F.to_timestamp_ntz("modificationTime"))
-    listing = spark.read.load(folders, "binaryFile").select(
-        "path",
-        F.col("_metadata.file_path").alias("uri"),
-        "_metadata.file_name",
-        arrived_at.alias("arrived_at"),
-    )
+    """The well-named files that lie in their own day's folder, and so have unique names.
+
+    They are a few a day, and are listed here because Spark's sources pass over files of no bytes.
+    """
+    found = [file for folder in folders for file in Folder(spark, folder).files()]
+    arrived_at = F.expr("timestampadd(MILLISECOND, changed, TIMESTAMP_NTZ'1970-01-01')")
+    listing = spark.createDataFrame(pa.Table.from_pylist(found, _LISTING))
+    listing = listing.withColumn("arrived_at", arrived_at)
     own_place = F.concat_ws("/", F.date_format("file_date", "yyyyMMdd"), "file_name")
     return deliveries(listing).where(F.endswith("path", own_place))
 
 
-def _read_portal(spark: SparkSession, paths: list[str], portal: Portal) -> DataFrame:
-    # Lists and objects are read as variants: a wrong type there would spoil the whole file.
-    keys = {portal.id_key: TEXT, **portal.json_fields}
-    declared = [f"{key} {TEXT if kind == TEXT else 'variant'}" for key, kind in keys.items()]
-    objects = spark.read.options(**STRICT_JSON).json(
-        paths,
-        schema=", ".join([*declared, f"{_UNPARSED} string"]),
-        multiLine=True,
-        columnNameOfCorruptRecord=_UNPARSED,
-    )
-    body = F.when(F.isnull(_UNPARSED), F.to_json(F.struct(*keys))).otherwise(_UNREADABLE_BODY)
-    return objects.select("_metadata.file_name", body.alias("body"))
-
-
-def _lone_objects(files: DataFrame, records: DataFrame) -> list[str]:
-    """Files that hold an object, such as an error reply, which Spark reads like an array of one."""
-    readable = records.where(F.col("body") != _UNREADABLE_BODY)
-    single = readable.groupBy("file_name").count().where("count = 1")
-    paths = [file.path for file in files.join(single, "file_name").select("path").collect()]
-    contents = files.sparkSession.read.load(paths, "binaryFile")
-    no_arrays = contents.where(~F.col("content").cast("string").rlike(r"^\x{FEFF}?\s*\["))
-    return [file.file_name for file in no_arrays.select("_metadata.file_name").collect()]
-
-
 def _copy_files(copies: DataFrame) -> int:
     """Copy each file unless that was done before. A newer delivery never replaces an older copy."""
 
-    def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-        return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
     def copy(uri: str, folder: str, file_name: str) -> None:
         (source_fs, source), (target_fs, folder) = locate(uri), locate(folder)
         delivered = source_fs.get_file_info(source).mtime

@@ -32,6 +32,9 @@ from offerlake.sources.scratch import WRITE_OPTIONS, materialize
 PERIOD = "stored_period"
 UNDATED = "undated"
 _PERIOD_WIDTHS = {"year": len("YYYY"), "month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
+# Each range is about an eighth as wide as all before it. That makes 300 ranges at most, and keeps
+# the newest ids apart from the old ones at any size.
+_ID_RANGE = "concat('ids-', floor(8 * log1p(abs(double({})) / 256)))"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -47,6 +50,7 @@ class StoredTable:
     """A table with a declared schema, kept in one set of folders per day, month or year.
 
     `date` is the column or SQL expression that dates a row; without one all rows are undated.
+    A table that is changed by id is instead kept in ranges of the integer column `ranged_by`.
     A DataFrame from `read` keeps showing the table as it was at that moment.
     """
 
@@ -57,12 +61,15 @@ class StoredTable:
         schema: str,
         date: str | None = None,
         grain: Grain = "month",
+        ranged_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
+        self.after_commit: Callable[[], None] = lambda: None
         self._ddl = schema
         self._date = date
         self._grain = grain
+        self._ranged_by = ranged_by
         self._commit_lock = Lock()
 
     @cached_property
@@ -83,6 +90,15 @@ class StoredTable:
             if days is None or days.touches(period_of(folder))
         ]
 
+    def folders_for(self, keys: DataFrame) -> list[str]:
+        """The folders in use that can hold the ids among `keys`."""
+        folders = self.folders()
+        if not folders or self._ranged_by not in keys.columns:
+            return folders
+        ranges = {row[0] for row in keys.selectExpr(self._period).distinct().collect()}
+        # Folders that were written without ranges may hold any id.
+        return [name for name in folders if period_of(name) in ranges or "=ids-" not in name]
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
@@ -141,6 +157,7 @@ class StoredTable:
         candidates = self.folders(days)
         if candidates:
             keys = materialize(keys.distinct())
+            candidates = sorted(set(candidates) & set(self.folders_for(keys)))
         self._replace(
             rows,
             candidates,
@@ -149,6 +166,10 @@ class StoredTable:
             batch_id=batch_id,
         )
 
+    def remove(self, keys: DataFrame, days: Days | None = None) -> None:
+        """Remove the stored rows that equal a row of `keys` in all its columns."""
+        self.merge(self.read_folders([]), keys, days)
+
     def rewrite(self, folders: Sequence[str], files: int) -> None:
         """Store the rows of one period's folders again, unchanged, in at most that many files."""
         self._commit(self._write(self.read_folders(folders).coalesce(files)), folders)
@@ -183,16 +204,23 @@ class StoredTable:
         )
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
-        """Rows are written where they are, unless each task could open a file for every day."""
+        """Rows are written where they are, unless each task could open a great many files."""
         rows = self._conformed(rows)
-        if self._grain != "day":
+        if self._grain != "day" and not self._ranged_by:
             return rows
-        return rows.withColumn("_day", F.expr(self._date)).hint("rebalance", "_day").drop("_day")
+        return rows.withColumn(PERIOD, F.expr(self._period)).hint("rebalance", PERIOD).drop(PERIOD)
+
+    @property
+    def _period(self) -> str:
+        """SQL for the name of a row's folder."""
+        period = f"left(string({self._date or 'NULL'}), {_PERIOD_WIDTHS[self._grain]})"
+        if self._ranged_by:
+            period = _ID_RANGE.format(self._ranged_by)
+        return f"coalesce({period}, '{UNDATED}')"
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = uuid4().hex
-        period = f"left(string({self._date or 'NULL'}), {_PERIOD_WIDTHS[self._grain]})"
-        writer = rows.withColumn(PERIOD, F.expr(f"coalesce({period}, '{UNDATED}')")).write
+        writer = rows.withColumn(PERIOD, F.expr(self._period)).write
         writer.options(**WRITE_OPTIONS).partitionBy(PERIOD).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
@@ -213,6 +241,7 @@ class StoredTable:
                 current.batch_id if batch_id is None else batch_id,
             )
             self._versions.publish_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+        self.after_commit()
 
     def _current(self) -> _Version:
         names = self._versions.names()
@@ -223,8 +252,35 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/_versions")
 
 
+class SummaryTable(StoredTable):
+    """A table of summaries that `fold` can merge in any order, such as counts or newest values.
+
+    An upsert appends only its own summaries, so it costs what its change costs. Reading folds
+    those of a key together, and so does the upsert that brings the writes above `max_writes`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: RowFilter, max_writes: int = 32
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._fold = fold
+        self._max_writes = max_writes
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The merged summaries."""
+        folders = self.folders(days)
+        rows = self.read_folders(folders)
+        return self._conformed(self._fold(rows)) if len(folders) > 1 else rows
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Merge more summaries into the table."""
+        self.append(self._fold(rows), batch_id)
+        if len(self.folders()) > self._max_writes:
+            self.overwrite(self.read())
+
+
 def period_of(folder: str) -> str:
-    """The day, month or year that a table's folder holds, or "undated"."""
+    """The day, month, year or id range that a table's folder holds, or "undated"."""
     return folder.rpartition("=")[2]
 
 

@@ -25,6 +25,18 @@ def storage_sizes(tables: Mapping[tuple[str, str], StoredTable]) -> DataFrame:
     return totals.withColumn("size_text", size_text(F.col("size_bytes")))
 
 
+def unused_sizes(tables: Mapping[tuple[str, str], StoredTable]) -> DataFrame:
+    """The bytes in folders that are no longer in use, per (layer, table), per layer and in all."""
+    files = union_all(
+        table.spark.read.load(table.paths(table.unused_folders()), "binaryFile").select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "length"
+        )
+        for (layer, name), table in tables.items()
+    )
+    totals = files.rollup("layer", "table_name").agg(F.sum("length").alias("unused_bytes"))
+    return totals.fillna(TOTAL)
+
+
 def period_sizes(table: StoredTable) -> DataFrame:
     """The number of `files` and `rows` in each stored `period` of a table."""
     folders = table.folders()

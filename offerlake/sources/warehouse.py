@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
 from offerlake.days import Days, Grain
 from offerlake.operators.dimensions import Dimensions
-from offerlake.operators.normalise import ATTRIBUTES
-from offerlake.operators.runs import step_ledger
 from offerlake.operators.silver import Silver
 from offerlake.portals import PORTALS, RawTables
+from offerlake.session import split_skewed_joins
 from offerlake.sources.run_log import RunLog, read_run_events
 from offerlake.sources.scratch import scratch_path
 from offerlake.sources.stored_table import StoredTable
@@ -43,6 +43,7 @@ class Warehouse:
         earlier_raw: RawTables | None = None,
         grain: Grain = "month",
     ) -> None:
+        split_skewed_joins(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.earlier_raw = earlier_raw or {}
@@ -54,22 +55,35 @@ class Warehouse:
             name: table("Bronze", f"raw_offers_{name}", portal.raw_schema, "date(loaded_at)", grain)
             for name, portal in PORTALS.items()
         }
-        self.audit = table("Bronze", "audit_file_log", schemas.AUDIT_FILE_LOG, "file_date", "year")
+        self.audit = table("Bronze", "audit_file_log", schemas.STORED_AUDIT, "file_date", "year")
         self.quarantine = table("Bronze", "quarantined_files", schemas.QUARANTINED_FILES)
         self.offers = table("Silver", "offers", schemas.NESTED_OFFERS, "offer_date", grain)
         self.salaries = table("Silver", "salaries", schemas.SALARY_TABLE, "offer_date", grain)
-        self.technologies = table("Silver", "technologies", schemas.TECHNOLOGY_TABLE)
+        self.technologies = table(
+            "Silver", "technologies", schemas.TECHNOLOGY_TABLE, ranged_by="offer_id"
+        )
+        self.quarantined_offers = table(
+            "Silver", "quarantined_offers", schemas.NESTED_OFFERS, "offer_date"
+        )
         self.members = table("Gold", "dim_members", schemas.DIM_MEMBERS)
         self.calendar = table("Gold", "d_date", schemas.CALENDAR)
         self.facts = {
             name: table("Gold", name, schema, *_FACT_LAYOUTS[fact_grain(name)])
             for name, schema in schemas.FACTS.items()
         }
-        self.gate_failures = table(
-            "Operations", "gate_failures", schemas.GATE_FAILURES, "offer_date", "year"
+        self.dashboard = table("Gold", "market_dashboard", schemas.MARKET_DASHBOARD)
+
+        operations = partial(table, "Operations", grain="year")
+        self.gate_failures = operations("gate_failures", schemas.GATE_FAILURES, "offer_date")
+        self.failure_rows, self.quarantined_failures = (
+            operations(name, schemas.FAILURE_ROWS, "offer_date", grain="month")
+            for name in ("gate_failure_rows", "quarantined_failures")
         )
-        self.warning_extracts = table("Operations", "warning_extracts", schemas.WARNING_EXTRACTS)
-        self.runs = table("Operations", "runs", schemas.RUNS, "date(start_time)", "year")
+        self.releases = operations("date_releases", schemas.DATE_RELEASES, "offer_date")
+        self.warning_extracts = operations("warning_extracts", schemas.WARNING_EXTRACTS)
+        self.runs = operations("runs", schemas.RUNS, "date(start_time)")
+        self.daily_runs = operations("daily_runs", schemas.DAILY_RUNS, "run_date")
+        self.daily_run_steps = operations("daily_run_steps", schemas.DAILY_RUN_STEPS, "run_date")
 
     @classmethod
     def temporary(cls, spark: SparkSession, earlier_raw: RawTables | None = None) -> Warehouse:
@@ -100,22 +114,6 @@ class Warehouse:
         """The stored offers with all their attributes."""
         return Silver(self.offers.read(days))
 
-    def create_views(self) -> None:
-        """Make every table readable from Spark SQL under its own name.
-
-        Each kind of attribute also appears as a flat table, such as `offer_levels`.
-        """
-        silver = self.silver()
-        keyed = silver.with_offers(silver.offers.select("offer_id", "offer_date", *ATTRIBUTES))
-        views = {
-            **{name: table.read() for (_, name), table in self.tables.items()},
-            **{f"raw_offers_{portal}": rows for portal, rows in self.raw().items()},
-            **{f"offer_{kind}": keyed.children(kind).drop(*ATTRIBUTES) for kind in ATTRIBUTES},
-            "run_steps": step_ledger(self.run_events()),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-
     def start_run(self) -> RunLog:
         """The log for a new run."""
         return RunLog(self.spark, self._run_events_path)
@@ -124,11 +122,9 @@ class Warehouse:
         """The events of all runs."""
         return read_run_events(self.spark, self._run_events_path)
 
-    def _declare(
-        self, layer: str, name: str, schema: str, date: str | None = None, grain: Grain = "month"
-    ) -> StoredTable:
+    def _declare(self, layer: str, name: str, *layout: str, **options: str) -> StoredTable:
         path = f"{self.root}/{layer.lower()}/{name}"
-        self.tables[layer, name] = StoredTable(self.spark, path, schema, date, grain)
+        self.tables[layer, name] = StoredTable(self.spark, path, *layout, **options)
         return self.tables[layer, name]
 
 

@@ -7,15 +7,18 @@ repeatable, so a batch that Spark replays after a stop changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlake.days import Days
 from offerlake.frames import distinct_dates
+from offerlake.functions.times import timestamp_literal
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.landing import Landing, selected_files
 from offerlake.plans.gold import build_gold
 from offerlake.plans.load import load_files, receive_deliveries
 from offerlake.plans.silver import build_silver
 from offerlake.sources.dataset import Dataset
+from offerlake.sources.folder import BATCH_BYTES
 from offerlake.sources.json_folder import arriving_deliveries
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.warehouse import Warehouse
@@ -26,12 +29,13 @@ def refresh_from_stream(warehouse: Warehouse, inbox: Dataset, dimensions: Dimens
     """Take the landing records that were added to the inbox since the last call to Gold.
 
     Whoever delivers a file lists it in landing_files first and then adds all its records in one
-    write, in order of arrival. The result then does not depend on how files fall into batches.
+    write, in order of arrival. A batch only says which files have come, and those are read whole.
+    So the result does not depend on `inbox.batch_bytes` or on stops, with one exception: a day that
+    is delivered anew is replaced, but the days that were loaded in between are not judged again.
     """
 
     def refresh(records: DataFrame, _: int) -> None:
-        landing = Landing(inbox.table("landing_files"), records)
-        _refresh_files(warehouse, landing, records, dimensions, warehouse.start_run())
+        _refresh_files(warehouse, inbox.landing(), records, dimensions, warehouse.start_run())
 
     catch_up(inbox.stream("landing_records"), f"{warehouse.root}/_checkpoints/records", refresh)
 
@@ -42,6 +46,7 @@ def refresh_from_folder(
     dimensions: Dimensions,
     archive_root: str | None = None,
     log: RunLog | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Take the JSON files that have appeared under `root` since the last call to Gold."""
     log = log or warehouse.start_run()
@@ -49,23 +54,30 @@ def refresh_from_folder(
     def refresh(files: DataFrame, _: int) -> None:
         days = Days.of(distinct_dates(files, "file_date"))
         landing = receive_deliveries(warehouse, root, days, archive_root, log)
+        new = selected_files(landing.files).join(files, "file_name", "left_semi")
+        landing = Landing(new.select(landing.files.columns), landing.records)
         _refresh_files(warehouse, landing, files, dimensions, log)
 
-    arrivals = arriving_deliveries(warehouse.spark, root)
+    arrivals = arriving_deliveries(warehouse.spark, root, batch_bytes)
     catch_up(arrivals, f"{warehouse.root}/_checkpoints/deliveries", refresh)
 
 
 def _refresh_files(
     warehouse: Warehouse, landing: Landing, batch: DataFrame, dimensions: Dimensions, log: RunLog
 ) -> None:
-    """Refresh the portals and days of those selected files that `batch` names."""
-    names = batch.select("file_name").distinct()
+    """Refresh the portals and days of those selected files that `batch` names.
+
+    Files that arrived before them are loaded first, even if only a later batch names them.
+    """
+    selected, names = selected_files(landing.files), batch.select("file_name").distinct()
     # One row per portal and day at most.
-    arrived = selected_files(landing.files).join(names, "file_name", "left_semi").collect()
+    arrived = selected.join(names, "file_name", "left_semi").collect()
     if not arrived:
         return
     days = Days.of(file.file_date for file in arrived)
     portals = sorted({file.portal for file in arrived})
-    load_files(warehouse, landing, days, portals, log)
+    latest = timestamp_literal(max(file.arrived_at for file in arrived))
+    so_far = selected.where(F.col("arrived_at") <= latest).select(landing.files.columns)
+    load_files(warehouse, Landing(so_far, landing.records), log=log)
     build_silver(warehouse, days, dimensions.known("portal", portals), log=log)
     build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)

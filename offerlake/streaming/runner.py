@@ -6,15 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from offerlake.sources.scratch import scratch_scope
 from offerlake.sources.stored_table import StoredTable
 
 BatchJob = Callable[[DataFrame, int], None]
 
 
 def catch_up(stream: DataFrame, checkpoint: str, job: BatchJob) -> None:
-    """Give `job` every micro-batch that has arrived since the checkpoint, with the batch's id."""
+    """Give `job` every micro-batch that has arrived since the checkpoint, with the batch's id.
+
+    The scratch tables that a batch makes are released when it ends.
+    """
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            job(batch, batch_id)
+
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    writer.foreachBatch(job).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(scoped).trigger(availableNow=True).start().awaitTermination()
 
 
 def catch_up_table(stream: DataFrame, table: StoredTable, job: BatchJob) -> None:

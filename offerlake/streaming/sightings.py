@@ -1,8 +1,7 @@
 """What the stream of delivered records says about each offer: when it was listed, and as what.
 
-Both tables hold summaries that can be merged in any order, so a batch is combined with the
-stored rows of its own ids and no sighting has to be kept. They are stored by the month of the
-last sighting: offers that have left the portals lie in folders that are no longer rewritten.
+Both tables hold summaries that can be merged in any order. So no sighting has to be kept, and a
+batch neither reads nor rewrites what earlier batches stored.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 
 from offerlake import schemas
 from offerlake.operators.landing import sightings
-from offerlake.sources.scratch import materialize
-from offerlake.sources.stored_table import StoredTable
+from offerlake.sources.stored_table import StoredTable, SummaryTable
 from offerlake.streaming.runner import catch_up_table
 
 OFFER = ["portal", "offer_id"]
@@ -73,16 +71,8 @@ def maintain_current_offers(records: DataFrame, path: str) -> StoredTable:
 def _maintain(
     records: DataFrame, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
 ) -> StoredTable:
-    table = StoredTable(records.sparkSession, path, schema, "last_seen")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        news = materialize(merge(batch))
-        offers = news.select(OFFER)
-        if table.folders():
-            news = merge(table.read().join(offers, OFFER, "left_semi").unionByName(news))
-        table.merge(news, keys=offers, batch_id=batch_id)
-
+    table = SummaryTable(records.sparkSession, path, schema, merge)
     day = F.col("file_date")
     single = {"first_seen": day, "last_seen": day, "sightings": F.lit(1)}
-    catch_up_table(sightings(records).withColumns(single), table, upsert)
+    catch_up_table(sightings(records).withColumns(single), table, table.upsert)
     return table

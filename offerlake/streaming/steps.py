@@ -17,17 +17,19 @@ def maintain_step_ledger(events: DataFrame, path: str) -> StoredTable:
     """Bring the ledger under `path` up to date with a stream of run events, and return it.
 
     A late event can change which end closes which start. So events are kept, and each batch
-    works out afresh the steps of the runs and step names that it mentions.
+    works out afresh the steps of the runs and step names that it mentions. Both tables are kept
+    in ranges of run ids, and a batch opens only the ranges of its own runs.
     """
     spark = events.sparkSession
-    received = StoredTable(spark, f"{path}/events", schemas.RUN_EVENTS, "date(event_time)")
-    ledger = StoredTable(spark, f"{path}/steps", schemas.STEP_LEDGER, "date(start_time)")
+    received = StoredTable(spark, f"{path}/events", schemas.RUN_EVENTS, ranged_by="run_id")
+    ledger = StoredTable(spark, f"{path}/steps", schemas.STEP_LEDGER, ranged_by="run_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         mentioned, known = batch.select(STEP), batch
         if received.folders():
             mentioned = materialize(mentioned.distinct())
-            known = batch.unionByName(received.read().join(mentioned, STEP, "left_semi"))
+            nearby = received.read_folders(received.folders_for(mentioned))
+            known = batch.unionByName(nearby.join(mentioned, STEP, "left_semi"))
         if not received.has_batch(batch_id):
             received.append(batch, batch_id)
         ledger.merge(step_ledger(known), keys=mentioned, batch_id=batch_id)

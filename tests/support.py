@@ -39,6 +39,8 @@ def crash_at_commit(path_end: str, *, after: bool = False) -> Iterator[None]:
 
 def sample_dir(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

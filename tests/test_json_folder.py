@@ -6,7 +6,8 @@ from offerlake.days import Days
 from offerlake.operators.landing import record_summaries
 from offerlake.plans.load import load_files, loaded_records, receive_deliveries
 from offerlake.sources.json_folder import JsonFolder
-from tests.builders import day
+from offerlake.sources.warehouse import Warehouse
+from tests.builders import Delivery, day
 from tests.support import rows
 
 # Made-up files, several of them corrupted on purpose.
@@ -23,6 +24,9 @@ UNREADABLE = {
     "20260102/joinit_20260102_180000.json": '[{"id": "k"}, null]',
     "20260102/protocol_20260102_180000.json": '[{"id": "l"}, [{"id": "m"}]]',
     "20260103/protocol_20260103_180000.json": '{"error": "try again"}',
+    "20260103/pracuj_20260103_180000.json": '[{"ID": 4}], {"ID": 5}, {"ID": 6}]',
+    "20260103/joinit_20260103_180000.json": '[{"id": "n"}][{"id": "o"}]',
+    "20260103/nofluff_20260103_180000.json": "",
 }
 STRAYS = {"20260101/notes.json": "[{}]", "20260102/pracuj_20260101_180000.json": "[{}]"}
 
@@ -42,7 +46,8 @@ def folder(spark, root):
 
 
 def test_a_mistyped_field_costs_nothing_else(folder):
-    assert rows(record_summaries(folder.records), "offer_id", "title", "salary_items") == [
+    readable = folder.records.join(folder.quarantined(), "file_name", "left_anti")
+    assert rows(record_summaries(readable), "offer_id", "title", "salary_items") == [
         ("", "5", 0),
         ("1", "Żółw", 2),
         ("j", None, 2),
@@ -76,7 +81,7 @@ def test_a_file_delivered_anew_is_archived_beside_the_older_copy(folder, tmp_pat
 def test_the_loader_stores_readable_files_and_audits_the_others_as_failed(root, warehouse):
     load_files(warehouse, receive_deliveries(warehouse, str(root)))
     assert warehouse.quarantine.read().count() == len(UNREADABLE)
-    assert rows(warehouse.audit.read(), "status") == [("ERROR",)] * 4 + [("SUCCESS",)] * 2
+    assert rows(warehouse.audit.read(), "status") == [("ERROR",)] * 7 + [("SUCCESS",)] * 2
     joinit = loaded_records(warehouse, "joinit")
     assert rows(joinit.selectExpr("location_city", "string(date_posted)", "salary")) == [
         ("Łódź", "2026-03-08 02:30:00", ["a", None])
@@ -87,3 +92,22 @@ def test_only_the_folders_of_the_given_days_are_read(spark, root):
     assert JsonFolder.read(spark, str(root), Days.of([day(0)])).files.count() == 2
     nothing = JsonFolder.read(spark, str(root), Days.of([day(9)]))
     assert nothing.files.isEmpty() and nothing.records.isEmpty() and nothing.quarantined().isEmpty()
+
+
+def test_ids_are_the_same_day_by_day_and_at_once_and_a_touch_adds_nothing(spark, tmp_path):
+    root = tmp_path / "deliveries"
+    paths = [
+        Delivery("nofluff", on, [{"id": f"{on}a"}, {"id": f"{on}b"}]).write_under(root)
+        for on in (0, 1)
+    ]
+
+    def load(name, *dates):
+        warehouse, days = Warehouse(spark, str(tmp_path / name)), Days.of(map(day, dates))
+        load_files(warehouse, receive_deliveries(warehouse, str(root), days), days)
+        return rows(warehouse.raw()["nofluff"], "offer_id", "source_file_id", "raw_id")
+
+    at_once = load("backfill", 0, 1)
+    assert len({raw_id for *_, raw_id in at_once}) == 4
+    assert load("daily", 0) == at_once[:2]
+    os.utime(paths[0], (2e9, 2e9))
+    assert load("daily", 0, 1) == at_once

@@ -2,9 +2,10 @@ import pytest
 
 from offerlake.days import Days
 from offerlake.plans.load import PortalLoadError, load_files, loaded_records
+from offerlake.plans.silver import build_silver
 from offerlake.sources.warehouse import Warehouse
 from tests.builders import Delivery, day
-from tests.support import crash_at_commit, rows
+from tests.support import Crash, crash_at_commit, rows
 
 COUNTS = "records_total", "records_inserted", "records_skipped", "records_errors", "status"
 DELIVERIES = [
@@ -59,3 +60,26 @@ def test_rows_without_their_audit_row_are_invisible_and_replaced_on_restart(buil
     load_files(warehouse, landing, portals=["nofluff"])
     assert stored(warehouse) == STORED
     assert warehouse.bronze["nofluff"].read().count() == len(STORED)
+
+
+def test_a_body_that_closes_the_array_itself_fails_its_file(build, warehouse):
+    # Corrupted on purpose.
+    load_files(warehouse, build.landing(Delivery("nofluff", 0, ['{"id":"a"},{"id":"b"}]'])))
+    assert rows(warehouse.audit.read(), "status") == [("ERROR",)] and stored(warehouse) == []
+
+
+def test_a_later_file_of_the_same_day_replaces_the_earlier_one(build, warehouse):
+    first = Delivery("nofluff", 0, [{"id": "1"}, {"id": "2"}])
+    second = Delivery("nofluff", 0, [{"id": "2"}, {"id": "3"}], time="190000")
+    load_files(warehouse, build.landing(first))
+    build_silver(warehouse)
+    with pytest.raises(Crash), crash_at_commit("audit_file_log"):
+        load_files(warehouse, build.landing(first, second))
+    for landing in (build.landing(first, second), build.landing(first)):
+        load_files(warehouse, landing)
+    build_silver(warehouse)
+
+    assert stored(warehouse) == [(day(0), "2"), (day(0), "3")]
+    assert rows(warehouse.offers.read(), "source_offer_id") == [("2",), ("3",)]
+    audited = rows(warehouse.audit.read(), "file_name", "status")
+    assert audited == [(first.name, "SUPERSEDED"), (second.name, "SUCCESS")]

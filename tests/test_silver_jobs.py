@@ -80,3 +80,19 @@ def test_merging_technologies_twice_equals_merging_once(build, warehouse):
         (3, None),
     ]
     assert rows(warehouse.technologies.read()) == rows(once)
+
+
+def test_replacing_one_offers_technologies_leaves_most_files_alone(spark, build, warehouse):
+    ids = spark.range(20_000).selectExpr("id AS mention_id", "id AS offer_id")
+    warehouse.technologies.append(ids)
+    before = warehouse.technologies.folders()
+    offers = ids.selectExpr(
+        "offer_id", "'pracuj' portal", "1L bronze_file_id", "string(offer_id) source_offer_id"
+    )
+    raw = build.raw("pracuj", {"offer_id": "19000", "technology_expected": ["Go"]})
+    silver.replace_technologies(warehouse, offers, raw)
+
+    table = warehouse.technologies
+    assert rows(table.read().where("technology_name = 'Go'"), "offer_id") == [(19_000,)]
+    assert len(set(before) - set(table.folders())) == 1
+    assert table.read_folders(sorted(set(table.folders()) - set(before))).count() < 20_000 / 7

@@ -2,8 +2,8 @@ import pytest
 
 from offerlake.days import Days
 from offerlake.plans.compaction import CompactionPolicy, compact
-from offerlake.sources.stored_table import PERIOD, StoredTable
-from offerlake.sources.usage import period_sizes, size_text, storage_sizes
+from offerlake.sources.stored_table import PERIOD, StoredTable, SummaryTable
+from offerlake.sources.usage import period_sizes, size_text, storage_sizes, unused_sizes
 from tests.builders import day
 from tests.support import Crash, crash_at_commit, rows
 
@@ -88,6 +88,20 @@ def test_sizes_are_those_of_the_files_in_use(table, spark, tmp_path):
         ("B", "again", *once),
         ("Total", "Total", *(2 * number for number in once)),
     ]
+    unused = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) - sum(sizes)
+    left_over = unused_sizes({("A", "full"): table, ("A", "empty"): empty})
+    assert dict(rows(left_over, "table_name", "unused_bytes")) == {"Total": unused, "full": unused}
+
+
+def test_summaries_are_appended_and_folded_when_read_or_too_many(spark, build, tmp_path):
+    def fold(counts):
+        return counts.groupBy("d").sum("n").toDF("d", "n")
+
+    table = SummaryTable(spark, str(tmp_path), SCHEMA, fold, max_writes=2)
+    for total, folders, replaced in ((3, 1, 0), (6, 2, 0), (9, 1, 3)):
+        table.upsert(build.frame(SCHEMA, [(1, day(0)), (2, day(0))]))
+        assert rows(table.read()) == [(total, day(0))]
+        assert (len(table.folders()), len(table.unused_folders())) == (folders, replaced)
 
 
 def test_sizes_are_shown_in_steps_of_1024(build):

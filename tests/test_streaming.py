@@ -16,7 +16,7 @@ from offerlake.streaming.refresh import refresh_from_folder, refresh_from_stream
 from offerlake.streaming.sightings import maintain_current_offers, maintain_listing_spells
 from offerlake.streaming.steps import maintain_step_ledger
 from tests.awkward import write_awkward_tables
-from tests.builders import Delivery, arrow_table, nofluff_record, numbered
+from tests.builders import Delivery, arrow_table, evening, nofluff_record, numbered
 from tests.support import assert_matches_sql, crash_at_commit, rows
 
 STREAMS = {
@@ -95,3 +95,33 @@ def test_json_files_are_picked_up_once_however_old_they_look(tmp_path, warehouse
     events = warehouse.run_events().count()
     assert resume() == [(1, 1), (2, 1)] and warehouse.run_events().count() == events
     assert warehouse.offers.unused_folders() == []
+
+
+def test_a_backlog_in_small_batches_keeps_files_whole_and_in_order(
+    spark, tmp_path, warehouse, dimensions
+):
+    inbox = Dataset(spark, str(tmp_path / "inbox"), batch_bytes=1)
+    deliveries = [
+        Delivery("nofluff", 30, [nofluff_record("a")]),
+        Delivery("nofluff", 31, [nofluff_record(key) for key in "bca"]),
+    ]
+    listing = [delivery.listing for delivery in deliveries]
+    records = numbered("record_id", (record for d in deliveries for record in d.records))
+    add_file(inbox, "landing_files", arrow_table(schemas.LANDING_FILES, listing))
+    for part in (records[2:], records[:2]):
+        add_file(inbox, "landing_records", arrow_table(schemas.LANDING_RECORDS, part))
+    refresh_from_stream(warehouse, inbox, dimensions)
+
+    assert rows(warehouse.facts["month_offers"].read(), "month", "total_offers") == [(1, 1), (2, 2)]
+    assert warehouse.run_events().select("run_id").distinct().count() == 2
+
+
+def test_one_more_event_rewrites_a_small_part_of_the_ledger(spark, tmp_path):
+    inbox = Dataset(spark, str(tmp_path / "inbox"))
+    event = {"step_name": "load", "event_type": "START", "event_time": evening(0)}
+    starts = [{**event, "event_id": n, "run_id": n} for n in range(5_000)]
+    for events in (starts, [{**event, "event_id": 5_000, "run_id": 4_000, "event_type": "ERROR"}]):
+        add_file(inbox, "run_events", arrow_table(schemas.RUN_EVENTS, events))
+        ledger = maintain_step_ledger(inbox.stream("run_events"), str(tmp_path / "kept"))
+    assert rows(ledger.read().where("status != 'PENDING'"), "run_id") == [(4_000,)]
+    assert ledger.read_folders(ledger.unused_folders()).count() < len(starts) / 7
