@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
@@ -18,8 +16,6 @@ from offerlake.operators.dimensions import offer_texts
 from offerlake.operators.silver import Silver
 from offerlake.sources.scratch import materialize
 
-# Labels further than this factor from the typical pay are misread amounts, and are pulled in.
-LABEL_RANGE = 4
 # Shrinks a token's effect as if it had also been seen on this many offers of ordinary pay.
 PRIOR_OFFERS = 10
 MAX_ITERATIONS = 30
@@ -47,25 +43,21 @@ def pay_examples(silver: Silver) -> DataFrame:
 
 
 def fit_pay_model(train: DataFrame) -> PipelineModel | None:
-    """A ridge regression of log pay that adds `estimated_pay`; None if there are no examples.
+    """A robust regression of log pay that adds `estimated_pay`; None if there are no examples.
 
     Pay is a product of factors for level, city, employer and so on, so its logarithm is a sum.
+    The Huber loss keeps misread amounts, which are off by orders of magnitude, from pulling at it.
     """
     count, typical = train.agg(F.count("*"), F.avg(F.log("actual_pay"))).first()
     if not count:
         return None
-    low, high = typical - math.log(LABEL_RANGE), typical + math.log(LABEL_RANGE)
-
-    def within_range(log_pay: str) -> str:
-        return f"greatest(double({low}), least(double({high}), {log_pay}))"
-
     regression = LinearRegression(
-        regParam=PRIOR_OFFERS / count, standardization=False, maxIter=MAX_ITERATIONS
+        loss="huber", regParam=PRIOR_OFFERS / count, standardization=False, maxIter=MAX_ITERATIONS
     )
     to_pay = SQLTransformer(
-        statement=f"SELECT *, exp({within_range('prediction')}) AS estimated_pay FROM __THIS__"
+        statement=f"SELECT *, exp(prediction + double({typical})) AS estimated_pay FROM __THIS__"
     )
-    labelled = train.withColumn("label", F.expr(within_range("ln(actual_pay)")))
+    labelled = train.withColumn("label", F.log("actual_pay") - typical)
     return Pipeline(stages=[features.token_encoder(), regression, to_pay]).fit(labelled)
 
 

@@ -10,6 +10,7 @@ from offerlake import schemas
 from offerlake.analytics.stacks import distinct_stacks, technology_axes, with_stacks, with_vectors
 from offerlake.operators.dimensions import Dimensions, per_member
 from offerlake.operators.silver import Silver
+from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize
 from offerlake.sources.stored_table import StoredTable
 
@@ -29,7 +30,8 @@ def stack_segments(
     assigned = materialize(_assign(materialize(distinct_stacks(offers)), dimensions, segments))
     profiles = StoredTable(offers.sparkSession, profile_path, schemas.SEGMENT_PROFILES)
     profiles.overwrite(_profiles(assigned))
-    return offers.join(_distances(assigned, profiles.read()), "technology_ids").select(
+    distances = _distances(assigned, profiles.read())
+    return look_up(offers, distances, ["technology_ids"], "offers", F.col("offer_id")).select(
         "offer_id", F.size("technology_ids").alias("technologies"), "segment", "distance"
     )
 
@@ -67,5 +69,5 @@ def _distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
 
     squared = F.aggregate("mean", F.lit(0.0), add_square)
     return assigned.join(means, "segment").select(
-        "technology_ids", "segment", F.sqrt(squared).alias("distance")
+        "technology_ids", "offers", "segment", F.sqrt(squared).alias("distance")
     )

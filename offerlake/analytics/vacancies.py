@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import name_key
 from offerlake.operators.components import connected_components
+from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize
 
 # Offers of one company with one title are the same vacancy if at most this many days apart.
@@ -25,10 +26,11 @@ def vacancy_clusters(offers: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Dat
     identified = runs.where("source_offer_id != ''")
     hubs = (
         identified.groupBy(portal_id)
-        .agg(F.min("run").alias("a"), F.max("run").alias("last_run"))
+        .agg(F.min("run").alias("a"), F.max("run").alias("last_run"), F.count("*").alias("offers"))
         .where("a != last_run")
     )
-    edges = identified.join(materialize(hubs), portal_id).selectExpr("a", "run AS b")
+    with_hubs = look_up(identified, hubs, portal_id, "offers", F.col("offer_id"))
+    edges = with_hubs.selectExpr("a", "run AS b")
     components = materialize(connected_components(edges)).withColumnRenamed("node", "run")
 
     members = runs.join(components, "run", "left").selectExpr(
@@ -39,7 +41,8 @@ def vacancy_clusters(offers: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Dat
         F.count("*").alias("vacancy_offers"),
         F.count_distinct("portal").cast("int").alias("vacancy_portals"),
     )
-    return members.join(materialize(vacancies), "component").drop("component", "portal")
+    described = look_up(members, vacancies, ["component"], "vacancy_offers", F.col("offer_id"))
+    return described.drop("component", "portal")
 
 
 def _with_runs(offers: DataFrame, max_gap_days: int) -> DataFrame:

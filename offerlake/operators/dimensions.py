@@ -13,12 +13,13 @@ from functools import cached_property, reduce
 from operator import or_
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.labels import MODE_MEMBERS
 from offerlake.functions.lists import or_empty
 from offerlake.functions.text import city_key
+from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize
 
 PATTERN_DIMENSIONS = ("technology", "benefit", "location")
@@ -32,8 +33,8 @@ OFFER_LISTS = {
     "location": "locations.city",
 }
 
-# Up to this many terms are built into the plan, so that offers are matched without a shuffle.
-# Larger dimensions are joined instead, with the same result.
+# A dimension of up to this many terms is built into the plan, so that offers are matched without
+# a shuffle. A larger one is joined instead, with the same result.
 MAX_INLINE_TERMS = 1000
 
 _ANCHOR_LENGTH = 3
@@ -84,11 +85,11 @@ class Dimensions:
         """Add `<dimension>_matches`: a (rank, member_id, text) per element and member it means."""
         name, texts = f"{dimension}_matches", offer_texts(dimension)
         with self._terms_lock:
-            inline_terms = self._inline_terms
+            inline_terms = self._inline_terms.get(dimension)
         if inline_terms is None:
             return self._join_matches(offers, dimension, texts, name)
         match = _match_patterns if dimension in PATTERN_DIMENSIONS else _match_names
-        return offers.withColumn(name, match(texts, inline_terms[dimension]))
+        return offers.withColumn(name, match(texts, inline_terms))
 
     def with_members(self, offers: DataFrame, *dimensions: str) -> DataFrame:
         """Add `<dimension>_ids`, the offer's distinct members, for each of the dimensions."""
@@ -104,9 +105,13 @@ class Dimensions:
 
         Mentions outnumber their spellings by far, so patterns are tried once per spelling.
         """
+        return materialize(self.match_spellings(mentions, column, dimension))
+
+    def match_spellings(self, mentions: DataFrame, column: str, dimension: str) -> DataFrame:
+        """The `spellings` as a plan that is worked out when it is read."""
         texts = mentions.select(column).distinct().withColumn("text", F.lower(column))
         matched = self.join_terms(texts.withColumn("dim_name", F.lit(dimension)))
-        return materialize(matched.selectExpr(column, f"member_id AS d_{dimension}_id").distinct())
+        return matched.selectExpr(column, f"member_id AS d_{dimension}_id").distinct()
 
     def join_terms(self, texts: DataFrame) -> DataFrame:
         """Join rows that have `dim_name` and `text` with every pattern that matches the text.
@@ -121,41 +126,39 @@ class Dimensions:
         return candidates.where(F.like("text", "like")).drop("anchor", "like")
 
     @cached_property
-    def _inline_terms(self) -> dict[str, list[Row]] | None:
-        """The terms for the `OFFER_LISTS`, or None if there are too many to hold in a plan."""
-        rows = self.terms.where(F.col("dim_name").isin(*OFFER_LISTS)).take(
-            self._max_inline_terms + 1
-        )
-        if len(rows) > self._max_inline_terms:
-            return None
-        terms = defaultdict(list)
-        for row in rows:
+    def _inline_terms(self) -> dict[str, list[Row]]:
+        """The terms of each of the `OFFER_LISTS` that has few enough to hold in a plan."""
+        number = F.row_number().over(Window.partitionBy("dim_name").orderBy("member_id", "term"))
+        numbered = self.terms.where(F.col("dim_name").isin(*OFFER_LISTS)).withColumn("n", number)
+        terms = {dimension: [] for dimension in OFFER_LISTS}
+        for row in numbered.where(F.col("n") <= self._max_inline_terms + 1).collect():
             terms[row.dim_name].append(row)
-        return terms
+        return {name: own for name, own in terms.items() if len(own) <= self._max_inline_terms}
 
     def _join_matches(
         self, offers: DataFrame, dimension: str, texts: Column, name: str
     ) -> DataFrame:
         offers = offers.withColumn("_texts", texts)
-        elements = (
-            offers.select("_texts")
-            .distinct()
-            .select("*", F.posexplode("_texts").alias("position", "text"))
-            .withColumn("dim_name", F.lit(dimension))
-        )
+        lists = offers.groupBy("_texts").agg(F.count("*").alias("_offers"))
+        elements = lists.select("*", F.posexplode("_texts").alias("position", "text"))
+        elements = elements.withColumn("dim_name", F.lit(dimension))
         if dimension in PATTERN_DIMENSIONS:
             matched = self.join_terms(elements)
         else:
             names = self.terms.withColumnRenamed("term", "text")
             matched = elements.join(names, ["dim_name", "text"])
+        match = F.struct("rank", "member_id", "text").alias(name)
+        # Lists without a match are entered too, as they may be as common as any.
         by_list = (
-            matched.select("_texts", "position", F.struct("rank", "member_id", "text").alias(name))
+            matched.select("_texts", "_offers", "position", match)
             .distinct()
-            .groupBy("_texts")
+            .unionByName(lists, allowMissingColumns=True)
+            .groupBy("_texts", "_offers")
             .agg(F.collect_list(name).alias(name))
         )
-        joined = offers.join(materialize(by_list), "_texts", "left")
-        return joined.withColumn(name, or_empty(name)).drop("_texts")
+        spread = F.col("offer_id" if "offer_id" in offers.columns else offers.columns[0])
+        joined = look_up(offers, by_list, ["_texts"], "_offers", spread)
+        return joined.drop("_texts", "_offers")
 
 
 def offer_texts(dimension: str) -> Column:

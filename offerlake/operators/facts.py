@@ -21,6 +21,7 @@ from offerlake.operators.dimensions import OFFER_LISTS, Dimensions, per_member
 from offerlake.operators.ordering import exact_quantiles
 from offerlake.operators.silver import Silver
 from offerlake.operators.specialisation import by_priority, with_spec
+from offerlake.sources.scratch import materialize
 
 CELL = ("d_spec_id", "d_level_id", "d_mode_id", "d_contract_id")
 ON_SITE_MODES = (labels.HYBRID, labels.OFFICE)
@@ -52,13 +53,17 @@ def day_offers_loc(silver: Silver, dimensions: Dimensions) -> DataFrame:
 
 
 def day_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
-    """Mentions, not offers, per day, technology, requirement type and specialisation."""
-    names = silver.child_table("technologies")
-    spellings = dimensions.spellings(names, "technology_name", "technology")
+    """Mentions, not offers, per day, technology, requirement type and specialisation.
+
+    The mentions are read once and counted, and only the spellings among them are matched.
+    """
     specialised = silver.with_offers(with_spec(silver.dated().offers, dimensions))
-    mentions = specialised.children("technologies").join(spellings, "technology_name")
-    keys = "d_technology_id", "requirement_type_id", "d_spec_id"
-    counts = _per_day(mentions, keys, F.count("*"))
+    keys = "requirement_type_id", "d_spec_id"
+    mentions = specialised.children("technologies").groupBy("offer_date", "technology_name", *keys)
+    mentions = materialize(mentions.count())
+    spellings = dimensions.match_spellings(mentions, "technology_name", "technology")
+    matched = mentions.join(spellings, "technology_name")
+    counts = _per_day(matched, ("d_technology_id", *keys), F.sum("count"))
 
     type_names = literal_map(labels.REQUIREMENT_TYPE_MEMBERS)
     return (

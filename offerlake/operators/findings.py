@@ -13,6 +13,7 @@ from offerlake.operators.dimensions import PATTERN_DIMENSIONS, Dimensions
 from offerlake.operators.ordering import with_row_number
 from offerlake.operators.silver import Silver
 from offerlake.portals import Portal, RawTables, union_portals
+from offerlake.sources.scratch import materialize
 
 SALARY_FIELDS = ("contract_type", "salary_min", "salary_max", "currency", "period", "salary_type")
 
@@ -34,19 +35,25 @@ def duplicate_offers(raw: RawTables) -> DataFrame:
     return ids.groupBy(ids.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def unmatched_benefits(silver: Silver, dimensions: Dimensions) -> DataFrame:
-    """Mentions (`cnt`) per day of each benefit wording that no pattern covers."""
-    return _unmatched(silver, dimensions, "benefits", "benefit")
+def unmatched_benefits(silver: Silver, dimensions: Dimensions, *, lazy: bool = False) -> DataFrame:
+    """Mentions (`cnt`) per day of each benefit wording that no pattern covers.
+
+    With `lazy`, nothing is worked out before the result is read, as a view needs it.
+    """
+    return _unmatched(silver, dimensions, "benefits", "benefit", lazy)
 
 
-def unmatched_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
+def unmatched_technologies(
+    silver: Silver, dimensions: Dimensions, *, lazy: bool = False
+) -> DataFrame:
     """Mentions (`cnt`) per day of each technology name that no pattern covers."""
-    return _unmatched(silver, dimensions, "technologies", "technology")
+    return _unmatched(silver, dimensions, "technologies", "technology", lazy)
 
 
 def with_day_rank(counts: DataFrame, name: str) -> DataFrame:
     """Number each day's unmatched names, the most frequent first."""
-    ranked = with_row_number(counts, ["offer_date"], [F.desc("cnt"), name])
+    band = F.struct(-F.col("cnt"), F.substring(name, 1, 2))
+    ranked = with_row_number(counts, ["offer_date"], [F.desc("cnt"), name], band)
     return ranked.selectExpr("offer_date", name, "cnt", "int(position) AS day_rank")
 
 
@@ -164,12 +171,16 @@ def pattern_coverage(silver: Silver, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _unmatched(silver: Silver, dimensions: Dimensions, kind: str, dimension: str) -> DataFrame:
+def _unmatched(
+    silver: Silver, dimensions: Dimensions, kind: str, dimension: str, lazy: bool
+) -> DataFrame:
+    """Mentions are counted first, so that only the spellings of the offers at hand are matched."""
     name = f"{dimension}_name"
-    spellings = dimensions.spellings(silver.child_table(kind), name, dimension)
     mentions = silver.dated().children(kind).where(F.isnotnull(name))
-    unmatched = mentions.join(spellings, name, "left_anti")
-    return unmatched.groupBy("offer_date", name).agg(F.count("*").alias("cnt"))
+    counts = mentions.groupBy("offer_date", name).agg(F.count("*").alias("cnt"))
+    counts = counts if lazy else materialize(counts)
+    matched = dimensions.match_spellings(counts, name, dimension)
+    return counts.join(matched, name, "left_anti").select("offer_date", name, "cnt")
 
 
 def _load_date() -> Column:

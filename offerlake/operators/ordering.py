@@ -18,15 +18,19 @@ _BANDS_PER_LOG_UNIT = 64
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], band: Column | None = None
 ) -> DataFrame:
     """Add each row's `position` in its group, counted from 1, and the `group_size`.
 
-    The bands are ranges of about equal size, found by sampling. They are stored, because
-    another sample would give other ranges.
+    `band` is a value that never falls along `order`. Without one, the bands are ranges of about
+    equal size, found by sampling. They are stored, because another sample would give other ranges.
     """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_band", F.spark_partition_id())
-    return _with_position(materialize(ranges).withColumn("_weight", F.lit(1)), keys, order)
+    if band is None:
+        ranges = rows.repartitionByRange(*keys, *order)
+        banded = materialize(ranges.withColumn("_band", F.spark_partition_id()))
+    else:
+        banded = rows.withColumn("_band", band)
+    return _with_position(banded.withColumn("_weight", F.lit(1)), keys, order)
 
 
 def exact_quantiles(

@@ -7,14 +7,15 @@ import pytest
 from pyarrow import parquet
 
 from offerlake.days import Days
-from offerlake.operators import facts, normalise
+from offerlake.operators import facts, findings, normalise
+from offerlake.operators.admission import repeat_history
 from offerlake.operators.audit import accepted_loads
 from offerlake.plans.silver import raw_rows_of
 from offerlake.queries import gold, landing, market, quality, runs, silver, streams
 from offerlake.sources.dataset import TABLE_SCHEMAS, Dataset
 from offerlake.sources.warehouse import Warehouse
 from tests.builders import arrow_table, day, evening
-from tests.support import sample_dir
+from tests.support import rows, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +48,25 @@ def test_a_days_demand_pushes_its_date_to_the_scan_and_joins_nothing(data):
 
 def test_a_days_silver_pushes_its_loads_to_the_bronze_scan(spark, data, build):
     warehouse = Warehouse.temporary(spark, data.raw())
-    raw = raw_rows_of(warehouse, build.audit({"file_id": 500}))
+    warehouse.audit.append(build.audit({"file_id": 500}))
+    raw = raw_rows_of(warehouse, warehouse.audit.read())
     assert list(raw) == ["pracuj"] and "EqualTo(source_file_id,500)" in plan(raw["pracuj"])
 
 
+def test_the_repeat_rule_pushes_its_window_to_the_history_scan(data):
+    text = plan(repeat_history(data.raw("pracuj"), Days.of([day(30)])))
+    assert "GreaterThanOrEqual(loaded_at,2026-01-01" in text
+
+
+def test_a_days_unmatched_names_are_matched_without_the_history(spark, data):
+    latest = data.silver("technologies").latest_day()
+    unmatched = findings.unmatched_technologies(latest, data.dimensions())
+    inputs = [path for path in unmatched.inputFiles() if "dim_members" not in path]
+    assert rows(spark.read.parquet(*inputs).select("offer_date").distinct()) == rows(
+        latest.offers.select("offer_date").distinct()
+    )
+
+
 def test_top_employers_are_cut_down_before_the_shuffle(spark, data):
     assert re.search(r"WindowGroupLimit .* Partial", plan(market.top_employers(spark, data.path)))
 
