@@ -100,9 +100,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    mixed = TRAINING_MIX.apply(docs, keep_unused=True)
-    return mixed.groupBy("doc_id", "size", "source_size", "target").agg(
-        (F.col("size") * F.count("copy")).alias("taken"), F.count("copy").alias("copies")
+    last_copies = TRAINING_MIX.apply(docs, keep_unused=True).where("nvl(copy, 0) = copies")
+    return last_copies.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * nvl(copy, 0) AS taken", "copies"
     )
 
 
