@@ -20,7 +20,7 @@ from offerlake.functions.lists import let
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
 from offerlake.llm.expressions import merge_overlaps
 from offerlake.operators.skew import look_up
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import materialize, materialize_outcome
 
 _WHITE_SPACE = " \t\r\v\f"
 
@@ -45,9 +45,10 @@ class LineDedup:
         text, so the first occurrence of every line stays. Rows that agree in id and text are one
         document and get one result. A null or empty text stays as it is.
         """
-        fingerprints = materialize(self._fingerprints(docs))
-        removals = materialize(_later_runs(materialize(self._extensions(fingerprints))))
-        rows = packed(docs, document=document_key()).join(removals, "document", "left")
+        # The removals grow with the corpus, so they are not broadcast even while they are few.
+        removals = materialize_outcome(docs.sparkSession, lambda: self._removals(docs))
+        rows = packed(docs, document=document_key())
+        rows = rows.join(removals.hint("merge"), "document", "left")
 
         runs = F.coalesce("runs", F.array())
         removed = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
@@ -65,6 +66,10 @@ class LineDedup:
             removed_runs=runs,
         )
 
+    def _removals(self, docs: DataFrame) -> DataFrame:
+        fingerprints = materialize(self._fingerprints(docs))
+        return _later_runs(materialize(self._extensions(fingerprints)))
+
     @property
     def _match_lines(self) -> int:
         """How far a match is extended. It takes two lines for matches to overlap and so chain."""
