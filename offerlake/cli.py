@@ -11,22 +11,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
-from offerlake.days import Days
+from offerlake.analytics.catalogue import ANALYSES
+from offerlake.days import ALL_DAYS, Days
 from offerlake.operators.audit import load_summary
 from offerlake.operators.dictionaries import STANDARD_MEMBERS, member_names
 from offerlake.operators.landing import Landing
 from offerlake.operators.runs import failed_steps, step_ledger, step_timings
 from offerlake.plans.compaction import compact
+from offerlake.plans.dashboard import publish_dashboard
 from offerlake.plans.dictionaries import import_members, seed_members
 from offerlake.plans.gold import build_gold
+from offerlake.plans.history import add_to_history
 from offerlake.plans.load import load_files, receive_deliveries
 from offerlake.plans.refresh import daily_refresh, refresh_summary
-from offerlake.plans.reports import finalise_runs, report_latest_day
+from offerlake.plans.release import release_blocked_dates
+from offerlake.plans.reports import all_findings, report_warnings, stored_warnings
+from offerlake.plans.runs import recorded_run
 from offerlake.plans.silver import build_silver
+from offerlake.plans.views import publish_views
 from offerlake.portals import PORTALS
 from offerlake.session import build_session
+from offerlake.sources.folder import BATCH_BYTES
+from offerlake.sources.json_folder import JsonFolder
 from offerlake.sources.run_log import RunLog
-from offerlake.sources.usage import storage_sizes
+from offerlake.sources.usage import storage_sizes, unused_sizes
 from offerlake.sources.warehouse import Warehouse
 from offerlake.streaming.refresh import refresh_from_folder
 
@@ -64,7 +72,7 @@ def _members(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take delivered files through Bronze, Silver and the quality gate to Gold."""
     warehouse, days = _warehouse(spark, args), _days(args)
-    with _run(warehouse) as log:
+    with _run(warehouse, days) as log:
         landing = _receive(warehouse, args, log)
         daily_refresh(warehouse, landing, warehouse.dimensions(), days, log)
         _show("Dates", refresh_summary(warehouse, days).orderBy("offer_date"))
@@ -74,13 +82,15 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh just the days for which files have appeared since the last catch-up."""
     warehouse = _warehouse(spark, args)
     with _run(warehouse) as log:
-        refresh_from_folder(warehouse, args.deliveries, warehouse.dimensions(), args.archive, log)
+        refresh_from_folder(
+            warehouse, args.deliveries, warehouse.dimensions(), args.archive, log, args.batch_bytes
+        )
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delivered files into Bronze."""
     warehouse, days = _warehouse(spark, args), _days(args)
-    with _run(warehouse) as log:
+    with _run(warehouse, days) as log:
         landing = _receive(warehouse, args, log)
         load_files(warehouse, landing, days, args.portals, log)
 
@@ -89,29 +99,58 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build Silver again from Bronze."""
     warehouse = _warehouse(spark, args)
     portals = warehouse.dimensions().known("portal", args.portals)
-    with _run(warehouse) as log:
+    with _run(warehouse, _days(args)) as log:
         build_silver(warehouse, _days(args), portals, log=log)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality gate and build Gold again from Silver."""
     warehouse, days = _warehouse(spark, args), _days(args)
-    with _run(warehouse) as log:
+    with _run(warehouse, days) as log:
         build_gold(warehouse, warehouse.silver(days), warehouse.dimensions(), days, log=log)
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the offers that fail the gate, and publish the rest of their dates."""
+    warehouse, days = _warehouse(spark, args), _days(args)
+    with _run(warehouse, days) as log:
+        release_blocked_dates(warehouse, warehouse.dimensions(), days, log=log)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the table of monthly demand and pay that a dashboard reads."""
+    publish_dashboard(_warehouse(spark, args))
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add delivered files to the history of each offer's title, employer and pay."""
+    records = JsonFolder.read(spark, args.deliveries, _days(args)).records
+    _deliver(add_to_history(records, args.table).read().drop("sightings"), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the loads and the latest run, and store the latest day's warnings."""
     warehouse, days = _warehouse(spark, args), _days(args)
-    loads = load_summary(warehouse.audit.read(days))
-    _show("Loads", loads.orderBy("file_date", "portal", ascending=False))
-    _show("Quarantined files", warehouse.quarantine.read().orderBy("arrived_at", ascending=False))
     latest = warehouse.runs.read().orderBy("start_time", ascending=False).limit(1)
     steps = step_ledger(warehouse.run_events().join(latest, "run_id", "left_semi"))
-    _show("Latest run", latest.drop("error_excerpt"))
-    _show("Steps", step_timings(steps).orderBy("step_no").drop("step_id", "run_id"))
-    _show("Failures", failed_steps(steps).select("step_name", "failure_kind", "error_details"))
-    _show("Warnings", report_latest_day(warehouse, days).orderBy("warning_name"))
+    loads, warnings = load_summary(warehouse.audit.read(days)), stored_warnings(warehouse, days)
+    daily_runs = warehouse.daily_runs.read(days)
+    sections = {
+        "loads": loads.orderBy("file_date", "portal", ascending=False),
+        "quarantined_files": warehouse.quarantine.read().orderBy("arrived_at", ascending=False),
+        "daily_runs": daily_runs.orderBy("run_date", "run_id", ascending=False),
+        "latest_run": latest.drop("error_excerpt"),
+        "steps": step_timings(steps).orderBy("step_no").drop("step_id", "run_id"),
+        "failures": failed_steps(steps).select("step_name", "failure_kind", "error_details"),
+        "warnings": report_warnings(warehouse, warnings).orderBy("warning_name"),
+    }
+    if args.output:
+        sections["findings"] = all_findings(warnings)
+    for name, rows in sections.items():
+        if args.output:
+            rows.write.parquet(f"{args.output}/{name}")
+        else:
+            _show(name.replace("_", " ").capitalize(), rows)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,9 +167,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sizes(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the storage in use per table and layer."""
-    sizes = storage_sizes(_warehouse(spark, args).tables)
-    _show("Storage", sizes.orderBy("size_bytes", ascending=False))
+    """Show the storage in use per table and layer, and what replaced folders still take up."""
+    tables = _warehouse(spark, args).tables
+    sizes = storage_sizes(tables).join(unused_sizes(tables), ["layer", "table_name"], "left")
+    _show("Storage", sizes.fillna(0).orderBy("size_bytes", ascending=False))
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,11 +181,17 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a Spark SQL statement over the warehouse's tables."""
-    _warehouse(spark, args).create_views()
+    """Run a Spark SQL statement over the warehouse's tables and diagnostic views."""
+    publish_views(_warehouse(spark, args))
     _deliver(spark.sql(args.statement), args)
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one market analysis over the warehouse's offers."""
+    warehouse = _warehouse(spark, args)
+    _deliver(ANALYSES[args.name](warehouse.silver(_days(args)), warehouse.dimensions()), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of input tables."""
     module, _, name = args.name.partition(".")
@@ -161,12 +207,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 @contextmanager
-def _run(warehouse: Warehouse) -> Iterator[RunLog]:
-    log = warehouse.start_run()
-    try:
+def _run(warehouse: Warehouse, days: Days = ALL_DAYS) -> Iterator[RunLog]:
+    with recorded_run(warehouse, days) as log:
         yield log
-    finally:
-        finalise_runs(warehouse, log.events())
     if log.failed_steps:
         raise JobFailed(f"Failed steps of run {log.run_id}: {', '.join(log.failed_steps)}")
 
@@ -221,15 +264,23 @@ def _parser() -> argparse.ArgumentParser:
     members = add("members", _members, warehouse)
     members.add_argument("--file", help="the members, as Parquet or as a .json array")
     add("refresh", _refresh, warehouse, deliveries, days, backfill)
-    add("catch-up", _catch_up, warehouse, deliveries)
+    add("catch-up", _catch_up, warehouse, deliveries).add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="how much to take to Gold at a time"
+    )
     add("load", _load, warehouse, deliveries, days, portals, backfill)
     add("silver", _silver, warehouse, days, portals)
     add("gold", _gold, warehouse, days)
-    add("report", _report, warehouse, days)
+    add("release", _release, warehouse, days)
+    add("dashboard", _dashboard, warehouse)
+    history = add("history", _history, days, output)
+    history.add_argument("table", help="the folder of the history table")
+    history.add_argument("deliveries", help="the folder that holds the YYYYMMDD folders")
+    add("report", _report, warehouse, days, output)
     add("compact", _compact, warehouse)
     add("sizes", _sizes, warehouse)
     add("unused", _unused, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")
+    add("analyse", _analyse, warehouse, days, output).add_argument("name", choices=list(ANALYSES))
     query = add("query", _query, output)
     query.add_argument("name", help="module and function, such as market.top_employers")
     query.add_argument("tables", help="the folder of input tables")

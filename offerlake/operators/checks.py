@@ -93,21 +93,41 @@ def violations(silver: Silver, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def gate_failures(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> DataFrame:
-    """The number of failures per date, table and test, also of offer keys that are not unique."""
+def failure_rows(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> DataFrame:
+    """Each failing value of a dated offer, as in `violations`, with that offer's header.
+
+    Offers whose key is not unique fail too, and are known only by that key and their date.
+    """
     silver = silver.dated()
-    keys = ["offer_date", "table_name", "test_name"]
+    header = "offer_date", "offer_id", "portal", "source_offer_id", "url"
     failures = []
     for table, own_checks in _by_stored_table(silver, checks).items():
-        rows = silver.offers if table == OFFERS else silver.children(table)
-        failures.append(_failures(rows, table, own_checks).selectExpr(*keys, "1L AS count"))
+        if table == OFFERS:
+            failing = _failures(silver.offers, table, own_checks)
+        else:
+            failing = _failures(silver.child_tables[table], table, own_checks)
+            failing = failing.join(silver.offers.select(*header), "offer_id")
+        row_id = F.col(silver.child_key(table)).alias("row_id")
+        failures.append(failing.select(*header, "table_name", "test_name", row_id, "bad_value"))
     repeated_keys = (
         silver.offers.groupBy("offer_date", "offer_id")
         .count()
         .where("count > 1 AND offer_id IS NOT NULL")
-        .select("offer_date", *_names(OFFERS, "unique_offer_id"), "count")
+        .withColumn("row_id", F.explode(F.array_repeat("offer_id", F.col("count").cast("int"))))
+        .select("offer_date", "offer_id", *_names(OFFERS, "unique_offer_id"), "row_id")
     )
-    return union_all([*failures, repeated_keys]).groupBy(keys).agg(F.sum("count").alias("failures"))
+    return union_all(failures).unionByName(repeated_keys, allowMissingColumns=True)
+
+
+def failure_counts(failures: DataFrame) -> DataFrame:
+    """The number of `failure_rows` per date, table and test."""
+    tests = failures.groupBy("offer_date", "table_name", "test_name")
+    return tests.agg(F.count("*").alias("failures"))
+
+
+def gate_failures(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> DataFrame:
+    """The number of failures per date, table and test."""
+    return failure_counts(failure_rows(silver, checks))
 
 
 def gate_verdicts(offers: DataFrame, failures: DataFrame) -> DataFrame:

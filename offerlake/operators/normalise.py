@@ -189,11 +189,15 @@ def unnest(kind: str, items: Column) -> Column:
     return F.explode(items).alias(element) if element else F.inline(items)
 
 
-def unmapped_schedules(raw: RawTables) -> DataFrame:
-    """The working-time texts that match no schedule and so leave no trace in Silver."""
-    lists = union_portals(raw, lambda portal: ["raw_id", _read(portal, "schedules")])
+def unmapped_schedules(raw: RawTables, *, dated: bool = False) -> DataFrame:
+    """The working-time texts that match no schedule and so leave no trace in Silver.
+
+    With `dated`, each also has the `load_date` of its raw row.
+    """
+    keep = ["raw_id", F.to_date("loaded_at").alias("load_date")] if dated else ["raw_id"]
+    lists = union_portals(raw, lambda portal: [*keep, _read(portal, "schedules")])
     texts = F.array_distinct(_folded_except(F.col("schedules"), NOT_GIVEN))
-    rows = lists.select("portal", "raw_id", F.explode(texts).alias("schedule_text"))
+    rows = lists.withColumn("schedule_text", F.explode(texts)).drop("schedules")
     return rows.where(_schedule(F.col("schedule_text")).isNull())
 
 

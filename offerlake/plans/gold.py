@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import distinct_dates, run_together, union_all
 from offerlake.operators import facts
-from offerlake.operators.checks import GATE_CHECKS, Check, gate_failures, gate_verdicts
+from offerlake.operators.checks import (
+    GATE_CHECKS,
+    Check,
+    failure_counts,
+    failure_rows,
+    gate_verdicts,
+)
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.runs import GATE_STEP
 from offerlake.operators.silver import Silver
@@ -46,13 +52,29 @@ def run_gate(
     days: Days = ALL_DAYS,
     checks: Sequence[Check] = GATE_CHECKS,
 ) -> dict[date, bool]:
-    """Test those days, store the failures, and say for each date with offers whether it passed."""
+    """Test those days, store their failing rows and counts, and say which dates passed."""
     silver = silver.on(days)
-    warehouse.gate_failures.replace_days(gate_failures(silver, checks), days)
+    warehouse.failure_rows.replace_days(failure_rows(silver, checks), days)
+    warehouse.gate_failures.replace_days(failure_counts(warehouse.failure_rows.read(days)), days)
     verdicts = gate_verdicts(silver.offers, warehouse.gate_failures.read(days))
     return dict(sorted(verdicts.select("offer_date", "passed").collect()))
 
 
+def run_gate_step(
+    warehouse: Warehouse,
+    silver: Silver,
+    days: Days,
+    log: RunLog,
+    checks: Sequence[Check] = GATE_CHECKS,
+) -> dict[date, bool]:
+    """`run_gate` as a step of a run, which fails if any date does."""
+    with log.step(GATE_STEP) as step:
+        verdicts = run_gate(warehouse, silver, days, checks)
+        if blocked := [str(day) for day, passed in verdicts.items() if not passed]:
+            step.fail(f"withheld from Gold: {', '.join(blocked)}")
+    return verdicts
+
+
 def build_gold(
     warehouse: Warehouse,
     silver: Silver,
@@ -66,14 +88,9 @@ def build_gold(
     A date that fails the gate is left out of Gold, and withdrawn if it was there before.
     """
     log = log or warehouse.start_run()
-    with log.step(GATE_STEP) as step:
-        verdicts = run_gate(warehouse, silver, days, checks)
-        blocked = [str(day) for day, passed in verdicts.items() if not passed]
-        if blocked:
-            step.fail(f"withheld from Gold: {', '.join(blocked)}")
-
+    verdicts = run_gate_step(warehouse, silver, days, log, checks)
     with log.step("extend_calendar"):
-        extend_calendar(warehouse, silver.on(days).offers)
+        extend_calendar(warehouse, Days.of(verdicts).as_rows(warehouse.spark, "offer_date"))
     clean = silver.on(Days.of(day for day, passed in verdicts.items() if passed))
     publish_facts(warehouse, clean, dimensions, days, FINAL_FACTS, log)
     return verdicts

@@ -13,8 +13,9 @@ from offerlake.frames import union_all
 from offerlake.functions.times import date_id
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.landing import Landing
-from offerlake.plans.gold import build_gold
+from offerlake.plans.gold import build_gold, run_gate_step
 from offerlake.plans.load import PortalLoadError, load_files
+from offerlake.plans.runs import dated_runs
 from offerlake.plans.silver import build_silver
 from offerlake.portals import PORTALS
 from offerlake.sources.run_log import RunLog
@@ -40,13 +41,27 @@ def daily_refresh(
     """Bring all layers up to date for those days. Returns the gate's verdict per date.
 
     A backfill costs no more Spark jobs than a single day. A portal whose load fails is recorded
-    in the log and left for the next run; the others go on to Gold.
+    in the log and left for the next run; the others go on to Gold. Each date is graded in
+    `daily_runs`.
     """
     log = log or warehouse.start_run()
-    with suppress(PortalLoadError):
-        load_files(warehouse, landing, days, log=log)
-    build_silver(warehouse, days, dimensions.known("portal", PORTALS), log=log)
-    return build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)
+    with dated_runs(warehouse, landing, days, log):
+        _load_and_normalise(warehouse, landing, dimensions, days, log)
+        return build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)
+
+
+def run_to_gate(
+    warehouse: Warehouse,
+    landing: Landing,
+    dimensions: Dimensions,
+    days: Days = ALL_DAYS,
+    log: RunLog | None = None,
+) -> dict[date, bool]:
+    """Like `daily_refresh`, but stop after the quality gate and leave Gold as it is."""
+    log = log or warehouse.start_run()
+    with dated_runs(warehouse, landing, days, log):
+        _load_and_normalise(warehouse, landing, dimensions, days, log)
+        return run_gate_step(warehouse, warehouse.silver(days), days, log)
 
 
 def refresh_summary(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
@@ -71,3 +86,11 @@ def refresh_summary(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
         .select("offer_date", "offers", "gate_passed", *_TOTALS)
         .fillna({"gate_passed": True, **dict.fromkeys(_TOTALS, 0)})
     )
+
+
+def _load_and_normalise(
+    warehouse: Warehouse, landing: Landing, dimensions: Dimensions, days: Days, log: RunLog
+) -> None:
+    with suppress(PortalLoadError):
+        load_files(warehouse, landing, days, log=log)
+    build_silver(warehouse, days, dimensions.known("portal", PORTALS), log=log)

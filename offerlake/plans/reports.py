@@ -1,4 +1,4 @@
-"""The stored reports: the latest day's warnings and the outcome of each run."""
+"""The stored report of the latest day's warnings."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import union_all
 from offerlake.operators import findings
 from offerlake.operators.admission import stored_ids
+from offerlake.operators.audit import SUPERSEDED
 from offerlake.operators.dimensions import Dimensions
-from offerlake.operators.runs import run_outcomes
+from offerlake.operators.ordering import with_row_number
 from offerlake.operators.silver import Silver
 from offerlake.portals import RawTables
 from offerlake.sources.scratch import materialize
@@ -48,16 +49,7 @@ def report_warnings(
     Each finding is stored as JSON text. A list that is too long keeps its most frequent names
     if it counts them (`cnt`), and otherwise the findings that sort first.
     """
-    found = materialize(
-        union_all(
-            rows.selectExpr(
-                f"'{name}' AS warning_name",
-                "to_json(struct(*), map('ignoreNullFields', 'false')) AS finding",
-                "cnt" if "cnt" in rows.columns else "0L AS cnt",
-            )
-            for name, rows in lists.items()
-        )
-    )
+    found = _as_findings(lists)
     counts = found.groupBy("warning_name").agg(F.count("*").alias("total_rows"))
     name = F.col("warning_name")
     too_long = [row.warning_name for row in counts.collect() if row.total_rows > extract_rows]
@@ -70,17 +62,31 @@ def report_warnings(
     return counts.withColumn("extracted_rows", F.least("total_rows", F.lit(extract_rows)))
 
 
-def report_latest_day(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
-    """`report_warnings` for the warehouse's own tables, reading only the latest of those days."""
-    filled = warehouse.audit.read(days).where("records_inserted > 0")
+def all_findings(lists: dict[str, DataFrame], extract_rows: int = EXTRACT_ROWS) -> DataFrame:
+    """Every finding of the lists, with its list's `total_rows` and whether it is `in_extract`."""
+    numbered = with_row_number(_as_findings(lists), ["warning_name"], [F.desc("cnt"), "finding"])
+    in_extract = f"position <= {extract_rows} AS in_extract"
+    return numbered.selectExpr("warning_name", "finding", in_extract, "group_size AS total_rows")
+
+
+def stored_warnings(warehouse: Warehouse, days: Days = ALL_DAYS) -> dict[str, DataFrame]:
+    """`latest_warnings` for the warehouse's own tables, reading only the latest of those days."""
+    filled = warehouse.audit.read(days).where(f"records_inserted > 0 AND status != '{SUPERSEDED}'")
     latest = filled.selectExpr("date(max(loaded_at))", "max(file_date)").first()
     load_day, offer_day = (Days.of([day] if day else []) for day in latest)
-    lists = latest_warnings(
+    return latest_warnings(
         warehouse.raw(load_days=load_day), warehouse.silver(offer_day), warehouse.dimensions()
     )
-    return report_warnings(warehouse, lists)
 
 
-def finalise_runs(warehouse: Warehouse, events: DataFrame) -> None:
-    """Store the outcome of every run that has events, in place of any stored before."""
-    warehouse.runs.merge(run_outcomes(events), keys=events.select("run_id"))
+def _as_findings(lists: dict[str, DataFrame]) -> DataFrame:
+    return materialize(
+        union_all(
+            rows.selectExpr(
+                f"'{name}' AS warning_name",
+                "to_json(struct(*), map('ignoreNullFields', 'false')) AS finding",
+                "cnt" if "cnt" in rows.columns else "0L AS cnt",
+            )
+            for name, rows in lists.items()
+        )
+    )

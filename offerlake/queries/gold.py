@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.days import ALL_DAYS, Days
+from offerlake.frames import run_together
 from offerlake.operators import facts
 from offerlake.operators.dictionaries import seeds
 from offerlake.operators.specialisation import compare_choices
-from offerlake.plans import gold, refresh
+from offerlake.plans import gold, refresh, release
+from offerlake.plans.dashboard import publish_dashboard
 from offerlake.plans.dictionaries import extend_calendar, seed_members
 from offerlake.sources.dataset import Dataset
+from offerlake.sources.stored_silver import StoredSilver
 from offerlake.sources.warehouse import Warehouse
 
 
@@ -30,6 +33,38 @@ def build_gold(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> Dat
     return gold.gold_totals(warehouse)
 
 
+def release_blocked_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the offers that block dates, publish the rest, and compare the facts' totals."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    silver = StoredSilver.flat(spark, f"{warehouse.root}/flat")
+    quarantine = StoredSilver.flat(spark, f"{warehouse.root}/flat_quarantine")
+    copies, dimensions = silver.tables, data.dimensions()
+    run_together(spark, lambda name: copies[name].append(data.table(f"silver_{name}")), copies)
+    gold.build_gold(warehouse, silver.read(), dimensions)
+
+    period = ["fact_name", "period_id"]
+    before = gold.gold_totals(warehouse).selectExpr(*period, "total AS total_before")
+    release.release_blocked_dates(warehouse, dimensions, silver=silver, quarantine=quarantine)
+    after, changes = gold.gold_totals(warehouse), ["released_dates", "quarantined_offers"]
+    return (
+        after.join(before, period, "left")
+        .join(release.releases_per_period(warehouse), "period_id", "left")
+        .select(*after.columns, "total_before", *changes)
+        .fillna(0, ["total_before", *changes])
+    )
+
+
+def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand and pay side by side, by name, with the change on the month before."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    silver, months = data.silver("salaries"), ["month_offers", "month_salaries"]
+    warehouse.members.append(data.table("dim_members"))
+    extend_calendar(warehouse, silver.offers)
+    gold.publish_facts(warehouse, silver, warehouse.dimensions(), names=months)
+    publish_dashboard(warehouse)
+    return warehouse.dashboard.read()
+
+
 def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand as published on time, and as restated once the late offers are in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators import audit, landing
-from offerlake.operators.admission import judge_records, stored_ids
+from offerlake.days import Days
+from offerlake.frames import distinct_dates
+from offerlake.operators import audit, completeness, landing
+from offerlake.operators.admission import judge_records, repeat_history
 from offerlake.plans.load import load_files, loaded_records
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
@@ -60,9 +62,23 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_summary(Dataset(spark, data_dir).table("audit_file_log"))
 
 
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portal and day whose delivery is absent, empty, unreadable, failed or late."""
+    data = Dataset(spark, data_dir)
+    return completeness.delivery_gaps(data.landing(), data.table("audit_file_log"))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load as the audit log, Bronze and Silver know it, and where they disagree."""
+    data = Dataset(spark, data_dir)
+    log, offers = data.table("audit_file_log"), data.table("silver_offers")
+    return completeness.layer_reconciliation(log, data.raw(), offers)
+
+
 def _judge_backlog(data: Dataset) -> DataFrame:
     files = audit.with_file_ids(landing.selected_files(data.table("landing_files")))
-    return judge_records(files, data.table("landing_records"), stored_ids(data.raw()))
+    history = repeat_history(data.raw(), Days.of(distinct_dates(files, "file_date")))
+    return judge_records(files, data.table("landing_records"), history)
 
 
 def _load(data: Dataset, portal: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake import schemas
 from offerlake.analytics import forecast, market, pay, segments, technologies, vacancies
 from offerlake.analytics.pay_model import estimate_pay
+from offerlake.analytics.requirements import named_technologies
 from offerlake.analytics.spec_model import infer_specs
+from offerlake.plans.history import add_to_history
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.scratch import scratch_path
 from offerlake.sources.stored_table import StoredTable
@@ -23,6 +25,12 @@ def repost_pay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.repost_pay_changes(Dataset(spark, data_dir).silver("salaries"))
 
 
+def offer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dated versions of each delivered offer's title, employer and pay."""
+    records = Dataset(spark, data_dir).table("landing_records")
+    return add_to_history(records, scratch_path(spark, "history")).read().drop("sightings")
+
+
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries that were probably misread, which no blocking test looks for."""
     return pay.salary_outliers(Dataset(spark, data_dir).silver("salaries"))
@@ -57,6 +65,12 @@ def technology_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return technologies.technology_bundles(data.silver("technologies"), data.dimensions())
 
 
+def requirement_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The technologies named in each offer's requirement texts, and whether its list has them."""
+    data = Dataset(spark, data_dir)
+    return named_technologies(data.silver("technologies"), data.dimensions())
+
+
 def approx_distinct_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employers per technology and period, estimated from stored monthly sketches."""
     data, path = Dataset(spark, data_dir), scratch_path(spark, "sketches")

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerlake.frames import run_together
 from offerlake.operators import checks, findings, normalise
 from offerlake.plans.gold import run_gate
-from offerlake.plans.reports import latest_warnings, report_warnings
+from offerlake.plans.reports import all_findings, latest_warnings, report_warnings
+from offerlake.plans.silver import build_silver
+from offerlake.plans.views import findings_per_day, publish_views
+from offerlake.portals import PORTALS
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
 
@@ -18,6 +25,14 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gate_failures.read()
 
 
+def gate_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer, test and value behind each failure of the gate."""
+    warehouse = Warehouse.temporary(spark)
+    run_gate(warehouse, Dataset(spark, data_dir).silver("technologies", "salaries"))
+    as_numbers = {name: F.col(name).cast("bigint") for name in ("offer_id", "row_id")}
+    return warehouse.failure_rows.read().withColumns(as_numbers)
+
+
 def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each date passes the gate, and how many offers depend on it."""
     silver = Dataset(spark, data_dir).silver("technologies", "salaries")
@@ -54,10 +69,24 @@ def warning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warning_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The findings in the latest day's report: up to 10,000 per warning, each as JSON."""
-    warehouse = Warehouse.temporary(spark)
-    report_warnings(warehouse, _latest_warnings(Dataset(spark, data_dir)))
-    return warehouse.warning_extracts.read()
+    """Every finding of the latest day as JSON, and whether the stored extract has room for it."""
+    return all_findings(_latest_warnings(Dataset(spark, data_dir)))
+
+
+def warehouse_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Bronze, build Silver, and count the rows of the ten diagnostic views per day."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    given = {
+        **{f"raw_offers_{portal}": table for portal, table in warehouse.bronze.items()},
+        "audit_file_log": warehouse.audit,
+        "dim_members": warehouse.members,
+    }
+    run_together(spark, lambda name: given[name].append(data.table(name)), given)
+    build_silver(warehouse, portals=warehouse.dimensions().known("portal", PORTALS))
+    # Views belong to a session, and the caller's may have others of the same names.
+    prefix = f"w{uuid4().hex}_"
+    publish_views(warehouse, prefix)
+    return findings_per_day(warehouse, prefix)
 
 
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:

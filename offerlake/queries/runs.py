@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlake.days import ALL_DAYS, Days
 from offerlake.operators import runs
-from offerlake.plans.reports import finalise_runs
+from offerlake.plans.refresh import run_to_gate
+from offerlake.plans.runs import finalise_runs
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
 
@@ -14,7 +16,15 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every run's final status, duration, step counts and first error."""
     warehouse = Warehouse.temporary(spark)
     finalise_runs(warehouse, Dataset(spark, data_dir).table("run_events"))
-    return warehouse.runs.read()
+    return warehouse.runs.read().drop("first_date", "last_date")
+
+
+def daily_run_status(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Take the waiting files to the quality gate, and grade each day's sources, loads and gate."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.raw())
+    run_to_gate(warehouse, data.landing(), data.dimensions(), days)
+    return warehouse.daily_runs.read().drop("run_id", "start_time", "end_time")
 
 
 def step_timings(spark: SparkSession, data_dir: str) -> DataFrame:

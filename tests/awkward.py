@@ -243,7 +243,7 @@ class _Maker:
             "responsibilities": self.some(["x"], odds=odds),
             "locations": self.some([{"city": city} for city in [*CITIES, None]]),
             "requirements": self.some(
-                [{"requirement_text": "", "requirement_type_id": 2}],
+                [{"requirement_text": "MySQL, (JAVA)" if on else "", "requirement_type_id": 2}],
                 [None, {"requirement_type_id": 3}],
                 odds,
             ),

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from offerlake import cli
-from tests.builders import MEMBERS, Delivery, nofluff_record
+from tests.builders import MEMBERS, Delivery, day, nofluff_record
 from tests.support import rows, sample_dir
 
 
@@ -23,11 +23,15 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     assert cli.main(["members", warehouse.root, "--file", str(members)]) == 0
     options = ["--until", "2026-01-02", "--punctual", "--archive", str(tmp_path / "archive")]
     assert cli.main(["refresh", warehouse.root, str(deliveries), *options]) == 1
-    assert capsys.readouterr().out.strip().endswith(": test_silver")
+    assert capsys.readouterr().out.strip().endswith("scrape_protocol, test_silver")
     assert len(list(tmp_path.glob("archive/2026/01/*/*.json"))) == 2
     assert rows(warehouse.facts["year_offers_loc"].read(), "year", "total_offers") == [(2026, 1)]
     assert rows(warehouse.offers.read(), "source_offer_id") == [("a",), ("b",)]
-    assert rows(warehouse.runs.read(), "status", "first_failed_step") == [("ERROR", "test_silver")]
+    assert rows(warehouse.runs.read(), "status", "failed_steps") == [("ERROR", 4)]
+    assert rows(warehouse.daily_runs.read(), "run_date", "status") == [
+        (day(0), "PARTIAL_SUCCESS"),
+        (day(1), "ERROR"),
+    ]
 
     for command in ("report", "compact", "sizes", "unused"):
         assert cli.main([command, warehouse.root]) == 0
@@ -37,6 +41,17 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     statement = "SELECT currency, level_name FROM offer_salaries JOIN offer_levels USING (offer_id)"
     assert cli.main(["sql", warehouse.root, statement]) == 0
     assert re.search(r"EUR *\|Mid", capsys.readouterr().out)
+    assert cli.main(["sql", warehouse.root, "SELECT * FROM unmatched_benefits"]) == 0
+    assert "Piłkarzyki" in capsys.readouterr().out
+    assert cli.main(["analyse", warehouse.root, "top_employers"]) == 0
+    assert "made-up labs" in capsys.readouterr().out.lower()
+    assert cli.main(["report", warehouse.root, "--output", str(tmp_path / "report")]) == 0
+    assert list(tmp_path.glob("report/findings/*.parquet"))
+
+    for command in ("release", "dashboard"):
+        assert cli.main([command, warehouse.root]) == 0
+    assert rows(warehouse.quarantined_offers.read(), "source_offer_id") == [("b",)]
+    assert rows(warehouse.dashboard.read(), "spec_name", "total_offers") == [("Backend", 1)]
 
 
 def test_a_query_can_be_written_out(spark, tmp_path):

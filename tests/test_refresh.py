@@ -18,6 +18,8 @@ def test_the_daily_job_isolates_failures_and_recovers_from_them(build, dimension
 
     steps = dict(rows(step_ledger(warehouse.run_events()), "step_name", "status"))
     assert {name for name, status in steps.items() if status == "ERROR"} == {
+        "scrape_pracuj",
+        "scrape_joinit",
         "load_protocol",
         "test_silver",
         "day_salaries",

@@ -1,7 +1,7 @@
 import json
 from collections import Counter
 
-from offerlake.plans.reports import report_warnings
+from offerlake.plans.reports import EXTRACT_ROWS, all_findings, report_warnings
 from offerlake.queries.expected import expected_sql
 from offerlake.queries.quality import warning_extracts
 from tests.support import duckdb_over, rows, sample_dir
@@ -22,10 +22,22 @@ def test_extracts_keep_the_most_frequent_names_and_replace_the_last_report(build
     ]
 
 
-def test_the_stored_extracts_hold_every_finding_of_the_latest_day(spark):
+def test_findings_beyond_the_extract_are_listed_and_marked(spark, warehouse):
+    lists = {"names": spark.range(EXTRACT_ROWS + 50).selectExpr("id AS name", "id % 7 AS cnt")}
+    report_warnings(warehouse, lists)
+    found = all_findings(lists)
+    assert rows(found.groupBy("in_extract", "total_rows").count()) == [
+        (False, EXTRACT_ROWS + 50, 50),
+        (True, EXTRACT_ROWS + 50, EXTRACT_ROWS),
+    ]
+    stored = rows(warehouse.warning_extracts.read(), "finding")
+    assert rows(found.where("in_extract"), "finding") == stored
+
+
+def test_the_extracts_hold_every_finding_of_the_latest_day(spark):
     tables = sample_dir("sf0.01")
     counts = duckdb_over(tables).sql(expected_sql("warning_report")).fetchall()
-    extracts = rows(warning_extracts(spark, tables))
+    extracts = rows(warning_extracts(spark, tables).where("in_extract"), "warning_name", "finding")
     assert Counter(name for name, _ in extracts) == {name: kept for name, _, kept in counts}
     silver_findings = [json.loads(text) for name, text in extracts if name.startswith("silver")]
     assert len({finding["offer_date"] for finding in silver_findings}) == 1

@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from offerlake.operators import runs
-from offerlake.plans.reports import finalise_runs
+from offerlake.plans.runs import finalise_runs
 from tests.support import Crash, rows
 
 # A minute before the clocks go forward in Warsaw.
