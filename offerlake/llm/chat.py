@@ -89,8 +89,8 @@ def format_chats(
     number into parts that are formatted apart, each complete in itself; otherwise `part` is 0.
 
     Turns go by number, null last, then by role and text. Repeated rows are repeated turns. A null
-    role or text is empty, and the rows without an id are one conversation. Other columns are
-    ignored, and no rows give no rows.
+    role or text is empty, and the rows without an id are one conversation. No text is cut short,
+    other columns are ignored, and no rows give no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     turn = F.struct(

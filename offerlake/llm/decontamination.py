@@ -52,7 +52,8 @@ def find_benchmark_passages(
     Returns for every input row, repeated or without an id alike: `doc_id`, `n_words`, the `spans`
     of words (from 0, end exclusive) that occurrences cover, their total `n_hit`, and the distinct
     non-null `item_ids`. A null or empty text has no words, and such an item no windows. An empty
-    benchmark hits nothing. Other columns are ignored.
+    benchmark hits nothing, and no rows give no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     if not 0 < containment <= 1 or not 1 <= shingle_words <= window_words:
         raise ValueError("need 0 < containment <= 1 and 1 <= shingle_words <= window_words")

@@ -65,7 +65,8 @@ class JaccardJoin:
         The component is the smallest id that links lead to, the row's own included, and `n_links`
         counts the other rows that it is linked with directly. A null or wordless text has an empty
         set and no links. Repeated rows link like any copies, and a null id names a component only
-        if that has no other. Other columns are ignored, and no rows give no rows.
+        if that has no other. Texts of any length are read whole, other columns are ignored, and no
+        rows give no rows.
         """
         return self._labelled(docs).select(
             "document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"

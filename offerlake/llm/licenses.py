@@ -79,7 +79,8 @@ def with_license_notices(
     characters of its phrase. Every exact place is reported; an inexact one unless it overlaps a
     better one of that notice. Each has its first `word` (from 0), `phrase`, `label`, `start` and
     exclusive `end` in code points of the original text, `edits`, and `score`: 1 less the edits per
-    character. Every row is scanned whole and by itself. A null or empty text has no words.
+    character. Every row is scanned whole and by itself, so repeated rows and null ids need no care.
+    A null or empty text has no words, and no rows give no rows.
     """
     scan_type = DataType.fromDDL(_SCAN)
     arrow_type = to_arrow_type(scan_type)

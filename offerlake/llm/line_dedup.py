@@ -43,7 +43,8 @@ class LineDedup:
         Adds, or replaces, `removed_runs` (line numbers from 0, end exclusive) and
         `n_removed_lines`. Earlier means a lower `doc_id`, null last, or further up in the same
         text, so the first occurrence of every line stays. Rows that agree in id and text are one
-        document and get one result. A null or empty text stays as it is.
+        document and get one result. A null or empty text stays as it is, a long one is read whole,
+        and no rows give no rows.
         """
         # The removals grow with the corpus, so they are not broadcast even while they are few.
         removals = materialize_outcome(docs.sparkSession, lambda: self._removals(docs))

@@ -55,7 +55,8 @@ class SourceMix:
         That is the whole part of its source's `rate`, which is `target / source_size`, and one more
         with the fraction as its chance. The draw is a hash of seed, id and text, so reruns and
         repeated rows agree. These columns and `size` replace any of the same name. A null text
-        has size 0, null is a source like any other, and a source without words has rate 0.
+        has size 0 and a long one counts in full. Null is a source like any other, a source without
+        words has rate 0, and no rows give no rows.
         """
         rows = packed(
             docs,

@@ -139,7 +139,8 @@ def with_personal_data(
 
     That lists the spans of `text` with at least `min_score`: `kind`, `start` and exclusive `end` in
     code points, and `score`. They go by start and then in the order of the recognizers; different
-    kinds may overlap. Every row is scanned whole and by itself. A null or empty text has no spans.
+    kinds may overlap. Every row is scanned whole and by itself, so repeated rows and null ids need
+    no care. A null or empty text has no spans, and no rows give no rows.
     """
     spans = in_text_order([_spans(whole_text(), recognizer) for recognizer in recognizers])
     return docs.withColumn("personal_data", F.filter(spans, lambda s: s["score"] >= min_score))

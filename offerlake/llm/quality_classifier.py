@@ -77,7 +77,8 @@ class QualityClassifier:
         """All rows and columns of `docs`, with `score` and `attention` added or replaced.
 
         The score is the chance of label 1, and `attention` has the weight of each passage in
-        order. Every row is scored whole and by itself; a null or empty text is one empty passage.
+        order. Every row is scored whole and by itself, so repeated rows and null ids need no care.
+        A null or empty text is one empty passage, and no rows give no rows.
         """
         network, names = self.network, ["score", "attention"]
 

@@ -64,7 +64,8 @@ class QualityRules:
         text is. Any other is kept unless its anomaly is above the threshold that best separates
         the `labels` (`doc_id`, `quality` of 1 for good and 0 for bad) among such documents. If no
         threshold does better than keeping all, as without labels, it is 1. Repeated rows get the
-        same verdict, and a row without an id has no label. No rows give no rows.
+        same verdict, and a row without an id has no label. Texts of any length are read whole,
+        other columns are ignored, and no rows give no rows.
         """
         failed = F.expr(
             f"n_words < {self.min_words} OR "

@@ -62,7 +62,10 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations and digest what can be read back, to audit a template and its mask."""
+    """Format conversations and digest what can be read back, to audit a template and its mask.
+
+    A digest is of a whole conversation, so conversations are not cut into parts here.
+    """
     text = F.col("text")
     read_back = format_chats(turns, template).select(
         "conv_id",
