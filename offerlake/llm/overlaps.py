@@ -86,7 +86,10 @@ def sum_and_link(partials: pa.Table, above: int, below: int) -> pa.Table:
 
 
 def _sides(tile: pa.Table, members: pa.StructArray) -> tuple[np.ndarray, ...]:
-    """The members in the tile's left and in its right block, which may be the same block."""
+    """The members in the tile's left and in its right block, which may be the same block.
+
+    One side is empty if a set fitted the other block's range of sizes, but none of its sets.
+    """
     blocks = members.field("block").to_numpy()
     names = ("left_block", "right_block")
     return tuple(np.flatnonzero(blocks == tile[name][0].as_py()) for name in names)
@@ -99,7 +102,8 @@ def _lowest_connected(
     while not np.array_equal(lowest, before):
         before = lowest.copy()
         for own, others, links in ((left, right, linked), (right, left, linked.T)):
-            np.minimum.at(lowest, lowest[own], np.where(links, lowest[others], count).min(axis=1))
+            reached = np.where(links, lowest[others], count).min(axis=1, initial=count)
+            np.minimum.at(lowest, lowest[own], reached)
         lowest = lowest[lowest]
     return lowest
 

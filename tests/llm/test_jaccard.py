@@ -78,12 +78,12 @@ def test_no_rows_give_no_rows(build):
     assert JaccardJoin().components(documents(build, [])).isEmpty()
 
 
-@pytest.mark.parametrize("right_block", [0, 1])
-def test_a_tile_sums_its_fragments_to_the_true_overlaps(monkeypatch, right_block):
+@pytest.mark.parametrize(("right_block", "filled_blocks"), [(0, 1), (1, 2), (1, 1)])
+def test_a_tile_sums_its_fragments_to_the_true_overlaps(monkeypatch, right_block, filled_blocks):
     monkeypatch.setattr(overlaps, "_PRODUCT_COLUMNS", 3)
     rng = random.Random(3)
     sets = [set(rng.sample(range(24), rng.randrange(12, 22))) for _ in range(30)]
-    blocks = [number % 2 * right_block for number in range(len(sets))]
+    blocks = [number % filled_blocks for number in range(len(sets))]
 
     def fragment(number):
         return pa.table(
