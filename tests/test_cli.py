@@ -54,6 +54,14 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     assert rows(warehouse.dashboard.read(), "spec_name", "total_offers") == [("Backend", 1)]
 
 
+def test_the_history_keeps_an_edit_that_bronze_would_skip(spark, tmp_path):
+    for on, title in enumerate(["Junior", "Senior"]):
+        Delivery("nofluff", on, [nofluff_record("a", job_title=title)]).write_under(tmp_path)
+    output = str(tmp_path / "result")
+    assert cli.main(["history", str(tmp_path / "table"), str(tmp_path), "--output", output]) == 0
+    assert rows(spark.read.parquet(output), "version", "title") == [(1, "Junior"), (2, "Senior")]
+
+
 def test_a_query_can_be_written_out(spark, tmp_path):
     tables, output = sample_dir("sf0.001"), str(tmp_path / "result")
     assert cli.main(["query", "landing.load_summary", tables, "--output", output]) == 0
