@@ -22,6 +22,16 @@ def sql_over(data_dir, statement):
     return connection.sql(statement).to_arrow_table()
 
 
+def assert_has_columns(frame, expected):
+    """Fail unless the frame has the table's rows in the table's columns."""
+
+    def close_to(value):
+        return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
+    wanted = [tuple(map(close_to, row)) for row in in_order(zip(*expected.to_pydict().values()))]
+    assert wanted and rows(frame, *expected.column_names) == wanted
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -38,9 +48,7 @@ def sql_over(data_dir, statement):
 def test_query_matches_its_sql(spark, query):
     tables = sample_dir("sf0.001")
     expected = sql_over(tables, queries.expected_sql(query.__name__))
-    actual = rows(query(spark, tables), *expected.column_names)
-    expected_rows = in_order(tuple(row.values()) for row in expected.to_pylist())
-    assert actual and actual == [pytest.approx(row, rel=1e-12) for row in expected_rows]
+    assert_has_columns(query(spark, tables), expected)
 
 
 def test_quality_scores_predict_the_held_out_labels(spark):
