@@ -19,6 +19,9 @@ from offerlake.sources.scratch import materialize
 # Shrinks a token's effect as if it had also been seen on this many offers of ordinary pay.
 PRIOR_OFFERS = 10
 MAX_ITERATIONS = 30
+# An error in log pay counts squared up to this size, about 35%, and only in proportion beyond it.
+HUBER_DELTA = 0.3
+REWEIGHTINGS = 2
 
 
 def pay_examples(silver: Silver) -> DataFrame:
@@ -47,18 +50,28 @@ def fit_pay_model(train: DataFrame) -> PipelineModel | None:
 
     Pay is a product of factors for level, city, employer and so on, so its logarithm is a sum.
     The Huber loss keeps misread amounts, which are off by orders of magnitude, from pulling at it.
+    It is minimised by reweighted least squares, which converges in far fewer passes than the
+    built-in Huber solver does on sparse features.
     """
     count, typical = train.agg(F.count("*"), F.avg(F.log("actual_pay"))).first()
     if not count:
         return None
     regression = LinearRegression(
-        loss="huber", regParam=PRIOR_OFFERS / count, standardization=False, maxIter=MAX_ITERATIONS
+        regParam=PRIOR_OFFERS / count,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        weightCol="weight",
     )
-    to_pay = SQLTransformer(
-        statement=f"SELECT *, exp(prediction + double({typical})) AS estimated_pay FROM __THIS__"
-    )
-    labelled = train.withColumn("label", F.log("actual_pay") - typical)
-    return Pipeline(stages=[features.token_encoder(), regression, to_pay]).fit(labelled)
+    to_pay = SQLTransformer(statement="SELECT *, exp(prediction) AS estimated_pay FROM __THIS__")
+    pipeline = Pipeline(stages=[features.token_encoder(), regression, to_pay])
+
+    labelled = train.select("tokens", F.log("actual_pay").alias("label"))
+    weight = F.expr(f"{HUBER_DELTA} / greatest(abs(label - prediction), {HUBER_DELTA}) AS weight")
+    scored = labelled.withColumn("prediction", F.lit(typical))
+    for _ in range(REWEIGHTINGS):
+        model = pipeline.fit(scored.select("tokens", "label", weight))
+        scored = model.transform(labelled)
+    return model
 
 
 def estimate_pay(silver: Silver, model_path: str) -> DataFrame:
