@@ -123,10 +123,8 @@ class JaccardJoin:
         postings = whole.select(*about, F.explode("shingles").alias("shingle"))
         frequencies = postings.groupBy("shingle").count().where("count > 1")
         shared = look_up(postings, frequencies, ["shingle"], "count", F.col("set_id"))
-        entry = F.when(F.col("count").isNotNull(), F.struct("count", "shingle"))
-        ordered = shared.groupBy(*about).agg(
-            F.sort_array(F.collect_list(entry))["shingle"].alias("shared")
-        )
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+        ordered = shared.where("count IS NOT NULL").groupBy(*about).agg(by_rarity.alias("shared"))
 
         def segments(shingles: Column) -> Column:
             def fragment_of(shingle: Column) -> Column:
