@@ -204,6 +204,8 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
         "row", "n_words", F.pmod("row", F.lit(SALTS)).alias("salt"), F.inline("probes")
     )
     salted = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Spark would judge a broadcast by the stored table, which is far smaller than the salted one.
+    salted = salted.hint("merge")
     length, width = F.size("words"), F.col("width")
     start = (F.col("position") - F.col("offset")).cast("int")
     fits = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
