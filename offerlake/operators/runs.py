@@ -25,9 +25,16 @@ def step_ledger(events: DataFrame) -> DataFrame:
 
     One end closes all open starts, and an end with none open changes nothing. Events that were
     delivered twice count once.
+    """
+    return _closed_events(events).where("is_start").drop("is_start")
+
+
+def _closed_events(events: DataFrame) -> DataFrame:
+    """Every event in the ledger's columns, as if it opened a step, and whether it `is_start`.
 
     Events are sorted minute by minute, so that no task needs a whole run. Each minute is lent
-    the first end that comes after it, for the starts that it cannot close itself.
+    the first end that comes after it, for the starts that it cannot close itself. So an end may
+    come out more than once.
     """
     step = ["run_id", "step_name"]
     end = F.when(
@@ -56,8 +63,8 @@ def step_ledger(events: DataFrame) -> DataFrame:
     return (
         events.unionByName(lent_ends)
         .withColumn("closing", F.last(end, ignorenulls=True).over(from_here_on))
-        .where(F.col("event_type") == START)
         .selectExpr(
+            f"event_type = '{START}' AS is_start",
             "event_id AS step_id",
             *step,
             "event_time AS start_time",
@@ -108,44 +115,40 @@ def run_outcomes(events: DataFrame) -> DataFrame:
     A run is an ERROR if a critical step failed or all its sources did, and a PARTIAL_SUCCESS if
     only some sources did. A failure counts even if a retry succeeded.
     """
-    has_failed = F.col("status") == ERROR
+    is_step = F.col("is_start")
+    has_failed = is_step & (F.col("status") == ERROR)
     excerpt = F.substring("error_details", 1, EXCERPT_LENGTH).alias("excerpt")
     failure = F.when(has_failed, F.struct("start_time", "step_id", "step_name", excerpt))
     counts = (
-        step_ledger(events)
+        _closed_events(events)
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("total_steps"),
+            F.min("start_time").alias("start_time"),
+            F.max("start_time").alias("end_time"),
+            F.count_if(is_step).alias("total_steps"),
             F.count_if(has_failed).alias("failed_steps"),
-            F.count_if(F.col("status") == PENDING).alias("pending_steps"),
-            F.count_if(_is_source()).alias("sources"),
+            F.count_if(is_step & (F.col("status") == PENDING)).alias("pending_steps"),
+            F.count_if(is_step & _is_source()).alias("sources"),
             F.count_if(_is_source() & has_failed).alias("failed_sources"),
             F.min(failure).alias("first_failure"),
         )
     )
-    spans = events.groupBy("run_id").agg(
-        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time")
-    )
     status = (
         F.when(F.expr("failed_steps = 0"), SUCCESS)
         .when(F.expr("failed_steps = failed_sources AND failed_sources < sources"), PARTIAL_SUCCESS)
         .otherwise(ERROR)
     )
-    return (
-        spans.join(counts, "run_id", "left")
-        .fillna(0)
-        .select(
-            "run_id",
-            status.alias("status"),
-            "start_time",
-            "end_time",
-            seconds_between("start_time", "end_time").alias("duration_seconds"),
-            "total_steps",
-            "failed_steps",
-            "pending_steps",
-            F.col("first_failure.step_name").alias("first_failed_step"),
-            F.col("first_failure.excerpt").alias("error_excerpt"),
-        )
+    return counts.select(
+        "run_id",
+        status.alias("status"),
+        "start_time",
+        "end_time",
+        seconds_between("start_time", "end_time").alias("duration_seconds"),
+        "total_steps",
+        "failed_steps",
+        "pending_steps",
+        F.col("first_failure.step_name").alias("first_failed_step"),
+        F.col("first_failure.excerpt").alias("error_excerpt"),
     )
 
 

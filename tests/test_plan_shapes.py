@@ -10,6 +10,7 @@ from offerlake.days import Days
 from offerlake.operators import facts, findings, normalise
 from offerlake.operators.admission import repeat_history
 from offerlake.operators.audit import accepted_loads
+from offerlake.operators.runs import run_outcomes
 from offerlake.plans.silver import raw_rows_of
 from offerlake.queries import gold, landing, market, quality, runs, silver, streams
 from offerlake.sources.dataset import TABLE_SCHEMAS, Dataset
@@ -67,6 +68,11 @@ def test_a_days_unmatched_names_are_matched_without_the_history(spark, data):
     )
 
 
+def test_a_runs_span_comes_from_the_same_pass_as_its_steps(data):
+    text = plan(run_outcomes(data.table("run_events")))
+    assert text.count("FileScan") == 2 and "Join" not in text
+
+
 def test_top_employers_are_cut_down_before_the_shuffle(spark, data):
     assert re.search(r"WindowGroupLimit .* Partial", plan(market.top_employers(spark, data.path)))
 
