@@ -18,6 +18,9 @@ REPEAT_WINDOW_DAYS = 30
 
 ADMITTED, REPEAT, UNDATED, ERROR = "ADMITTED", "REPEAT", "UNDATED", "ERROR"
 
+# A record's place in a bitmap of ids: its range of 64 neighbours, and its bit among them.
+_ID_RANGE, _ID_BIT = "record_id >> 6", "shiftleft(1L, int(record_id & 63))"
+
 
 def stored_ids(raw: RawTables) -> DataFrame:
     """The portal, offer_id and date (`stored_on`) of every raw row."""
@@ -72,6 +75,26 @@ def judge_records(
     )
 
 
+def tally(verdicts: DataFrame) -> DataFrame:
+    """The number of `records` per file and verdict, with the admitted ones' ids as a bitmap.
+
+    A file's ids lie close together, so this is small enough to be sent to the records long after
+    a row per record would have to be joined by shuffling their bodies.
+    """
+    file = verdicts.drop("record_id", "offer_id").columns
+    id_range = F.when(F.col("verdict") == ADMITTED, F.expr(_ID_RANGE)).alias("id_range")
+    return verdicts.groupBy(*file, id_range).agg(
+        F.count("*").alias("records"), F.bit_or(F.expr(_ID_BIT)).alias("id_bits")
+    )
+
+
+def admitted_records(records: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The record_id, body, file_id and arrived_at of the records that a `tally` admits."""
+    bitmap = tallies.select("id_range", "id_bits", "file_id", "arrived_at")
+    is_admitted = F.expr(f"id_range = {_ID_RANGE} AND id_bits & {_ID_BIT} != 0")
+    return records.select("record_id", "body").join(bitmap, is_admitted).drop("id_range", "id_bits")
+
+
 def _admissions(candidates: DataFrame, history: DataFrame, window_days: int) -> DataFrame:
     """The pairs of file_name and offer_id that get stored.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import timestamp_literal
@@ -31,15 +31,18 @@ def with_file_ids(files: DataFrame) -> DataFrame:
     return files.withColumn("file_id", F.shiftrightunsigned(digest, 1))
 
 
-def audit_rows(verdicts: DataFrame) -> DataFrame:
-    """One audit row per file that has judged records, with their counts and the load's status."""
-    verdict = F.col("verdict")
+def audit_rows(tallies: DataFrame) -> DataFrame:
+    """One audit row per file in an `admission.tally`, with its counts and the load's status."""
+
+    def judged(*verdicts: str) -> Column:
+        return F.sum(F.when(F.col("verdict").isin(*verdicts), F.col("records")).otherwise(0))
+
     file = "file_id", "file_name", "portal", "file_date", "delivery_digest"
-    counts = verdicts.groupBy(*file, F.col("arrived_at").alias("loaded_at")).agg(
-        F.count("*").alias("records_total"),
-        F.count_if(verdict == admission.ADMITTED).alias("records_inserted"),
-        F.count_if(verdict.isin(admission.REPEAT, admission.UNDATED)).alias("records_skipped"),
-        F.count_if(verdict == admission.ERROR).alias("records_errors"),
+    counts = tallies.groupBy(*file, F.col("arrived_at").alias("loaded_at")).agg(
+        F.sum("records").alias("records_total"),
+        judged(admission.ADMITTED).alias("records_inserted"),
+        judged(admission.REPEAT, admission.UNDATED).alias("records_skipped"),
+        judged(admission.ERROR).alias("records_errors"),
     )
     status = (
         F.when(F.col("records_errors") > 0, ERROR)

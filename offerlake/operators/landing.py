@@ -99,10 +99,13 @@ def sightings(records: DataFrame) -> DataFrame:
 
 
 def with_raw_columns(records: DataFrame, portal: Portal) -> DataFrame:
-    """Replace `body` by the portal's raw columns. A key of the wrong type costs only itself."""
-    schema = ", ".join(f"{key} {kind}" for key, kind in portal.json_fields.items())
+    """Replace `body` by offer_id and the portal's raw columns. A mistyped key costs only itself."""
+    keys = {portal.id_key: "string", **portal.json_fields}
+    schema = ", ".join(f"{key} {kind}" for key, kind in keys.items())
     parsed = _with_parsed(records, F.from_json("body", schema, STRICT_JSON))
-    return parsed.selectExpr("* EXCEPT (parsed)", "parsed.*").withColumns(portal.raw_columns())
+    columns = {"offer_id": F.coalesce(portal.id_key, F.lit("")), **portal.raw_columns()}
+    flat = parsed.selectExpr("* EXCEPT (parsed)", "parsed.*")
+    return flat.withColumns(columns).drop(portal.id_key)
 
 
 def record_summaries(records: DataFrame) -> DataFrame:

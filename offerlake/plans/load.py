@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import distinct_dates, run_together
 from offerlake.operators.admission import (
-    ADMITTED,
     ERROR,
     REPEAT_WINDOW_DAYS,
+    admitted_records,
     judge_records,
     repeat_history,
+    tally,
 )
 from offerlake.operators.audit import SUPERSEDED, audit_rows, with_file_ids
 from offerlake.operators.landing import Landing, selected_files, with_raw_columns
@@ -22,7 +23,7 @@ from offerlake.operators.runs import LOAD_PREFIX
 from offerlake.portals import PORTALS
 from offerlake.sources.json_folder import JsonFolder
 from offerlake.sources.run_log import RunLog
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import materialize, materialize_outcome
 from offerlake.sources.warehouse import Warehouse
 
 
@@ -81,8 +82,11 @@ def load_files(
         raw = warehouse.raw({file.portal for file in waiting}, file_days.padded(REPEAT_WINDOW_DAYS))
         names = [file.file_name for file in waiting]
         records = landing.records.where(F.col("file_name").isin(names))
-        verdicts = materialize(judge_records(pending, records, repeat_history(raw, file_days)))
-        unreadable = _unreadable_files(verdicts)
+        history = repeat_history(raw, file_days)
+        tallies = materialize_outcome(
+            warehouse.spark, lambda: tally(judge_records(pending, records, history))
+        )
+        unreadable = _unreadable_files(tallies)
 
     def load_portal(portal: str) -> None:
         with log.step(f"{LOAD_PREFIX}{portal}") as step:
@@ -91,7 +95,7 @@ def load_files(
                 step.skip()
                 return
             try:
-                _store(warehouse, portal, verdicts, records, Days.of(arrival_days))
+                _store(warehouse, portal, tallies, records, Days.of(arrival_days))
             except Exception as error:
                 raise PortalLoadError(f"could not load the files of {portal}") from error
             if portal in unreadable:
@@ -140,23 +144,20 @@ def _own_loads(audit: DataFrame) -> DataFrame:
     return audit.where("delivery_digest IS NOT NULL")
 
 
-def _unreadable_files(verdicts: DataFrame) -> dict[str, list[str]]:
-    failed = verdicts.where(F.col("verdict") == ERROR)
+def _unreadable_files(tallies: DataFrame) -> dict[str, list[str]]:
+    failed = tallies.where(F.col("verdict") == ERROR)
     return dict(failed.groupBy("portal").agg(F.sort_array(F.collect_set("file_name"))).collect())
 
 
 def _store(
-    warehouse: Warehouse, portal: str, verdicts: DataFrame, records: DataFrame, arrival_days: Days
+    warehouse: Warehouse, portal: str, tallies: DataFrame, records: DataFrame, arrival_days: Days
 ) -> None:
-    verdicts = verdicts.where(F.col("portal") == portal)
-    admitted = verdicts.where(F.col("verdict") == ADMITTED).selectExpr(
-        "record_id", "file_id AS source_file_id", "offer_id", "arrived_at AS loaded_at"
-    )
-    bodies = records.where(F.col("file_name").startswith(f"{portal}_")).select("record_id", "body")
-    rows = with_raw_columns(bodies.join(admitted, "record_id"), PORTALS[portal])
+    tallies = tallies.where(F.col("portal") == portal)
+    admitted = admitted_records(records.where(F.col("file_name").startswith(f"{portal}_")), tallies)
+    lineage = {"record_id": "raw_id", "file_id": "source_file_id", "arrived_at": "loaded_at"}
     warehouse.bronze[portal].merge(
-        rows.withColumnRenamed("record_id", "raw_id"),
-        keys=verdicts.selectExpr("file_id AS source_file_id"),
+        with_raw_columns(admitted.withColumnsRenamed(lineage), PORTALS[portal]),
+        keys=tallies.selectExpr("file_id AS source_file_id"),
         days=arrival_days,
     )
-    warehouse.audit.append(audit_rows(verdicts))
+    warehouse.audit.append(audit_rows(tallies))

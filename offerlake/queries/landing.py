@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake.days import Days
 from offerlake.frames import distinct_dates
 from offerlake.operators import audit, completeness, landing
-from offerlake.operators.admission import judge_records, repeat_history
+from offerlake.operators.admission import judge_records, repeat_history, tally
 from offerlake.plans.load import load_files, loaded_records
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def repeat_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of the waiting files: records held, stored, skipped and failed."""
     log = Warehouse.temporary(spark).audit
-    log.append(audit.audit_rows(_judge_backlog(Dataset(spark, data_dir))))
+    log.append(audit.audit_rows(tally(_judge_backlog(Dataset(spark, data_dir)))))
     counts = (f"records_{name}" for name in ("total", "inserted", "skipped", "errors"))
     return log.read().select("file_name", "portal", "file_date", *counts, "status")
 

@@ -1,6 +1,6 @@
 import random
 
-from offerlake.operators.admission import judge_records, stored_ids
+from offerlake.operators.admission import admitted_records, judge_records, stored_ids, tally
 from offerlake.operators.landing import file_manifest, key_drift, selected_files
 from tests.builders import Delivery, day, evening
 from tests.support import rows
@@ -76,6 +76,18 @@ def test_a_backlog_is_judged_like_loading_its_files_one_by_one(build):
     assert verdicts(build, *deliveries, history=raw) == expected
 
 
+def test_a_tally_gives_back_exactly_the_admitted_records(build):
+    rng = random.Random(2)
+    ids = [-(2**63), *range(-200, 200), 2**63 - 1]
+    judged = [(rng.randrange(2), evening(0), n, rng.choice(["ADMITTED", "REPEAT"])) for n in ids]
+    schema = "file_id long, arrived_at timestamp_ntz, record_id long, verdict string"
+    tallies = tally(build.frame(schema, judged))
+    records = build.frame("record_id long, body string", [(n, "{}") for n in ids])
+    expected = [(n, file_id) for file_id, _, n, verdict in judged if verdict == "ADMITTED"]
+    assert rows(admitted_records(records, tallies), "record_id", "file_id") == expected
+    assert tallies.count() < len(ids) / 16
+
+
 def test_the_last_name_of_a_day_is_selected_even_if_empty(build):
     landing = build.landing(
         Delivery("pracuj", 0, [{"ID": 1}], time="080000"),

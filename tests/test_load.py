@@ -62,6 +62,14 @@ def test_rows_without_their_audit_row_are_invisible_and_replaced_on_restart(buil
     assert warehouse.bronze["nofluff"].read().count() == len(STORED)
 
 
+def test_a_stored_id_is_the_text_that_was_judged(build, warehouse):
+    bodies = [{"benefits": "no list", "ID": 7}, {"ID": "8"}, {"ID": None}, {"id": 9}]
+    for on in (0, 1):
+        load_files(warehouse, build.landing(Delivery("pracuj", on, bodies)))
+    found = rows(loaded_records(warehouse, "pracuj"), "file_date", "offer_id")
+    assert found == [(day(0), offer_id) for offer_id in ("", "", "7", "8")]
+
+
 def test_a_body_that_closes_the_array_itself_fails_its_file(build, warehouse):
     # Corrupted on purpose.
     load_files(warehouse, build.landing(Delivery("nofluff", 0, ['{"id":"a"},{"id":"b"}]'])))
