@@ -1,0 +1,94 @@
+"""A lower bound on overlaps, which spares the Jaccard join most pairs of a large group.
+
+A *crowd* is the sets of one anchor, if they fill more than a block, and its *core* is the shingles
+that most of them hold. Any two sets share at least
+
+    held(x) + held(y) - core_size
+
+shingles. Put into the test for a link, this falls apart into one *margin* per set: two sets are
+sure to link if their margins add up to 0 or more. So the links among the copies of a page that
+differ in a date or a name are known after one pass over them, however many they are. The bound
+holds for any core, so a poor one costs time and never a link.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlake.frames import empty_frame
+from offerlake.llm.overlaps import LINK_SCHEMA
+from offerlake.operators.skew import look_up
+from offerlake.sources.scratch import materialize
+
+# A core is copied to one task for each block of its crowd, up to this many.
+_MOST_SALTS = 4096
+
+
+def settled_sets(
+    segmented: DataFrame, anchors: DataFrame, similarity: Fraction, count_links: bool
+) -> DataFrame:
+    """The `set_id`, `n_links` and `root` of the sets that need not meet others of the same root.
+
+    With `count_links`, all sets of a root link with each other, and `n_links` is the number of
+    documents that the others stand for. Without, it is enough that a set links with the root, and
+    `n_links` is a lower bound. `anchors` has the number of `sets` and `blocks` of each `anchor`.
+    """
+    crowds = materialize(anchors.where("blocks > 1"))
+    if crowds.isEmpty():
+        return empty_frame(segmented.sparkSession, LINK_SCHEMA)
+    sets = segmented.selectExpr(
+        "set_id", "n_shingles", "copies", "anchor", "flatten(segments) AS shingles"
+    )
+    margins = materialize(_margins(sets, anchors, materialize(_cores(sets, crowds)), similarity))
+    is_close = F.col("margin") >= 0
+    totals = margins.groupBy("crowd").agg(
+        F.count("*").alias("sets"),
+        F.max(F.struct("margin", "set_id")).alias("closest"),
+        F.sum(F.when(is_close, F.col("copies"))).alias("close_copies"),
+    )
+    n_links = F.when(is_close, F.col("close_copies") - F.col("copies")).otherwise(1)
+    return (
+        look_up(margins, totals, ["crowd"], "sets", F.col("set_id"))
+        .where(is_close if count_links else F.expr("margin + closest.margin >= 0"))
+        .select("set_id", n_links.alias("n_links"), F.col("closest.set_id").alias("root"))
+    )
+
+
+def _cores(sets: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each `shingle` in the core of each `crowd`. A core is under twice the size of a mean set."""
+    crowd = F.struct("sets", "blocks", "anchor").alias("crowd")
+    return (
+        look_up(sets, crowds, ["anchor"], "sets", F.col("set_id"))
+        .where("sets IS NOT NULL")
+        .select(crowd, F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .count()
+        .where("2 * count > crowd.sets")
+        .drop("count")
+    )
+
+
+def _margins(
+    sets: DataFrame, anchors: DataFrame, cores: DataFrame, similarity: Fraction
+) -> DataFrame:
+    """Each set's `margin` against the largest `crowd` whose core has the set's anchor.
+
+    That also brings in the near copies that lost their crowd's own anchor to an edit.
+    """
+    largest = cores.groupBy(F.col("shingle").alias("anchor")).agg(F.max("crowd").alias("crowd"))
+    homes = anchors.select("anchor", "sets").join(largest.hint("merge"), "anchor")
+    salts = F.least("crowd.blocks", F.lit(_MOST_SALTS))
+    members = look_up(sets, homes, ["anchor"], "sets", F.col("set_id")).where("crowd IS NOT NULL")
+    members = members.withColumn("salt", F.pmod(F.xxhash64("set_id"), salts))
+    copied = cores.groupBy("crowd").agg(F.collect_list("shingle").alias("core"))
+    copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    above, below = similarity.as_integer_ratio()
+    held = F.size(F.array_intersect("shingles", "core")).cast("long")
+    margin = (2 * held - F.size("core")) * (above + below) - 2 * above * F.col("n_shingles")
+    return members.join(copied.hint("merge"), ["crowd", "salt"]).select(
+        "set_id", "copies", F.col("crowd.anchor").alias("crowd"), margin.alias("margin")
+    )

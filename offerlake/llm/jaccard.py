@@ -5,15 +5,16 @@ analytics" (ICDE 2017). The global order of shingles, here by hash, is cut into
 cuts every set into segments. Overlaps are counted for each fragment apart and summed per pair.
 
 Pairs never become rows. Sets are gathered in *blocks* of bounded size, and the unit of work is a
-*tile*: two blocks between which a link is possible. Three exact filters decide what gets there:
+*tile*: two blocks between which a link is possible. Four exact filters decide what gets there:
 
 1. Equal sets are one set with a number of copies.
 2. A set with too many shingles that no other has can have no partner. For most documents the
    leading part of the order shows that, and the rest of their shingles is never shuffled.
 3. Linked sets share one of their rarest shingles and are of similar size.
+4. Among many near copies, a lower bound on the overlap settles most pairs; see `crowds`.
 
-A shingle is known by a 64-bit hash. Counting the links among m different but similar texts takes
-arithmetic that is quadratic in m, spread evenly over tiles.
+A shingle is known by a 64-bit hash. Counting the links among m similar texts that the bound leaves
+open takes arithmetic that is quadratic in m, spread evenly over tiles.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm import overlaps
+from offerlake.llm.crowds import settled_sets
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
 from offerlake.llm.expressions import let
 from offerlake.llm.words import BLANK_SEPARATED, Words, offsets, text_chunks
@@ -68,13 +70,14 @@ class JaccardJoin:
         if that has no other. Texts of any length are read whole, other columns are ignored, and no
         rows give no rows.
         """
-        return self._labelled(docs).select(
+        return self._labelled(docs, count_links=True).select(
             "document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One unchanged row of each component: the one that names it."""
-        firsts = self._labelled(docs).where("document = first").select("document")
+        labelled = self._labelled(docs, count_links=False)
+        firsts = labelled.where("document = first").select("document")
         kept = packed(docs, document=document_key()).join(firsts.hint("merge"), "document", "semi")
         return unpacked(kept.dropDuplicates(["document"]))
 
@@ -82,20 +85,26 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _labelled(self, docs: DataFrame) -> DataFrame:
-        """Per input row its `document` key, `n_shingles`, `n_links` and its component's `first`."""
+    def _labelled(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Per input row its `document` key, `n_shingles`, `n_links` and its component's `first`.
+
+        Without `count_links` the components are the same, but `n_links` may be too low.
+        """
         texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
         with _shuffles_released(docs.sparkSession):
-            return materialize_outcome(docs.sparkSession, lambda: self._join(texts))
+            return materialize_outcome(docs.sparkSession, lambda: self._join(texts, count_links))
 
-    def _join(self, texts: DataFrame) -> DataFrame:
+    def _join(self, texts: DataFrame, count_links: bool) -> DataFrame:
         # Twice the share that a set may lack: enough to rule out any that is half its own.
         leading = _shingle_set("text", self.shingle_words, min(2 * (1 - self._ratio), 1))
         rows = texts.select("document", leading.alias("set")).select("document", "set.*")
         rows = materialize(rows.withColumn("set_id", F.monotonically_increasing_id()))
         sets = materialize(_distinct_sets(rows))
-        blocked = self._blocked(materialize(self._segmented(texts, sets)))
-        labels = _component_labels(sets, materialize(self._links(blocked)))
+        segmented = materialize(self._segmented(texts, sets))
+        anchors = self._anchors(segmented)
+        settled = materialize(settled_sets(segmented, anchors, self._ratio, count_links))
+        links = self._tile_links(self._blocked(segmented, settled)).unionByName(settled)
+        labels = _component_labels(sets, links)
         return look_up(rows, labels, ["digest"], "copies", F.col("document")).select(
             "document",
             "n_shingles",
@@ -142,33 +151,58 @@ class JaccardJoin:
             let(F.col("shared"), segments).alias("segments"),
         )
 
-    def _blocked(self, segmented: DataFrame) -> DataFrame:
-        """Give the sets of an anchor one `block`, or as many as keep each within its bounds."""
+    def _anchors(self, segmented: DataFrame) -> DataFrame:
+        """Per `anchor`, its number of `sets` and of the `blocks` that they fill."""
         by_sets = F.count("*") / self.block_sets
         by_shingles = F.sum("n_shingles") / self.block_shingles
-        sizes = segmented.groupBy("anchor").agg(F.greatest(by_sets, by_shingles).alias("blocks"))
-        sized = look_up(segmented, sizes.where("blocks > 1"), ["anchor"], "blocks", F.col("set_id"))
-        salt = F.pmod(F.xxhash64("set_id"), F.ceil(F.coalesce("blocks", F.lit(1))))
-        return sized.withColumn("block", F.xxhash64("anchor", salt))
-
-    def _links(self, blocked: DataFrame) -> DataFrame:
-        """Per linked set, its `n_links` and `roots`: the lowest set it reaches in each tile."""
-        probes = blocked.select("set_id", "n_shingles", "block", F.explode("prefix").alias("rare"))
-        index = probes.groupBy("rare", F.col("block").alias("other")).agg(
+        blocks = F.ceil(F.greatest(by_sets, by_shingles)).alias("blocks")
+        return segmented.groupBy("anchor").agg(F.count("*").alias("sets"), blocks)
+
+    def _blocked(self, segmented: DataFrame, settled: DataFrame) -> DataFrame:
+        """Deal the sets of an anchor, or the settled ones of a root, to a `block` each.
+
+        A `party` is what other sets look for: one block, or all the `settled_blocks` of a root.
+        """
+        is_settled = F.col("root").isNotNull()
+        sets = segmented.join(settled.select("set_id", "root"), "set_id", "left")
+        sets = sets.withColumn("anchor", F.xxhash64(F.coalesce("root", "anchor"), is_settled))
+        crowded = self._anchors(sets).where("blocks > 1")
+        blocks = F.coalesce("blocks", F.lit(1))
+        block = F.col("anchor").bitwiseXOR(F.pmod(F.xxhash64("set_id"), blocks))
+        return look_up(sets, crowded, ["anchor"], "sets", F.col("set_id")).withColumns(
+            {
+                "block": block,
+                "party": F.when(is_settled, F.col("anchor")).otherwise(block),
+                "settled_blocks": F.when(is_settled, blocks),
+            }
+        )
+
+    def _meetings(self, blocked: DataFrame) -> DataFrame:
+        """Each `set_id` with each `other` block, or its own, where it may have an open link."""
+        probes = blocked.withColumn("rare", F.explode("prefix"))
+        index = probes.groupBy("rare", F.col("party").alias("other"), "settled_blocks").agg(
             F.count("*").alias("holders"),
             F.min("n_shingles").alias("smallest"),
             F.max("n_shingles").alias("largest"),
         )
         above, below = self._ratio.as_integer_ratio()
-        meetings = (
-            probes.join(index, "rare")
-            .where("other != block OR holders > 1")
+        salt = F.explode(F.sequence(F.lit(0), F.coalesce("settled_blocks", F.lit(1)) - 1))
+        return (
+            probes.drop("settled_blocks")
+            .join(index, "rare")
+            .where("other != party OR (holders > 1 AND settled_blocks IS NULL)")
             .where(f"largest * {below} >= n_shingles * {above}")
             .where(f"n_shingles * {below} >= smallest * {above}")
-            .select("set_id", "other")
+            .select("set_id", "other", "settled_blocks")
             .distinct()
+            .withColumn("salt", salt)
+            .selectExpr("set_id", "other ^ salt AS other")
         )
-        segments = blocked.join(meetings, "set_id").select(
+
+    def _tile_links(self, blocked: DataFrame) -> DataFrame:
+        """Per tile and linked `set_id`, its `n_links` and `root`: the lowest set it reaches."""
+        above, below = self._ratio.as_integer_ratio()
+        segments = blocked.join(self._meetings(blocked), "set_id").select(
             F.least("block", "other").alias("left_block"),
             F.greatest("block", "other").alias("right_block"),
             *overlaps.MEMBER_COLUMNS,
@@ -178,12 +212,9 @@ class JaccardJoin:
         partial = segments.groupBy(*tile, "fragment").applyInArrow(
             overlaps.count_in_fragment, overlaps.PARTIAL_SCHEMA
         )
-        summed = partial.groupBy(*tile).applyInArrow(
+        return partial.groupBy(*tile).applyInArrow(
             lambda table: overlaps.sum_and_link(table, above, below), overlaps.LINK_SCHEMA
         )
-        return summed.groupBy("set_id").agg(
-            F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")
-        )
 
 
 def _shingle_set(text: str, width: int, share: Fraction | int) -> Column:
@@ -234,16 +265,19 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 def _component_labels(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Per set `digest`: its `copies`, each copy's `n_links`, and its component's `first`."""
+    per_set = F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")
+    links = materialize(links.groupBy("set_id").agg(*per_set))
     edges = links.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
     joined = connected_components(edges).withColumnRenamed("node", "root")
-    rooted = sets.join(links, "set_id", "left").select(
+    linked = sets.join(links, "set_id", "left").where("copies > 1 OR roots IS NOT NULL")
+    rooted = linked.select(
         "digest",
         "document",
         "copies",
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce(F.array_min("roots"), "set_id").alias("root"),
     )
-    rooted = materialize(rooted.where("n_links > 0"))
+    rooted = materialize(rooted)
     roots = rooted.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("sets"))
     roots = roots.join(joined, "root", "left").withColumn(
         "component", F.coalesce("component", "root")

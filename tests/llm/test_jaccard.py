@@ -64,6 +64,30 @@ def test_components_and_links_agree_with_comparing_every_pair(build, join):
     assert rows(join.components(documents(build, texts))) == expected
 
 
+@pytest.mark.parametrize("width", [1, 5])
+def test_leaving_links_uncounted_keeps_the_same_documents(build, width):
+    texts = list(enumerate(text for _, text in corpus(random.Random(width))))
+    firsts = {(first,) for _, _, first, _ in brute_force(texts, width, 0.8)}
+    kept = JaccardJoin(width, 0.8, block_sets=8).deduplicate(documents(build, texts))
+    assert rows(kept, "doc_id") == in_order(firsts)
+
+
+def test_many_close_copies_are_linked_without_any_tile(build, monkeypatch):
+    meetings, found = JaccardJoin._meetings, []
+
+    def counted(join, blocked):
+        found.append(meetings(join, blocked).count())
+        return meetings(join, blocked)
+
+    monkeypatch.setattr(JaccardJoin, "_meetings", counted)
+    # Every word is replaced in some copies, so each shingle is missing from a few.
+    page = [f"w{place}" for place in range(200)]
+    texts = [(n, " ".join([*page[: n % 200], f"x{n}", *page[n % 200 + 1 :]])) for n in range(3000)]
+    linked = JaccardJoin(3, 0.9, block_sets=16).components(documents(build, texts))
+    assert rows(linked) == [(n, 198, 0, 2999) for n in range(3000)]
+    assert found == [0]
+
+
 def test_the_first_of_each_group_stays_even_at_exactly_the_threshold(build):
     long = [f"w{number}" for number in range(100_000)]
     kept = [(1, " ".join(long)), (3, " ".join(long[20_001:])), (4, "a b c d e")]
