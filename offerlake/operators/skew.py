@@ -1,4 +1,4 @@
-"""Looking values up by a key that may stand on a large share of the rows."""
+"""Joining on a key that may stand on a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from offerlake.sources.scratch import materialize
 
 HOT_KEYS = 10_000
+# A key with no more rows than this is left to one task.
+ROWS_PER_SALT = 100_000
 
 
 def look_up(
@@ -22,19 +24,57 @@ def look_up(
 ) -> DataFrame:
     """Left-join `rows` to a narrow `table` of one row per key, with no task left holding a key.
 
-    The table's `weight` column says how many rows have each key. The `hot_keys` heaviest entries
-    are broadcast, which bounds the broadcast whatever the data. If those are all, no row moves.
-    Otherwise the rows that have their values already are salted with `spread`, so the heaviest
-    key that is shuffled stands on less than one in `hot_keys` of the rows.
+    The table's `weight` column says how many rows have each key. A table of up to `hot_keys`
+    entries is broadcast, and no row moves. Of a larger one, the entries with more than one in
+    `hot_keys` of the weight are broadcast, and there cannot be as many of those. Their rows have
+    their values already and are salted with `spread` when the others are joined by a shuffle.
     """
     entry = F.struct(*(name for name in table.columns if name not in keys))
     # The salt is stored, as the optimiser would take a constant out of the join's keys.
     table = materialize(table.withColumn("_salt", F.lit(0).cast("long")))
-    heaviest = table.orderBy(F.desc(weight), *keys).limit(hot_keys)
-    found = rows.join(F.broadcast(heaviest.select(*keys, entry.alias("_hot"))), list(keys), "left")
-    if table.count() > hot_keys:
+    entries, total = _size(table, weight)
+    hot = table if entries <= hot_keys else table.where(F.col(weight) > total // hot_keys)
+    found = rows.join(F.broadcast(hot.select(*keys, entry.alias("_hot"))), list(keys), "left")
+    if entries > hot_keys:
         salt = F.when(F.col("_hot").isNotNull(), F.xxhash64(spread)).otherwise(0)
         others = table.select(*keys, "_salt", entry.alias("_other")).hint("merge")
         found = found.withColumn("_salt", salt).join(others, [*keys, "_salt"], "left")
         found = found.withColumn("_hot", F.coalesce("_hot", "_other"))
     return found.select(*rows.columns, "_hot.*")
+
+
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    counts: DataFrame,
+    spread: Column,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """Inner- or left-join `rows` to a `table` that may have several rows per key.
+
+    `counts` has the keys to join on and the `count` of `rows` for each. A key gets a salt for
+    every `rows_per_salt` of its rows, or for every one in `hot_keys` of all such keys' rows if that
+    is more, so fewer than `hot_keys` keys are broadcast. `spread` deals a key's rows to its salts,
+    and the table's rows are copied to all of them. Wrong counts cost time and never a row.
+    """
+    keys = counts.drop("count").columns
+    heavy = materialize(counts.where(F.col("count") > rows_per_salt))
+    share = max(_size(heavy, "count")[1] // hot_keys, rows_per_salt)
+    hot = heavy.select(*keys, F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), salts))
+    # Spark would judge a broadcast by the table before it is copied.
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _size(table: DataFrame, weight: str) -> tuple[int, int]:
+    """The number of a table's entries, and their total weight."""
+    entries, total = table.agg(F.count("*"), F.sum(weight)).first()
+    return entries, total or 0

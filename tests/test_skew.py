@@ -1,20 +1,57 @@
 import pytest
 from pyspark.sql import functions as F
 
-from offerlake.operators.skew import look_up
+from offerlake.operators.skew import join_salted, look_up
 from tests.support import rows
 
 
-@pytest.mark.parametrize("hot_keys", [2, 1000])
-def test_a_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, hot_keys):
+@pytest.fixture(scope="module")
+def facts(spark):
+    """4,000 rows, half of them with one key, in a session that does nothing about skew itself."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id != 1 THEN id % 200 END AS key"
-    facts = session.range(4000, numPartitions=8).selectExpr("id", key)
+    return session.range(4000, numPartitions=8).selectExpr("id", key)
+
+
+def largest_task(frame):
+    per_task = frame.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+    return max(n for (n,) in rows(per_task, "n"))
+
+
+@pytest.mark.parametrize("hot_keys", [2, 1000])
+def test_a_lookup_equals_a_left_join_and_spreads_the_hot_key(facts, hot_keys):
     table = facts.where("key < 150").groupBy("key").count()
 
     found = look_up(facts, table, ["key"], "count", F.col("id"), hot_keys)
     assert rows(found) == rows(facts.join(table, "key", "left"), *found.columns)
-    per_task = found.where("count > 0").groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
-    assert max(n for (n,) in rows(per_task, "n")) < 800
+    assert largest_task(found.where("count > 0")) < 800
+
+
+def test_a_lookup_needs_no_hot_key_and_ranks_no_entries(facts):
+    even = facts.where("key != 7")
+    table = even.groupBy("key").count()
+
+    found = look_up(even, table, ["key"], "count", F.col("id"), hot_keys=5)
+    assert rows(found) == rows(even.join(table, "key"), *found.columns)
+    assert "TakeOrdered" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("sizing", [{"rows_per_salt": 25}, {"rows_per_salt": 1, "hot_keys": 150}])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(facts, how, sizing):
+    table = facts.sparkSession.range(300).selectExpr("id % 150 AS key", "id AS entry")
+
+    joined = join_salted(facts, table, facts.groupBy("key").count(), F.col("id"), how, **sizing)
+    assert rows(joined) == rows(facts.join(table, "key", how), *joined.columns)
+    assert largest_task(joined) < 1600
+
+
+@pytest.mark.parametrize("count", ["0", "NULL", "key * 10"])
+def test_wrong_counts_lose_no_row_of_a_salted_join(facts, count):
+    table = facts.select("key").distinct()
+    counts = table.selectExpr("key", f"bigint({count}) AS count").where("key > 5")
+
+    joined = join_salted(facts, table, counts, F.col("id"), rows_per_salt=25)
+    assert rows(joined, "id") == rows(facts.dropna(), "id")
