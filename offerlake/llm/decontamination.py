@@ -26,12 +26,11 @@ from offerlake.functions.lists import let
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
 from offerlake.llm.expressions import merge_overlaps
 from offerlake.llm.words import ALPHANUMERIC, Words, offsets, text_chunks
+from offerlake.operators.skew import join_salted
 from offerlake.sources.scratch import materialize
 
 # The sieve has 2 ** 20 cells of 64 bits: 8 MB, however many shingles are put in.
 SIEVE_CELL_BITS = 20
-# A passage may be quoted by a large part of the corpus, so its matches are dealt to several tasks.
-SALTS = 16
 
 _PROBES = "array<struct<shingle:long, position:long, words_before:long, context:binary>>"
 
@@ -199,13 +198,13 @@ def _probes(texts: DataFrame, sieve: _Sieve, window_words: int, shingle_words: i
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Join probes to prefixes, keep the windows that fit their document, and compare the words."""
-    probes = scanned.select(
-        "row", "n_words", F.pmod("row", F.lit(SALTS)).alias("salt"), F.inline("probes")
-    )
-    salted = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # Spark would judge a broadcast by the stored table, which is far smaller than the salted one.
-    salted = salted.hint("merge")
+    """Join probes to prefixes, keep the windows that fit their document, and compare the words.
+
+    A passage may be quoted by a large part of the corpus. The more probes its shingle has, the
+    more tasks they are dealt to.
+    """
+    probes = scanned.select("row", "n_words", F.inline("probes"))
+    counts = scanned.select(F.explode("probes.shingle").alias("shingle")).groupBy("shingle").count()
     length, width = F.size("words"), F.col("width")
     start = (F.col("position") - F.col("offset")).cast("int")
     fits = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
@@ -220,7 +219,7 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
     skipped = (F.col("words_before") - F.col("offset")).cast("int")
     overlap = F.when(skipped >= 0, let(F.slice(context, skipped + 1, length), shingles_in_place))
     return (
-        probes.join(salted, ["shingle", "salt"])
+        join_salted(probes, prefixes, counts, F.struct("row", "position"))
         .where(fits & (overlap >= F.col("needed")))
         .select("row", start.alias("start"), (start + length).alias("end"), "item_ids")
     )
