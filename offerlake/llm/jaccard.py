@@ -30,13 +30,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.lists import let
 from offerlake.llm import overlaps
 from offerlake.llm.crowds import settled_sets
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
-from offerlake.llm.expressions import let
 from offerlake.llm.words import BLANK_SEPARATED, Words, offsets, text_chunks
 from offerlake.operators.components import connected_components
-from offerlake.operators.skew import look_up
+from offerlake.operators.skew import join_salted, look_up
 from offerlake.sources.scratch import materialize, materialize_outcome
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -103,7 +103,8 @@ class JaccardJoin:
         segmented = materialize(self._segmented(texts, sets))
         anchors = self._anchors(segmented)
         settled = materialize(settled_sets(segmented, anchors, self._ratio, count_links))
-        links = self._tile_links(self._blocked(segmented, settled)).unionByName(settled)
+        blocked = self._blocked(segmented, settled)
+        links = self._tile_links(blocked, self._meetings(segmented, blocked)).unionByName(settled)
         labels = _component_labels(sets, links)
         return look_up(rows, labels, ["digest"], "copies", F.col("document")).select(
             "document",
@@ -177,7 +178,7 @@ class JaccardJoin:
             }
         )
 
-    def _meetings(self, blocked: DataFrame) -> DataFrame:
+    def _meetings(self, segmented: DataFrame, blocked: DataFrame) -> DataFrame:
         """Each `set_id` with each `other` block, or its own, where it may have an open link."""
         probes = blocked.withColumn("rare", F.explode("prefix"))
         index = probes.groupBy("rare", F.col("party").alias("other"), "settled_blocks").agg(
@@ -187,9 +188,10 @@ class JaccardJoin:
         )
         above, below = self._ratio.as_integer_ratio()
         salt = F.explode(F.sequence(F.lit(0), F.coalesce("settled_blocks", F.lit(1)) - 1))
+        # Even the rarest shingles of a near copy may be in the prefixes of its whole group.
+        counts = segmented.select(F.explode("prefix").alias("rare")).groupBy("rare").count()
         return (
-            probes.drop("settled_blocks")
-            .join(index, "rare")
+            join_salted(probes.drop("settled_blocks"), index, counts, F.col("set_id"))
             .where("other != party OR (holders > 1 AND settled_blocks IS NULL)")
             .where(f"largest * {below} >= n_shingles * {above}")
             .where(f"n_shingles * {below} >= smallest * {above}")
@@ -199,10 +201,10 @@ class JaccardJoin:
             .selectExpr("set_id", "other ^ salt AS other")
         )
 
-    def _tile_links(self, blocked: DataFrame) -> DataFrame:
+    def _tile_links(self, blocked: DataFrame, meetings: DataFrame) -> DataFrame:
         """Per tile and linked `set_id`, its `n_links` and `root`: the lowest set it reaches."""
         above, below = self._ratio.as_integer_ratio()
-        segments = blocked.join(self._meetings(blocked), "set_id").select(
+        segments = blocked.join(meetings, "set_id").select(
             F.least("block", "other").alias("left_block"),
             F.greatest("block", "other").alias("right_block"),
             *overlaps.MEMBER_COLUMNS,
