@@ -90,14 +90,15 @@ def find_secrets(
     found = scanned.select(
         "row", "repository", "owner", F.posexplode("candidates").alias("number", "candidate")
     ).select("*", "candidate.*")
+    n_places, n_repositories = (F.sum(name).alias(name) for name in ("n_places", "n_repositories"))
     # Each step is keyed more finely than the secret alone, until one row per owner is left.
     holders = (
-        found.select("digest", "owner", "repository")
-        .distinct()
+        found.groupBy("digest", "owner", "repository")
+        .agg(F.count("*").alias("n_places"))
         .groupBy("digest", "owner")
-        .count()
+        .agg(n_places, F.count("*").alias("n_repositories"))
         .groupBy("digest")
-        .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+        .agg(n_places, n_repositories, F.count("*").alias("n_owners"))
     )
     verdict = (
         F.when(F.col("n_owners") >= example_owners, "example")
@@ -108,7 +109,7 @@ def find_secrets(
     )
     secret = F.struct("kind", "start", "end", "n_repositories", "n_owners", verdict)
     numbered = F.collect_list(F.struct("number", secret.alias("secret")))
-    judged = look_up(found.drop("candidate"), holders, ["digest"], "n_repositories", F.col("row"))
+    judged = look_up(found.drop("candidate"), holders, ["digest"], "n_places", F.col("row"))
     judged = judged.groupBy("row").agg(F.sort_array(numbered)["secret"].alias("secrets"))
     return scanned.join(judged, "row", "left").select(
         "doc_id", F.coalesce("secrets", F.array()).alias("secrets")
