@@ -6,10 +6,14 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from functools import partial
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.operators.skew import join_salted, look_up
 from tests.builders import Build
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -67,5 +71,14 @@ def words_of(text: str | None, pattern: str, lower: bool = True) -> list[str]:
     return re.findall(pattern, (text or "").translate(_LOWER) if lower else text or "")
 
 
+def salt_small_tables(monkeypatch: pytest.MonkeyPatch, *modules: ModuleType) -> None:
+    """Have the modules join a few rows the way they join very many: by salted shuffles."""
+    joins = partial(look_up, hot_keys=5), partial(join_salted, rows_per_salt=2)
+    for module in modules:
+        for join in joins:
+            if hasattr(module, join.func.__name__):
+                monkeypatch.setattr(module, join.func.__name__, join)
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

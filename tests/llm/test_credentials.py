@@ -3,9 +3,10 @@
 import random
 import re
 
+from offerlake.llm import credentials
 from offerlake.llm.credentials import find_secrets
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
-from tests.support import in_order
+from tests.llm.corpora import ODD_ROWS, documents, salt_small_tables, with_clashing_columns
+from tests.support import in_order, rows
 
 FILES = "doc_id long, owner string, repository string, text string"
 PLAIN_RULES = {
@@ -62,5 +63,14 @@ def test_ownership_tells_examples_from_live_credentials(build):
     }
 
 
+def test_a_secret_all_over_one_repository_has_one_holder(build, monkeypatch):
+    salt_small_tables(monkeypatch, credentials)
+    files = [(n, "ann", "a", f"token=Hy6Tn4Wq8Js1Pz{n if n % 3 else ''}") for n in range(300)]
+    found = find_secrets(build.frame(FILES, files)).selectExpr("doc_id", "inline(secrets)")
+    assert rows(found, "doc_id", "n_repositories", "verdict") == [
+        (n, 1, "live") for n in range(300)
+    ]
+
+
 def test_no_rows_give_no_rows(build):
     assert find_secrets(build.frame(FILES, [])).isEmpty()

@@ -6,7 +6,14 @@ import pytest
 from offerlake.llm import decontamination
 from offerlake.llm.decontamination import decontaminate, find_benchmark_passages
 from offerlake.llm.words import ALPHANUMERIC
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    prose,
+    salt_small_tables,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import in_order, rows
 
 BENCHMARK = "item_id long, text string"
@@ -66,6 +73,15 @@ def test_a_quotation_at_the_end_of_a_long_text_costs_only_that_row(build):
     assert rows(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_a_passage_that_a_third_of_the_corpus_quotes_is_found_everywhere(build, monkeypatch):
+    salt_small_tables(monkeypatch, decontamination)
+    rng = random.Random(3)
+    item = prose(rng, 15)
+    texts = [(n, f"{prose(rng, n % 7)} {'' if n % 3 else item}") for n in range(300)]
+    found = find_benchmark_passages(documents(build, texts), build.frame(BENCHMARK, [(1, item)]))
+    assert rows(found, "doc_id", "n_hit") == [(n, 0 if n % 3 else 15) for n in range(300)]
+
+
 def test_empty_tables(build):
     no_items, one_item = (build.frame(BENCHMARK, items) for items in ([], [(1, "a")]))
     assert rows(find_benchmark_passages(documents(build, [(1, "a b")]), no_items)) == [

@@ -5,10 +5,10 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from offerlake.llm import overlaps
+from offerlake.llm import crowds, jaccard, overlaps
 from offerlake.llm.jaccard import JaccardJoin
 from offerlake.llm.words import BLANK_SEPARATED
-from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, salt_small_tables, words_of
 from tests.support import in_order, rows
 
 
@@ -64,6 +64,13 @@ def test_components_and_links_agree_with_comparing_every_pair(build, join):
     assert rows(join.components(documents(build, texts))) == expected
 
 
+def test_salting_frequent_shingles_changes_no_link(build, monkeypatch):
+    salt_small_tables(monkeypatch, jaccard, crowds)
+    texts = corpus(random.Random(7))
+    found = JaccardJoin(5, 0.8, block_sets=8).components(documents(build, texts))
+    assert rows(found) == brute_force(texts, 5, 0.8)
+
+
 @pytest.mark.parametrize("width", [1, 5])
 def test_leaving_links_uncounted_keeps_the_same_documents(build, width):
     texts = list(enumerate(text for _, text in corpus(random.Random(width))))
@@ -75,9 +82,9 @@ def test_leaving_links_uncounted_keeps_the_same_documents(build, width):
 def test_many_close_copies_are_linked_without_any_tile(build, monkeypatch):
     meetings, found = JaccardJoin._meetings, []
 
-    def counted(join, blocked):
-        found.append(meetings(join, blocked).count())
-        return meetings(join, blocked)
+    def counted(*arguments):
+        found.append(meetings(*arguments).count())
+        return meetings(*arguments)
 
     monkeypatch.setattr(JaccardJoin, "_meetings", counted)
     # Every word is replaced in some copies, so each shingle is missing from a few.

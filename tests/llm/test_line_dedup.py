@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from offerlake.llm import line_dedup
 from offerlake.llm.line_dedup import LineDedup
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, salt_small_tables
 from tests.support import in_order, rows
 
 
@@ -56,5 +57,15 @@ def test_odd_rows_stay_and_long_texts_are_read_to_their_end(build):
     assert in_order(actual) == in_order(expected)
 
 
+def test_a_footer_under_a_third_of_the_texts_stays_only_once(build, monkeypatch):
+    salt_small_tables(monkeypatch, line_dedup)
+    rng = random.Random(5)
+    footer, others = prose(rng, 60), [prose(rng, 60) for _ in range(40)]
+    texts = [(n, f"text {n}\n{rng.choice(others) if n % 3 else footer}") for n in range(300)]
+    found = rows(LineDedup().apply(documents(build, texts)), "doc_id", "text", "n_removed_lines")
+    assert found == brute_force(texts, LineDedup())
+    assert [doc_id for doc_id, text, _ in found if footer in text] == [0]
+
+
 def test_no_rows_give_no_rows(build):
     assert LineDedup().apply(documents(build, [])).isEmpty()
