@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import name_key
 from offerlake.operators.components import connected_components
-from offerlake.operators.skew import look_up
+from offerlake.operators.skew import join_salted, look_up
 from offerlake.sources.scratch import materialize
 
 # Offers of one company with one title are the same vacancy if at most this many days apart.
@@ -33,7 +33,8 @@ def vacancy_clusters(offers: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Dat
     edges = with_hubs.selectExpr("a", "run AS b")
     components = materialize(connected_components(edges)).withColumnRenamed("node", "run")
 
-    members = runs.join(components, "run", "left").selectExpr(
+    run_sizes = runs.groupBy("run").count()
+    members = join_salted(runs, components, run_sizes, F.col("offer_id"), "left").selectExpr(
         "offer_id", "portal", "coalesce(component, run) AS component"
     )
     vacancies = members.groupBy("component").agg(
@@ -52,7 +53,8 @@ def _with_runs(offers: DataFrame, max_gap_days: int) -> DataFrame:
         {"company_key": name_key("company_name"), "title_key": name_key("title")}
     )
     # One row per day, so that the windows stay small however often a title is posted.
-    days = keyed.groupBy(*text, "offer_date").agg(F.min("offer_id").alias("first_id")).dropna()
+    per_day = F.min("offer_id").alias("first_id"), F.count("*").alias("count")
+    days = materialize(keyed.groupBy(*text, "offer_date").agg(*per_day).dropna())
     in_order = Window.partitionBy(text).orderBy("offer_date")
     after_gap = F.datediff("offer_date", F.lag("offer_date").over(in_order)) > max_gap_days
     runs = (
@@ -60,6 +62,10 @@ def _with_runs(offers: DataFrame, max_gap_days: int) -> DataFrame:
         .withColumn("gaps", F.count_if("after_gap").over(in_order))
         .withColumn("run", F.min("first_id").over(Window.partitionBy(*text, "gaps")))
     )
-    return keyed.join(runs, [*text, "offer_date"], "left").selectExpr(
-        "offer_id", "portal", "source_offer_id", "coalesce(run, offer_id) AS run"
-    )
+    # Offers without a company, title or date chain with nothing, and are kept out of the shuffle.
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*text, "offer_date"]))
+    day_sizes = days.drop("first_id")
+    chained = join_salted(keyed.where(is_complete), runs, day_sizes, F.col("offer_id"))
+    alone = keyed.where(~is_complete).withColumn("run", F.col("offer_id"))
+    columns = "offer_id", "portal", "source_offer_id", "run"
+    return chained.select(*columns).union(alone.select(*columns))
