@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Run it with `python corpus_pipeline.py DATA_DIR OUTPUT_DIR`. The first folder holds the Parquet
-tables `documents`, `labels` and `benchmark`.
+tables `documents`, `labels` and `benchmark`. With `--work-dir`, each stage's table is kept there,
+and a run that has stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from offerlake.llm.jaccard import JaccardJoin
 from offerlake.llm.line_dedup import LineDedup
 from offerlake.llm.quality_classifier import QualityClassifier
 from offerlake.llm.queries import TRAINING_MIX, read_table, training_labels
+from offerlake.llm.resuming import stage_tables
 from offerlake.llm.words import BLANK_SEPARATED
 from offerlake.session import build_session
 from offerlake.sources.scratch import materialize_outcome
@@ -91,9 +93,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Write the training mix and, for a run with a work folder, print each stage's row count."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_dir")
     parser.add_argument("output_dir", help="a folder that does not exist yet")
+    parser.add_argument("--work-dir", help="keep the stages here, and pass over finished ones")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+    spark = build_session()
+    # A missing table is reported now, and not hours later by the stage that needs it.
+    for name in ("documents", "labels", "benchmark"):
+        read_table(spark, options.data_dir, name)
+    if options.work_dir:
+        tables = stage_tables(spark, STAGES, options.data_dir, options.work_dir)
+        for name, table in tables.items():
+            print(f"{name}: {table.count():,} rows")
+        mix = tables["source_mix"]
+    else:
+        mix = run(spark, options.data_dir)
+    mix.write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
