@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def is_empty(items: Column | str) -> Column:
     return F.size(or_empty(items)) == 0
 
 
+def literal_list(values: Iterable, element_type: str) -> Column:
+    """Python values as an array column, which is one constant in the plan however many they are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def literal_map(mapping: Mapping) -> Column:
     """A small Python mapping as a map column. A key that it lacks gives null."""
     return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
