@@ -2,45 +2,45 @@
 
 The idea is that of Rong et al., "Fast and scalable distributed set similarity joins for big data
 analytics" (ICDE 2017). The global order of shingles, here by hash, is cut into *fragments*. That
-cuts every set into segments. Overlaps are counted for each fragment apart and summed per pair.
+cuts every set into segments. Overlaps are counted for each fragment apart and summed per pair, and
+every link between different sets is decided by such a sum.
 
-Pairs never become rows. Sets are gathered in *blocks* of bounded size, and the unit of work is a
-*tile*: two blocks between which a link is possible. Four exact filters decide what gets there:
+Four exact filters decide which pairs are counted:
 
 1. Equal sets are one set with a number of copies.
 2. A set with too many shingles that no other has can have no partner. For most documents the
    leading part of the order shows that, and the rest of their shingles is never shuffled.
 3. Linked sets share one of their rarest shingles and are of similar size.
-4. Among many near copies, a lower bound on the overlap settles most pairs; see `crowds`.
-
-A shingle is known by a 64-bit hash. Counting the links among m similar texts that the bound leaves
-open takes arithmetic that is quadratic in m, spread evenly over tiles.
+4. Sets that are connected already need not meet; see `linking`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.lists import let
 from offerlake.llm import overlaps
-from offerlake.llm.crowds import settled_sets
-from offerlake.llm.documents import document_key, packed, unpacked, whole_text
-from offerlake.llm.words import BLANK_SEPARATED, Words, offsets, text_chunks
+from offerlake.llm.linking import Linker
+from offerlake.llm.shingle_sets import (
+    Summary,
+    described_rows,
+    distinct_sets,
+    keyed_texts,
+    only_documents,
+    shuffles_released,
+    with_first,
+    with_shingles,
+    with_unshared_count,
+)
+from offerlake.llm.tiles import LINK_SCHEMA, TILE
 from offerlake.operators.components import connected_components
-from offerlake.operators.skew import join_salted, look_up
+from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize, materialize_outcome
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -61,241 +61,119 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.fragments) < 1:
             raise ValueError("need 0 < threshold <= 1, and at least one word and one fragment")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per input row: `doc_id`, `n_shingles` and `component_id`.
+
+        The component is the smallest id that links lead to, the row's own included. With
+        `count_links`, `n_links` is the number of other rows that it is linked with directly; that
+        takes every pair of a group of near copies, which the components do not.
 
-        The component is the smallest id that links lead to, the row's own included, and `n_links`
-        counts the other rows that it is linked with directly. A null or wordless text has an empty
-        set and no links. Repeated rows link like any copies, and a null id names a component only
-        if that has no other. Texts of any length are read whole, other columns are ignored, and no
-        rows give no rows.
+        A null or wordless text has an empty set and no links. Repeated rows link like any copies,
+        and a null id names a component only if that has no other. Texts of any length are read
+        whole, other columns are ignored, and no rows give no rows.
         """
-        return self._labelled(docs, count_links=True).select(
-            "document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
+        return self._labelled(keyed_texts(docs), count_links).selectExpr(
+            "document.doc_id",
+            "n_shingles",
+            "nvl(first, document).doc_id AS component_id",
+            *(["nvl(n_links, 0) AS n_links"] if count_links else []),
         )
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One unchanged row of each component: the one that names it."""
-        labelled = self._labelled(docs, count_links=False)
-        firsts = labelled.where("document = first").select("document")
-        kept = packed(docs, document=document_key()).join(firsts.hint("merge"), "document", "semi")
-        return unpacked(kept.dropDuplicates(["document"]))
+    def deduplicate(self, docs: DataFrame, former_texts: DataFrame | None = None) -> DataFrame:
+        """One unchanged row of each component: the one that names it.
+
+        `former_texts` (`doc_id`, `text`) are what some documents said before an earlier step cut
+        them. Documents also link through those, so that the rest of a near copy goes as well.
+        """
+        texts = keyed_texts(docs)
+        if former_texts is not None:
+            # Such a key sorts after that of its own document, and so never names a component.
+            key = F.col("document").withField("unnamed", F.lit(True))
+            named = former_texts.where("doc_id IS NOT NULL")
+            texts = texts.union(keyed_texts(named).withColumn("document", key))
+        labelled = self._labelled(texts)
+        firsts = labelled.where("nvl(first, document) = document").select("document")
+        if former_texts is not None:
+            firsts = _first_of_joined(firsts, labelled)
+        return only_documents(docs, firsts)
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _labelled(self, docs: DataFrame, count_links: bool) -> DataFrame:
-        """Per input row its `document` key, `n_shingles`, `n_links` and its component's `first`.
-
-        Without `count_links` the components are the same, but `n_links` may be too low.
-        """
-        texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-        with _shuffles_released(docs.sparkSession):
-            return materialize_outcome(docs.sparkSession, lambda: self._join(texts, count_links))
+    def _labelled(self, texts: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per text its `document` key, `n_shingles` and, if it is linked, its group's `first`."""
+        with shuffles_released(texts.sparkSession):
+            return materialize_outcome(texts.sparkSession, lambda: self._join(texts, count_links))
 
     def _join(self, texts: DataFrame, count_links: bool) -> DataFrame:
-        # Twice the share that a set may lack: enough to rule out any that is half its own.
-        leading = _shingle_set("text", self.shingle_words, min(2 * (1 - self._ratio), 1))
-        rows = texts.select("document", leading.alias("set")).select("document", "set.*")
-        rows = materialize(rows.withColumn("set_id", F.monotonically_increasing_id()))
-        sets = materialize(_distinct_sets(rows))
-        segmented = materialize(self._segmented(texts, sets))
-        anchors = self._anchors(segmented)
-        settled = materialize(settled_sets(segmented, anchors, self._ratio, count_links))
-        blocked = self._blocked(segmented, settled)
-        links = self._tile_links(blocked, self._meetings(segmented, blocked)).unionByName(settled)
-        labels = _component_labels(sets, links)
-        return look_up(rows, labels, ["digest"], "copies", F.col("document")).select(
-            "document",
-            "n_shingles",
-            F.coalesce("first", "document").alias("first"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        rows = described_rows(texts, self.shingle_words, self._leading_part())
+        sets = materialize(with_unshared_count(distinct_sets(rows), rows, "summary"))
+        hopeful = sets.where(F.col("n_unshared") <= self._slack()).drop("digest", "n_unshared")
+        ordered = materialize(self._ordered(with_shingles(hopeful, texts, self.shingle_words)))
+
+        linker = Linker(self._ratio, self._links, self.block_sets, self.block_shingles)
+        labelled = with_first(rows, sets, linker.components(ordered))
+        if count_links:
+            counts = sets.join(linker.link_counts(ordered), "set_id", "left").selectExpr(
+                "digest", "copies AS weight", "nvl(n_links, 0) + copies - 1 AS n_links"
+            )
+            counts = counts.where("n_links > 0")
+            labelled = look_up(labelled, counts, ["digest"], "weight", F.col("set_id"))
+        return labelled.drop("digest", "set_id")
+
+    def _leading_part(self) -> Summary:
+        """Twice the share that a set may lack: enough to rule out any that is half its own."""
+        share = min(2 * (1 - self._ratio), 1)
+        highest = np.uint64(max(int(share * 2**64) - 1, 0))
+        return lambda sets: [found[: found.searchsorted(highest, "right")] for found in sets]
 
     def _slack(self) -> Column:
         """How many of a set's shingles a partner may lack."""
         rest = 1 - self._ratio
         return F.expr(f"n_shingles * {rest.numerator} div {rest.denominator}")
 
-    def _segmented(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
-        """The sets that may have a partner, with their `prefix`, `anchor` and `segments`.
+    def _ordered(self, whole: DataFrame) -> DataFrame:
+        """The sets that may have a partner, with the `shingles` that others have too.
 
-        The prefix is what other sets have of its `slack + 1` rarest shingles. The anchor is the
-        lowest hash among the commoner shingles, which near copies mostly agree on.
+        Their `keys` are what other sets have of their `slack + 1` rarest shingles.
         """
         about = ["set_id", "n_shingles", "copies"]
-        hopeful = sets.where(F.col("n_private") <= self._slack()).select("document", *about)
-        whole = texts.join(hopeful.hint("merge"), "document").dropDuplicates(["document"])
-        shingles = _shingle_set("text", self.shingle_words, 1)["shingles"]
-        whole = materialize(whole.select(*about, shingles.alias("shingles")))
-
         postings = whole.select(*about, F.explode("shingles").alias("shingle"))
         frequencies = postings.groupBy("shingle").count().where("count > 1")
         shared = look_up(postings, frequencies, ["shingle"], "count", F.col("set_id"))
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        ordered = shared.where("count IS NOT NULL").groupBy(*about).agg(by_rarity.alias("shared"))
-
-        def segments(shingles: Column) -> Column:
-            def fragment_of(shingle: Column) -> Column:
-                return F.shiftrightunsigned(F.shiftrightunsigned(shingle, 32) * self.fragments, 32)
-
-            numbers = F.sequence(F.lit(0), F.lit(self.fragments - 1))
-            return F.transform(numbers, lambda n: F.filter(shingles, lambda s: fragment_of(s) == n))
-
-        n_shared = F.size("shared")
-        n_prefix = (self._slack() + 1 - (F.col("n_shingles") - n_shared)).cast("int")
-        return ordered.where(n_prefix > 0).select(
-            *about,
-            F.slice("shared", 1, n_prefix).alias("prefix"),
-            F.array_min(F.slice("shared", n_prefix, n_shared)).alias("anchor"),
-            let(F.col("shared"), segments).alias("segments"),
-        )
-
-    def _anchors(self, segmented: DataFrame) -> DataFrame:
-        """Per `anchor`, its number of `sets` and of the `blocks` that they fill."""
-        by_sets = F.count("*") / self.block_sets
-        by_shingles = F.sum("n_shingles") / self.block_shingles
-        blocks = F.ceil(F.greatest(by_sets, by_shingles)).alias("blocks")
-        return segmented.groupBy("anchor").agg(F.count("*").alias("sets"), blocks)
-
-    def _blocked(self, segmented: DataFrame, settled: DataFrame) -> DataFrame:
-        """Deal the sets of an anchor, or the settled ones of a root, to a `block` each.
-
-        A `party` is what other sets look for: one block, or all the `settled_blocks` of a root.
-        """
-        is_settled = F.col("root").isNotNull()
-        sets = segmented.join(settled.select("set_id", "root"), "set_id", "left")
-        sets = sets.withColumn("anchor", F.xxhash64(F.coalesce("root", "anchor"), is_settled))
-        crowded = self._anchors(sets).where("blocks > 1")
-        blocks = F.coalesce("blocks", F.lit(1))
-        block = F.col("anchor").bitwiseXOR(F.pmod(F.xxhash64("set_id"), blocks))
-        return look_up(sets, crowded, ["anchor"], "sets", F.col("set_id")).withColumns(
-            {
-                "block": block,
-                "party": F.when(is_settled, F.col("anchor")).otherwise(block),
-                "settled_blocks": F.when(is_settled, blocks),
-            }
+        ordered = shared.where("count IS NOT NULL").groupBy(*about).agg(by_rarity.alias("shingles"))
+        n_keys = (self._slack() + 1 - (F.col("n_shingles") - F.size("shingles"))).cast("int")
+        return ordered.where(n_keys > 0).withColumn("keys", F.slice("shingles", 1, n_keys))
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        """Count each tile's overlaps fragment by fragment, and link its pairs by their sums."""
+        similarity = self._ratio
+
+        def segment(fragment: Column) -> Column:
+            def is_inside(shingle: Column) -> Column:
+                scaled = F.shiftrightunsigned(shingle, 32) * self.fragments
+                return F.shiftrightunsigned(scaled, 32) == fragment
+
+            return F.filter("shingles", is_inside)
+
+        cut = F.transform(F.sequence(F.lit(0), F.lit(self.fragments - 1)), segment)
+        segments = tiles.select("*", F.posexplode(cut).alias("fragment", "segment"))
+        by_fragment = segments.drop("shingles").groupBy(*TILE, "fragment")
+        partial = by_fragment.applyInArrow(overlaps.count_in_fragment, overlaps.PARTIAL_SCHEMA)
+        return partial.groupBy(*TILE).applyInArrow(
+            lambda table: overlaps.sum_and_link(table, similarity), LINK_SCHEMA
         )
 
-    def _meetings(self, segmented: DataFrame, blocked: DataFrame) -> DataFrame:
-        """Each `set_id` with each `other` block, or its own, where it may have an open link."""
-        probes = blocked.withColumn("rare", F.explode("prefix"))
-        index = probes.groupBy("rare", F.col("party").alias("other"), "settled_blocks").agg(
-            F.count("*").alias("holders"),
-            F.min("n_shingles").alias("smallest"),
-            F.max("n_shingles").alias("largest"),
-        )
-        above, below = self._ratio.as_integer_ratio()
-        salt = F.explode(F.sequence(F.lit(0), F.coalesce("settled_blocks", F.lit(1)) - 1))
-        # Even the rarest shingles of a near copy may be in the prefixes of its whole group.
-        counts = segmented.select(F.explode("prefix").alias("rare")).groupBy("rare").count()
-        return (
-            join_salted(probes.drop("settled_blocks"), index, counts, F.col("set_id"))
-            .where("other != party OR (holders > 1 AND settled_blocks IS NULL)")
-            .where(f"largest * {below} >= n_shingles * {above}")
-            .where(f"n_shingles * {below} >= smallest * {above}")
-            .select("set_id", "other", "settled_blocks")
-            .distinct()
-            .withColumn("salt", salt)
-            .selectExpr("set_id", "other ^ salt AS other")
-        )
-
-    def _tile_links(self, blocked: DataFrame, meetings: DataFrame) -> DataFrame:
-        """Per tile and linked `set_id`, its `n_links` and `root`: the lowest set it reaches."""
-        above, below = self._ratio.as_integer_ratio()
-        segments = blocked.join(meetings, "set_id").select(
-            F.least("block", "other").alias("left_block"),
-            F.greatest("block", "other").alias("right_block"),
-            *overlaps.MEMBER_COLUMNS,
-            F.posexplode("segments").alias("fragment", "segment"),
-        )
-        tile = ["left_block", "right_block"]
-        partial = segments.groupBy(*tile, "fragment").applyInArrow(
-            overlaps.count_in_fragment, overlaps.PARTIAL_SCHEMA
-        )
-        return partial.groupBy(*tile).applyInArrow(
-            lambda table: overlaps.sum_and_link(table, above, below), overlaps.LINK_SCHEMA
-        )
-
-
-def _shingle_set(text: str, width: int, share: Fraction | int) -> Column:
-    """A text's `n_shingles`, their `digest`, and the `shingles` in a leading share of hashes."""
-    highest = np.uint64(max(int(share * 2**64) - 1, 0))
-
-    def sets_of(words: Words) -> Iterator[np.ndarray]:
-        hashes = words.shingles(width)
-        for first, count in zip(offsets(words.counts).tolist(), words.counts.tolist()):
-            found = np.sort(hashes[first : first + max(count - width + 1, min(count, 1))])
-            yield np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
-
-    def describe(chunk: list[bytes]) -> pa.StructArray:
-        sets = list(sets_of(Words(chunk, BLANK_SEPARATED, lower=True)))
-        leads = [found[: found.searchsorted(highest, "right")] for found in sets]
-        flat = np.concatenate(leads).view(np.int64)
-        columns = {
-            "n_shingles": pa.array(map(len, sets), pa.int64()),
-            "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            "shingles": pa.ListArray.from_arrays(offsets(np.array([*map(len, leads)])), flat),
-        }
-        return pa.StructArray.from_arrays(columns.values(), columns)
-
-    @F.arrow_udf("struct<n_shingles:long, digest:binary, shingles:array<long>>")
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe(chunk) for chunk in text_chunks(texts)])
-
-    return shingle_set(text)
-
-
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """Each non-empty set once, with its first `document`, its `copies` and `n_private`.
-
-    That is the number of its leading shingles that no other row has.
-    """
-    private = (
-        rows.select("set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
-        .where("holders = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("n_private"))
-    )
-    lowest = (F.min(name).alias(name) for name in ("set_id", "document", "n_shingles"))
-    sets = rows.where("n_shingles > 0").groupBy("digest").agg(*lowest, F.count("*").alias("copies"))
-    return sets.join(private, "set_id", "left").fillna(0, "n_private")
-
-
-def _component_labels(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Per set `digest`: its `copies`, each copy's `n_links`, and its component's `first`."""
-    per_set = F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")
-    links = materialize(links.groupBy("set_id").agg(*per_set))
-    edges = links.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
-    joined = connected_components(edges).withColumnRenamed("node", "root")
-    linked = sets.join(links, "set_id", "left").where("copies > 1 OR roots IS NOT NULL")
-    rooted = linked.select(
-        "digest",
-        "document",
-        "copies",
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce(F.array_min("roots"), "set_id").alias("root"),
-    )
-    rooted = materialize(rooted)
-    roots = rooted.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("sets"))
-    roots = roots.join(joined, "root", "left").withColumn(
-        "component", F.coalesce("component", "root")
-    )
-    firsts = roots.groupBy("component").agg(F.min("first").alias("first"))
-    roots = roots.drop("first").join(firsts, "component").drop("component")
-    labelled = look_up(rooted, roots, ["root"], "sets", F.col("digest"))
-    return labelled.select("digest", "copies", "n_links", "first")
-
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once it is stored, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def _first_of_joined(firsts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The `firsts` that remain when the components of each document's two texts become one."""
+    texts = labelled.selectExpr("document.*", "first", "nvl(first, document) AS component")
+    former = texts.where("unnamed AND doc_id IS NOT NULL AND first IS NOT NULL")
+    present = texts.where("NOT unnamed").selectExpr("doc_id", "component AS b").distinct()
+    ties = former.selectExpr("doc_id", "first AS a").distinct()
+    joined = materialize(connected_components(ties.join(present.hint("merge"), "doc_id")))
+    lowest = joined.groupBy("component").agg(F.min("node").alias("document")).select("document")
+    tied = joined.selectExpr("node AS document").hint("merge")
+    return firsts.join(tied, "document", "anti").union(lowest)

@@ -137,6 +137,27 @@ class LineDedup:
         )
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of each of the `originals` that is in `docs` with lines cut out.
+
+    An id that is null, or that stands on several texts in `docs`, is traced to no original.
+    """
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    remaining = (
+        docs.select("doc_id", lines.alias("lines"))
+        .groupBy("doc_id")
+        .agg(F.min("lines").alias("remaining"), F.max("lines").alias("other"))
+        .where("remaining = other")
+    )
+
+    def were_cut(whole: Column) -> Column:
+        is_part = F.size(F.array_except("remaining", whole)) == 0
+        return (F.size(whole) > F.size("remaining")) & is_part
+
+    paired = originals.select("doc_id", "text").join(remaining.hint("merge"), "doc_id")
+    return paired.where(let(lines, were_cut)).select("doc_id", "text")
+
+
 def _chars(run: Column) -> Column:
     return F.aggregate(run, F.lit(0), lambda total, line: total + line["chars"])
 

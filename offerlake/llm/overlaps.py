@@ -1,111 +1,55 @@
 """What a task of the Jaccard join does with a tile: count one fragment, or sum all of them.
 
-Near copies agree on most shingles, so overlaps are stated relative to a fragment's *core*: the
-shingles that most of the tile's sets have. Two sets share
-
-    held(x) + held(y) - core_size + (shingles in which both depart from the core).
-
-The last term is zero for most pairs, and only the others are sent on to be summed.
+A fragment's overlaps are stated relative to its core; see `tiles`. Most pairs have no departure in
+common, and only the others are sent on to be summed.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 
-MEMBER_COLUMNS = ("set_id", "block", "n_shingles", "copies")
-PARTIAL_SCHEMA = """
+from offerlake.llm.tiles import MEMBER_COLUMNS, TILE, Tile
+
+PARTIAL_SCHEMA = f"""
     left_block long, right_block long,
-    members array<struct<set_id:long, block:long, n_shingles:long, copies:long>>,
+    members array<struct<{", ".join(f"{name}:long" for name in MEMBER_COLUMNS)}>>,
     core_size long, held array<long>, pairs array<long>, shared_departures array<long>
 """
-LINK_SCHEMA = "set_id long, n_links long, root long"
-
-# Shingles per matrix product, which bounds a task's memory.
-_PRODUCT_COLUMNS = 2048
 
 
 def count_in_fragment(segments: pa.Table) -> pa.Table:
     """The partial overlaps of a tile's pairs in one fragment, as one row."""
-    segments = segments.sort_by("set_id").combine_chunks()
-    members = segments.select(MEMBER_COLUMNS).to_struct_array().chunk(0)
-    left, right = _sides(segments, members)
-    lists = segments["segment"].chunk(0)
-    holder = lists.value_parent_indices().to_numpy()
-    _, shingle, holders = np.unique(lists.flatten(), return_inverse=True, return_counts=True)
-    in_core = 2 * holders > len(members)
-
-    shared = np.zeros((len(left), len(right)), np.int64)
-    contested = np.flatnonzero(np.minimum(holders, len(members) - holders) > 1)
-    for first in range(0, len(contested), _PRODUCT_COLUMNS):
-        columns = contested[first : first + _PRODUCT_COLUMNS]
-        inside = np.isin(shingle, columns)
-        has = np.zeros((len(members), len(columns)), bool)
-        has[holder[inside], np.searchsorted(columns, shingle[inside])] = True
-        departs = (has != in_core[columns]).astype(np.float32)
-        shared += (departs[left] @ departs[right].T).astype(np.int64)
-
-    pairs = np.flatnonzero(shared)
+    segments = segments.sort_by("set_id")
+    tile = Tile(segments)
+    core_size, held, departures = tile.relative_to_core(segments["segment"])
+    pairs = np.flatnonzero(departures)
     return pa.table(
         {
-            "left_block": segments["left_block"][:1],
-            "right_block": segments["right_block"][:1],
-            "members": _one_list(members),
-            "core_size": [int(in_core.sum())],
-            "held": _one_list(np.bincount(holder[in_core[shingle]], minlength=len(members))),
+            **{name: segments[name][:1] for name in TILE},
+            "members": _one_list(tile.members),
+            "core_size": [core_size],
+            "held": _one_list(held),
             "pairs": _one_list(pairs),
-            "shared_departures": _one_list(shared.ravel()[pairs]),
+            "shared_departures": _one_list(departures.ravel()[pairs]),
         }
     )
 
 
-def sum_and_link(partials: pa.Table, above: int, below: int) -> pa.Table:
-    """Sum a tile's partial overlaps per pair, and link the pairs of similarity `above / below`.
-
-    Returns each linked set with the number of documents that its partners here stand for, and the
-    lowest set that the tile's links lead it to.
-    """
-    members = partials["members"][0].values
-    left, right = _sides(partials, members)
-    overlap = np.zeros((len(left), len(right)), np.int64)
+def sum_and_link(partials: pa.Table, similarity: Fraction) -> pa.Table:
+    """Sum a tile's partial overlaps per pair, and return its `Tile.links`."""
+    tile = Tile(partials, partials["members"][0].values)
+    overlap = np.zeros((len(tile.left), len(tile.right)), np.int64)
     for fragment in range(len(partials)):
         held, pairs, departures = (
             partials[name][fragment].values.to_numpy()
             for name in ("held", "pairs", "shared_departures")
         )
-        overlap += np.add.outer(held[left], held[right]) - partials["core_size"][fragment].as_py()
+        overlap += tile.by_pair(held) - partials["core_size"][fragment].as_py()
         overlap.ravel()[pairs] += departures
-
-    ids, sizes, copies = (members.field(n).to_numpy() for n in ("set_id", "n_shingles", "copies"))
-    union = np.add.outer(sizes[left], sizes[right]) - overlap
-    linked = (overlap * below >= union * above) & np.not_equal.outer(left, right)
-    n_links = np.zeros(len(members), np.int64)
-    n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
-    roots = ids[_lowest_connected(linked, left, right, len(members))]
-    return pa.table({"set_id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
-
-
-def _sides(tile: pa.Table, members: pa.StructArray) -> tuple[np.ndarray, ...]:
-    """The members in the tile's left and in its right block, which may be the same block.
-
-    One side is empty if a set fitted the other block's range of sizes, but none of its sets.
-    """
-    blocks = members.field("block").to_numpy()
-    names = ("left_block", "right_block")
-    return tuple(np.flatnonzero(blocks == tile[name][0].as_py()) for name in names)
-
-
-def _lowest_connected(
-    linked: np.ndarray, left: np.ndarray, right: np.ndarray, count: int
-) -> np.ndarray:
-    lowest, before = np.arange(count), None
-    while not np.array_equal(lowest, before):
-        before = lowest.copy()
-        for own, others, links in ((left, right, linked), (right, left, linked.T)):
-            reached = np.where(links, lowest[others], count).min(axis=1, initial=count)
-            np.minimum.at(lowest, lowest[own], reached)
-        lowest = lowest[lowest]
-    return lowest
+    return tile.links(overlap, similarity)
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -25,6 +25,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
     (SELECT count(*) FROM postings WHERE postings.doc_id = documents.doc_id) AS n_shingles,
-    (SELECT min(other) FROM reach WHERE reach.doc_id = documents.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+    (SELECT min(other) FROM reach WHERE reach.doc_id = documents.doc_id) AS component_id
 FROM documents

@@ -6,15 +6,19 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from fractions import Fraction
 from functools import partial
+from itertools import combinations
 from types import ModuleType
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.words import BLANK_SEPARATED
 from offerlake.operators.skew import join_salted, look_up
 from tests.builders import Build
+from tests.support import in_order
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "an be ci do er fu ga ho in ju ka lo mé nu or pi ra só tu ż".split()
@@ -34,7 +38,8 @@ ODD_ROWS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "row document key size draw count rank score attention kept n_words notices spans runs copy "
-    "copies set set_id digest first shingles candidates secrets personal_data part turns _hot _salt"
+    "copies set set_id digest first shingles candidates secrets personal_data part turns "
+    "summary keys cell party term item value vector cluster distance _hot _salt"
 ).split()
 
 
@@ -71,6 +76,68 @@ def words_of(text: str | None, pattern: str, lower: bool = True) -> list[str]:
     return re.findall(pattern, (text or "").translate(_LOWER) if lower else text or "")
 
 
+def all_pairs(texts: list[tuple], width: int, threshold: float) -> list[tuple]:
+    """Each text's id, set size, component and number of links, from comparing every pair."""
+    sets = []
+    for _, text in texts:
+        words = words_of(text, BLANK_SEPARATED)
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets.append({tuple(words[i : i + width]) for i in starts})
+    groups, links = [{i} for i in range(len(texts))], [0] * len(texts)
+    for (i, x), (j, y) in combinations(enumerate(sets), 2):
+        if x and len(x & y) >= Fraction(str(threshold)) * len(x | y):
+            links[i], links[j], joined = links[i] + 1, links[j] + 1, groups[i] | groups[j]
+            for member in joined:
+                groups[member] = joined
+    names = [min({texts[i][0] for i in group} - {None}, default=None) for group in groups]
+    return in_order(zip((doc_id for doc_id, _ in texts), map(len, sets), names, links))
+
+
+def similar_texts(rng: random.Random) -> list[tuple]:
+    """Groups of near copies, a drifting chain, texts that share a passage, and tiny texts."""
+
+    def edited(words, edits):
+        words = list(words)
+        for _ in range(edits):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randrange(2)] = prose(rng, rng.randrange(2)).split()
+        return words
+
+    texts = []
+    for size, copies in ((60, 70), (200, 12), (25, 12), (90, 2)):
+        base = prose(rng, size).split()
+        texts += [" ".join(edited(base, rng.randrange(4))) for _ in range(copies)]
+    long = prose(rng, 220).split()
+    texts += [" ".join(long[start : start + 100]) for start in range(0, 120, 3)]
+    passage = prose(rng, 50)
+    texts += [f"{passage}\n{prose(rng, rng.randrange(25))}" for _ in range(40)]
+    texts += [" ".join(rng.choices("aAb", k=rng.randrange(9))) for _ in range(50)]
+    return [*zip(rng.sample(range(-50, 900), len(texts)), texts), *ODD_ROWS, (None, texts[0])]
+
+
+def loose_copies(count: int, words: int, changed: int) -> list[tuple]:
+    """Copies of a page that each have some words of their own; every fifth has only one."""
+    rng, texts = random.Random(count), []
+    for number in range(count):
+        page = [f"w{place}" for place in range(words)]
+        for place in rng.sample(range(5, words - 5), changed if number % 5 else 1):
+            page[place] = f"x{number}"
+        texts.append((number, " ".join(page)))
+    return texts
+
+
+def count_compared_sets(monkeypatch: pytest.MonkeyPatch, operator: type, method: str) -> list[int]:
+    """Note how many sets each call of an operator's comparing method is given."""
+    compare, counts = getattr(operator, method), []
+
+    def counted(self, tiles):
+        counts.append(tiles.count())
+        return compare(self, tiles)
+
+    monkeypatch.setattr(operator, method, counted)
+    return counts
+
+
 def salt_small_tables(monkeypatch: pytest.MonkeyPatch, *modules: ModuleType) -> None:
     """Have the modules join a few rows the way they join very many: by salted shuffles."""
     joins = partial(look_up, hot_keys=5), partial(join_salted, rows_per_salt=2)

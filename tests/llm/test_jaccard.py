@@ -1,98 +1,67 @@
 import random
 from fractions import Fraction
-from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
-from offerlake.llm import crowds, jaccard, overlaps
+from offerlake.llm import jaccard, linking, overlaps, shingle_sets, tiles
 from offerlake.llm.jaccard import JaccardJoin
-from offerlake.llm.words import BLANK_SEPARATED
-from tests.llm.corpora import ODD_ROWS, documents, prose, salt_small_tables, words_of
+from tests.llm.corpora import (
+    ODD_ROWS,
+    all_pairs,
+    count_compared_sets,
+    documents,
+    loose_copies,
+    salt_small_tables,
+    similar_texts,
+)
 from tests.support import in_order, rows
 
 
-def brute_force(texts, width, threshold):
-    sets = []
-    for _, text in texts:
-        words = words_of(text, BLANK_SEPARATED)
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[i : i + width]) for i in starts})
-    groups, links = [{i} for i in range(len(texts))], [0] * len(texts)
-    for (i, x), (j, y) in combinations(enumerate(sets), 2):
-        if x and len(x & y) >= Fraction(str(threshold)) * len(x | y):
-            links[i], links[j], joined = links[i] + 1, links[j] + 1, groups[i] | groups[j]
-            for member in joined:
-                groups[member] = joined
-    names = [min({texts[i][0] for i in group} - {None}, default=None) for group in groups]
-    return in_order(zip((doc_id for doc_id, _ in texts), map(len, sets), names, links))
-
-
-def corpus(rng):
-    """Groups of near copies, a drifting chain, texts that share a passage, and tiny texts."""
-
-    def edited(words, edits):
-        words = list(words)
-        for _ in range(edits):
-            place = rng.randrange(len(words))
-            words[place : place + rng.randrange(2)] = prose(rng, rng.randrange(2)).split()
-        return words
-
-    texts = []
-    for size, copies in ((60, 70), (200, 12), (25, 12), (90, 2)):
-        base = prose(rng, size).split()
-        texts += [" ".join(edited(base, rng.randrange(4))) for _ in range(copies)]
-    long = prose(rng, 220).split()
-    texts += [" ".join(long[start : start + 100]) for start in range(0, 120, 3)]
-    passage = prose(rng, 50)
-    texts += [f"{passage}\n{prose(rng, rng.randrange(25))}" for _ in range(40)]
-    texts += [" ".join(rng.choices("aAb", k=rng.randrange(9))) for _ in range(50)]
-    return [*zip(rng.sample(range(-50, 900), len(texts)), texts), *ODD_ROWS, (None, texts[0])]
-
-
 @pytest.mark.parametrize(
     "join",
     [
         JaccardJoin(3, 0.9),
-        JaccardJoin(5, 0.8, fragments=3, block_sets=8),
+        JaccardJoin(5, 0.8, fragments=3, block_sets=16),
         JaccardJoin(2, 0.4, fragments=1, block_shingles=500),
     ],
 )
 def test_components_and_links_agree_with_comparing_every_pair(build, join):
-    texts = corpus(random.Random(join.shingle_words))
-    expected = brute_force(texts, join.shingle_words, join.threshold)
-    assert rows(join.components(documents(build, texts))) == expected
+    texts = similar_texts(random.Random(join.shingle_words))
+    expected = all_pairs(texts, join.shingle_words, join.threshold)
+    assert rows(join.components(documents(build, texts), count_links=True)) == expected
 
 
 def test_salting_frequent_shingles_changes_no_link(build, monkeypatch):
-    salt_small_tables(monkeypatch, jaccard, crowds)
-    texts = corpus(random.Random(7))
-    found = JaccardJoin(5, 0.8, block_sets=8).components(documents(build, texts))
-    assert rows(found) == brute_force(texts, 5, 0.8)
+    salt_small_tables(monkeypatch, jaccard, linking, shingle_sets)
+    texts = similar_texts(random.Random(7))
+    found = JaccardJoin(5, 0.8, block_sets=8).components(documents(build, texts), count_links=True)
+    assert rows(found) == all_pairs(texts, 5, 0.8)
 
 
 @pytest.mark.parametrize("width", [1, 5])
-def test_leaving_links_uncounted_keeps_the_same_documents(build, width):
-    texts = list(enumerate(text for _, text in corpus(random.Random(width))))
-    firsts = {(first,) for _, _, first, _ in brute_force(texts, width, 0.8)}
-    kept = JaccardJoin(width, 0.8, block_sets=8).deduplicate(documents(build, texts))
+def test_the_document_that_names_a_component_is_kept(build, width):
+    texts = list(enumerate(text for _, text in similar_texts(random.Random(width))))
+    firsts = {(first,) for _, _, first, _ in all_pairs(texts, width, 0.8)}
+    kept = JaccardJoin(width, 0.8, block_sets=32).deduplicate(documents(build, texts))
     assert rows(kept, "doc_id") == in_order(firsts)
 
 
-def test_many_close_copies_are_linked_without_any_tile(build, monkeypatch):
-    meetings, found = JaccardJoin._meetings, []
+@pytest.mark.parametrize(("copies", "changed"), [(3_000, 1), (8_000, 2)])
+def test_a_connected_group_moves_each_set_a_few_times(build, monkeypatch, copies, changed):
+    # Two copies with two changed words each are too far apart, and link only through others.
+    compared = count_compared_sets(monkeypatch, JaccardJoin, "_links")
+    docs = documents(build, loose_copies(copies, 200, changed))
+    linked = JaccardJoin(3, 0.9, block_sets=256).components(docs)
+    assert rows(linked) == [(number, 198, 0) for number in range(copies)]
+    assert copies <= sum(compared) < 3.5 * copies
 
-    def counted(*arguments):
-        found.append(meetings(*arguments).count())
-        return meetings(*arguments)
 
-    monkeypatch.setattr(JaccardJoin, "_meetings", counted)
-    # Every word is replaced in some copies, so each shingle is missing from a few.
-    page = [f"w{place}" for place in range(200)]
-    texts = [(n, " ".join([*page[: n % 200], f"x{n}", *page[n % 200 + 1 :]])) for n in range(3000)]
-    linked = JaccardJoin(3, 0.9, block_sets=16).components(documents(build, texts))
-    assert rows(linked) == [(n, 198, 0, 2999) for n in range(3000)]
-    assert found == [0]
+def test_documents_also_link_through_their_former_texts(build):
+    present = [(1, "a b c"), (2, "rest"), (3, "rest"), (4, "other"), (5, "more"), (None, "p q")]
+    former = [(2, "a b c"), (4, "x y"), (5, "x y"), (6, "p q"), (None, "rest")]
+    kept = JaccardJoin(1).deduplicate(documents(build, present), documents(build, former))
+    assert rows(kept, "doc_id", "text") == [(None, "p q"), (1, "a b c"), (4, "other")]
 
 
 def test_the_first_of_each_group_stays_even_at_exactly_the_threshold(build):
@@ -111,7 +80,7 @@ def test_no_rows_give_no_rows(build):
 
 @pytest.mark.parametrize(("right_block", "filled_blocks"), [(0, 1), (1, 2), (1, 1)])
 def test_a_tile_sums_its_fragments_to_the_true_overlaps(monkeypatch, right_block, filled_blocks):
-    monkeypatch.setattr(overlaps, "_PRODUCT_COLUMNS", 3)
+    monkeypatch.setattr(tiles, "_PRODUCT_COLUMNS", 3)
     rng = random.Random(3)
     sets = [set(rng.sample(range(24), rng.randrange(12, 22))) for _ in range(30)]
     blocks = [number % filled_blocks for number in range(len(sets))]
@@ -123,6 +92,7 @@ def test_a_tile_sums_its_fragments_to_the_true_overlaps(monkeypatch, right_block
                 "right_block": [right_block] * len(sets),
                 "set_id": range(len(sets)),
                 "block": blocks,
+                "cell": range(len(sets)),
                 "n_shingles": [len(own) for own in sets],
                 "copies": range(1, len(sets) + 1),
                 "segment": [[x for x in own if x % 3 == number] for own in sets],
@@ -134,6 +104,6 @@ def test_a_tile_sums_its_fragments_to_the_true_overlaps(monkeypatch, right_block
         return meet and 3 * len(sets[i] & sets[j]) >= 2 * len(sets[i] | sets[j])
 
     partials = pa.concat_tables(overlaps.count_in_fragment(fragment(n)) for n in range(3))
-    found = overlaps.sum_and_link(partials, 2, 3).to_pydict()
+    found = overlaps.sum_and_link(partials, Fraction(2, 3)).to_pydict()
     expected = {i: sum(j + 1 for j in range(30) if is_linked(i, j)) for i in range(30)}
-    assert dict(zip(found["set_id"], found["n_links"])) == {i: n for i, n in expected.items() if n}
+    assert dict(zip(found["cell"], found["n_links"])) == {i: n for i, n in expected.items() if n}
