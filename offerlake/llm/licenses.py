@@ -32,11 +32,20 @@ _BLANK_OUT = bytes(code if re.match(ALPHANUMERIC, chr(code)) else 32 for code in
 
 @dataclass(frozen=True, order=True)
 class Notice:
-    """Lower-case words with single spaces, the license they name, and the edits they may have."""
+    """Lower-case words with single spaces, the license they name, and the edits they may have.
+
+    One edit turns a short name into an everyday word, as "bsd" into "bad". With `exact_name`, the
+    phrase's first word may have none.
+    """
 
     phrase: str
     label: str
     max_edits: int
+    exact_name: bool = False
+
+    def can_open(self, stretch: str) -> bool:
+        """Whether a run of words begins as this notice must."""
+        return not self.exact_name or stretch.partition(" ")[0] == self.phrase.partition(" ")[0]
 
     def seeds(self) -> Iterator[tuple[str, int]]:
         """`max_edits + 1` pieces of the phrase, each with the offset at which it ends."""
@@ -46,18 +55,18 @@ class Notice:
 
 # The usual names of the four commonest licenses.
 COMMON_NAMES = (
-    Notice("gnu general public license", "gpl", 3),
+    Notice("gnu general public license", "gpl", 3, exact_name=True),
     Notice("apache license", "apache", 1),
     Notice("cc by", "cc-by", 0),
-    Notice("mit license", "mit", 1),
+    Notice("mit license", "mit", 1, exact_name=True),
 )
 # Other names, and the opening words of well-known notices.
 OTHER_NOTICES = (
-    Notice("gnu lesser general public license", "lgpl", 3),
-    Notice("gnu affero general public license", "agpl", 3),
+    Notice("gnu lesser general public license", "lgpl", 3, exact_name=True),
+    Notice("gnu affero general public license", "agpl", 3, exact_name=True),
     Notice("mozilla public license", "mpl", 2),
     Notice("eclipse public license", "epl", 2),
-    Notice("bsd license", "bsd", 1),
+    Notice("bsd license", "bsd", 1, exact_name=True),
     Notice("redistribution and use in source and binary forms", "bsd", 4),
     Notice("permission is hereby granted free of charge", "mit", 4),
     Notice("creative commons attribution", "cc-by", 3),
@@ -148,5 +157,5 @@ class _NoticeFinder:
                 stretch = plain[starts[first] : starts[stop] - 1] if first < stop else ""
                 fits = (pattern.fullmatch(stretch) for pattern in self._patterns[notice])
                 edits = next((edits for edits, fit in enumerate(fits) if fit), None)
-                if edits is not None:
+                if edits is not None and notice.can_open(stretch):
                     yield edits, first, stop, notice

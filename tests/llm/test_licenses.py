@@ -62,3 +62,11 @@ def test_real_notices_are_found_through_case_punctuation_and_typos(build):
         (3, 200_000, "cc-by-sa", "CC BY-SA", 0),
     ]
     assert with_license_notices(documents(build, [])).isEmpty()
+
+
+def test_everyday_words_are_not_taken_for_short_license_names(build):
+    texts = ["A bad license", "your IT license", "a pit license", "the mite license"]
+    texts += ["a bed licence", "our general public license", "a BSD licence", "MIT Licence"]
+    found = with_license_notices(documents(build, enumerate(texts))).orderBy("doc_id").collect()
+    labels = [[notice.label for notice in row.notices] for row in found]
+    assert labels == [[]] * 6 + [["bsd"], ["mit"]]
