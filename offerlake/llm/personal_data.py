@@ -24,6 +24,32 @@ CONTEXT_PENALTY = 0.2
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # What each digit of a Polish identity number (PESEL) is multiplied by in its checksum.
 _PESEL_WEIGHTS = [1, 3, 7, 9, 1, 3, 7, 9, 1, 3, 1]
+# The number of characters in a country's bank account numbers (ISO 13616). A number is cut there,
+# so that it does not take in the next word. Others are taken as far as they look like one.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_BY_COUNTRY = "|".join(
+    rf"(?<=(?:{countries.replace(' ', '|')})..)(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
 
 
 @dataclass(frozen=True)
@@ -111,7 +137,8 @@ SELF_EVIDENT = (
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}"
-        r"(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9][A-Z0-9]{0,2})?)(?![A-Za-z0-9])",
+        rf"(?:{_IBAN_BY_COUNTRY}"
+        r"|[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9][A-Z0-9]{0,2})?)(?![A-Za-z0-9])",
         0.9,
         passes_mod97,
         ("iban", "account", "bank", "transfer", "konto"),

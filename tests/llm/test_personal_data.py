@@ -66,6 +66,26 @@ def test_checksums_confirm_and_context_adjusts(build):
     ]
 
 
+def test_account_numbers_are_found_whatever_follows_them(build):
+    rng = random.Random(2)
+
+    def account(country, length):
+        digits = "".join(rng.choices("0123456789", k=length - 4))
+        as_number = int(digits + "".join(str(int(letter, 36)) for letter in country) + "00")
+        plain = f"{country}{98 - as_number % 97:02d}{digits}"
+        return rng.choice([plain, " ".join(re.findall(".{1,4}", plain))])
+
+    sizes = [("NO", 15), ("BE", 16), ("NL", 18), ("DE", 22), ("ES", 24), ("PL", 28)]
+    numbers = [account(*size) for size in sizes * 20]
+    endings = ["", " 500 PLN", " BANK", " 2026 1 x", ".", " BE68 5390 0754 7034"]
+    cases = [(number, rng.choice(endings)) for number in numbers]
+    found = found_in(build, *(f"pay {number}{ending}" for number, ending in cases))
+    for (number, ending), spans in zip(cases, found):
+        score = 1.0 if "BANK" in ending else 0.9
+        expected = [(text.strip(), score) for text in (number, ending) if len(text) >= 15]
+        assert [span[1:] for span in spans if span[0] == "iban"] == expected
+
+
 def test_long_runs_and_many_matches_are_scanned_to_the_end(build):
     runs = " x ".join(["a" * 500_000, "1" * 500_000, "1-" * 200_000, "a@" + "b." * 100_000 + "c"])
     long, many = found_in(build, f"{runs} ż 10.0.0.1", "ż a@b.pl " * 30_000)
