@@ -20,12 +20,10 @@ class IsolationForest:
     path_length: np.ndarray
 
     @staticmethod
-    def grow(
-        points: np.ndarray, weights: np.ndarray, trees: int, rows_per_tree: int, seed: int
-    ) -> IsolationForest:
+    def grow(points: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> IsolationForest:
         """Grow each tree on its own draw from the points. Fewer than two score everything 0.5.
 
-        A split picks one of the features that still vary, with chances in proportion to `weights`.
+        A split picks one of the features that still vary, and a place in its range, both uniformly.
         """
         random = np.random.default_rng(seed)
         size = min(rows_per_tree, len(points))
@@ -41,7 +39,7 @@ class IsolationForest:
                 length = depth + _average_depth(len(rows))
                 forest.path_length[tree, lowest_left] = length / _average_depth(size)
                 return
-            feature = random.choice(varying, p=weights[varying] / weights[varying].sum())
+            feature = random.choice(varying)
             cut = random.uniform(low[feature], np.nextafter(high[feature], -np.inf))
             forest.feature[tree, node], forest.cut[tree, node] = feature, cut
             split(tree, 2 * node + 1, depth + 1, rows[rows[:, feature] <= cut])

@@ -37,7 +37,6 @@ STATISTICS = {
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_share": ("n_repeat_words", "n_words"),
 }
-_LEAST_WEIGHT = 0.05
 # Scores have this many decimals, which bounds their histogram at 10,001 rows.
 _SCORE_DECIMALS = 4
 
@@ -46,8 +45,9 @@ _SCORE_DECIMALS = 4
 class QualityRules:
     """The limits, and the size of the forest.
 
-    The forest is grown on at most `max_training_rows` labelled documents, picked by a hash of their
-    ids. Its threshold is calibrated on all labelled documents.
+    The trees draw their rows from at most `max_training_rows` of all the documents that pass the
+    limits, picked by a hash. Labels play no part in that. The threshold is calibrated on all
+    labelled documents.
     """
 
     min_words: int = 50
@@ -74,18 +74,17 @@ class QualityRules:
         counts = materialize(rule_counts(docs).withColumn("base_failed", failed))
         passing = counts.where("NOT base_failed")
         labelled = materialize(passing.join(quality_labels(labels), "doc_id"))
-        anomaly = _anomaly(self._grow(labelled))
+        anomaly = _anomaly(self._grow(passing))
         threshold = calibrated_threshold(labelled.select(anomaly.alias("anomaly"), "quality"))
         scored = counts.withColumns({"anomaly": anomaly, "threshold": F.lit(threshold)})
         return scored.withColumn("kept", F.expr("NOT base_failed AND anomaly <= threshold"))
 
-    def _grow(self, labelled: DataFrame) -> IsolationForest:
-        rank = F.xxhash64("doc_id", F.lit(self.seed))
-        points = labelled.select(rank.alias("rank"), _point().alias("point"), "quality")
+    def _grow(self, passing: DataFrame) -> IsolationForest:
+        rank = F.xxhash64("doc_id", *COUNTS, F.lit(self.seed))
+        points = passing.select(rank.alias("rank"), _point().alias("point"))
         sample = points.orderBy("rank", "point").limit(self.max_training_rows).toArrow()
         matrix = _matrix(sample["point"].combine_chunks())
-        weights = _split_weights(matrix, sample["quality"].to_numpy() == 1)
-        return IsolationForest.grow(matrix, weights, self.trees, self.rows_per_tree, self.seed)
+        return IsolationForest.grow(matrix, self.trees, self.rows_per_tree, self.seed)
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
@@ -112,14 +111,6 @@ def calibrated_threshold(scored: DataFrame) -> float:
     return 1.0 if kept == len(histogram) else (scores[kept] + scores[kept + 1]) / 2
 
 
-def _split_weights(points: np.ndarray, is_good: np.ndarray) -> np.ndarray:
-    """Favour the statistics in which bad documents differ, over those that are merely rare."""
-    if is_good.all() or not is_good.any():
-        return np.ones(len(STATISTICS))
-    gap = np.abs(points[is_good].mean(axis=0) - points[~is_good].mean(axis=0))
-    return _LEAST_WEIGHT + (gap / np.maximum(points.std(axis=0), 1e-9)) ** 2
-
-
 def _count_chunk(texts: list[bytes]) -> pa.StructArray:
     words = Words(texts, BLANK_SEPARATED)
     byte_counts = words.byte_counts(words.text_starts)

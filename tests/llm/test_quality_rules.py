@@ -44,6 +44,15 @@ def test_unlabelled_junk_is_dropped_and_prose_kept(build):
     unseen = [row for row in judged if row.doc_id in range(900, 1500)]
     assert np.mean([row.kept for row in unseen if quality[row.doc_id]]) > 0.98
     assert np.mean([row.kept for row in unseen if not quality[row.doc_id]]) < 0.05
+    seen = [row for row in judged if row.doc_id in range(900) and not row.base_failed]
+
+    def misjudged(cut):
+        return sum((row.anomaly <= cut) != quality[row.doc_id] for row in seen)
+
+    assert misjudged(judged[0].threshold) == min(misjudged(row.anomaly) for row in seen)
+    assert all(row.kept == (row.anomaly <= row.threshold) for row in seen)
+    unlabelled = QualityRules().judge(docs, build.frame(LABELS, []))
+    assert rows(unlabelled, "doc_id", "anomaly") == in_order((r.doc_id, r.anomaly) for r in judged)
     odd = [row for row in judged if row.doc_id not in range(1500)]
     assert [(row.base_failed, row.kept) for row in odd] == [(True, False)] * len(ODD_ROWS)
 
@@ -54,9 +63,8 @@ def test_without_labels_only_the_base_rules_apply(build):
 
     docs = documents(build, enumerate([text(49, 0), text(50, 0), text(25, 25), text(25, 26)]))
     no_labels = build.frame(LABELS, [])
-    assert rows(QualityRules().judge(docs, no_labels), "doc_id", "kept") == list(
-        enumerate([False, True, True, False])
-    )
+    judged = QualityRules().judge(docs, no_labels)
+    assert rows(judged, "doc_id", "kept") == list(enumerate([False, True, True, False]))
     assert QualityRules().judge(documents(build, []), no_labels).isEmpty()
 
 
@@ -70,8 +78,29 @@ def test_the_threshold_misjudges_fewest_and_keeps_more_on_a_tie(build):
 
 def test_far_points_have_short_paths():
     points = np.random.default_rng(3).normal(size=(2000, 3))
-    forest = IsolationForest.grow(points, np.ones(3), trees=100, rows_per_tree=256, seed=0)
+    forest = IsolationForest.grow(points, trees=100, rows_per_tree=256, seed=0)
     centre, edge, far = forest.anomaly(np.array([[0, 0, 0], [2, 0, 2], [6, -6, 6]]))
     assert centre < 0.45 < edge < 0.7 < far
-    alike = IsolationForest.grow(np.ones((9, 3)), np.ones(3), trees=5, rows_per_tree=256, seed=0)
+    alike = IsolationForest.grow(np.ones((9, 3)), trees=5, rows_per_tree=256, seed=0)
     assert alike.anomaly(np.ones((1, 3))).tolist() == [0.5]
+
+
+def test_anomalies_agree_with_splitting_the_points_tree_by_tree():
+    points = np.random.default_rng(4).normal(size=(50, 4)).round(1)
+    forest = IsolationForest.grow(points, trees=40, rows_per_tree=50, seed=0)
+
+    def usual_depth(count):
+        return 2 * sum(1 / n for n in range(1, count)) - 2 * (count - 1) / count
+
+    def path_length(point, tree, node, others):
+        feature, cut = forest.feature[tree, node], forest.cut[tree, node]
+        if np.isinf(cut):
+            return usual_depth(len(others))
+        is_right = point[feature] > cut
+        beside = others[(others[:, feature] > cut) == is_right]
+        return 1 + path_length(point, tree, 2 * node + 1 + is_right, beside)
+
+    lengths = [np.mean([path_length(x, tree, 0, points) for tree in range(40)]) for x in points * 2]
+    assert np.allclose(forest.anomaly(points * 2), 2 ** -(np.array(lengths) / usual_depth(50)))
+    splits = np.bincount(forest.feature[np.isfinite(forest.cut)])
+    assert splits.min() > 0.8 * splits.mean()
