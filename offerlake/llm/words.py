@@ -11,6 +11,8 @@ import pyarrow as pa
 BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
 # Digits, a-z and everything outside ASCII. Capitals separate words, so lower the text first.
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A-Z, a-z and everything outside ASCII.
+LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Texts are handled about a megabyte at a time, which keeps the working arrays in the CPU's cache.
 CHUNK_BYTES = 1 << 20
@@ -93,6 +95,13 @@ class Words:
         hashes[long] += np.add.reduceat(tails, offsets(pieces)[:-1])
         return mix(hashes + lengths.astype(np.uint64))
 
+    def spellings(self) -> pa.BinaryArray:
+        """The bytes of every word."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
     def shingles(self, width: int) -> np.ndarray:
         """A hash of the `width` words from each word on, or of as many as its text has left."""
         shingles = self.hashes.copy()
@@ -118,5 +127,5 @@ class Words:
 
 
 def _byte_table(pattern: str) -> bytes:
-    """Which bytes a word is made of. Both patterns take all of UTF-8's multi-byte characters."""
+    """Which bytes a word is made of. All patterns take all of UTF-8's multi-byte characters."""
     return bytes(bool(re.fullmatch(pattern, chr(code))) for code in range(256))
