@@ -6,13 +6,17 @@ many are joined: the rarest in the corpus. A joined shingle fixes where the wind
 it fits into the document there, the words themselves are compared.
 
 The corpus is scanned twice and never shuffled. Of the benchmark only a bitmap of fixed size is
-broadcast, so it may be of any size.
+broadcast. It lets about 1% of the other shingles through to the join if the benchmark has 3 million
+distinct ones, and 7% at 10 million; that costs time and changes no result.
+
+Items often share an instruction word for word. So a window stands for its items by their number
+and hash, its `item_set`, and items are listed once for all documents that hit the same sets.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,7 +30,7 @@ from offerlake.functions.lists import let
 from offerlake.llm.documents import document_key, packed, unpacked, whole_text
 from offerlake.llm.expressions import merge_overlaps
 from offerlake.llm.words import ALPHANUMERIC, Words, offsets, text_chunks
-from offerlake.operators.skew import join_salted
+from offerlake.operators.skew import join_salted, look_up
 from offerlake.sources.scratch import materialize
 
 # The sieve has 2 ** 20 cells of 64 bits: 8 MB, however many shingles are put in.
@@ -41,6 +45,7 @@ def find_benchmark_passages(
     window_words: int = 10,
     shingle_words: int = 3,
     containment: float = 1.0,
+    about_items: Callable[[Column], list[Column]] = lambda ids: [ids.alias("item_ids")],
 ) -> DataFrame:
     """Where each document (`doc_id`, `text`) quotes a benchmark item (`item_id`, `text`).
 
@@ -50,14 +55,40 @@ def find_benchmark_passages(
 
     Returns for every input row, repeated or without an id alike: `doc_id`, `n_words`, the `spans`
     of words (from 0, end exclusive) that occurrences cover, their total `n_hit`, and the distinct
-    non-null `item_ids`. A null or empty text has no words, and such an item no windows. An empty
-    benchmark hits nothing, and no rows give no rows. Texts of any length are read whole, and other
-    columns are ignored.
+    non-null `item_ids` in order. `about_items` may turn that list into shorter columns, which then
+    take its place before it is copied to any row.
+
+    A null or empty text has no words, and such an item no windows. An empty benchmark hits nothing,
+    and no rows give no rows. Texts of any length are read whole, and other columns are ignored.
     """
+    quoting, members = _quotations(docs, benchmark, window_words, shingle_words, containment)
+    quoting = materialize(quoting.withColumn("combination", F.xxhash64("item_sets")))
+    items = _items(quoting, members).select("combination", "rows", *about_items(F.col("item_ids")))
+    described = look_up(quoting.drop("item_sets"), items, ["combination"], "rows", F.col("row"))
+    return described.drop("row", "combination", "rows")
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, **matching: float) -> DataFrame:
+    """The rows of `docs`, unchanged, whose texts quote no benchmark item."""
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    quoting, _ = _quotations(keyed, benchmark, **matching)
+    quoting = materialize(quoting.where("n_hit > 0").select(F.col("doc_id").alias("document")))
+    return unpacked(packed(docs, document=document_key()).join(quoting, "document", "left_anti"))
+
+
+def _quotations(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    shingle_words: int = 3,
+    containment: float = 1.0,
+) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with its spans and `item_sets`, and the `item_id`s of each `item_set`."""
     if not 0 < containment <= 1 or not 1 <= shingle_words <= window_words:
         raise ValueError("need 0 < containment <= 1 and 1 <= shingle_words <= window_words")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    windows = materialize(_windows(benchmark, window_words, shingle_words))
+    owned = _item_windows(benchmark, window_words)
+    windows = materialize(_distinct_windows(owned, shingle_words))
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     tokens = windows.select("*", F.posexplode("shingles").alias("offset", "shingle"))
     frequencies = _frequencies(texts, _Sieve.of(tokens, widths))
@@ -67,25 +98,32 @@ def find_benchmark_passages(
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     found = _occurrences(scanned, prefixes).groupBy("row").agg(
         merge_overlaps(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
     )
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return scanned.join(found, "row", "left").select(
+    quoting = scanned.join(found, "row", "left").select(
+        "row",
         "doc_id",
         "n_words",
         n_hit.cast("long").alias("n_hit"),
         spans.alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("item_sets", F.array()).alias("item_sets"),
     )
+    one_window_each = windows.groupBy("item_set").agg(F.min("words").alias("words"))
+    return quoting, one_window_each.join(owned, "words").drop("words")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **matching: float) -> DataFrame:
-    """The rows of `docs`, unchanged, whose texts quote no benchmark item."""
-    keyed = docs.select(document_key().alias("doc_id"), "text")
-    quoting = find_benchmark_passages(keyed, benchmark, **matching).where("n_hit > 0")
-    quoting = materialize(quoting.select(F.col("doc_id").alias("document")))
-    return unpacked(packed(docs, document=document_key()).join(quoting, "document", "left_anti"))
+def _items(quoting: DataFrame, members: DataFrame) -> DataFrame:
+    """Per `combination` of item sets: the number of `rows` that have it, and its `item_ids`."""
+    sets = quoting.groupBy("combination", "item_sets").agg(F.count("*").alias("rows"))
+    sets = sets.select("combination", "rows", F.explode_outer("item_sets").alias("item_set"))
+    joined_rows = sets.groupBy("item_set").agg(F.sum("item_set.items").alias("count"))
+    return (
+        join_salted(sets, members, joined_rows, F.col("combination"), "left")
+        .groupBy("combination", "rows")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
 
 
 @dataclass(frozen=True)
@@ -117,8 +155,21 @@ class _Sieve:
         return tuple(together[:, np.argsort(together[0])])
 
 
-def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """Each distinct window: its `words`, the items that have it, and its `shingles` in order."""
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each `item_id` with the `words` of each of its distinct windows."""
+
+    def windows_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.slice(words, start, window_words))
+
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    windows = let(F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC), 0), windows_of)
+    owned = benchmark.select("item_id", F.explode(windows).alias("words"))
+    return owned.where(F.size("words") > 0).distinct()
+
+
+def _distinct_windows(owned: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct window: its `words`, its `item_set`, and its `shingles` in order."""
 
     @F.arrow_udf("array<long>")
     def shingles_of(passages: pa.Array) -> pa.Array:
@@ -129,17 +180,10 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
         shingles = by_width[width[words.owner[at]] - 1, at].view(np.int64)
         return pa.ListArray.from_arrays(offsets(words.counts - width + 1), shingles)
 
-    def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.slice(words, start, window_words))
-
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    windows = let(F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC), 0), windows_of)
+    item_set = F.struct(F.count("*").alias("items"), F.bit_xor(F.xxhash64("item_id")).alias("hash"))
     return (
-        benchmark.select("item_id", F.explode(windows).alias("words"))
-        .where(F.size("words") > 0)
-        .groupBy("words")
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        owned.groupBy("words")
+        .agg(item_set.alias("item_set"))
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
         .withColumn("shingles", shingles_of(F.array_join("words", " ")))
     )
@@ -167,7 +211,7 @@ def _prefixes(tokens: DataFrame, frequencies: DataFrame, containment: Fraction)
         .withColumn("needed", F.floor(rounded_up / containment.denominator))
         .withColumn("rank", F.row_number().over(by_rarity))
         .where("rank <= size(shingles) - needed + 1 AND frequency > 0")
-        .select("shingle", "offset", "words", "width", "needed", "item_ids")
+        .select("shingle", "offset", "words", "width", "needed", "item_set")
     )
 
 
@@ -221,5 +265,5 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         join_salted(probes, prefixes, counts, F.struct("row", "position"))
         .where(fits & (overlap >= F.col("needed")))
-        .select("row", start.alias("start"), (start + length).alias("end"), "item_ids")
+        .select("row", start.alias("start"), (start + length).alias("end"), "item_set")
     )

@@ -1,23 +1,28 @@
 """Each operator over a folder of tables, as a function of `(spark, data_dir)` with flat columns.
 
-The folder holds `documents` (doc_id, text, source), `benchmark` (item_id, text) and `labels`
-(doc_id, quality), each as NAME.parquet.
+The folder holds `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `labels`
+(doc_id, quality) and `embeddings` (vec_id, embedding), each as NAME.parquet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.lists import literal_list
 from offerlake.llm.chat import ChatTemplate, format_chats
+from offerlake.llm.clustering import CentroidClustering
 from offerlake.llm.credentials import find_secrets
 from offerlake.llm.decontamination import find_benchmark_passages
+from offerlake.llm.divergence import DivergenceAudit
 from offerlake.llm.jaccard import JaccardJoin
 from offerlake.llm.licenses import COMMON_NAMES, with_license_notices
 from offerlake.llm.line_dedup import LineDedup
+from offerlake.llm.minhash import MinHashDedup
 from offerlake.llm.mixing import SourceMix, cyclic_weights
 from offerlake.llm.personal_data import with_personal_data
 from offerlake.llm.quality_classifier import QualityClassifier
@@ -44,19 +49,18 @@ def expected_sql(name: str) -> str:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word quotations of the benchmark, and of what."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return find_benchmark_passages(docs, benchmark).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        _count(F.col("item_ids")).alias("n_items"),
-        F.sha2(items, 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
+
+    def digest(ids: Column) -> list[Column]:
+        listed = F.array_join(F.sort_array(ids.cast("array<string>")), ",")
+        return [_count(ids).alias("n_items"), F.sha2(listed, 256).alias("items_sha256")]
+
+    return find_benchmark_passages(docs, benchmark, about_items=digest).selectExpr(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "n_hit > 0 AS contaminated"
     )
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents whose three-word shingles are 90% alike, and each one's links."""
+    """The groups of documents whose three-word shingles are 90% alike."""
     docs = read_table(spark, data_dir, "documents")
     return JaccardJoin(shingle_words=3, threshold=0.9).components(docs)
 
@@ -169,8 +173,29 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight after ten rounds, with a digest of its centroid."""
+    clustering = CentroidClustering(clusters=8, dimensions=64, rounds=10, seed=3)
+    found = clustering.fit(read_table(spark, data_dir, "embeddings"))
+    digests = [sha256(",".join(map(str, own)).encode()).hexdigest() for own in found.centroids]
+    digest = literal_list(digests, "string")[F.col("cluster")]
+    return found.assignments.withColumn("centroid_sha256", digest)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its 200 most telling terms."""
+    return DivergenceAudit().report(read_table(spark, data_dir, "documents"))
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents whose five-word shingles are 85% alike, and the one kept of each."""
+    dedup = MinHashDedup(shingle_words=5, threshold=0.85, bands=32, band_bins=6)
+    return dedup.components(read_table(spark, data_dir, "documents"))
+
+
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """False for a null id, which has no label to hold out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
 def _count(items: Column) -> Column:

@@ -63,6 +63,28 @@ def test_ownership_tells_examples_from_live_credentials(build):
     }
 
 
+def test_holders_agree_with_listing_them_per_secret(build):
+    rng = random.Random(2)
+    secrets = [f"Hy6Tn4Wq8Js1Pz{number}" for number in range(150)]
+    held = [
+        (rng.choice(["ann"] * 5 + ["bob", "cy", None]), rng.choice(["a", "b", None]), own)
+        for own in (rng.choices(secrets, k=number % 4) for number in range(300))
+    ]
+    files = [
+        (number, owner, repository, " ".join(f"token={secret}" for secret in own))
+        for number, (owner, repository, own) in enumerate(held)
+    ]
+
+    def expected(secret):
+        repositories = {(owner, name) for owner, name, own in held if secret in own}
+        owners = len({owner for owner, _ in repositories})
+        return len(repositories), owners, {1: "live", 2: "shared"}.get(owners, "example")
+
+    found = find_secrets(build.frame(FILES, files)).orderBy("doc_id").collect()
+    judged = [[secret[3:] for secret in row.secrets] for row in found]
+    assert judged == [[expected(secret) for secret in own] for _, _, own in held]
+
+
 def test_a_secret_all_over_one_repository_has_one_holder(build, monkeypatch):
     salt_small_tables(monkeypatch, credentials)
     files = [(n, "ann", "a", f"token=Hy6Tn4Wq8Js1Pz{n if n % 3 else ''}") for n in range(300)]

@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlake.llm import decontamination
 from offerlake.llm.decontamination import decontaminate, find_benchmark_passages
@@ -82,6 +83,23 @@ def test_a_passage_that_a_third_of_the_corpus_quotes_is_found_everywhere(build,
     assert rows(found, "doc_id", "n_hit") == [(n, 0 if n % 3 else 15) for n in range(300)]
 
 
+def test_items_that_share_an_instruction_are_listed_once_for_all_who_quote_it(build, monkeypatch):
+    salt_small_tables(monkeypatch, decontamination)
+    list_items, lists = decontamination._items, []
+
+    def noted(*arguments):
+        lists.append(list_items(*arguments))
+        return lists[0]
+
+    monkeypatch.setattr(decontamination, "_items", noted)
+    instruction = prose(random.Random(4), 10)
+    benchmark = build.frame(BENCHMARK, [(n, f"{instruction} q{n}") for n in range(500)])
+    docs = documents(build, [(n, f"{instruction if n % 2 else ''} own{n}") for n in range(400)])
+    found = find_benchmark_passages(docs, benchmark, about_items=lambda ids: [F.size(ids)])
+    assert rows(found, "doc_id", "size(item_ids)") == [(n, n % 2 * 500) for n in range(400)]
+    assert rows(lists[0].selectExpr("rows", "size(item_ids)")) == [(200, 0), (200, 500)]
+
+
 def test_empty_tables(build):
     no_items, one_item = (build.frame(BENCHMARK, items) for items in ([], [(1, "a")]))
     assert rows(find_benchmark_passages(documents(build, [(1, "a b")]), no_items)) == [

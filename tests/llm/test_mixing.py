@@ -1,4 +1,7 @@
+import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
 
@@ -29,6 +32,36 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(build):
     assert rows(again, "doc_id", "copy") == sorted((row.doc_id, row.copy) for row in emitted)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_targets_and_copies_agree_with_sharing_out_in_fractions(build, seed):
+    rng = random.Random(seed)
+    names = [*sorted(rng.sample("abcdefghXYZżé", 10)), None]
+    sources = rng.choices(names, [rng.random() ** 3 + 0.01 for _ in names], k=6_000)
+    docs = [(n, source, "w " * rng.randrange(12)) for n, source in enumerate(sources)]
+    sizes, weights = Counter(), dict(zip(names, cycle([3, 1, 2])))
+    for _, source, text in docs:
+        sizes[source] += len(text.split())
+
+    targets, excess = dict.fromkeys(names, Fraction(0)), Fraction(3, 2) * sizes.total()
+    while excess:
+        with_room = [name for name in names if targets[name] < 2 * sizes[name]]
+        for name in with_room:
+            targets[name] += excess * weights[name] / sum(weights[other] for other in with_room)
+        excess = sum(max(targets[name] - 2 * sizes[name], 0) for name in names)
+        targets = {name: min(targets[name], 2 * sizes[name]) for name in names}
+
+    mix = SourceMix(cyclic_weights(3, 1, 2), budget=1.5, max_repeats=2)
+    emitted = mix.apply(build.frame(DOCS, docs)).collect()
+    assert {row.source: row.target for row in emitted} == pytest.approx(targets)
+    copies = Counter(row.doc_id for row in emitted)
+    for name in names:
+        whole, chance = divmod(Fraction(targets[name]) / sizes[name], 1)
+        extras = [copies[n] - whole for n, source in enumerate(sources) if source == name]
+        assert set(extras) <= {0, 1}
+        spread = (len(extras) * chance * (1 - chance)) ** 0.5
+        assert abs(sum(extras) - len(extras) * chance) <= 4 * spread
+
+
 def test_odd_rows_and_a_budget_that_cannot_be_met(build):
     docs = [
         (1, "a", "w " * 300_000),

@@ -5,6 +5,8 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from offerlake.llm.quality_classifier import QualityClassifier
+from offerlake.llm.queries import training_labels
 from offerlake.sources.scratch import materialize
 from tests.builders import arrow_table
 from tests.llm.corpora import ODD_ROWS, junk, prose, with_clashing_columns
@@ -38,6 +40,13 @@ def planted():
     texts[301] = f"{own}\n{texts[2].splitlines()[1]}"
     texts[302] = texts[3].replace("\n", " changed ")
     texts[303] = f"{prose(rng, 100)} {item}"
+    # Near copies of many lines, of which the repeated lines leave only the one that was changed.
+    for original, lines in ((4, 12), (5, 40), (6, 4_000)):
+        page = [prose(rng, 25) for _ in range(lines)]
+        texts[original] = "\n".join(page)
+        page[lines // 2] += " changed"
+        texts[300 + original] = "\n".join(page)
+    texts[307] = f"{prose(rng, 100_000)} {item}"
     return texts, item, own
 
 
@@ -49,23 +58,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path, pla
     odd = spark.createDataFrame(ODD_ROWS, "doc_id long, text string")
     columns, remaining = docs.columns, set(texts)
 
-    removals = [set(range(200, 260)), {300}, {302}, {303}]
+    removals = [set(range(200, 260)), {300}, {302, 304, 305, 306}, {303, 307}]
     for (name, stage), removed in zip(corpus_pipeline.STAGES, removals):
-        result = materialize(stage(spark, docs.unionByName(odd, allowMissingColumns=True), tables))
+        given = docs.unionByName(odd, allowMissingColumns=True)
+        result = materialize(stage(spark, given, tables))
         docs, remaining = result.where("doc_id < 9000"), remaining - removed
         assert result.columns == columns
         assert rows(docs, "doc_id", "row") == [(doc_id, "theirs") for doc_id in sorted(remaining)]
-        if name != "quality_classifier":
-            assert result.count() - len(remaining) == len(ODD_ROWS) - (name == "jaccard_join")
+        if name == "quality_classifier":
+            classifier = QualityClassifier.fit(given, training_labels(spark, tables))
+            staying = classifier.with_scores(odd).where("score >= 0.5").count()
+        else:
+            staying = len(ODD_ROWS) - (name == "jaccard_join")
+        assert result.count() - len(remaining) == staying
 
     cleaned = {**texts, 301: own}
     assert all(cleaned[n] == text for n, text in rows(docs, "doc_id", "text"))
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
     with_odd = docs.unionByName(odd, allowMissingColumns=True)
-    mixed = corpus_pipeline.mix_sources(spark, with_odd, tables).collect()
-    words = sum(len(cleaned[n].split()) for n in remaining)
+    mixed = corpus_pipeline.mix_sources(spark, with_odd.where("NOT doc_id <=> 6"), tables).collect()
+    words = sum(len(cleaned[n].split()) for n in remaining - {6})
     assert sum(row.size for row in mixed) == pytest.approx(1.5 * words, rel=0.1)
     assert {row.copy for row in mixed} == {1, 2}
+    assert sum(row.text == "the same row twice over" for row in mixed) % 2 == 0
+    long = corpus_pipeline.mix_sources(spark, docs.where("doc_id = 6"), tables)
+    assert set(rows(long, "size")) == {(100_000,)}
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):

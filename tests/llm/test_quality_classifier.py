@@ -41,6 +41,23 @@ def test_held_out_documents_are_judged_by_the_passage_that_matters(build, texts,
     assert np.mean([sum(attention[-3:]) for attention in long_and_bad]) > 0.8
 
 
+def test_scores_agree_with_weighing_one_passage_at_a_time(build, texts, classifier):
+    network = classifier.network
+
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    for row in classifier.with_scores(documents(build, texts[600:660] + ODD_ROWS)).collect():
+        passages, _ = encode_passages([(row.text or "").encode()])
+        codes = [np.tanh(passage @ network.encoder + network.encoder_bias) for passage in passages]
+        gated = (np.tanh(code @ network.content) * logistic(code @ network.gate) for code in codes)
+        weights = [np.exp(units @ network.attention) for units in gated]
+        attention = [weight / sum(weights) for weight in weights]
+        pooled = sum(share * code for share, code in zip(attention, codes))
+        (score,) = logistic(pooled @ network.output + network.output_bias)
+        assert [row.score, *row.attention] == pytest.approx([score, *attention], abs=1e-8)
+
+
 def test_a_long_text_is_read_to_its_end(build, classifier):
     rng = random.Random(2)
     long = prose(rng, 100_000)

@@ -8,7 +8,7 @@ import pytest
 from offerlake.llm import queries
 from tests.support import in_order, rows, sample_dir
 
-TABLES = ("documents", "benchmark", "labels", "conversations")
+TABLES = ("documents", "benchmark", "labels", "conversations", "embeddings")
 
 
 def chat_digests(spark, data_dir):
@@ -43,6 +43,9 @@ def assert_has_columns(frame, expected):
         queries.quality_rules,
         queries.license_scan,
         queries.personal_data_scan,
+        queries.centroid_clusters,
+        queries.source_divergence,
+        queries.minhash_components,
     ],
 )
 def test_query_matches_its_sql(spark, query):
@@ -59,3 +62,20 @@ def test_quality_scores_predict_the_held_out_labels(spark):
     for quality in (0, 1):
         unseen = [row for row in scored if row.held_out and labels.get(row.doc_id) == quality]
         assert sum(row.predicted == quality for row in unseen) >= 0.9 * len(unseen) > 0
+
+
+def test_line_dedup_removes_just_the_lines_it_lists_and_each_stays_somewhere_earlier(spark):
+    tables, seen, removed = sample_dir("sf0.01"), set(), 0
+    texts = dict(zip(*sql_over(tables, "SELECT doc_id, text FROM documents").to_pydict().values()))
+    found = rows(queries.line_dedup(spark, tables))
+    assert [doc_id for doc_id, *_ in found] == sorted(texts)
+    for doc_id, text, n_removed, runs in found:
+        cut = {n for run in runs.split(",") if run for n in range(*map(int, run.split(":")))}
+        lines = texts[doc_id].split("\n")
+        assert text == "\n".join(line for number, line in enumerate(lines) if number not in cut)
+        for number, line in enumerate(map(str.strip, lines)):
+            assert number not in cut or line in seen or not line
+            seen.add(line)
+        assert n_removed == len(cut)
+        removed += n_removed
+    assert removed > 100
