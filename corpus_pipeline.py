@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 from offerlake.llm.decontamination import decontaminate
 from offerlake.llm.documents import unpacked
 from offerlake.llm.jaccard import JaccardJoin
-from offerlake.llm.line_dedup import LineDedup
+from offerlake.llm.line_dedup import LineDedup, uncut_texts
 from offerlake.llm.quality_classifier import QualityClassifier
 from offerlake.llm.queries import TRAINING_MIX, read_table, training_labels
 from offerlake.llm.resuming import stage_tables
 from offerlake.llm.words import BLANK_SEPARATED
 from offerlake.session import build_session
-from offerlake.sources.scratch import materialize_outcome
+from offerlake.sources.scratch import materialize, materialize_outcome
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier and drop the documents that it rejects.
 
-    Null and empty texts are scored like any other, and repeated rows alike. Without labels all
-    documents stay. Rows are passed on unchanged, whatever columns they have.
+    Null and empty texts are scored like any other, long ones to their end, and repeated rows alike.
+    Without labels all documents stay. Rows are passed on unchanged, whatever columns they have.
     """
     return QualityClassifier.fit(docs, training_labels(spark, sf_dir)).keep_good(docs)
 
@@ -38,7 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Cut later repeated runs of lines out of `text`, and drop the documents left without a word.
 
     `n_chars` follows the text, and all other columns are passed on. A text that was null or empty
-    before stays, and so do rows that repeat both id and text, until the next stage.
+    before stays, and so do rows that repeat both id and text, until the next stage. Every line of
+    a text counts, however long the text is.
     """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = LineDedup().apply(docs.select("doc_id", "text", other_columns))
@@ -50,16 +51,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles are 80% alike.
 
-    Texts without words link with nothing and stay. Of rows that repeat both id and text one stays.
-    Rows are passed on unchanged, whatever columns they have.
+    The stage before has cut out of a near copy the lines that it had in common with the original,
+    and the rest no longer resembles that. So a cut document is also compared as it was delivered.
+
+    Texts without words link with nothing and stay, and long ones are compared whole. Of rows that
+    repeat both id and text one stays. Rows are passed on unchanged, whatever columns they have.
     """
-    return JaccardJoin(shingle_words=5, threshold=0.8).deduplicate(docs)
+    delivered = materialize(uncut_texts(docs, read_table(spark, sf_dir, "documents")))
+    return JaccardJoin(shingle_words=5, threshold=0.8).deduplicate(docs, former_texts=delivered)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten consecutive words of a benchmark item, or all of one.
 
-    Null and empty texts stay. Rows are passed on unchanged, whatever columns they have.
+    Null and empty texts stay, long ones are searched to their end, and repeated rows all stay or
+    all go. Rows are passed on unchanged, whatever columns they have.
     """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -67,8 +73,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each document as often as the training mix takes it, numbered by `copy`.
 
-    A null source is a source of its own and a null text has no words. The columns of the mix
-    replace any of the same name.
+    A null source is a source of its own, a null text has no words and a long one counts in full.
+    Repeated rows each count and are taken equally often. The columns of the mix replace any of the
+    same name.
     """
     return TRAINING_MIX.apply(docs)
 
