@@ -24,10 +24,12 @@ from offerlake.llm.words import LETTERS, Words, text_chunks
 from offerlake.operators.skew import join_salted, look_up
 from offerlake.sources.scratch import materialize, materialize_outcome
 
-GROUP = ["lang", "source"]
-
 # A task pairs about this many of a language's sources with all its others.
 _SOURCES_PER_SALT = 64
+# Groups and cells are a few numbers each, so up to this many are broadcast.
+_BROADCAST_ROWS = 200_000
+# Terms are counted over this much text before they are shuffled.
+_COUNTED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -64,137 +66,154 @@ class DivergenceAudit:
         return materialize_outcome(docs.sparkSession, lambda: self._report(docs))
 
     def _report(self, docs: DataFrame) -> DataFrame:
-        counts = materialize(term_counts(docs))
-        vocabulary = materialize(
-            counts.where("term IS NOT NULL")
-            .groupBy("lang", "term")
-            .agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
-            .where(F.col("documents") >= self.min_documents)
-            .drop("documents")
-        )
-        terms = materialize(counts.join(vocabulary.hint("merge"), ["lang", "term"]))
-        groups = materialize(self._groups(counts, vocabulary, terms))
-        cells = terms.groupBy(*GROUP, "count", "lang_count").agg(F.count("*").alias("terms"))
-        cells = materialize(self._with_share(cells, groups, F.col("lang_count")))
-        parts = {
-            "pair": self._pairs(groups, cells, self._with_share(terms, groups, F.col("term"))),
-            "term": self._top_terms(cells, terms),
-        }
-        return union_all(
-            rows.select(*GROUP, F.lit(part).alias("part"), "item", "value", "rank")
-            for part, rows in parts.items()
+        """A language and a group go by 64-bit hashes until the end; terms are always spelt out."""
+        filled = (f"nvl(string({name}), '') AS {name}" for name in ("lang", "source", "text"))
+        docs = docs.selectExpr(*filled).withColumns(
+            {"language": F.xxhash64("lang"), "group": F.xxhash64("lang", "source")}
         )
-
-    def _groups(self, counts: DataFrame, vocabulary: DataFrame, terms: DataFrame) -> DataFrame:
+        terms = materialize(kept_terms(docs, self.min_documents))
+        uses = terms.select("term", "lang_count", F.inline("uses"), "uses")
+        cells = uses.groupBy("group", "count", "lang_count").agg(F.count("*").alias("terms"))
+        cells = materialize(cells)
+        groups = materialize(self._groups(docs, terms, cells))
+        cells = materialize(self._with_shares(cells, groups))
+        parts = {"pair": self._pairs(groups, cells, uses), "term": self._top_terms(cells, uses)}
+        report = union_all(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+        named = report.join(groups, "group")
+        return named.select("lang", "source", "part", "item", "value", "rank")
+
+    def _groups(self, docs: DataFrame, terms: DataFrame, cells: DataFrame) -> DataFrame:
         """Each group's `own_terms`, V as `kept_terms`, and its own and its language's divisor."""
-        languages = vocabulary.groupBy("lang").agg(
+        languages = terms.groupBy("language").agg(
             F.count("*").alias("kept_terms"), F.sum("lang_count").alias("lang_total")
         )
-        totals = terms.groupBy(GROUP).agg(
-            F.count("*").alias("own_terms"), F.sum("count").alias("total")
+        totals = cells.groupBy("group").agg(
+            F.sum("terms").alias("own_terms"), F.expr("sum(terms * count) AS total")
         )
-        groups = counts.where("term IS NULL").select(GROUP)
-        groups = groups.join(totals, GROUP, "left").join(languages, "lang", "left").fillna(0)
+        groups = docs.drop("text").distinct().join(totals, "group", "left")
         added = F.col("kept_terms") * self.smoothing
-        return groups.withColumns({name: F.col(name) + added for name in ("total", "lang_total")})
+        return (
+            groups.join(languages, "language", "left")
+            .fillna(0)
+            .withColumns({name: F.col(name) + added for name in ("total", "lang_total")})
+            .withColumn("p0", self._share("0L", "total"))
+        )
 
     def _share(self, count: str, total: str) -> Column:
-        """In decimals, as a common word's count times the scale outgrows 64 bits."""
-        smoothed = f"CAST({count} + {self.smoothing} AS decimal(19,0))"
-        return F.expr(f"1 + {smoothed} * {self.scale} div greatest({total}, 1)")
+        """A count in the billions times the scale outgrows 64 bits, and is taken as a decimal."""
+        plain, wide = (
+            f"1 + {number} * {self.scale} div greatest({total}, 1)"
+            for number in (f"({count} + {self.smoothing})", f"({count} + {self.smoothing}BD)")
+        )
+        return F.expr(f"if({count} < {2**62 // self.scale - self.smoothing}, {plain}, {wide})")
 
-    def _with_share(self, rows: DataFrame, groups: DataFrame, spread: Column) -> DataFrame:
-        known = look_up(rows, groups, GROUP, "own_terms", spread)
+    def _with_shares(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """Add the group's share `p` of a term of that `count`, and `p0` of one that it lacks."""
+        totals = groups.select("group", "own_terms", "total", "lang_total", "p0")
+        known = look_up(rows, totals, ["group"], "own_terms", F.struct("*"), _BROADCAST_ROWS)
         return known.withColumn("p", self._share("count", "total"))
 
-    def _top_terms(self, cells: DataFrame, terms: DataFrame) -> DataFrame:
+    def _top_terms(self, cells: DataFrame, uses: DataFrame) -> DataFrame:
+        cell = ["group", "count", "lang_count"]
         valued = cells.withColumn("q", self._share("lang_count", "lang_total")).where("p > q")
-        valued = valued.select(*GROUP, "count", "lang_count", "terms", _f("p", "q").alias("value"))
-        by_value = Window.partitionBy(GROUP).orderBy(F.desc("value"))
+        valued = valued.select(*cell, "terms", _f("p", "q").alias("value"))
+        by_value = Window.partitionBy("group").orderBy(F.desc("value"))
         leading = (
-            _first(valued.groupBy(*GROUP, "value").sum("terms"), by_value, self.top_terms)
+            _first(valued.groupBy("group", "value").sum("terms"), by_value, self.top_terms)
             .withColumn("ahead", F.sum("sum(terms)").over(by_value) - F.col("sum(terms)"))
             .where(F.col("ahead") < self.top_terms)
-            .select(*GROUP, "value", "ahead")
+            .select("group", "value", "ahead")
         )
-        chosen, cell = valued.join(leading, [*GROUP, "value"]), [*GROUP, "count", "lang_count"]
-        expanded = look_up(terms, chosen, cell, "terms", F.col("term")).where("value IS NOT NULL")
-        by_term = Window.partitionBy(*GROUP, "value").orderBy("term")
+        chosen = valued.join(leading, ["group", "value"])
+        expanded = look_up(uses.drop("uses"), chosen, cell, "terms", F.col("term"), _BROADCAST_ROWS)
+        by_term = Window.partitionBy("group", "value").orderBy("term")
         return (
-            _first(expanded, by_term, self.top_terms)
-            .selectExpr(*GROUP, "term AS item", "value", "int(ahead + place) AS rank")
+            _first(expanded.where("value IS NOT NULL"), by_term, self.top_terms)
+            .selectExpr("group", "term AS item", "value", "int(ahead + place) AS rank")
             .where(F.col("rank") <= self.top_terms)
         )
 
-    def _pairs(self, groups: DataFrame, cells: DataFrame, terms: DataFrame) -> DataFrame:
-        """Sum f as if neither source had any term, and correct it for the terms that they have.
+    def _pairs(self, groups: DataFrame, cells: DataFrame, uses: DataFrame) -> DataFrame:
+        """Sum f as if neither source had any term, and correct that for the terms that they have.
 
-        `p0` and `q0` are their shares of a term that they lack. What one source has is corrected
-        cell by cell. Only the terms that both have are visited one by one.
+        What one of them has is corrected cell by cell. Only the terms that both have are visited
+        one by one, where they are stored.
         """
-        own = groups.select(*GROUP, "kept_terms", self._share("0", "total").alias("p0"))
-        other = own.selectExpr("lang", "source AS item", "p0 AS q0")
-        sources = groups.groupBy("lang").count()
-        pairs = join_salted(own, other, sources, F.col("source"), rows_per_salt=_SOURCES_PER_SALT)
-        pairs = materialize(pairs.where("source != item"))
-
-        shares = cells.groupBy(*GROUP, "p").agg(F.sum("terms").alias("terms"))
-        other_shares = shares.selectExpr("lang", "source AS item", "p AS q", "terms")
-        used = terms.select("lang", "term", "source", "p", self._share("0", "total").alias("p0"))
-        other_used = used.toDF("lang", "term", "item", "q", "q0").hint("merge")
-        in_both = used.join(other_used, ["lang", "term"]).where("source != item")
+        own = groups.select("language", "group", "kept_terms", "p0")
+        other = groups.selectExpr("language", "group AS other", "source AS item", "p0 AS q0")
+        sources = groups.groupBy("language").count()
+        pairs = join_salted(own, other, sources, F.col("group"), rows_per_salt=_SOURCES_PER_SALT)
+        pairs = materialize(pairs.where("group != other"))
+
+        shares = cells.groupBy("group", "p").agg(F.sum("terms").alias("terms"))
+        other_shares = shares.toDF("other", "q", "terms")
+        first = self._with_shares(uses, groups).selectExpr("(group, p, p0) AS own", "inline(uses)")
+        in_both = self._with_shares(first.where("group != own.group"), groups)
+        in_both = in_both.selectExpr("own.*", "group AS other", "p AS q", "p0 AS q0")
         neither, only_own, only_other = _f("p0", "q0"), _f("p", "q0"), _f("p0", "q")
         summands = (
             (pairs, F.col("kept_terms") * neither),
-            (pairs.join(shares, GROUP), F.col("terms") * (only_own - neither)),
-            (pairs.join(other_shares, ["lang", "item"]), F.col("terms") * (only_other - neither)),
+            (pairs.join(shares, "group"), F.col("terms") * (only_own - neither)),
+            (pairs.join(other_shares, "other"), F.col("terms") * (only_other - neither)),
             (in_both, _f("p", "q") - only_own - only_other + neither),
         )
-        by_value = Window.partitionBy(GROUP).orderBy(F.desc("value"), "item")
+        by_value = Window.partitionBy("group").orderBy(F.desc("value"), "item")
         return (
-            union_all(rows.select(*GROUP, "item", f.alias("value")) for rows, f in summands)
-            .groupBy(*GROUP, "item")
+            union_all(rows.select("group", "other", f.alias("value")) for rows, f in summands)
+            .groupBy("group", "other")
             .agg(F.sum("value").alias("value"))
-            .withColumn("rank", F.row_number().over(by_value))
+            .join(pairs, ["group", "other"])
+            .select("group", "item", "value", F.row_number().over(by_value).alias("rank"))
         )
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Per `lang`, `source` and `term`: its `count`, and the number of `documents` that have it.
+def kept_terms(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Each `term` that enough documents of a `language` have, with its `lang_count` there.
 
-    Every group also has one row with a null term, which counts all its documents.
+    Its `uses` are the `group`s that have it, each with its own `count`.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for chunk in text_chunks(batch["text"]):
-                yield _count_chunk(chunk, batch.select(GROUP).slice(done, len(chunk)))
+            for chunk in text_chunks(batch["text"], _COUNTED_BYTES):
+                yield _count_chunk(chunk, batch.slice(done, len(chunk)))
                 done += len(chunk)
 
-    filled = docs.selectExpr(*(f"nvl(string({name}), '') AS {name}" for name in (*GROUP, "text")))
-    schema = "lang string, source string, term binary, count long, documents long"
+    documents = F.sum("documents").alias("documents")
+    # The rows are sums already, so they are shuffled without another partial aggregation.
     return (
-        filled.mapInArrow(count, schema)
-        .groupBy(*GROUP, F.col("term").cast("string").alias("term"))
-        .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+        docs.select("language", "group", "text")
+        .mapInArrow(count, "language long, group long, term binary, count long, documents long")
+        .withColumn("term", F.col("term").cast("string"))
+        .repartition("group", "term")
+        .groupBy("language", "group", "term")
+        .agg(F.sum("count").alias("count"), documents)
+        .repartition("term")
+        .groupBy("term", "language")
+        .agg(
+            F.sum("count").alias("lang_count"),
+            F.collect_list(F.struct("group", "count")).alias("uses"),
+            documents,
+        )
+        .where(F.col("documents") >= min_documents)
+        .drop("documents")
     )
 
 
-def _count_chunk(texts: list[bytes], groups: pa.RecordBatch) -> pa.RecordBatch:
-    """The `term_counts` of some texts, given each one's group."""
+def _count_chunk(texts: list[bytes], docs: pa.RecordBatch) -> pa.RecordBatch:
+    """How often, and in how many of some documents, each of their groups has each term."""
     words = Words(texts, LETTERS, lower=True)
-    spelt = pa.concat_arrays([words.spellings(), pa.nulls(len(texts), pa.binary())])
-    terms = spelt.dictionary_encode(null_encoding="encode")
-    owner, n_terms = np.concatenate([words.owner, np.arange(len(texts))]), len(terms.dictionary)
-    in_text, occurrences = np.unique_counts(owner * n_terms + terms.indices.to_numpy())
-
-    # A group goes by the number of its first text.
-    firsts, names = {}, zip(*groups.to_pydict().values())
-    group = np.array([firsts.setdefault(name, number) for number, name in enumerate(names)])
-    in_group, cell = np.unique_inverse(group[in_text // n_terms] * n_terms + in_text % n_terms)
+    terms = words.spellings().dictionary_encode()
+    n_terms = max(len(terms.dictionary), 1)
+    in_text, occurrences = np.unique_counts(words.owner * n_terms + terms.indices.to_numpy())
+
+    # Within the chunk a group goes by the number of its first text.
+    _, firsts, group = np.unique(docs["group"], return_index=True, return_inverse=True)
+    first_text = firsts[group][in_text // n_terms]
+    in_group, cell = np.unique_inverse(first_text * n_terms + in_text % n_terms)
     columns = {
-        **{name: groups[name].take(in_group // n_terms) for name in GROUP},
+        **{name: docs[name].take(in_group // n_terms) for name in ("language", "group")},
         "term": terms.dictionary.take(in_group % n_terms),
         "count": np.bincount(cell, occurrences).astype(np.int64),
         "documents": np.bincount(cell),

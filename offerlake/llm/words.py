@@ -20,11 +20,11 @@ CHUNK_BYTES = 1 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+def text_chunks(texts: pa.Array, chunk_bytes: int | None = None) -> Iterator[list[bytes]]:
     """Consecutive runs of whole texts, as UTF-8 and with null as empty."""
     chunk, size = [], 0
     for text in texts.cast(pa.large_binary()):
-        if size >= CHUNK_BYTES:
+        if size >= (chunk_bytes or CHUNK_BYTES):
             yield chunk
             chunk, size = [], 0
         chunk.append(text.as_py() or b"")

@@ -6,7 +6,7 @@ import pytest
 from offerlake.llm import divergence
 from offerlake.llm.divergence import DivergenceAudit
 from offerlake.llm.words import LETTERS
-from tests.llm.corpora import ODD_ROWS, prose, salt_small_tables, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_ROWS, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows
 
 DOCS = "lang string, source string, text string"
@@ -52,8 +52,8 @@ def brute_force(docs, audit):
     [DivergenceAudit(), DivergenceAudit(min_documents=1, top_terms=7, smoothing=2, scale=5_000)],
 )
 def test_the_report_agrees_with_valuing_and_sorting_every_term(build, monkeypatch, audit):
-    salt_small_tables(monkeypatch, divergence)
-    monkeypatch.setattr(divergence, "_SOURCES_PER_SALT", 2)
+    for size in ("_SOURCES_PER_SALT", "_BROADCAST_ROWS", "_COUNTED_BYTES"):
+        monkeypatch.setattr(divergence, size, audit.top_terms)
     rng = random.Random(1)
     langs, sources = ["en", "en", "pl", "", None], ["big"] * 4 + ["a", "B", "ż", "", None]
     docs = [(rng.choice(langs), rng.choice(sources), prose(rng, n % 90)) for n in range(700)]
