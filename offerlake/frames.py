@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from datetime import date
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,6 +32,22 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def local_frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A few rows that the application holds, given by position or by name, in one partition."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row)) if isinstance(row, tuple) else row for row in rows]
+    if not named:
+        return empty_frame(spark, schema)
+    table = pa.Table.from_pylist(named, to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)
+
+
+def is_among(column: str, ids: Iterable[int]) -> Column:
+    """Whether a column holds one of a few ids, as a filter that Parquet scans can use."""
+    listed = ", ".join(f"{number}L" for number in ids)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
@@ -46,3 +66,8 @@ def run_together(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """`run_together` for jobs of different kinds."""
+    return run_together(spark, lambda job: job(), jobs)

@@ -30,6 +30,14 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which other jobs so do not get."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def split_skewed_joins(spark: SparkSession) -> None:
     """Give a session from elsewhere the one setting that the jobs count on, unless it has it."""
     if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:

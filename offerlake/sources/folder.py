@@ -1,9 +1,11 @@
-"""Small control files on whatever file system Spark is configured for."""
+"""Listings and small control files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,14 +19,40 @@ def stream_options(batch_bytes: int) -> dict[str, str]:
     return {"maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes)}
 
 
+class File(NamedTuple):
+    """A file as it was listed. `changed_at` is in UTC."""
+
+    path: str
+    uri: str
+    length: int
+    changed_at: datetime
+
+    @property
+    def folder(self) -> str:
+        """The path of its folder."""
+        return self.path.rpartition("/")[0]
+
+    @property
+    def name(self) -> str:
+        """Its name in that folder."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def stamp(self) -> str:
+        """What tells, without opening the file, that it is still the same."""
+        return f"{self.length} bytes at {self.changed_at.isoformat()}"
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, and so local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._root.getFileSystem(self._settings)
 
     @property
     def uri(self) -> str:
@@ -55,35 +83,68 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def files(self) -> Iterator[dict[str, str | int]]:
-        """Each file's name, path, uri, length and time of change in milliseconds, empty or not."""
-        for status in self._fs.listStatus(self._root):
-            if status.isFile():
-                path = status.getPath()
-                yield {
-                    "file_name": path.getName(),
-                    "path": path.toString(),
-                    "uri": path.toUri().toASCIIString(),
-                    "length": status.getLen(),
-                    "changed": status.getModificationTime(),
-                }
+    def files(self) -> list[File]:
+        """All its files, empty or not."""
+        return [_listed(status) for status in self._fs.listStatus(self._root) if status.isFile()]
+
+    def file(self, name: str) -> File | None:
+        """One of its files, if there is such a one."""
+        path = self._child(name)
+        return _listed(self._fs.getFileStatus(path)) if self._fs.exists(path) else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._fs.open(self._new_path(self._root, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self._read_from(name, 0).decode()
+
+    def read_end(self, name: str, size: int = 4096) -> bytes:
+        """The last bytes of a file."""
+        return self._read_from(name, max(self.file(name).length - size, 0))
 
     def publish_text(self, name: str, text: str) -> None:
+        """Write a new small text file, which appears whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = self._new_path(self._root, f"_{uuid4().hex}")
-        target = self._new_path(self._root, name)
-        stream = self._fs.create(draft, False)
+        draft = f"_{uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.publish(draft, name)
+
+    def copy_in(self, path: str, name: str) -> None:
+        """Stream a file from any of Spark's file systems into the folder."""
+        source = self._new_path(path)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            source.getFileSystem(self._settings),
+            source,
+            self._fs,
+            self._child(name),
+            False,
+            self._settings,
+        )
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its name, which must be free."""
+        target = self._child(name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def _child(self, name: str) -> Any:
+        return self._new_path(self._root, name)
+
+    def _read_from(self, name: str, offset: int) -> bytes:
+        stream = self._fs.open(self._child(name))
+        try:
+            stream.seek(offset)
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+
+def _listed(status: Any) -> File:
+    path = status.getPath()
+    changed_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+    return File(path.toString(), path.toUri().toASCIIString(), status.getLen(), changed_at)

@@ -1,137 +1,221 @@
-"""Reading files that are each one JSON array, in parallel and in bounded memory.
+"""Reading files that are each one JSON array, in parallel and without holding one in memory.
 
-Spark's own reader gives such a file to one task, which builds the whole array in memory. Here a
-file is divided into byte ranges. A first pass notes what each range does to the nesting, which
-tells every range where it starts. A second pass cuts it at the commas between the elements. The
-elements themselves are left for Spark to parse.
+Spark's JSON reader gives such a file to one task, which builds the whole array. Its text reader
+can divide a file into byte ranges, and reaches every file system that Spark is set up for. So the
+files are read as text, with the closing brace for a line break.
+
+A first pass notes what each range does to the nesting. That tells every range where it starts, and
+whether its file closes at all. A second pass cuts the ranges of the files that do at the commas
+between the elements. An element that lies in several ranges, however many, is stitched together by
+a shuffle of just those fragments. The elements themselves are left for Spark to parse.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Window
+from pyarrow import compute
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from offerlake.frames import local_frame
+from offerlake.session import session_with
+from offerlake.sources.folder import File, Folder
 from offerlake.sources.scratch import materialize
 
 RANGE_BYTES = 16 << 20
-# An element that runs on for longer past its range is taken for a file that is never closed.
-MAX_ELEMENT_BYTES = 64 << 20
+# Ranges grow beyond that size rather than beyond this number, as their states are broadcast.
+MAX_RANGES = 100_000
 
-_ELEMENTS = pa.schema(
-    {"file_name": pa.string(), "offset": pa.int64(), "index": pa.int64(), "body": pa.binary()}
+_EFFECT = pa.struct(
+    dict.fromkeys(["nesting", "comma_depth", "commas"], pa.int64()) | {"is_sound": pa.bool_()}
+)
+_RANGES = pa.schema(
+    {"file_name": pa.string(), "effects": pa.list_(_EFFECT)}
+    | dict.fromkeys(["file_size", "offset", "size", "quotes"], pa.int64())
 )
+_FRAGMENTS = """
+    file_name string, position long, offset long, stretch long, whole boolean, body binary
+"""
 _WHITE_SPACE = b" \t\r\n"
-_OPENING = re.compile(rb"(?:\xef\xbb\xbf)?[ \t\r\n]*\[")
 _IS_MARK = bytes(code in b'"[]{},' for code in range(256))
+_MAY_FOLLOW_STRING = np.array([code in b",:]}" + _WHITE_SPACE for code in range(256)])
+# The reader drops a byte order mark, and a brace is put back after every piece, even the last.
+_BYTES_NOT_SEEN = (-1, len(BOM_UTF8) - 1)
 
 
-def array_elements(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The `position` and text (`body`) of each element of the files (file_name, uri, length).
+def array_elements(
+    spark: SparkSession, files: Sequence[File], range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """The `file_name`, `position` and text (`body`) of each element of differently named files.
 
-    A file is a valid array exactly if each body is one JSON value. The body is null where the file
-    does not begin or end with its bracket, or is not UTF-8.
+    A file is a valid array exactly if each body is one JSON value. One whose brackets or quotes do
+    not close has a single null body, and a body that is not UTF-8 is null too.
     """
-    offsets = F.expr(f"sequence(0L, greatest(length - 1, 0), {range_bytes})")
-    ranges = files.select("file_name", "uri", "length", F.explode(offsets).alias("offset"))
-    ranges = ranges.withColumn("end", F.col("offset") + range_bytes)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, (files.agg(F.sum("length")).first()[0] or 0) // (8 * RANGE_BYTES))
-    effects = ranges.repartition(tasks, "file_name", "offset").mapInArrow(
-        _note_effects, f"{ranges.schema.toDDL()}, quotes long, nesting array<long>"
+    names = local_frame(spark, "file_name string", [{"file_name": file.name} for file in files])
+    unclosed = names.selectExpr("file_name", "0L AS position", "string(NULL) AS body")
+    range_bytes = max(range_bytes, sum(file.length for file in files) // MAX_RANGES)
+    hopeful = [file for file in files if file.length <= range_bytes or _may_close(spark, file)]
+    if not hopeful:
+        return unclosed
+
+    pieces = _read_pieces(spark, hopeful, range_bytes)
+    starts = materialize(_starts_in_closed_files(pieces), spark)
+    cut = pieces.join(F.broadcast(starts), ["file_name", "offset"]).mapInArrow(_cut, _FRAGMENTS)
+    text = F.col("body").cast("string")
+    text = F.when(F.col("whole"), F.try_validate_utf8(text)).otherwise(text)
+    fragments = materialize(cut.withColumn("body", text), spark)
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "stretch", "body")))["body"]
+    joined = F.btrim(F.try_validate_utf8(F.array_join(in_order, "")), F.lit(_WHITE_SPACE.decode()))
+    stitched = fragments.where("NOT whole").groupBy("file_name", "position").agg(joined)
+    rest = unclosed.join(starts, "file_name", "left_anti").union(stitched)
+    return fragments.where("whole").select(rest.columns).union(materialize(rest))
+
+
+def _may_close(spark: SparkSession, file: File) -> bool:
+    """A file that was cut off may run on without a brace for longer than memory allows."""
+    ending = Folder(spark, file.folder).read_end(file.name).rstrip(_WHITE_SPACE)
+    return ending[-1:] in (b"]", b"")
+
+
+def _read_pieces(spark: SparkSession, files: Sequence[File], range_bytes: int) -> DataFrame:
+    """What lies between the closing braces, in order, with the `offset` of its range."""
+    settings = {
+        # Both passes must get the same ranges, even if executors come or go in between.
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.maxPartitionBytes": str(range_bytes),
+        "spark.sql.files.openCostInBytes": str(range_bytes // 64),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": str(len(files)),
+    }
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
+    lines = session_with(spark, settings).read.text(paths, lineSep="}")
+    return lines.selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS offset",
+        "binary(value) AS piece",
     )
-    before = Window.partitionBy("file_name").orderBy("offset")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    elements = materialize(
-        effects.withColumn("in_string", F.coalesce(F.sum("quotes").over(before) % 2, F.lit(0)))
-        .withColumn("depth", F.sum(F.expr("nesting[int(in_string)]")).over(before))
-        .repartition(tasks, "file_name", "offset")
-        .mapInArrow(_cut_ranges, "file_name string, offset long, index long, body binary")
-        .withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
+
+
+def _starts_in_closed_files(pieces: DataFrame) -> DataFrame:
+    """Where each range starts: whether `in_string`, at what `depth` and element `position`."""
+    ranges = pieces.mapInArrow(_note_effects, from_arrow_schema(_RANGES))
+    file = Window.partitionBy("file_name")
+    before = file.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    closes = (
+        F.every(F.expr("effect.is_sound AND (effect.commas = 0 OR comma_depth > 0)")).over(file)
+        & (F.sum("quotes").over(file) % 2 == 0)
+        & (F.sum("effect.nesting").over(file) == -1)
+        & (F.col("file_size") - F.sum("size").over(file)).isin(*_BYTES_NOT_SEEN)
     )
-    counts = elements.groupBy("file_name", "offset").count()
-    counts = materialize(counts.withColumn("earlier", F.sum("count").over(before)))
-    return elements.join(counts, ["file_name", "offset"]).selectExpr(
-        "file_name", "coalesce(earlier, 0) + index AS position", "body"
+    separators = F.when(F.col("comma_depth") == 1, F.col("effect.commas"))
+    return (
+        ranges.withColumn("in_string", F.zeroifnull(F.sum("quotes").over(before) % 2))
+        .withColumn("effect", F.expr("effects[int(in_string)]"))
+        .withColumn("depth", F.zeroifnull(F.sum("effect.nesting").over(before)))
+        .withColumn("comma_depth", F.col("depth") + F.col("effect.comma_depth"))
+        .withColumns({"position": F.zeroifnull(F.sum(separators).over(before)), "closes": closes})
+        .where("closes")
+        .select("file_name", "offset", "in_string", "depth", "position")
     )
 
 
-def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and path by which a task reaches what Spark knows under an address."""
-    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+@dataclass
+class _Cursor:
+    """A place in a JSON text. It `is_sound` until something follows a string that cannot."""
+
+    in_string: int
+    depth: int = 0
+    is_sound: bool = True
+
+    def advance(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Move past a stretch. Returns the places and depths of its commas outside all strings."""
+        plain = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+        codes = np.frombuffer(plain, np.uint8)
+        places = np.flatnonzero(np.frombuffer(plain.translate(_IS_MARK), bool))
+        marks = codes[places]
+        outside = (np.cumsum(marks == ord('"')) + self.in_string) % 2 == 0
+        steps = np.isin(marks, list(b"[{")).astype(np.int8) - np.isin(marks, list(b"]}"))
+        depths = self.depth + np.cumsum(steps * outside)
+        after_strings = codes[places[outside & (marks == ord('"'))] + 1]
+        self.is_sound &= bool(_MAY_FOLLOW_STRING[after_strings].all())
+        self.in_string, self.depth = int(not outside[-1]), int(depths[-1])
+        is_comma = outside & (marks == ord(","))
+        return places[is_comma], depths[is_comma]
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """Each range's columns, with its bytes in stretches of a batch at most that end in a brace."""
+
+    def stretches() -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            runs = (compute.run_end_encode(batch[name]) for name in ("file_name", "offset"))
+            ends = {end for run in runs for end in run.run_ends.to_pylist()}
+            for start, end in pairwise([0, *sorted(ends)]):
+                (about,) = batch.drop_columns("piece").slice(start, 1).to_pylist()
+                yield about, b"}".join([*batch["piece"][start:end].to_pylist(), b""])
+
+    for about, own in groupby(stretches(), key=lambda stretch: stretch[0]):
+        yield about, (data for _, data in own)
 
 
 def _note_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each range's quotes, and its change in depth if it starts outside or inside a string."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        is_last = row["end"] >= row["length"]
-        _, marks = _marks(b"" if is_last else _read(row["uri"], row["offset"], row["end"]))
-        nesting = [int(_depth_steps(marks, in_string)[0].sum()) for in_string in (0, 1)]
-        effects = {"quotes": int((marks == ord('"')).sum()), "nesting": nesting}
-        yield pa.RecordBatch.from_pylist([row | effects])
-
-
-def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        bodies = _cut(row)
-        names, offsets = [row["file_name"]] * len(bodies), [row["offset"]] * len(bodies)
-        yield pa.record_batch([names, offsets, np.arange(len(bodies)), bodies], _ELEMENTS)
-
-
-def _cut(row: dict) -> list[bytes | None]:
-    """The elements that follow the range's commas, or the start of the file."""
-    own, beyond = len(_read(row["uri"], row["offset"], row["end"])), 1 << 16
-    while True:
-        data = _read(row["uri"], row["offset"], row["end"] + beyond)
-        places, marks = _marks(data)
-        steps, outside = _depth_steps(marks, row["in_string"])
-        depths = (row["depth"] or 0) + np.cumsum(steps)
-        commas = places[outside & (marks == ord(",")) & (depths == 1)].tolist()
-        cuts = [-1] * (row["offset"] == 0) + commas
-        is_open = bool(cuts) and cuts[-1] < own
-        is_at_end = row["end"] + beyond >= row["length"]
-        if not is_open or is_at_end or beyond >= MAX_ELEMENT_BYTES:
-            break
-        beyond *= 4
-
-    ends = [*cuts[1:], len(data)]
-    bodies = [data[cut + 1 : end].strip(_WHITE_SPACE) for cut, end in zip(cuts, ends) if cut < own]
-    if is_open:
-        bodies[-1] = bodies[-1][:-1] if is_at_end and bodies[-1].endswith(b"]") else None
-    if row["offset"] == 0:
-        opening = _OPENING.match(bodies[0] or b"")
-        bodies[0] = bodies[0][opening.end() :].strip(_WHITE_SPACE) if opening else None
-    return [] if row["offset"] == 0 and is_open and bodies == [b""] else bodies
-
-
-def _read(uri: str, start: int, end: int) -> bytes:
-    """A file's bytes between two offsets, each moved on until it does not follow a backslash."""
-    filesystem, path = locate(uri)
-    with filesystem.open_input_file(path) as file:
-
-        def unescaped(offset: int) -> int:
-            while 0 < offset < file.size() and file.read_at(1, offset - 1) == b"\\":
-                offset += 1
-            return min(offset, file.size())
-
-        start = unescaped(start)
-        return file.read_at(unescaped(end) - start, start)
-
-
-def _marks(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The places and codes of the brackets, commas and unescaped quotes."""
-    plain = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
-    places = np.flatnonzero(np.frombuffer(plain.translate(_IS_MARK), bool))
-    return places, np.frombuffer(plain, np.uint8)[places]
-
-
-def _depth_steps(marks: np.ndarray, in_string: int) -> tuple[np.ndarray, np.ndarray]:
-    """By how much each mark changes the depth, and whether it stands outside all strings."""
-    outside = (np.cumsum(marks == ord('"')) + in_string) % 2 == 0
-    steps = np.isin(marks, list(b"[{")).astype(np.int8) - np.isin(marks, list(b"]}"))
-    return steps * outside, outside
+    """What each range does if it starts outside a string, and if inside one.
+
+    Only its outermost commas are counted, as no others can stand between the elements.
+    """
+    for about, stretches in _ranges(batches):
+        size, readings = 0, [(_Cursor(in_string), Counter()) for in_string in (0, 1)]
+        for data in stretches:
+            size += len(data)
+            for cursor, commas in readings:
+                _, depths = cursor.advance(data)
+                if len(depths):
+                    commas[int(depths.min())] += int((depths == depths.min()).sum())
+        effects = [
+            (cursor.depth, *min(commas.items(), default=(0, 0)), cursor.is_sound)
+            for cursor, commas in readings
+        ]
+        noted = {"size": size, "quotes": readings[0][0].in_string, "effects": effects}
+        yield pa.RecordBatch.from_pylist([about | noted], _RANGES)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each stretch into elements. Its first and its last may go on in other stretches."""
+    for about, stretches in _ranges(batches):
+        cursor, position = _Cursor(about["in_string"], about["depth"]), about["position"]
+        for number, data in enumerate(stretches):
+            commas, depths = cursor.advance(data)
+            cuts = [-1, *commas[depths == 1].tolist(), len(data)]
+            opens = about["offset"] == number == 0 and data.lstrip(_WHITE_SPACE).startswith(b"[")
+            closes = cursor.depth == -1 and data[:-1].rstrip(_WHITE_SPACE).endswith(b"]")
+            if opens:
+                cuts[0] = data.index(b"[")
+            if closes:
+                cuts[-1] = data.rindex(b"]")
+            bodies = [data[start + 1 : end] for start, end in pairwise(cuts)]
+            if opens and closes and len(bodies) == 1 and not bodies[0].strip(_WHITE_SPACE):
+                continue
+            bodies[1:-1] = [body.strip(_WHITE_SPACE) for body in bodies[1:-1]]
+            place, last = np.arange(len(bodies)), len(bodies) - 1
+            yield pa.record_batch(
+                {
+                    "file_name": pa.repeat(about["file_name"], len(bodies)),
+                    "position": position + place,
+                    "offset": pa.repeat(about["offset"], len(bodies)),
+                    "stretch": pa.repeat(number, len(bodies)),
+                    "whole": (0 < place) & (place < last),
+                    "body": bodies,
+                }
+            )
+            position += last

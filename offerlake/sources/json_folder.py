@@ -7,27 +7,23 @@ with their portal's declared schema.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
+from offerlake.frames import local_frame
 from offerlake.functions.json_text import is_json_object
 from offerlake.operators.landing import Landing, deliveries
-from offerlake.sources.folder import Folder, stream_options
-from offerlake.sources.json_arrays import array_elements, locate
+from offerlake.sources.copying import copy_files
+from offerlake.sources.folder import File, Folder, stream_options
+from offerlake.sources.json_arrays import array_elements
 from offerlake.sources.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = pa.schema(
-    dict.fromkeys(["file_name", "path", "uri"], pa.string())
-    | dict.fromkeys(["length", "changed"], pa.int64())
-)
+_LISTING = "file_name string, path string, stamp string, arrived_at timestamp_ntz"
 # Stands for what could not be cut out. As it is no object, the loader audits the file as failed.
 _UNREADABLE_BODY = "null"
 
@@ -36,26 +32,38 @@ _UNREADABLE_BODY = "null"
 class JsonFolder:
     """What a folder of deliveries held when it was read.
 
-    `files` has path, uri, file_name, portal, file_date, `is_readable`, the `delivery_digest` of its
-    content and, from the time of its last change, arrived_at. `records` are landing records, whose
-    ids follow from their file's name and their place in it.
+    `files` has path, file_name, portal, file_date, `is_readable`, the `delivery_digest` of its
+    content, its `stamp` and, from the time of its last change, arrived_at. `records` are landing
+    records, whose ids follow from their file's name and their place in it.
     """
 
     files: DataFrame
     records: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, days: Days = ALL_DAYS) -> JsonFolder:
-        """Read the deliveries in those days' folders, each to its last byte."""
-        folders = [
-            f"{root}/{name}"
+    def read(
+        cls,
+        spark: SparkSession,
+        root: str,
+        days: Days = ALL_DAYS,
+        known: Collection[tuple[str, str]] = (),
+    ) -> JsonFolder:
+        """Read the deliveries in those days' folders, each to its last byte.
+
+        Files whose name and stamp are `known` are left out without being opened.
+        """
+        found = [
+            file
             for name in Folder(spark, root).names()
             if re.fullmatch(r"\d{8}", name) and days.touches(f"{name[:4]}-{name[4:6]}-{name[6:]}")
+            for file in Folder(spark, f"{root}/{name}").files()
+            if (file.name, file.stamp) not in known
         ]
-        files = _list_deliveries(spark, folders)
+        files = _deliveries_among(spark, found)
+        paths = {file.path for file in files.collect()}
         # A file's ids count on from a hash of its name, which leaves 2 ** 62 of them to be used.
         first_id = F.shiftrightunsigned(F.xxhash64("file_name"), 2)
-        records = array_elements(files).select(
+        records = array_elements(spark, [file for file in found if file.path in paths]).select(
             (first_id + F.col("position")).alias("record_id"),
             "file_name",
             F.coalesce("body", F.lit(_UNREADABLE_BODY)).alias("body"),
@@ -69,29 +77,22 @@ class JsonFolder:
 
     def landing(self) -> Landing:
         """The folder as input for the loader, which stores nothing of an unreadable file."""
-        files = self.files.select("file_name", "arrived_at", "delivery_digest")
+        files = self.files.select("file_name", "arrived_at", "delivery_digest", "stamp")
         return Landing(files, self.records)
 
     def quarantined(self) -> DataFrame:
         """The files that are no valid array of objects."""
         return self.files.where("NOT is_readable")
 
-    def archive(self, root: str) -> int:
+    def archive(self, root: str) -> None:
         """Copy readable files to ROOT/YYYY/MM/YYYYMMDD and the others to ROOT/quarantine/YYYYMMDD.
 
-        Returns the number of files. The executors do the copying, and repeating it is harmless.
-        The originals stay: emptying the delivery folder is left to its owner.
+        Repeating it is harmless. The originals stay: emptying their folder is left to its owner.
         """
-        quarantined = self.quarantined().selectExpr("file_name", "'quarantine' AS shelf")
-        folder = F.concat_ws(
-            "/",
-            F.lit(Folder(self.files.sparkSession, root).uri),
-            F.coalesce("shelf", F.date_format("file_date", "yyyy/MM")),
-            F.date_format("file_date", "yyyyMMdd"),
-        )
-        placed = self.files.join(quarantined, "file_name", "left")
-        copies = placed.select("uri", folder.alias("folder"), "file_name")
-        return _copy_files(copies.repartition(copies.sparkSession.sparkContext.defaultParallelism))
+        shelf = F.when(F.col("is_readable"), F.date_format("file_date", "yyyy/MM"))
+        day = F.date_format("file_date", "yyyyMMdd")
+        folder = F.concat_ws("/", F.lit(root), shelf.otherwise("quarantine"), day)
+        copy_files(self.files.sparkSession, self.files.select("path", folder).collect())
 
 
 def arriving_deliveries(spark: SparkSession, root: str, batch_bytes: int) -> DataFrame:
@@ -101,38 +102,11 @@ def arriving_deliveries(spark: SparkSession, root: str, batch_bytes: int) -> Dat
     return deliveries(files.select(F.substring_index("path", "/", -1).alias("file_name")))
 
 
-def _list_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
+def _deliveries_among(spark: SparkSession, files: list[File]) -> DataFrame:
     """The well-named files that lie in their own day's folder, and so have unique names.
 
     They are a few a day, and are listed here because Spark's sources pass over files of no bytes.
     """
-    found = [file for folder in folders for file in Folder(spark, folder).files()]
-    arrived_at = F.expr("timestampadd(MILLISECOND, changed, TIMESTAMP_NTZ'1970-01-01')")
-    listing = spark.createDataFrame(pa.Table.from_pylist(found, _LISTING))
-    listing = listing.withColumn("arrived_at", arrived_at)
+    listing = [(file.name, file.path, file.stamp, file.changed_at) for file in files]
     own_place = F.concat_ws("/", F.date_format("file_date", "yyyyMMdd"), "file_name")
-    return deliveries(listing).where(F.endswith("path", own_place))
-
-
-def _copy_files(copies: DataFrame) -> int:
-    """Copy each file unless that was done before. A newer delivery never replaces an older copy."""
-
-    def copy(uri: str, folder: str, file_name: str) -> None:
-        (source_fs, source), (target_fs, folder) = locate(uri), locate(folder)
-        delivered = source_fs.get_file_info(source).mtime
-        target = target_fs.get_file_info(f"{folder}/{file_name}")
-        if target.is_file and target.mtime < delivered:
-            target = target_fs.get_file_info(f"{target.path}.{delivered:%Y%m%d_%H%M%S}")
-        if not target.is_file:
-            draft = f"{folder}/_{uuid4().hex}"
-            target_fs.create_dir(folder)
-            arrow_fs.copy_files(source, draft, source_fs, target_fs)
-            target_fs.move(draft, target.path)
-
-    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                copy(**row)
-            yield batch
-
-    return copies.mapInArrow(copy_all, copies.schema).count()
+    return deliveries(local_frame(spark, _LISTING, listing)).where(F.endswith("path", own_place))

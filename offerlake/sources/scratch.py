@@ -40,21 +40,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """The same rows, computed once and read back from shared storage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """The same rows, computed once and read back from shared storage, by `spark` if given.
 
     The result survives the loss of any executor. Spark also knows its true size, so a join
     broadcasts it only if it is below `spark.sql.autoBroadcastJoinThreshold`; otherwise both
     sides are plain shuffles, whose hot keys adaptive execution splits.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "step"))
+    spark = spark or rows.sparkSession
+    return _store(spark, rows, scratch_path(spark, "step"))
 
 
 def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what a job returns, and release the scratch tables that it made on the way."""
     path = scratch_path(spark, "outcome")
     with scratch_scope(spark):
-        return _store(job(), path)
+        return _store(spark, job(), path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,9 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _application_root(spark: SparkSession) -> str:

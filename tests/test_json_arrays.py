@@ -4,12 +4,15 @@ import json
 import random
 import subprocess
 import sys
+import zlib
 from pathlib import Path
 
 import pytest
 
 from offerlake.functions.json_text import is_json_object
+from offerlake.sources.folder import Folder
 from offerlake.sources.json_arrays import array_elements
+from tests.support import rows
 
 # Reads a folder in a session that has a small heap and none of the library's settings.
 PLAIN_SESSION = """
@@ -34,7 +37,7 @@ def objects_in(content):
 
 
 @pytest.mark.parametrize("range_bytes", [7, 1 << 20])
-def test_files_are_accepted_and_cut_as_a_whole_file_parser_would(build, tmp_path, range_bytes):
+def test_files_are_accepted_and_cut_as_a_whole_file_parser_would(spark, tmp_path, range_bytes):
     rng = random.Random(1)
 
     def record():
@@ -49,13 +52,11 @@ def test_files_are_accepted_and_cut_as_a_whole_file_parser_would(build, tmp_path
 
     contents = [b"", b"[", b"]", b"[,]", b"[{},]", b"[][]", b"[{}][{}]", b"[{}] x", b'[{"\xff":1}]']
     contents += [b"\xef\xbb\xbf[ ]", b"[" + b" " * 30 + b"]", *(content() for _ in range(120))]
-    files = []
+    contents += [b"[{}]}", b'{"a":1}\n', b'{{"a":1}]', b"[{}]} {[{}]", b"[{}], [{}]"]
+    contents.append(json.dumps([{"a": [record() for _ in range(30)]}, {}]).encode())
     for number, data in enumerate(contents):
         (tmp_path / str(number)).write_bytes(data)
-        files.append((str(number), (tmp_path / str(number)).as_uri(), len(data)))
-    elements = array_elements(
-        build.frame("file_name string, uri string, length long", files), range_bytes
-    )
+    elements = array_elements(spark, Folder(spark, str(tmp_path)).files(), range_bytes)
     found = sorted(elements.withColumn("is_object", is_json_object("body")).collect())
 
     for number, data in enumerate(contents):
@@ -65,11 +66,24 @@ def test_files_are_accepted_and_cut_as_a_whole_file_parser_would(build, tmp_path
         assert ([json.loads(row.body) for row in own] if is_readable else None) == objects_in(data)
 
 
+def test_a_record_that_spans_many_ranges_is_read_whole(spark, tmp_path):
+    bodies = ['{"id": 1}', '{"text": "%s"}' % ("x" * 45_000_000 + "}, {".ljust(45) * 10**6), "{}"]
+    (tmp_path / "large").write_text(f"[{', '.join(bodies)}]")
+    elements = array_elements(spark, Folder(spark, str(tmp_path)).files())
+    expected = [(place, zlib.crc32(body.encode())) for place, body in enumerate(bodies)]
+    assert rows(elements.selectExpr("position", "crc32(body)")) == expected
+
+
 def test_a_file_too_large_for_the_heap_loads_in_a_plain_session(tmp_path):
     record = b'{"id": "a", "location": {"city": "A", "city": "B"}, "url": "%s"}' % (b"x" * 100_000)
     (tmp_path / "20260101").mkdir()
     with (tmp_path / "20260101/joinit_20260101_180000.json").open("wb") as file:
         file.writelines([b"[", record, *[b",", record] * 2_999, b"]"])
+    # One more file is cut off inside an endless text, and another has two quotes too many.
+    with (tmp_path / "20260101/pracuj_20260101_180000.json").open("wb") as file:
+        file.writelines([b'[{"url": "', *[b"x" * 100_000] * 3_000])
+    with (tmp_path / "20260101/nofluff_20260101_180000.json").open("wb") as file:
+        file.writelines([b'[{"id": "a""}', *[b",", record] * 3_000, b', {"id": "a""}]'])
     command = [sys.executable, "-c", PLAIN_SESSION, str(tmp_path)]
     done = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=600)
-    assert done.stdout.split() == [b"3000", b"0"], done.stderr[-2000:]
+    assert done.stdout.split() == [b"3002", b"2"], done.stderr[-2000:]
