@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,17 @@ def literal_list(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def count_at_most(numbers: Sequence[int], value: Column) -> Column:
+    """How many of some sorted integers do not exceed a value, by binary search; 0 for null."""
+    listed = literal_list(numbers, "long")
+    steps = [2**power for power in reversed(range(len(numbers).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(listed, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(literal_list(steps, "int"), F.lit(0), advance)
+
+
 def literal_map(mapping: Mapping) -> Column:
     """A small Python mapping as a map column. A key that it lacks gives null."""
     return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))

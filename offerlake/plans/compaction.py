@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Row
 
 from offerlake.frames import run_together
-from offerlake.sources.stored_table import StoredTable, period_of
+from offerlake.sources.ranged_table import RangedTable
+from offerlake.sources.stored_table import StoredTable, SummaryTable, period_of
 from offerlake.sources.usage import period_sizes
 
 logger = logging.getLogger(__name__)
@@ -41,13 +42,16 @@ class PeriodOutcome:
     error: str | None = None
 
 
-def compact(table: StoredTable, policy: CompactionPolicy = CompactionPolicy()) -> list[
-    PeriodOutcome
-]:
-    """Rewrite a table's fragmented periods into fewer files, leaving the rows as they are.
+def compact(
+    table: StoredTable, policy: CompactionPolicy = CompactionPolicy()
+) -> list[PeriodOutcome]:
+    """Rewrite a table's fragmented periods into fewer files, leaving what it reads as it is.
 
-    Each period is swapped in on its own, so one that fails or is stopped stays as it was.
+    Each period is swapped in on its own, so one that fails or is stopped stays as it was. Before
+    that, a summary table's writes are folded into one, and a ranged table's small parts are joined.
     """
+    if len(loose := _loose_folders(table)) > 1:
+        table.consolidate(loose)
     folders = table.folders()
 
     def visit(size: Row) -> PeriodOutcome:
@@ -62,3 +66,11 @@ def compact(table: StoredTable, policy: CompactionPolicy = CompactionPolicy()) -
         return PeriodOutcome(size.period, size.files, rewritten=True)
 
     return run_together(table.spark, visit, sorted(period_sizes(table).collect()))
+
+
+def _loose_folders(table: StoredTable) -> list[str]:
+    if isinstance(table, RangedTable):
+        sizes = period_sizes(table).collect()
+        small = {size.period for size in sizes if 2 * size.rows < table.part_rows}
+        return [folder for folder in table.folders() if period_of(folder) in small]
+    return table.folders() if isinstance(table, SummaryTable) else []

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from offerlake import schemas
 from offerlake.days import Days
 from offerlake.operators.silver import Silver
+from offerlake.sources.ranged_table import RangedTable
 from offerlake.sources.stored_table import StoredTable
 
 
@@ -25,7 +26,7 @@ class StoredSilver:
         """Silver under `root`, with technologies and salaries in child tables."""
         kinds = {"technologies": schemas.SILVER_TECHNOLOGIES, "salaries": schemas.SILVER_SALARIES}
         children = {
-            kind: StoredTable(spark, f"{root}/{kind}", schema, ranged_by="offer_id")
+            kind: RangedTable(spark, f"{root}/{kind}", schema, "offer_id")
             for kind, schema in kinds.items()
         }
         offers = StoredTable(spark, f"{root}/offers", schemas.SILVER_OFFERS, "offer_date")

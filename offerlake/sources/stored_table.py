@@ -4,7 +4,7 @@ Overwriting partitions in place can stop halfway, cannot empty a partition and c
 it replaces. So every change is an ordinary Parquet write to a new folder, followed by a small
 file that lists the folders now in use:
 
-    TABLE/<write>/stored_period=2026-02/part-*.parquet
+    TABLE/stored_write=<id>/stored_period=2026-02/part-*.parquet
     TABLE/_versions/00000007.json
 
 A write that stops before that file exists has changed nothing. No data is ever deleted here;
@@ -17,7 +17,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +29,12 @@ from offerlake.frames import empty_frame
 from offerlake.sources.folder import Folder
 from offerlake.sources.scratch import WRITE_OPTIONS, materialize
 
-PERIOD = "stored_period"
+WRITE, PERIOD = "stored_write", "stored_period"
 UNDATED = "undated"
+VERSIONS = "_versions"
+# Holds a file of no rows for SQL views. It sorts first, so that Spark takes the columns from there.
+SCHEMA_FOLDER = f"{WRITE}=0-schema/{PERIOD}={UNDATED}"
 _PERIOD_WIDTHS = {"year": len("YYYY"), "month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
-# Each range is about an eighth as wide as all before it. That makes 300 ranges at most, and keeps
-# the newest ids apart from the old ones at any size.
-_ID_RANGE = "concat('ids-', floor(8 * log1p(abs(double({})) / 256)))"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -45,12 +45,15 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}"
+
 
 class StoredTable:
     """A table with a declared schema, kept in one set of folders per day, month or year.
 
     `date` is the column or SQL expression that dates a row; without one all rows are undated.
-    A table that is changed by id is instead kept in ranges of the integer column `ranged_by`.
     A DataFrame from `read` keeps showing the table as it was at that moment.
     """
 
@@ -61,16 +64,13 @@ class StoredTable:
         schema: str,
         date: str | None = None,
         grain: Grain = "month",
-        ranged_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.after_commit: Callable[[], None] = lambda: None
         self._ddl = schema
         self._date = date
         self._grain = grain
-        self._ranged_by = ranged_by
-        self._commit_lock = Lock()
+        self._one_change_at_a_time = RLock()
 
     @cached_property
     def schema(self) -> StructType:
@@ -91,13 +91,8 @@ class StoredTable:
         ]
 
     def folders_for(self, keys: DataFrame) -> list[str]:
-        """The folders in use that can hold the ids among `keys`."""
-        folders = self.folders()
-        if not folders or self._ranged_by not in keys.columns:
-            return folders
-        ranges = {row[0] for row in keys.selectExpr(self._period).distinct().collect()}
-        # Folders that were written without ranges may hold any id.
-        return [name for name in folders if period_of(name) in ranges or "=ids-" not in name]
+        """The folders in use that can hold rows with one of the `keys`."""
+        return self.folders()
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -113,7 +108,16 @@ class StoredTable:
         """Folders that were replaced, or left behind by a write that stopped."""
         writes = Folder(self.spark, self.path).names()
         written = {folder for write in writes for folder in self._folders_of(write)}
-        return sorted(written - set(self.folders()))
+        return sorted(written - {SCHEMA_FOLDER, *self.folders()})
+
+    def version_name(self) -> str:
+        """The name of the latest version, which sorts after those of all earlier ones."""
+        return self._current().name
+
+    def start_versions(self) -> None:
+        """Give a table that was never written a version without folders."""
+        if not self._versions.names():
+            self._publish(_Version())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch is already part of the table."""
@@ -136,11 +140,15 @@ class StoredTable:
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of the given days. A day that gets no rows is left empty."""
         is_replaced = days.contain(self._date)
+        self.replace_where(rows.where(is_replaced), is_replaced, days)
+
+    def replace_where(self, rows: DataFrame, is_replaced: Column, days: Days) -> None:
+        """Remove the stored rows that meet a condition, looking in those days, and add `rows`."""
         self._replace(
-            rows.where(is_replaced),
-            self.folders(days),
+            rows,
+            lambda: self.folders(days),
             stale=lambda stored: stored.where(is_replaced),
-            kept=lambda stored: stored.where(~is_replaced),
+            kept=lambda stored: stored.where(~is_replaced.eqNullSafe(True)),
         )
 
     def merge(
@@ -154,13 +162,11 @@ class StoredTable:
 
         `days` limits the search for such rows.
         """
-        candidates = self.folders(days)
-        if candidates:
+        if self.folders(days):
             keys = materialize(keys.distinct())
-            candidates = sorted(set(candidates) & set(self.folders_for(keys)))
         self._replace(
             rows,
-            candidates,
+            lambda: sorted(set(self.folders(days)) & set(self.folders_for(keys))),
             stale=lambda stored: stored.join(keys, keys.columns, "left_semi"),
             kept=lambda stored: stored.join(keys, keys.columns, "left_anti"),
             batch_id=batch_id,
@@ -172,25 +178,35 @@ class StoredTable:
 
     def rewrite(self, folders: Sequence[str], files: int) -> None:
         """Store the rows of one period's folders again, unchanged, in at most that many files."""
-        self._commit(self._write(self.read_folders(folders).coalesce(files)), folders)
+        rows = self.read_folders(folders).coalesce(files)
+        self._commit(self._write(rows.withColumn(PERIOD, F.lit(period_of(folders[0])))), folders)
+
+    def consolidate(self, folders: Sequence[str]) -> None:
+        """Store the rows of some folders again, as if they had come in one write."""
+        self._commit(self._write(self._prepared(self._combined(folders))), folders)
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        return self.read_folders(folders)
 
     def _replace(
         self,
         rows: DataFrame,
-        candidates: Sequence[str],
+        candidates: Callable[[], Sequence[str]],
         stale: RowFilter,
         kept: RowFilter,
         batch_id: int | None = None,
     ) -> None:
         """Add rows, and rewrite just those of the candidate folders that hold stale rows."""
-        touched: list[str] = []
-        if candidates:
-            stored = self.read_folders(candidates)
+        if not candidates():
+            self.append(rows, batch_id)
+            return
+        with self._one_change_at_a_time:
+            stored = self.read_folders(candidates())
             located = stale(stored.withColumn("_folder", folder_of(F.col("_metadata.file_path"))))
             touched = [row[0] for row in located.select("_folder").distinct().collect()]
-        if touched:
-            rows = kept(self.read_folders(touched)).unionByName(self._conformed(rows))
-        self._commit(self._write(self._prepared(rows)), touched, batch_id)
+            if touched:
+                rows = kept(self.read_folders(touched)).unionByName(self._conformed(rows))
+            self._commit(self._write(self._prepared(rows)), touched, batch_id)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their declared order and types; those not given are null."""
@@ -204,24 +220,17 @@ class StoredTable:
         )
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
-        """Rows are written where they are, unless each task could open a great many files."""
-        rows = self._conformed(rows)
-        if self._grain != "day" and not self._ranged_by:
-            return rows
-        return rows.withColumn(PERIOD, F.expr(self._period)).hint("rebalance", PERIOD).drop(PERIOD)
+        return self._laid_out(self._conformed(rows))
 
-    @property
-    def _period(self) -> str:
-        """SQL for the name of a row's folder."""
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Add each row's folder. Rows stay where they are, unless a task could open very many."""
         period = f"left(string({self._date or 'NULL'}), {_PERIOD_WIDTHS[self._grain]})"
-        if self._ranged_by:
-            period = _ID_RANGE.format(self._ranged_by)
-        return f"coalesce({period}, '{UNDATED}')"
+        rows = rows.withColumn(PERIOD, F.expr(f"coalesce({period}, '{UNDATED}')"))
+        return rows.hint("rebalance", PERIOD) if self._grain == "day" else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = uuid4().hex
-        writer = rows.withColumn(PERIOD, F.expr(self._period)).write
-        writer.options(**WRITE_OPTIONS).partitionBy(PERIOD).parquet(f"{self.path}/{write}")
+        write = f"{WRITE}={uuid4().hex}"
+        rows.write.options(**WRITE_OPTIONS).partitionBy(PERIOD).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -231,7 +240,7 @@ class StoredTable:
     def _commit(
         self, added: Sequence[str], replaced: Sequence[str], batch_id: int | None = None
     ) -> None:
-        with self._commit_lock:
+        with self._one_change_at_a_time:
             current = self._current()
             if not set(replaced) <= set(current.folders):
                 raise RuntimeError(f"{self.path} was changed by another writer")
@@ -240,8 +249,10 @@ class StoredTable:
                 sorted(set(current.folders) - set(replaced) | set(added)),
                 current.batch_id if batch_id is None else batch_id,
             )
-            self._versions.publish_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
-        self.after_commit()
+            self._publish(version)
+
+    def _publish(self, version: _Version) -> None:
+        self._versions.publish_text(f"{version.name}.json", json.dumps(asdict(version)))
 
     def _current(self) -> _Version:
         names = self._versions.names()
@@ -249,34 +260,31 @@ class StoredTable:
 
     @cached_property
     def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
+        return Folder(self.spark, f"{self.path}/{VERSIONS}")
 
 
 class SummaryTable(StoredTable):
     """A table of summaries that `fold` can merge in any order, such as counts or newest values.
 
     An upsert appends only its own summaries, so it costs what its change costs. Reading folds
-    those of a key together, and so does the upsert that brings the writes above `max_writes`.
+    those of a key together, and compaction stores them so.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, fold: RowFilter, max_writes: int = 32
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: RowFilter) -> None:
         super().__init__(spark, path, schema)
         self._fold = fold
-        self._max_writes = max_writes
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The merged summaries."""
-        folders = self.folders(days)
-        rows = self.read_folders(folders)
-        return self._conformed(self._fold(rows)) if len(folders) > 1 else rows
+        return self._combined(self.folders(days))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge more summaries into the table."""
         self.append(self._fold(rows), batch_id)
-        if len(self.folders()) > self._max_writes:
-            self.overwrite(self.read())
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        rows = self.read_folders(folders)
+        return self._conformed(self._fold(rows)) if len(folders) > 1 else rows
 
 
 def period_of(folder: str) -> str:

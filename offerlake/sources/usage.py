@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.frames import empty_frame, union_all
@@ -22,7 +22,7 @@ def storage_sizes(tables: Mapping[tuple[str, str], StoredTable]) -> DataFrame:
     )
     sums = (F.sum(name).alias(name) for name in ("row_count", "data_files", "size_bytes"))
     totals = measures.rollup("layer", "table_name").agg(*sums).fillna(TOTAL)
-    return totals.withColumn("size_text", size_text(F.col("size_bytes")))
+    return totals.selectExpr("*", size_text("size_bytes"))
 
 
 def unused_sizes(tables: Mapping[tuple[str, str], StoredTable]) -> DataFrame:
@@ -47,13 +47,13 @@ def period_sizes(table: StoredTable) -> DataFrame:
     return files.groupBy(period).agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
 
 
-def size_text(size: Column) -> Column:
-    """A number of bytes in the largest unit that it fills, in steps of 1024."""
-    text = F.concat_ws(" ", size, F.lit(SIZE_UNITS[0]))
-    for power, unit in enumerate(SIZE_UNITS[1:], start=1):
-        in_unit = F.format_string(f"%.1f {unit}", size / 1024**power)
-        text = F.when(size >= 1024**power, in_unit).otherwise(text)
-    return text
+def size_text(size: str) -> str:
+    """SQL for a column of bytes in the largest unit that it fills, in steps of 1024."""
+    in_unit = [
+        f"WHEN {size} >= {1024**power} THEN format_string('%.1f {unit}', {size} / {1024**power})"
+        for power, unit in enumerate(SIZE_UNITS[1:], start=1)
+    ]
+    return f"CASE {' '.join(in_unit[::-1])} ELSE {size} || ' {SIZE_UNITS[0]}' END AS size_text"
 
 
 def _measures(table: StoredTable) -> DataFrame:

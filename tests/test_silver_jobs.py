@@ -82,7 +82,8 @@ def test_merging_technologies_twice_equals_merging_once(build, warehouse):
     assert rows(warehouse.technologies.read()) == rows(once)
 
 
-def test_replacing_one_offers_technologies_leaves_most_files_alone(spark, build, warehouse):
+def test_replacing_one_offers_technologies_leaves_most_files_alone(spark, build, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), part_rows=1_000)
     ids = spark.range(20_000).selectExpr("id AS mention_id", "id AS offer_id")
     warehouse.technologies.append(ids)
     before = warehouse.technologies.folders()

@@ -93,20 +93,22 @@ def test_sizes_are_those_of_the_files_in_use(table, spark, tmp_path):
     assert dict(rows(left_over, "table_name", "unused_bytes")) == {"Total": unused, "full": unused}
 
 
-def test_summaries_are_appended_and_folded_when_read_or_too_many(spark, build, tmp_path):
+def test_summaries_are_appended_and_folded_when_read_or_compacted(spark, build, tmp_path):
     def fold(counts):
         return counts.groupBy("d").sum("n").toDF("d", "n")
 
-    table = SummaryTable(spark, str(tmp_path), SCHEMA, fold, max_writes=2)
+    table = SummaryTable(spark, str(tmp_path), SCHEMA, fold)
     for total, folders, replaced in ((3, 1, 0), (6, 2, 0), (9, 1, 3)):
         table.upsert(build.frame(SCHEMA, [(1, day(0)), (2, day(0))]))
+        if replaced:
+            compact(table)
         assert rows(table.read()) == [(total, day(0))]
         assert (len(table.folders()), len(table.unused_folders())) == (folders, replaced)
 
 
 def test_sizes_are_shown_in_steps_of_1024(build):
     sizes = build.frame("n bigint", [(0,), (1023,), (1024,), (1536 * 1024,), (2**50,)])
-    shown = [text for _, text in rows(sizes.select("n", size_text(sizes.n)))]
+    shown = [text for _, text in rows(sizes.selectExpr("n", size_text("n")))]
     assert shown == ["0 bytes", "1023 bytes", "1.0 kB", "1.5 MB", "1024.0 TB"]
 
 
