@@ -11,8 +11,16 @@ from offerlake.sources.stored_table import StoredTable
 
 BatchJob = Callable[[DataFrame, int], None]
 
+# Spark's default store holds a partition's whole state in the heap, and copies it for each batch.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(stream: DataFrame, checkpoint: str, job: BatchJob) -> None:
+
+def catch_up(stream: DataFrame, checkpoint: str, job: BatchJob, mode: str = "append") -> None:
     """Give `job` every micro-batch that has arrived since the checkpoint, with the batch's id.
 
     The scratch tables that a batch makes are released when it ends.
@@ -22,10 +30,23 @@ def catch_up(stream: DataFrame, checkpoint: str, job: BatchJob) -> None:
         with scratch_scope(batch.sparkSession):
             job(batch, batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(scoped).trigger(availableNow=True).start().awaitTermination()
 
 
+def catch_up_updates(aggregates: DataFrame, checkpoint: str, job: BatchJob) -> None:
+    """Like `catch_up` for a streaming aggregation: `job` gets the groups that a batch changed.
+
+    It has to read them all, also when a batch is repeated, as that is what stores the state. The
+    session is given a store on disk for that, unless it has chosen one.
+    """
+    settings = aggregates.sparkSession.conf
+    for name, value in _KEYED_STATE.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+    catch_up(aggregates, checkpoint, job, "update")
+
+
 def catch_up_table(stream: DataFrame, table: StoredTable, job: BatchJob) -> None:
     """Like `catch_up`, for a job that ends by committing its batch id to `table`.
 

@@ -3,36 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlake import schemas
 from offerlake.operators.runs import step_ledger
+from offerlake.sources.ranged_table import PART_ROWS, RangedTable
 from offerlake.sources.scratch import materialize
-from offerlake.sources.stored_table import StoredTable
-from offerlake.streaming.runner import catch_up_table
+from offerlake.streaming.runner import catch_up_updates
 
 STEP = ["run_id", "step_name"]
 
 
-def maintain_step_ledger(events: DataFrame, path: str) -> StoredTable:
+def maintain_step_ledger(events: DataFrame, path: str, part_rows: int = PART_ROWS) -> RangedTable:
     """Bring the ledger under `path` up to date with a stream of run events, and return it.
 
-    A late event can change which end closes which start. So events are kept, and each batch
-    works out afresh the steps of the runs and step names that it mentions. Both tables are kept
-    in ranges of run ids, and a batch opens only the ranges of its own runs.
+    An event of any age can change which end closes which start. So the distinct events of each
+    step of a run, a start and an end per attempt, are kept for good in Spark's keyed state. A batch
+    looks up only the steps that it mentions, and rewrites only the ledger's parts that hold those.
     """
     spark = events.sparkSession
-    received = StoredTable(spark, f"{path}/events", schemas.RUN_EVENTS, ranged_by="run_id")
-    ledger = StoredTable(spark, f"{path}/steps", schemas.STEP_LEDGER, ranged_by="run_id")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        mentioned, known = batch.select(STEP), batch
-        if received.folders():
-            mentioned = materialize(mentioned.distinct())
-            nearby = received.read_folders(received.folders_for(mentioned))
-            known = batch.unionByName(nearby.join(mentioned, STEP, "left_semi"))
-        if not received.has_batch(batch_id):
-            received.append(batch, batch_id)
-        ledger.merge(step_ledger(known), keys=mentioned, batch_id=batch_id)
-
-    catch_up_table(events, ledger, upsert)
+    ledger = RangedTable(spark, f"{path}/steps", schemas.STEP_LEDGER, "run_id", part_rows)
+    event = F.struct(*events.drop(*STEP).columns)
+
+    def upsert(updated: DataFrame, _: int) -> None:
+        updated = materialize(updated)
+        steps = materialize(step_ledger(updated.select(*STEP, F.inline("events"))))
+        ledger.merge(steps, keys=updated.select(STEP))
+
+    by_step = events.groupBy(STEP).agg(F.collect_set(event).alias("events"))
+    catch_up_updates(by_step, f"{ledger.path}/_state", upsert)
     return ledger
