@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlake.days import Days
 from offerlake.operators.landing import with_heads
+from offerlake.operators.sieve import sieved
 from offerlake.portals import PORTALS, RawTables, union_portals
 from offerlake.sources.scratch import materialize
 
@@ -32,6 +33,14 @@ def repeat_history(raw: RawTables, file_days: Days) -> DataFrame:
     return stored_ids(raw).where(file_days.padded(REPEAT_WINDOW_DAYS).contain("stored_on"))
 
 
+def with_admission_keys(records: DataFrame) -> DataFrame:
+    """Add what a record's verdict rests on, given its `portal`: offer_id, is_object, is_undated."""
+    dated_portals = [name for name, portal in PORTALS.items() if portal.needs_posting_date]
+    is_undated = F.col("portal").isin(dated_portals) & F.isnull("date_posted")
+    heads = with_heads(records.withColumn("text", F.col("body"))).withColumnRenamed("text", "body")
+    return heads.select(*records.columns, "offer_id", "is_object", is_undated.alias("is_undated"))
+
+
 def judge_records(
     files: DataFrame,
     records: DataFrame,
@@ -48,13 +57,8 @@ def judge_records(
     `files` comes from `selected_files` and `history` from `stored_ids`. The result has the
     columns of `files`, record_id, offer_id and verdict.
     """
-    dated_portals = [name for name, portal in PORTALS.items() if portal.needs_posting_date]
-    is_undated = F.col("portal").isin(dated_portals) & F.isnull("date_posted")
-    heads = materialize(
-        with_heads(records.join(files, "file_name")).select(
-            *files.columns, "record_id", "offer_id", "is_object", is_undated.alias("is_undated")
-        )
-    )
+    heads = with_admission_keys(records.join(files, "file_name"))
+    heads = materialize(heads.drop("body"))
     # No more than the selected files, which are one per portal and day.
     unreadable = heads.where("NOT is_object").select("file_name").distinct().collect()
     is_broken = F.col("file_name").isin([file.file_name for file in unreadable])
@@ -75,24 +79,36 @@ def judge_records(
     )
 
 
-def tally(verdicts: DataFrame) -> DataFrame:
-    """The number of `records` per file and verdict, with the admitted ones' ids as a bitmap.
+def admitted_records(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Those records of readable files that `judge_records` would admit, given their keys."""
+    candidates = records.where("NOT is_undated")
+    admissions = _admissions(candidates, history, REPEAT_WINDOW_DAYS)
+    return candidates.join(admissions, ["file_name", "offer_id"], "left_semi")
 
-    A file's ids lie close together, so this is small enough to be sent to the records long after
-    a row per record would have to be joined by shuffling their bodies.
-    """
+
+def tally(verdicts: DataFrame) -> DataFrame:
+    """The number of `records` per file and verdict."""
     file = verdicts.drop("record_id", "offer_id").columns
-    id_range = F.when(F.col("verdict") == ADMITTED, F.expr(_ID_RANGE)).alias("id_range")
-    return verdicts.groupBy(*file, id_range).agg(
-        F.count("*").alias("records"), F.bit_or(F.expr(_ID_BIT)).alias("id_bits")
-    )
+    return verdicts.groupBy(file).agg(F.count("*").alias("records"))
 
 
-def admitted_records(records: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The record_id, body, file_id and arrived_at of the records that a `tally` admits."""
-    bitmap = tallies.select("id_range", "id_bits", "file_id", "arrived_at")
-    is_admitted = F.expr(f"id_range = {_ID_RANGE} AND id_bits & {_ID_BIT} != 0")
-    return records.select("record_id", "body").join(bitmap, is_admitted).drop("id_range", "id_bits")
+def chosen_records(records: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """The records whose file_id and record_id are among about `count` `ids`.
+
+    A file's ids lie close together, so as a bitmap they are small enough to be sent to the records
+    long after a row per record would not be. Beyond that the join shuffles, but only the bodies
+    that a sieve has let through: most of a day's records are repeats, and never move.
+    """
+    bitmap = ids.groupBy("file_id", F.expr(f"{_ID_RANGE} AS id_range")).agg(
+        F.expr(f"bit_or({_ID_BIT}) AS id_bits")
+    )
+    return (
+        sieved(records, ids.select("file_id", "record_id"), count)
+        .withColumn("id_range", F.expr(_ID_RANGE))
+        .join(bitmap, ["file_id", "id_range"])
+        .where(f"id_bits & {_ID_BIT} != 0")
+        .select(records.columns)
+    )
 
 
 def _admissions(candidates: DataFrame, history: DataFrame, window_days: int) -> DataFrame:

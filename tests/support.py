@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from offerlake.sources.dataset import TABLE_SCHEMAS
 from offerlake.sources.stored_table import StoredTable
+from offerlake.sources.warehouse import Warehouse
 
 
 class Crash(Exception):
@@ -59,6 +60,27 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """How many rows with a column went through shuffles when the frame was collected."""
+
+    def below(node: Any) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        count = sum(below(children.apply(number)) for number in range(children.size()))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def versions(warehouse: Warehouse, *layers: str) -> dict[str, str]:
+    """The version of every table, or of those in some layers. Any write gives a new one."""
+    tables = warehouse.tables.items()
+    return {name: t.version_name() for (layer, name), t in tables if layer in (layers or [layer])}
+
+
 def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first, so that float noise cannot reorder them."""
 

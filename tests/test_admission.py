@@ -1,9 +1,10 @@
 import random
 
-from offerlake.operators.admission import admitted_records, judge_records, stored_ids, tally
+from offerlake.operators.admission import chosen_records, judge_records, stored_ids
 from offerlake.operators.landing import file_manifest, key_drift, selected_files
+from offerlake.session import session_with
 from tests.builders import Delivery, day, evening
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 
 def verdicts(build, *deliveries, history=()):
@@ -76,16 +77,21 @@ def test_a_backlog_is_judged_like_loading_its_files_one_by_one(build):
     assert verdicts(build, *deliveries, history=raw) == expected
 
 
-def test_a_tally_gives_back_exactly_the_admitted_records(build):
+def test_exactly_the_chosen_records_come_back_even_through_a_full_sieve(build):
     rng = random.Random(2)
-    ids = [-(2**63), *range(-200, 200), 2**63 - 1]
-    judged = [(rng.randrange(2), evening(0), n, rng.choice(["ADMITTED", "REPEAT"])) for n in ids]
-    schema = "file_id long, arrived_at timestamp_ntz, record_id long, verdict string"
-    tallies = tally(build.frame(schema, judged))
-    records = build.frame("record_id long, body string", [(n, "{}") for n in ids])
-    expected = [(n, file_id) for file_id, _, n, verdict in judged if verdict == "ADMITTED"]
-    assert rows(admitted_records(records, tallies), "record_id", "file_id") == expected
-    assert tallies.count() < len(ids) / 16
+    ids = [(file_id, n) for file_id in (0, 1) for n in (-(2**63), *range(-200, 200), 2**63 - 1)]
+    chosen = sorted(rng.sample(ids, len(ids) // 2))
+    records, wanted = (build.frame("file_id long, record_id long", own) for own in (ids, chosen))
+    for count in (len(chosen), 1):
+        assert rows(chosen_records(records, wanted, count)) == chosen
+
+
+def test_skipped_bodies_stay_out_of_the_shuffle_with_broadcasts_off(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = session.range(300_000).selectExpr("id % 3 file_id", "id record_id", "uuid() body")
+    chosen = chosen_records(records, records.where("record_id % 31 = 0").drop("body"), 9_678)
+    assert len(chosen.collect()) == 9_678
+    assert 9_678 <= shuffled_rows(chosen, "body") < 12_500
 
 
 def test_the_last_name_of_a_day_is_selected_even_if_empty(build):
