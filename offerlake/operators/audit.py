@@ -58,6 +58,11 @@ def audit_rows(tallies: DataFrame) -> DataFrame:
     )
 
 
+def own_loads(audit: DataFrame) -> DataFrame:
+    """The loads that the warehouse made. Those taken over from another system have no digest."""
+    return audit.where("delivery_digest IS NOT NULL")
+
+
 def accepted_loads(audit: DataFrame, statuses: tuple[str, ...] = ACCEPTED) -> DataFrame:
     """The loads that Silver is built from, as portal, bronze_file_id and offer_date."""
     accepted = audit.where(F.col("status").isin(*statuses) & F.isnotnull("file_date"))

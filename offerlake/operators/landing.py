@@ -23,7 +23,7 @@ class Landing:
     """Delivered `files` (file_name, arrived_at) with `records` (record_id, file_name, body).
 
     Files may also have a `delivery_digest` of their content, which tells one that was merely
-    touched from one that was corrected.
+    touched from one that was corrected, and a `stamp` that tells whether it was touched.
     """
 
     files: DataFrame

@@ -1,52 +1,87 @@
-"""Loading delivered files into Bronze."""
+"""Loading received files into Bronze.
+
+Bronze should hold what loading all current files one by one, in order of arrival, would store. A
+load compares that with what it does hold, for just the records that the new files can affect, and
+writes the difference. A daily load, a backfill, a redelivery and a restart are all that one step.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import distinct_dates, run_together
+from offerlake.frames import is_among, local_frame, run_together, union_all
+from offerlake.operators import admission
 from offerlake.operators.admission import (
-    ERROR,
     REPEAT_WINDOW_DAYS,
     admitted_records,
-    judge_records,
+    chosen_records,
     repeat_history,
-    tally,
 )
-from offerlake.operators.audit import SUPERSEDED, audit_rows, with_file_ids
+from offerlake.operators.audit import ERROR, SUPERSEDED, audit_rows, own_loads
 from offerlake.operators.landing import Landing, selected_files, with_raw_columns
 from offerlake.operators.runs import LOAD_PREFIX
-from offerlake.portals import PORTALS
-from offerlake.sources.json_folder import JsonFolder
+from offerlake.plans.receive import ReceivedFile, current_files, keep_deliveries, records_of
+from offerlake.portals import PORTALS, union_portals
+from offerlake.sources.changed_dates import Change
 from offerlake.sources.run_log import RunLog
-from offerlake.sources.scratch import materialize, materialize_outcome
+from offerlake.sources.scratch import materialize
 from offerlake.sources.warehouse import Warehouse
 
+RECORD = ["file_id", "record_id"]
+OFFER = ["portal", "offer_id"]
+
 
 class PortalLoadError(RuntimeError):
     """A portal's files could not be stored. The other portals were loaded all the same."""
 
 
-def receive_deliveries(
-    warehouse: Warehouse,
-    root: str,
-    days: Days = ALL_DAYS,
-    archive_root: str | None = None,
-    log: RunLog | None = None,
-) -> Landing:
-    """Read a folder of JSON deliveries, list the unreadable ones, and archive all if asked to."""
-    log = log or warehouse.start_run()
-    with log.step("read_deliveries"):
-        folder = JsonFolder.read(warehouse.spark, root, days)
-        warehouse.quarantine.merge(folder.quarantined(), keys=folder.files.select("file_name"))
-    if archive_root:
-        with log.step("archive_deliveries"):
-            folder.archive(archive_root)
-    return folder.landing()
+@dataclass(frozen=True)
+class _Backlog:
+    """The files that a load deals with, and the `audit` rows of the warehouse's own loads by id.
+
+    `pending` files are current and not loaded. `replaced` ones are all others of the days that are
+    pending or lose a load. `later` ones are loaded and stay, but arrived after one of those.
+    """
+
+    pending: list[ReceivedFile]
+    replaced: list[ReceivedFile]
+    later: list[ReceivedFile]
+    audit: dict[int, Row]
+
+    @staticmethod
+    def of(received: list[ReceivedFile], audit: dict[int, Row]) -> _Backlog:
+        current = current_files(received)
+        ids = {file.file_id for file in current.values()}
+        loaded = {key: _as_file(load) for key, load in audit.items() if load.status != SUPERSEDED}
+        pending = [file for file in current.values() if file.records and file.file_id not in loaded]
+        unsettled = {file.day for file in pending}
+        unsettled |= {file.day for key, file in loaded.items() if key not in ids} & current.keys()
+        files = {file.file_id: file for file in received} | loaded
+        replaced = [file for key, file in files.items() if file.day in unsettled and key not in ids]
+
+        latest_first = sorted(pending + replaced, key=lambda file: file.turn, reverse=True)
+        first_turn = {file.portal: file.turn for file in latest_first}
+        staying = (loaded[key] for key in ids & loaded.keys() if audit[key].status != ERROR)
+        later = [file for file in staying if file.turn > first_turn.get(file.portal, file.turn)]
+        return _Backlog(pending, replaced, later, audit)
+
+
+@dataclass(frozen=True)
+class _Outcome:
+    """What a load does to a file's Bronze rows, and how many it is left with."""
+
+    added: int = 0
+    removed: int = 0
+    stored: int = 0
+
+
+_Outcomes = dict[ReceivedFile, _Outcome]
 
 
 def load_files(
@@ -59,47 +94,45 @@ def load_files(
     """Store the new offers of the portals' files for those days, and audit each file.
 
     A file counts as loaded once its audit row exists, and is passed over from then on. That row
-    is written last. Bronze rows without one are ignored by every reader, and replaced when the
-    load is tried again. An unreadable file stores nothing and marks its portal's step as failed.
+    is written last. Bronze rows without one are ignored by every reader, and the next load finishes
+    the work. An unreadable file stores nothing and marks its portal's step as failed.
 
     A portal has one file a day. If a later name or new content arrives for a day that was loaded,
-    the earlier load is marked SUPERSEDED and its rows are taken out, so the day ends up as if only
-    the new file had come. Other days that were loaded in between are not judged again.
+    the earlier load is marked SUPERSEDED and its rows are taken out. Files that arrived after it
+    gain and lose the rows whose verdict changes with that, so the result is the same in whatever
+    rounds the files come. Every date whose rows change is noted for the next refresh.
     """
     log = log or warehouse.start_run()
     with log.step("judge_records") as step:
-        files = with_file_ids(selected_files(landing.files))
-        files = files.where(F.col("portal").isin(*portals) & days.contain("file_date"))
-        pending = materialize(_not_loaded(files, warehouse.audit.read(days)))
-        # One row per portal and day at most.
-        waiting = pending.withColumn("day", F.to_date("arrived_at")).collect()
-        if not waiting:
+        received = keep_deliveries(warehouse, landing, days, portals)
+        loads = own_loads(warehouse.audit.read()).collect()
+        backlog = _Backlog.of(received, {load.file_id: load for load in loads})
+        if not backlog.pending and not backlog.replaced:
             step.skip()
             return
-        file_days = Days.of(file.file_date for file in waiting)
-        if warehouse.audit.folders(file_days):
-            _retire_superseded(warehouse, pending, file_days)
-        raw = warehouse.raw({file.portal for file in waiting}, file_days.padded(REPEAT_WINDOW_DAYS))
-        names = [file.file_name for file in waiting]
-        records = landing.records.where(F.col("file_name").isin(names))
-        history = repeat_history(raw, file_days)
-        tallies = materialize_outcome(
-            warehouse.spark, lambda: tally(judge_records(pending, records, history))
+        broken = records_of(warehouse, backlog.pending).where("NOT is_object")
+        unreadable = {file_id for (file_id,) in broken.select("file_id").distinct().collect()}
+        changes = materialize(_changes(warehouse, backlog, unreadable))
+        outcomes = _outcomes(warehouse, backlog, changes)
+        warehouse.changed_dates.note(
+            Change(file.file_date, file.portal)
+            for file, outcome in outcomes.items()
+            if outcome != _Outcome() or file.file_id in backlog.audit
         )
-        unreadable = _unreadable_files(tallies)
 
     def load_portal(portal: str) -> None:
+        own = {file: outcome for file, outcome in outcomes.items() if file.portal == portal}
         with log.step(f"{LOAD_PREFIX}{portal}") as step:
-            arrival_days = [file.day for file in waiting if file.portal == portal]
-            if not arrival_days:
+            if not own:
                 step.skip()
                 return
             try:
-                _store(warehouse, portal, tallies, records, Days.of(arrival_days))
+                _store(warehouse, portal, own, changes)
+                _audit(warehouse, backlog, own, unreadable)
             except Exception as error:
                 raise PortalLoadError(f"could not load the files of {portal}") from error
-            if portal in unreadable:
-                step.fail(f"set aside as unreadable: {', '.join(unreadable[portal])}")
+            if set_aside := sorted(file.file_name for file in own if file.file_id in unreadable):
+                step.fail(f"set aside as unreadable: {', '.join(set_aside)}")
 
     run_together(warehouse.spark, load_portal, portals)
 
@@ -112,52 +145,126 @@ def loaded_records(warehouse: Warehouse, portal: str) -> DataFrame:
     return rows.selectExpr(*lineage, *PORTALS[portal].fields)
 
 
-def _not_loaded(files: DataFrame, audit: DataFrame) -> DataFrame:
-    """The files that are not loaded, and whose day is not loaded from a later name either."""
-    loads = _own_loads(audit).where(F.col("status") != SUPERSEDED)
-    is_done = F.expr(
-        "file.portal = load.portal AND file.file_date = load.file_date "
-        "AND (file.file_id = load.file_id OR file.file_name < load.file_name)"
+def stored_verdicts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """What became of those landing records whose files were received: `verdict` and `bronze_rows`.
+
+    This reads what is stored and judges nothing. A replaced file's records are SUPERSEDED.
+    """
+    files = warehouse.received_files.read()
+    current = selected_files(files).selectExpr("file_id", "true AS is_current")
+    bronze = {name: table.read() for name, table in warehouse.bronze.items()}
+    rows = _as_records(bronze).groupBy(RECORD).agg(F.count("*").alias("bronze_rows"))
+    verdict = (
+        F.when(F.isnull("is_current"), SUPERSEDED)
+        .when(F.col("status") == ERROR, admission.ERROR)
+        .when(F.col("is_undated"), admission.UNDATED)
+        .when(F.col("bronze_rows") > 0, admission.ADMITTED)
+        .when(F.isnotnull("status"), admission.REPEAT)
+    )
+    return (
+        records.select("record_id", "file_name")
+        .join(files.join(current, "file_id", "left"), "file_name")
+        .join(warehouse.audit.read().select("file_id", "status"), "file_id", "left")
+        .join(warehouse.received_records.read().select(*RECORD, "is_undated"), RECORD, "left")
+        .join(rows, RECORD, "left")
+        .withColumns({"verdict": verdict, "bronze_rows": F.zeroifnull("bronze_rows")})
+        .select("record_id", "file_name", "portal", "file_date", "verdict", "bronze_rows")
     )
-    return files.alias("file").join(loads.alias("load"), is_done, "left_anti")
 
 
-def _retire_superseded(warehouse: Warehouse, pending: DataFrame, days: Days) -> None:
-    """Take out the loads that pending files replace. The audit log changes last, as for a load."""
-    news = pending.selectExpr("portal", "file_date", "file_id AS new_id")
-    earlier = _own_loads(warehouse.audit.read(days)).join(news, ["portal", "file_date"])
-    # A file that comes back after it was superseded gives up its old audit row.
-    earlier = earlier.where(f"status != '{SUPERSEDED}' OR file_id = new_id")
-    # One row per portal at most.
-    portals = [load.portal for load in earlier.select("portal").distinct().collect()]
-    if not portals:
-        return
-    load_days = Days.of(distinct_dates(earlier.selectExpr("date(loaded_at) AS day"), "day"))
-    for portal in portals:
-        warehouse.bronze[portal].remove(earlier.selectExpr("file_id AS source_file_id"), load_days)
-    retired = earlier.where("file_id != new_id").withColumn("status", F.lit(SUPERSEDED))
-    warehouse.audit.merge(retired, keys=earlier.select("file_id"), days=days)
+def _as_file(load: Row) -> ReceivedFile:
+    delivery = load.file_id, load.file_name, load.portal, load.file_date, load.loaded_at
+    return ReceivedFile(*delivery, load.delivery_digest, load.records_total)
 
 
-def _own_loads(audit: DataFrame) -> DataFrame:
-    """Loads that were taken over from another system have no digest, and are left alone."""
-    return audit.where("delivery_digest IS NOT NULL")
+def _as_records(bronze: dict[str, DataFrame]) -> DataFrame:
+    ids = union_portals(bronze, lambda _: ["offer_id", "source_file_id", "raw_id"])
+    return ids.toDF(*OFFER, *RECORD)
 
 
-def _unreadable_files(tallies: DataFrame) -> dict[str, list[str]]:
-    failed = tallies.where(F.col("verdict") == ERROR)
-    return dict(failed.groupBy("portal").agg(F.sort_array(F.collect_set("file_name"))).collect())
+def _stored(warehouse: Warehouse, files: list[ReceivedFile]) -> DataFrame:
+    """The ids of the files' Bronze rows, audited or not."""
+    days = Days.of(file.arrived_at.date() for file in files)
+    bronze = {portal: table.read(days) for portal, table in warehouse.bronze.items()}
+    return _as_records(bronze).where(is_among("file_id", (file.file_id for file in files)))
 
 
-def _store(
-    warehouse: Warehouse, portal: str, tallies: DataFrame, records: DataFrame, arrival_days: Days
-) -> None:
-    tallies = tallies.where(F.col("portal") == portal)
-    admitted = admitted_records(records.where(F.col("file_name").startswith(f"{portal}_")), tallies)
+def _changes(warehouse: Warehouse, backlog: _Backlog, unreadable: set[int]) -> DataFrame:
+    """The records to add to Bronze, with a `sign` of 1, and to take out, with one of -1."""
+    readable = [file for file in backlog.pending if file.file_id not in unreadable]
+    unsettled = backlog.pending + backlog.replaced
+    judged, stored = records_of(warehouse, readable), _stored(warehouse, unsettled)
+    if backlog.later:
+        # Offers are judged apart, so a later record can only be affected through its own id.
+        ids = materialize(records_of(warehouse, unsettled).select(OFFER).distinct())
+        judged = judged.unionByName(records_of(warehouse, backlog.later).join(ids, OFFER, "semi"))
+        stored = stored.unionByName(_stored(warehouse, backlog.later).join(ids, OFFER, "semi"))
+
+    days = Days.of(file.file_date for file in readable + backlog.later)
+    is_open = is_among("source_file_id", (file.file_id for file in unsettled + backlog.later))
+    raw = warehouse.raw({file.portal for file in unsettled}, days.padded(REPEAT_WINDOW_DAYS))
+    history = repeat_history({portal: rows.where(~is_open) for portal, rows in raw.items()}, days)
+    signed = ((admitted_records(judged, history), 1), (stored, -1))
+    return (
+        union_all(rows.select(*RECORD, F.lit(sign).alias("sign")) for rows, sign in signed)
+        .groupBy(RECORD)
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign != 0")
+    )
+
+
+def _outcomes(warehouse: Warehouse, backlog: _Backlog, changes: DataFrame) -> _Outcomes:
+    """The outcome for each file whose rows or audit row have to be written."""
+    before = _stored(warehouse, backlog.pending + backlog.later).selectExpr(*RECORD, "0 AS sign")
+    signs = (F.count_if(F.col("sign") == sign) for sign in (1, -1, 0))
+    counted = changes.union(before).groupBy("file_id").agg(*signs).collect()
+    counts = {file_id: signed for file_id, *signed in counted}
+
+    def outcome(file: ReceivedFile) -> _Outcome:
+        added, removed, had = counts.get(file.file_id, (0, 0, 0))
+        return _Outcome(added, removed, max(had + added - removed, 0))
+
+    def is_corrected(file: ReceivedFile) -> bool:
+        return outcome(file) != _Outcome(stored=backlog.audit[file.file_id].records_inserted)
+
+    files = [*backlog.pending, *backlog.replaced, *filter(is_corrected, backlog.later)]
+    return {file: outcome(file) for file in files}
+
+
+def _store(warehouse: Warehouse, portal: str, outcomes: _Outcomes, changes: DataFrame) -> None:
+    """Apply a portal's changes to its Bronze table, in one step."""
+    table = warehouse.bronze[portal]
+    changes = changes.where(is_among("file_id", (file.file_id for file in outcomes)))
     lineage = {"record_id": "raw_id", "file_id": "source_file_id", "arrived_at": "loaded_at"}
-    warehouse.bronze[portal].merge(
-        with_raw_columns(admitted.withColumnsRenamed(lineage), PORTALS[portal]),
-        keys=tallies.selectExpr("file_id AS source_file_id"),
-        days=arrival_days,
+    gaining = [file for file, outcome in outcomes.items() if outcome.added]
+    records = records_of(warehouse, gaining).select(*lineage, "body")
+    count = sum(outcome.added for outcome in outcomes.values())
+    added = chosen_records(records, changes.where("sign = 1"), count).withColumnsRenamed(lineage)
+    rows = with_raw_columns(added, PORTALS[portal])
+    if losing := [file for file, outcome in outcomes.items() if outcome.removed]:
+        removed = changes.where("sign = -1").select(RECORD).withColumnsRenamed(lineage)
+        table.merge(rows, removed, Days.of(file.arrived_at.date() for file in losing))
+    elif gaining:
+        table.append(rows)
+
+
+def _audit(
+    warehouse: Warehouse, backlog: _Backlog, outcomes: _Outcomes, unreadable: set[int]
+) -> None:
+    """Add or correct the audit rows of the current files, and retire the others, in one step."""
+    tallies, retired = [], []
+    for file, outcome in outcomes.items():
+        if file not in backlog.replaced:
+            other = admission.ERROR if file.file_id in unreadable else admission.REPEAT
+            tallies.append((*file._replace(records=outcome.stored), admission.ADMITTED))
+            tallies.append((*file._replace(records=file.records - outcome.stored), other))
+        elif file.file_id in backlog.audit:
+            retired.append(backlog.audit[file.file_id].asDict() | {"status": SUPERSEDED})
+    tallies = local_frame(warehouse.spark, f"{schemas.RECEIVED_FILES}, verdict string", tallies)
+    retired = local_frame(warehouse.spark, schemas.STORED_AUDIT, retired)
+    audited = [file for file in outcomes if file.file_id in backlog.audit]
+    warehouse.audit.replace_where(
+        audit_rows(tallies).unionByName(retired),
+        is_among("file_id", (file.file_id for file in audited)),
+        Days.of(file.file_date for file in audited),
     )
-    warehouse.audit.append(audit_rows(tallies))

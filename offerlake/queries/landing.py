@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from offerlake.days import Days
 from offerlake.frames import distinct_dates
 from offerlake.operators import audit, completeness, landing
 from offerlake.operators.admission import judge_records, repeat_history, tally
-from offerlake.plans.load import load_files, loaded_records
+from offerlake.plans.load import load_files, loaded_records, stored_verdicts
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.warehouse import Warehouse
 
@@ -57,6 +58,24 @@ def load_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(Dataset(spark, data_dir), "protocol")
 
 
+def apply_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each day's first delivery, then the others, and give each record's two verdicts."""
+    data = Dataset(spark, data_dir)
+    warehouse, records = Warehouse.temporary(spark, data.raw()), data.table("landing_records")
+    by_arrival = Window.partitionBy("portal", "file_date").orderBy("arrived_at", "file_name")
+    files = landing.deliveries(data.table("landing_files"))
+    files = files.withColumn("is_first", F.row_number().over(by_arrival) == 1)
+
+    load_files(warehouse, landing.Landing(files.where("is_first"), records))
+    before = stored_verdicts(warehouse, records).selectExpr("record_id", "verdict verdict_before")
+    load_files(warehouse, landing.Landing(files.where("NOT is_first"), records))
+    after = stored_verdicts(warehouse, records).join(before, "record_id", "left")
+    file = "file_name", "portal", "file_date"
+    return after.selectExpr(
+        "record_id", *file, "verdict_before", "verdict AS verdict_after", "bronze_rows"
+    )
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's successful loads by portal, with a daily total."""
     return audit.load_summary(Dataset(spark, data_dir).table("audit_file_log"))

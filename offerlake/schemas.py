@@ -8,6 +8,14 @@ MONEY = "decimal(20,4)"
 LANDING_FILES = "file_name string, arrived_at timestamp_ntz"
 LANDING_RECORDS = "record_id bigint, file_name string, body string"
 QUARANTINED_FILES = f"{LANDING_FILES}, portal string, file_date date, path string"
+RECEIVED_FILES = """
+    file_id bigint, file_name string, portal string, file_date date, arrived_at timestamp_ntz,
+    delivery_digest bigint, records bigint, stamp string
+"""
+RECEIVED_RECORDS = """
+    file_id bigint, file_name string, portal string, file_date date, arrived_at timestamp_ntz,
+    record_id bigint, offer_id string, is_object boolean, is_undated boolean, body string
+"""
 
 AUDIT_FILE_LOG = """
     file_id bigint, file_name string, portal string, file_date date,
@@ -91,6 +99,8 @@ FAILURE_ROWS = """
     offer_date date, offer_id string, portal string, source_offer_id string, url string,
     table_name string, test_name string, row_id string, bad_value string
 """
+CHANGED_DATES = "offer_date date, portal string"
+ACCEPTED_VALUES = "table_name string, column_name string, value string"
 DATE_RELEASES = "offer_date date, is_finished boolean"
 GATE_FAILURES = "offer_date date, table_name string, test_name string, failures bigint"
 WARNING_EXTRACTS = "warning_name string, finding string"
@@ -112,6 +122,7 @@ DAILY_RUNS = """
     run_date date, missing_sources int, failed_loads int, offers bigint, gate_passed boolean,
     status string, run_id bigint, start_time timestamp_ntz, end_time timestamp_ntz
 """
+DATED_LOADS = "portal string, run_date date, has_records boolean, is_loaded boolean"
 DAILY_RUN_STEPS = "run_date date, run_id bigint, step_name string, status string"
 
 BENEFIT_DEMAND = "first_day date, last_day date, d_benefit_id bigint, offers bigint"

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
 from offerlake.days import Days, Grain
+from offerlake.operators.checks import GATE_CHECKS, Check, widened
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.silver import Silver
 from offerlake.portals import PORTALS, RawTables
 from offerlake.session import split_skewed_joins
+from offerlake.sources.changed_dates import ChangedDates
+from offerlake.sources.ranged_table import PART_ROWS, RangedTable
 from offerlake.sources.run_log import RunLog, read_run_events
 from offerlake.sources.scratch import scratch_path
 from offerlake.sources.stored_table import StoredTable
 
+Table = TypeVar("Table", bound=StoredTable)
+
 # For each grain of fact: the first day of a row's period, and the period that a folder holds.
 _FACT_LAYOUTS: dict[Grain, tuple[str, Grain]] = {
     "day": ("make_date(d_date_id div 10000, d_date_id div 100 % 100, d_date_id % 100)", "month"),
@@ -33,7 +39,7 @@ class Warehouse:
 
     Every run writes folders of its own, so a daily run never rewrites earlier days. `grain` says
     how finely a run over many days divides Bronze and Silver, and so how much is rewritten if
-    one of those days is later run again.
+    one of those days is later run again. `part_rows` says the same for tables changed by id.
     """
 
     def __init__(
@@ -42,13 +48,14 @@ class Warehouse:
         root: str,
         earlier_raw: RawTables | None = None,
         grain: Grain = "month",
+        part_rows: int = PART_ROWS,
     ) -> None:
         split_skewed_joins(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.earlier_raw = earlier_raw or {}
         self.tables: dict[tuple[str, str], StoredTable] = {}
-        self._run_events_path = f"{self.root}/operations/run_events"
+        self.run_events_path = f"{self.root}/operations/run_events"
 
         table = self._declare
         self.bronze = {
@@ -56,12 +63,17 @@ class Warehouse:
             for name, portal in PORTALS.items()
         }
         self.audit = table("Bronze", "audit_file_log", schemas.STORED_AUDIT, "file_date", "year")
+        self.received_files = table(
+            "Bronze", "received_files", schemas.RECEIVED_FILES, "file_date", "year"
+        )
+        self.received_records = table(
+            "Bronze", "received_records", schemas.RECEIVED_RECORDS, "file_date", grain
+        )
         self.quarantine = table("Bronze", "quarantined_files", schemas.QUARANTINED_FILES)
         self.offers = table("Silver", "offers", schemas.NESTED_OFFERS, "offer_date", grain)
         self.salaries = table("Silver", "salaries", schemas.SALARY_TABLE, "offer_date", grain)
-        self.technologies = table(
-            "Silver", "technologies", schemas.TECHNOLOGY_TABLE, ranged_by="offer_id"
-        )
+        by_id = partial(table, kind=partial(RangedTable, part_rows=part_rows))
+        self.technologies = by_id("Silver", "technologies", schemas.TECHNOLOGY_TABLE, "offer_id")
         self.quarantined_offers = table(
             "Silver", "quarantined_offers", schemas.NESTED_OFFERS, "offer_date"
         )
@@ -73,7 +85,9 @@ class Warehouse:
         }
         self.dashboard = table("Gold", "market_dashboard", schemas.MARKET_DASHBOARD)
 
+        self.changed_dates = table("Operations", "changed_dates", kind=ChangedDates)
         operations = partial(table, "Operations", grain="year")
+        self.accepted_values = operations("accepted_values", schemas.ACCEPTED_VALUES)
         self.gate_failures = operations("gate_failures", schemas.GATE_FAILURES, "offer_date")
         self.failure_rows, self.quarantined_failures = (
             operations(name, schemas.FAILURE_ROWS, "offer_date", grain="month")
@@ -110,22 +124,34 @@ class Warehouse:
         """The stored dimension members."""
         return Dimensions(self.members.read())
 
+    def checks(self) -> tuple[Check, ...]:
+        """The checks of the quality gate, with the further values that this warehouse accepts."""
+        has_more = self.accepted_values.folders()
+        return widened(GATE_CHECKS, self.accepted_values.read().collect() if has_more else [])
+
     def silver(self, days: Days | None = None) -> Silver:
         """The stored offers with all their attributes."""
         return Silver(self.offers.read(days))
 
     def start_run(self) -> RunLog:
         """The log for a new run."""
-        return RunLog(self.spark, self._run_events_path)
+        return RunLog(self.spark, self.run_events_path)
 
     def run_events(self) -> DataFrame:
         """The events of all runs."""
-        return read_run_events(self.spark, self._run_events_path)
+        return read_run_events(self.spark, self.run_events_path)
 
-    def _declare(self, layer: str, name: str, *layout: str, **options: str) -> StoredTable:
-        path = f"{self.root}/{layer.lower()}/{name}"
-        self.tables[layer, name] = StoredTable(self.spark, path, *layout, **options)
-        return self.tables[layer, name]
+    def _declare(
+        self,
+        layer: str,
+        name: str,
+        *layout: str,
+        kind: Callable[..., Table] = StoredTable,
+        **options: str,
+    ) -> Table:
+        table = kind(self.spark, f"{self.root}/{layer.lower()}/{name}", *layout, **options)
+        self.tables[layer, name] = table
+        return table
 
 
 def fact_grain(name: str) -> Grain:

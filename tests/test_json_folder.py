@@ -4,7 +4,9 @@ import pytest
 
 from offerlake.days import Days
 from offerlake.operators.landing import record_summaries
-from offerlake.plans.load import load_files, loaded_records, receive_deliveries
+from offerlake.plans.load import load_files, loaded_records
+from offerlake.plans.receive import receive_deliveries
+from offerlake.session import session_with
 from offerlake.sources.json_folder import JsonFolder
 from offerlake.sources.warehouse import Warehouse
 from tests.builders import Delivery, day
@@ -111,3 +113,14 @@ def test_ids_are_the_same_day_by_day_and_at_once_and_a_touch_adds_nothing(spark,
     assert load("daily", 0) == at_once[:2]
     os.utime(paths[0], (2e9, 2e9))
     assert load("daily", 0, 1) == at_once
+    assert receive_deliveries(Warehouse(spark, str(tmp_path / "daily")), str(root)).files.isEmpty()
+
+
+def test_a_folder_that_only_sparks_settings_can_reach_is_loaded_and_archived(spark, tmp_path):
+    delivered = Delivery("nofluff", 0, [{"id": "a"}, {"id": "b"}]).write_under(tmp_path / "raw")
+    mounted = session_with(spark, {"fs.viewfs.mounttable.made-up.link./data": tmp_path.as_uri()})
+    warehouse, root = Warehouse(mounted, str(tmp_path / "warehouse")), "viewfs://made-up/data"
+    load_files(warehouse, receive_deliveries(warehouse, f"{root}/raw", archive_root=f"{root}/kept"))
+    assert rows(loaded_records(warehouse, "nofluff"), "offer_id") == [("a",), ("b",)]
+    copy = tmp_path / "kept/2026/01/20260101" / delivered.name
+    assert copy.read_bytes() == delivered.read_bytes()
