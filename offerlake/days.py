@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -46,6 +46,10 @@ class Days:
                 joined.append((first, last))
         return cls(tuple(joined))
 
+    def __iter__(self) -> Iterator[date]:
+        for first, last in self.spans:
+            yield from map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
+
     def padded(self, days: int) -> Days:
         """These days and the given number of days on either side."""
         return self._joined(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import duration_text, local_text, minute_number, seconds_between
-from offerlake.operators.audit import SUCCESSFUL
+from offerlake.operators.audit import ACCEPTED, SUCCESSFUL
+from offerlake.operators.landing import selected_files
 from offerlake.operators.ordering import with_row_number
 from offerlake.portals import PORTALS
 
@@ -152,14 +153,37 @@ def run_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def dated_loads(received_files: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each `portal` and `run_date` with a delivery: whether it `has_records` and `is_loaded`.
+
+    That is told from its current file or, if it has none, from the loads that were taken over.
+    """
+    day = ["portal", "file_date"]
+    audit = audit.withColumn("is_loaded", F.col("status").isin(*ACCEPTED, *SUCCESSFUL))
+    current = selected_files(received_files)
+    own = current.join(audit.select("file_id", "is_loaded"), "file_id", "left")
+    others = audit.join(received_files, day, "left_anti").groupBy(day)
+    return (
+        own.selectExpr(*day, "records > 0 AS has_records", "is_loaded")
+        .union(others.agg(F.lit(True), F.bool_or("is_loaded")))
+        .withColumnRenamed("file_date", "run_date")
+    )
+
+
+def latest_attempts(daily_runs: DataFrame) -> DataFrame:
+    """Of the runs of each date, the one that started last."""
+    latest = F.max_by(F.struct(*daily_runs.columns), F.struct("start_time", "run_id"))
+    return daily_runs.groupBy("run_date").agg(latest.alias("run")).select("run.*")
+
+
 def dated_steps(dates: DataFrame, loads: DataFrame, gate_failures: DataFrame) -> DataFrame:
     """The `status` of each portal's source and load, and of the gate, on every `run_date`.
 
-    `loads` has a row per delivered file: run_date, portal, has_records and load_status. A load is
-    skipped without records, and has failed if it has records and did not end well.
+    Of the `dated_loads`, one is skipped without records, and has failed if it has records and is
+    not loaded.
     """
     source = F.when(F.col("is_delivered"), SUCCESS).otherwise(ERROR)
-    load = F.when(F.col("load_status").isin(*SUCCESSFUL), SUCCESS).when(F.col("has_records"), ERROR)
+    load = F.when(F.col("is_loaded"), SUCCESS).when(F.col("has_records"), ERROR)
     statuses = F.create_map(
         *(F.concat(F.lit(SOURCE_PREFIX), "portal"), source),
         *(F.concat(F.lit(LOAD_PREFIX), "portal"), load.otherwise(SKIPPED)),

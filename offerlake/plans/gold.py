@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from offerlake import schemas
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import distinct_dates, run_together, union_all
+from offerlake.frames import distinct_dates, local_frame, run_each, run_together, union_all
 from offerlake.operators import facts
-from offerlake.operators.checks import (
-    GATE_CHECKS,
-    Check,
-    failure_counts,
-    failure_rows,
-    gate_verdicts,
-)
+from offerlake.operators.checks import Check, failure_counts, failure_rows
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.runs import GATE_STEP
 from offerlake.operators.silver import Silver
@@ -50,14 +46,26 @@ def run_gate(
     warehouse: Warehouse,
     silver: Silver,
     days: Days = ALL_DAYS,
-    checks: Sequence[Check] = GATE_CHECKS,
+    checks: Sequence[Check] | None = None,
 ) -> dict[date, bool]:
-    """Test those days, store their failing rows and counts, and say which dates passed."""
-    silver = silver.on(days)
-    warehouse.failure_rows.replace_days(failure_rows(silver, checks), days)
-    warehouse.gate_failures.replace_days(failure_counts(warehouse.failure_rows.read(days)), days)
-    verdicts = gate_verdicts(silver.offers, warehouse.gate_failures.read(days))
-    return dict(sorted(verdicts.select("offer_date", "passed").collect()))
+    """Test those days, store their failing rows and counts, and say which dates passed.
+
+    The `checks` are the warehouse's own unless given.
+    """
+    silver, checks = silver.on(days), warehouse.checks() if checks is None else checks
+
+    def blocked_dates() -> set[date]:
+        warehouse.failure_rows.replace_days(failure_rows(silver, checks), days)
+        # One row per date and check at most.
+        counts = failure_counts(warehouse.failure_rows.read(days)).collect()
+        stored = local_frame(warehouse.spark, schemas.GATE_FAILURES, counts)
+        warehouse.gate_failures.replace_days(stored, days)
+        return {count.offer_date for count in counts}
+
+    blocked, dates = run_each(
+        warehouse.spark, blocked_dates, lambda: distinct_dates(silver.offers, "offer_date")
+    )
+    return {day: day not in blocked for day in dates}
 
 
 def run_gate_step(
@@ -65,7 +73,7 @@ def run_gate_step(
     silver: Silver,
     days: Days,
     log: RunLog,
-    checks: Sequence[Check] = GATE_CHECKS,
+    checks: Sequence[Check] | None = None,
 ) -> dict[date, bool]:
     """`run_gate` as a step of a run, which fails if any date does."""
     with log.step(GATE_STEP) as step:
@@ -80,7 +88,7 @@ def build_gold(
     silver: Silver,
     dimensions: Dimensions,
     days: Days = ALL_DAYS,
-    checks: Sequence[Check] = GATE_CHECKS,
+    checks: Sequence[Check] | None = None,
     log: RunLog | None = None,
 ) -> dict[date, bool]:
     """Replace all facts of those days, and of their months and years. Returns the gate's verdicts.
@@ -89,10 +97,27 @@ def build_gold(
     """
     log = log or warehouse.start_run()
     verdicts = run_gate_step(warehouse, silver, days, log, checks)
-    with log.step("extend_calendar"):
-        extend_calendar(warehouse, Days.of(verdicts).as_rows(warehouse.spark, "offer_date"))
     clean = silver.on(Days.of(day for day, passed in verdicts.items() if passed))
-    publish_facts(warehouse, clean, dimensions, days, FINAL_FACTS, log)
+
+    def calendar() -> None:
+        with log.step("extend_calendar"):
+            extend_calendar(warehouse, Days.of(verdicts).as_rows(warehouse.spark, "offer_date"))
+
+    publish = partial(publish_facts, warehouse, clean, dimensions, days, FINAL_FACTS, log)
+    run_each(warehouse.spark, calendar, publish)
+    return verdicts
+
+
+def publish_changed_dates(
+    warehouse: Warehouse, silver: Silver, dimensions: Dimensions, log: RunLog
+) -> dict[date, bool]:
+    """`build_gold` for the dates that are noted as having stale facts, and clear those notes."""
+    changes = {change for change in warehouse.changed_dates.changes() if change.portal is None}
+    if not changes:
+        return {}
+    days = Days.of(change.offer_date for change in changes)
+    verdicts = build_gold(warehouse, silver, dimensions, days, log=log)
+    warehouse.changed_dates.clear(changes)
     return verdicts
 
 

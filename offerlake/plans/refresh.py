@@ -1,28 +1,31 @@
-"""The daily job: delivered files through Bronze, Silver and the quality gate to Gold."""
+"""The daily job: delivered files through Bronze, Silver and the quality gate to Gold.
+
+Only the dates that are noted in `changed_dates` are built, so a run costs what has changed.
+"""
 
 from __future__ import annotations
 
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import union_all
-from offerlake.functions.times import date_id
+from offerlake.frames import distinct_dates, run_each, union_all
+from offerlake.functions.times import date_id, utc_now
 from offerlake.operators.dimensions import Dimensions
-from offerlake.operators.landing import Landing
+from offerlake.operators.landing import Landing, deliveries
 from offerlake.plans.gold import build_gold, run_gate_step
 from offerlake.plans.load import PortalLoadError, load_files
-from offerlake.plans.runs import dated_runs
-from offerlake.plans.silver import build_silver
+from offerlake.plans.runs import DatedRuns
+from offerlake.plans.silver import mark_processed, rebuild_slices
 from offerlake.portals import PORTALS
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.warehouse import Warehouse
 
 # The summary's totals, each with the daily fact and the column that it sums.
-_TOTALS = {
+TOTALS = {
     "offer_total": ("day_offers", "total_offers"),
     "location_total": ("day_offers_loc", "total_offers"),
     "technology_total": ("day_technologies", "total_offers"),
@@ -37,31 +40,36 @@ def daily_refresh(
     dimensions: Dimensions,
     days: Days = ALL_DAYS,
     log: RunLog | None = None,
+    *,
+    publish: bool = True,
+    strict: bool = False,
 ) -> dict[date, bool]:
-    """Bring all layers up to date for those days. Returns the gate's verdict per date.
+    """Load the files of those days and rebuild what has changed. Returns the gate's verdicts.
+
+    Every one of `days` is graded in `daily_runs`, with or without files; an open end stops at the
+    landing's first or last file. A backfill costs no more Spark jobs than a single day.
 
-    A backfill costs no more Spark jobs than a single day. A portal whose load fails is recorded
-    in the log and left for the next run; the others go on to Gold. Each date is graded in
-    `daily_runs`.
+    A portal whose load fails is recorded in the log and left for the next run while the others go
+    on, unless the run is `strict`. Without `publish` it ends at the gate, and its dates stay noted.
     """
     log = log or warehouse.start_run()
-    with dated_runs(warehouse, landing, days, log):
-        _load_and_normalise(warehouse, landing, dimensions, days, log)
-        return build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)
+    with DatedRuns(warehouse, log) as runs:
+        runs.open(days.closed_by(distinct_dates(deliveries(landing.files), "file_date")))
+        with nullcontext() if strict else suppress(PortalLoadError):
+            load_files(warehouse, landing, days, log=log)
+        return _rebuild(warehouse, dimensions, runs, log, publish)
 
 
-def run_to_gate(
-    warehouse: Warehouse,
-    landing: Landing,
-    dimensions: Dimensions,
-    days: Days = ALL_DAYS,
-    log: RunLog | None = None,
+def refresh_changed_dates(
+    warehouse: Warehouse, dimensions: Dimensions, log: RunLog | None = None
 ) -> dict[date, bool]:
-    """Like `daily_refresh`, but stop after the quality gate and leave Gold as it is."""
+    """Take whatever is in Bronze and not yet built to Gold, with a graded run for each date.
+
+    That includes the dates that a stopped job left. With none, no offer is read or written.
+    """
     log = log or warehouse.start_run()
-    with dated_runs(warehouse, landing, days, log):
-        _load_and_normalise(warehouse, landing, dimensions, days, log)
-        return run_gate_step(warehouse, warehouse.silver(days), days, log)
+    with DatedRuns(warehouse, log) as runs:
+        return _rebuild(warehouse, dimensions, runs, log, publish=True)
 
 
 def refresh_summary(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
@@ -70,10 +78,10 @@ def refresh_summary(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
         warehouse.facts[fact]
         .read(days)
         .selectExpr("d_date_id", f"'{total}' AS total", f"{count} AS n")
-        for total, (fact, count) in _TOTALS.items()
+        for total, (fact, count) in TOTALS.items()
     )
     totals = sums.groupBy("d_date_id").agg(
-        *(F.expr(f"sum(n) FILTER (WHERE total = '{total}') AS {total}") for total in _TOTALS)
+        *(F.expr(f"sum(n) FILTER (WHERE total = '{total}') AS {total}") for total in TOTALS)
     )
     blocked = warehouse.gate_failures.read(days).selectExpr("offer_date", "false AS gate_passed")
     return (
@@ -83,14 +91,39 @@ def refresh_summary(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
         .withColumn("d_date_id", date_id("offer_date"))
         .join(blocked.distinct(), "offer_date", "left")
         .join(totals, "d_date_id", "left")
-        .select("offer_date", "offers", "gate_passed", *_TOTALS)
-        .fillna({"gate_passed": True, **dict.fromkeys(_TOTALS, 0)})
+        .select("offer_date", "offers", "gate_passed", *TOTALS)
+        .fillna({"gate_passed": True, **dict.fromkeys(TOTALS, 0)})
     )
 
 
-def _load_and_normalise(
-    warehouse: Warehouse, landing: Landing, dimensions: Dimensions, days: Days, log: RunLog
-) -> None:
-    with suppress(PortalLoadError):
-        load_files(warehouse, landing, days, log=log)
-    build_silver(warehouse, days, dimensions.known("portal", PORTALS), log=log)
+def _rebuild(
+    warehouse: Warehouse, dimensions: Dimensions, runs: DatedRuns, log: RunLog, publish: bool
+) -> dict[date, bool]:
+    """The changes of a portal that is no member yet stay noted until it is one."""
+    known = {None, *dimensions.known("portal", PORTALS)}
+    changes = {change for change in warehouse.changed_dates.changes() if change.portal in known}
+    days = Days.of(change.offer_date for change in changes)
+    runs.open(days)
+    in_bronze = [change for change in changes if change.portal]
+    loaded, now = Days.of(change.offer_date for change in in_bronze), utc_now()
+
+    def normalise() -> None:
+        with log.step("silver_offers"):
+            rebuild_slices(warehouse, loaded, {change.portal for change in in_bronze}, now)
+
+    def mark() -> None:
+        with log.step("mark_processed"):
+            mark_processed(warehouse, warehouse.offers.read(loaded), now)
+
+    def judge() -> dict[date, bool]:
+        if publish:
+            return build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)
+        return run_gate_step(warehouse, warehouse.silver(days), days, log)
+
+    run_each(warehouse.spark, runs.check_sources, *([normalise] if in_bronze else []))
+    if not changes:
+        return {}
+    verdicts, *_ = run_each(warehouse.spark, judge, *([mark] if in_bronze else []))
+    if publish:
+        warehouse.changed_dates.clear(changes)
+    return verdicts

@@ -4,31 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import distinct_dates
+from offerlake.frames import distinct_dates, local_frame, run_each
 from offerlake.functions.times import timestamp_literal, utc_now
-from offerlake.operators.audit import with_file_ids
-from offerlake.operators.landing import Landing, selected_files
 from offerlake.operators.runs import (
+    ERROR,
     PENDING,
     SOURCE_PREFIX,
+    dated_loads,
     dated_outcomes,
     dated_steps,
     run_outcomes,
 )
 from offerlake.portals import PORTALS
 from offerlake.sources.run_log import RunLog
+from offerlake.sources.stored_table import StoredTable
 from offerlake.sources.warehouse import Warehouse
 
+# The step under which a failure is recorded that came outside all others.
+OUTSIDE_STEPS = "run"
+
 
 @contextmanager
 def recorded_run(warehouse: Warehouse, days: Days = ALL_DAYS) -> Iterator[RunLog]:
-    """A run that is in `runs` from its start, as PENDING, and is finalised however it ends."""
+    """A run that is in `runs` from its start, as PENDING, and is finalised however it ends.
+
+    An exception anywhere in the block ends it as an ERROR, and is raised again.
+    """
     log = warehouse.start_run()
     columns = {
         "run_id": F.lit(log.run_id),
@@ -39,6 +47,11 @@ def recorded_run(warehouse: Warehouse, days: Days = ALL_DAYS) -> Iterator[RunLog
     warehouse.runs.append(opening)
     try:
         yield log
+    except BaseException as error:
+        if error in log.raised:
+            raise
+        with log.step(OUTSIDE_STEPS):
+            raise
     finally:
         if log.events().isEmpty():
             with log.step("nothing_to_do") as step:
@@ -56,49 +69,77 @@ def finalise_runs(warehouse: Warehouse, events: DataFrame, days: Days = ALL_DAYS
     warehouse.runs.merge(outcomes, keys=events.select("run_id"), days=nearby)
 
 
-@contextmanager
-def dated_runs(warehouse: Warehouse, landing: Landing, days: Days, log: RunLog) -> Iterator[None]:
-    """Put each date in `daily_runs` as PENDING, and grade it once the block has run the gate.
+class DatedRuns:
+    """The rows in `daily_runs` of the dates that a block of work covers.
 
-    Every one of `days` is due, with or without files; an open end stops at the first or last file.
-    If the block stops, its dates stay PENDING. A portal that has no file for any of them also fails
-    its source step in the run's own log.
+    A date is PENDING from when it is opened, and graded from what is stored when the block ends. An
+    exception ends all its dates as an ERROR, and a killed application leaves them PENDING. Every
+    run adds rows of its own; `latest_attempts` gives the present state of each date.
     """
-    files = with_file_ids(selected_files(landing.files)).where(days.contain("file_date"))
-    # One row per portal and day at most.
-    delivered = files.select("portal", "file_date", "file_name").collect()
-    due = days.closed_by([file.file_date for file in delivered])
-    run_id = F.lit(log.run_id)
-    runs = due.as_rows(warehouse.spark, "run_date").withColumns(
-        {"run_id": run_id, "start_time": timestamp_literal(utc_now())}
-    )
-    warehouse.daily_runs.append(runs.withColumn("status", F.lit(PENDING)))
-    for portal in PORTALS:
-        with log.step(f"{SOURCE_PREFIX}{portal}") as step:
-            if due.spans and all(file.portal != portal for file in delivered):
-                step.fail("no file was delivered")
-
-    yield
-
-    names = [file.file_name for file in delivered]
-    filled = landing.records.where(F.col("file_name").isin(names)).select("file_name").distinct()
-    loads = (
-        files.join(filled.withColumn("has_records", F.lit(True)), "file_name", "left")
-        .join(warehouse.audit.read(due).select("file_id", "status"), "file_id", "left")
-        .selectExpr("file_date AS run_date", "portal", "has_records", "status AS load_status")
-    )
-    steps = dated_steps(runs.select("run_date"), loads, warehouse.gate_failures.read(due))
-    warehouse.daily_run_steps.append(steps.withColumn("run_id", run_id))
-
-    outcomes = dated_outcomes(warehouse.daily_run_steps.read(due).where(F.col("run_id") == run_id))
-    offers = warehouse.offers.read(due).groupBy(F.col("offer_date").alias("run_date"))
-    graded = (
-        runs.join(outcomes, "run_date")
-        .join(offers.agg(F.count("*").alias("offers")), "run_date", "left")
-        .fillna(0, "offers")
-        .withColumn("end_time", timestamp_literal(utc_now()))
-    )
-    warehouse.daily_runs.merge(graded, keys=runs.select("run_id"), days=due)
+
+    def __init__(self, warehouse: Warehouse, log: RunLog) -> None:
+        self._warehouse = warehouse
+        self._log = log
+        self._started: dict[date, datetime] = {}
+        self._loads: DataFrame | None = None
+
+    def __enter__(self) -> DatedRuns:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        is_graded = not self._started
+        try:
+            if self._started and error_type is None:
+                self._grade()
+                is_graded = True
+        finally:
+            if not is_graded:
+                self._finalise(self._rows(self._started).withColumn("status", F.lit(ERROR)))
+
+    def open(self, days: Days) -> None:
+        """Put dates on record, before any work on them."""
+        if new := {day: utc_now() for day in days if day not in self._started}:
+            self._started |= new
+            self._warehouse.daily_runs.append(self._rows(new).withColumn("status", F.lit(PENDING)))
+
+    def check_sources(self) -> None:
+        """Note what is loaded for the open dates. A portal with no file at all fails its step."""
+        warehouse, days = self._warehouse, Days.of(self._started)
+        loads = dated_loads(warehouse.received_files.read(days), warehouse.audit.read(days))
+        # One row per portal and day at most.
+        found = loads.collect()
+        self._loads = local_frame(warehouse.spark, schemas.DATED_LOADS, found)
+        for portal in PORTALS if self._started else ():
+            with self._log.step(f"{SOURCE_PREFIX}{portal}") as step:
+                if all(load.portal != portal for load in found):
+                    step.fail("no file was delivered")
+
+    def _rows(self, started: dict[date, datetime]) -> DataFrame:
+        columns = "run_date date, start_time timestamp_ntz"
+        rows = local_frame(self._warehouse.spark, columns, started.items())
+        return rows.withColumn("run_id", F.lit(self._log.run_id))
+
+    def _grade(self) -> None:
+        warehouse, days, runs = self._warehouse, Days.of(self._started), self._rows(self._started)
+        failures = warehouse.gate_failures.read(days)
+        steps = dated_steps(runs.select("run_date"), self._loads, failures)
+        offers = warehouse.offers.read(days).groupBy(F.col("offer_date").alias("run_date"))
+        offers = offers.agg(F.count("*").alias("offers"))
+        graded = runs.join(dated_outcomes(steps), "run_date").join(offers, "run_date", "left")
+        run_each(
+            warehouse.spark,
+            lambda: self._replace(warehouse.daily_run_steps, steps),
+            lambda: self._finalise(graded.fillna(0, "offers")),
+        )
+
+    def _finalise(self, runs: DataFrame) -> None:
+        ended = runs.withColumn("end_time", timestamp_literal(utc_now()))
+        self._replace(self._warehouse.daily_runs, ended)
+
+    def _replace(self, table: StoredTable, rows: DataFrame) -> None:
+        days, run_id = Days.of(self._started), F.lit(self._log.run_id)
+        is_own = (F.col("run_id") == run_id) & days.contain("run_date")
+        table.replace_where(rows.withColumn("run_id", run_id), is_own, days)
 
 
 def _dates_covered(days: Days) -> dict[str, Column]:

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
+from offerlake.functions.times import timestamp_literal
 from offerlake.operators import runs
-from offerlake.plans.refresh import run_to_gate
+from offerlake.operators.audit import accepted_loads
+from offerlake.operators.normalise import accepted_rows
+from offerlake.plans.receive import take_over_loads
+from offerlake.plans.refresh import daily_refresh, refresh_changed_dates, refresh_summary
 from offerlake.plans.runs import finalise_runs
+from offerlake.portals import union_portals
 from offerlake.sources.dataset import Dataset
+from offerlake.sources.scratch import materialize
 from offerlake.sources.warehouse import Warehouse
 
 
@@ -23,8 +32,53 @@ def daily_run_status(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS)
     """Take the waiting files to the quality gate, and grade each day's sources, loads and gate."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.raw())
-    run_to_gate(warehouse, data.landing(), data.dimensions(), days)
-    return warehouse.daily_runs.read().drop("run_id", "start_time", "end_time")
+    daily_refresh(warehouse, data.landing(), data.dimensions(), days, publish=False)
+    latest = runs.latest_attempts(warehouse.daily_runs.read())
+    return latest.drop("run_id", "start_time", "end_time")
+
+
+def refresh_pending_loads(
+    spark: SparkSession, data_dir: str, built_before: datetime = datetime(2026, 3, 25)
+) -> DataFrame:
+    """Catch up a warehouse that has fallen behind, twice, and show what that did to each date.
+
+    The warehouse starts with the loads made before `built_before`, and is then given all others.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    audit, raw, dimensions = data.table("audit_file_log"), data.raw(), data.dimensions()
+    filled = union_portals(accepted_rows(raw, accepted_loads(audit)), lambda _: ["bronze_file_id"])
+    filled = filled.toDF("portal", "file_id").join(dimensions.ids("portal", "portal"), "portal")
+    is_old = F.ifnull(F.col("loaded_at") < timestamp_literal(built_before), F.lit(False))
+    loads = materialize(audit.join(filled.distinct(), "file_id", "left_semi"))
+    old = loads.where(is_old).withColumn("source_file_id", F.col("file_id"))
+
+    def take_over(how: str) -> None:
+        rows = {
+            portal: own.join(old.where(F.col("portal") == portal), "source_file_id", how)
+            for portal, own in raw.items()
+        }
+        take_over_loads(warehouse, audit.join(old, "file_id", how), rows)
+
+    take_over("left_semi")
+    refresh_changed_dates(warehouse, dimensions)
+    offers_before, runs_before = warehouse.offers.read(), warehouse.daily_runs.read()
+    take_over("left_anti")
+    for _ in range(2):
+        refresh_changed_dates(warehouse, dimensions)
+
+    def per_date(rows: DataFrame, date: str, *figures: str) -> DataFrame:
+        return rows.groupBy(F.col(date).alias("offer_date")).agg(*map(F.expr, figures))
+
+    new_runs = warehouse.daily_runs.read().join(runs_before, "run_id", "left_anti")
+    result = summary = refresh_summary(warehouse)
+    for figures in (
+        per_date(loads.where(~is_old), "file_date", "count(*) AS new_loads"),
+        per_date(new_runs, "run_date", "count(*) AS runs", "max_by(status, run_id) AS status"),
+        per_date(offers_before, "offer_date", "count(*) AS offers_before"),
+    ):
+        result = result.join(figures, "offer_date", "left")
+    added = result.columns[len(summary.columns) :]
+    return result.select("offer_date", *added, *summary.columns[1:]).fillna(0)
 
 
 def step_timings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ class RunLog:
         # Runs lie more nanoseconds apart than any has events, so ids counted on from it are unique.
         self.run_id = time.time_ns()
         self.failed_steps: list[str] = []
+        self.raised: list[BaseException] = []
         self._spark = spark
         self._event_ids = count(self.run_id)
         self._folder = Folder(spark, f"{path}/{self.run_id}")
@@ -56,8 +57,9 @@ class RunLog:
         self._record(name, START)
         try:
             yield step
-        except BaseException:
+        except BaseException as error:
             step.fail(traceback.format_exc())
+            self.raised.append(error)
             raise
         finally:
             self._record(name, step.status, step.error_details)
@@ -86,3 +88,14 @@ def read_run_events(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).names():
         return empty_frame(spark, schemas.RUN_EVENTS)
     return spark.read.schema(schemas.RUN_EVENTS).json(path, recursiveFileLookup=True)
+
+
+def run_events_sql(spark: SparkSession, path: str) -> str:
+    """A query for the events that are logged under a path whenever it is run.
+
+    Its pattern has to match something, so the log is given an empty run if it has none yet.
+    """
+    if not Folder(spark, path).names():
+        Folder(spark, f"{path}/0").publish_text("0.json", "")
+    files = f"{path}/*".replace("`", "``")
+    return f"SELECT inline(array(from_json(value, '{schemas.RUN_EVENTS}'))) FROM text.`{files}`"

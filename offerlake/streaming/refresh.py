@@ -1,7 +1,7 @@
 """Keeping the warehouse current as files arrive.
 
-A batch rebuilds only the days that its files are for, and their months and years. Every step is
-repeatable, so a batch that Spark replays after a stop changes nothing.
+A batch is a `daily_refresh` of the days that its files are for. Every step of that is repeatable,
+so a batch that Spark replays after a stop changes no offer and no fact.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from offerlake.frames import distinct_dates
 from offerlake.functions.times import timestamp_literal
 from offerlake.operators.dimensions import Dimensions
 from offerlake.operators.landing import Landing, selected_files
-from offerlake.plans.gold import build_gold
-from offerlake.plans.load import load_files, receive_deliveries
-from offerlake.plans.silver import build_silver
+from offerlake.plans.receive import receive_deliveries
+from offerlake.plans.refresh import daily_refresh
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.folder import BATCH_BYTES
 from offerlake.sources.json_folder import arriving_deliveries
@@ -30,12 +29,23 @@ def refresh_from_stream(warehouse: Warehouse, inbox: Dataset, dimensions: Dimens
 
     Whoever delivers a file lists it in landing_files first and then adds all its records in one
     write, in order of arrival. A batch only says which files have come, and those are read whole.
-    So the result does not depend on `inbox.batch_bytes` or on stops, with one exception: a day that
-    is delivered anew is replaced, but the days that were loaded in between are not judged again.
+    So the result does not depend on `inbox.batch_bytes` or on stops.
     """
 
     def refresh(records: DataFrame, _: int) -> None:
-        _refresh_files(warehouse, inbox.landing(), records, dimensions, warehouse.start_run())
+        landing = inbox.landing()
+        selected, names = selected_files(landing.files), records.select("file_name").distinct()
+        # One row per portal and day at most.
+        named = selected.join(names, "file_name", "left_semi").collect()
+        if not named:
+            return
+        # Files that came before these are complete too, though empty or in a later batch.
+        latest = timestamp_literal(max(file.arrived_at for file in named))
+        so_far = selected.where(F.col("arrived_at") <= latest)
+        unseen = so_far.join(warehouse.received_files.read(), "file_name", "left_anti")
+        days = Days.of([*(file.file_date for file in named), *distinct_dates(unseen, "file_date")])
+        complete = Landing(so_far.select(landing.files.columns), landing.records)
+        daily_refresh(warehouse, complete, dimensions, days, strict=True)
 
     catch_up(inbox.stream("landing_records"), f"{warehouse.root}/_checkpoints/records", refresh)
 
@@ -48,36 +58,16 @@ def refresh_from_folder(
     log: RunLog | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Take the JSON files that have appeared under `root` since the last call to Gold."""
+    """Take the JSON files that have appeared under `root` since the last call to Gold.
+
+    Their dates are graded in `daily_runs`, and a portal without any file for them fails its step.
+    """
     log = log or warehouse.start_run()
 
     def refresh(files: DataFrame, _: int) -> None:
         days = Days.of(distinct_dates(files, "file_date"))
         landing = receive_deliveries(warehouse, root, days, archive_root, log)
-        new = selected_files(landing.files).join(files, "file_name", "left_semi")
-        landing = Landing(new.select(landing.files.columns), landing.records)
-        _refresh_files(warehouse, landing, files, dimensions, log)
+        daily_refresh(warehouse, landing, dimensions, days, log, strict=True)
 
     arrivals = arriving_deliveries(warehouse.spark, root, batch_bytes)
     catch_up(arrivals, f"{warehouse.root}/_checkpoints/deliveries", refresh)
-
-
-def _refresh_files(
-    warehouse: Warehouse, landing: Landing, batch: DataFrame, dimensions: Dimensions, log: RunLog
-) -> None:
-    """Refresh the portals and days of those selected files that `batch` names.
-
-    Files that arrived before them are loaded first, even if only a later batch names them.
-    """
-    selected, names = selected_files(landing.files), batch.select("file_name").distinct()
-    # One row per portal and day at most.
-    arrived = selected.join(names, "file_name", "left_semi").collect()
-    if not arrived:
-        return
-    days = Days.of(file.file_date for file in arrived)
-    portals = sorted({file.portal for file in arrived})
-    latest = timestamp_literal(max(file.arrived_at for file in arrived))
-    so_far = selected.where(F.col("arrived_at") <= latest).select(landing.files.columns)
-    load_files(warehouse, Landing(so_far, landing.records), log=log)
-    build_silver(warehouse, days, dimensions.known("portal", portals), log=log)
-    build_gold(warehouse, warehouse.silver(days), dimensions, days, log=log)

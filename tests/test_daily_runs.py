@@ -1,13 +1,18 @@
+from functools import partial
+
 import pytest
 
 from offerlake.days import Days
-from offerlake.plans.refresh import run_to_gate
-from offerlake.plans.runs import recorded_run
+from offerlake.operators.runs import latest_attempts
+from offerlake.plans.refresh import daily_refresh
+from offerlake.plans.runs import DatedRuns, recorded_run
 from tests.builders import Delivery, day, nofluff_record
 from tests.support import Crash, crash_at_commit, rows
 
 GRADES = "run_date", "missing_sources", "failed_loads", "offers", "gate_passed", "status"
 
+run_to_gate = partial(daily_refresh, publish=False)
+
 
 def test_each_date_is_graded_and_a_stopped_run_keeps_its_rows(build, dimensions, warehouse):
     landing = build.landing(
@@ -20,19 +25,20 @@ def test_each_date_is_graded_and_a_stopped_run_keeps_its_rows(build, dimensions,
     )
     with pytest.raises(Crash), crash_at_commit("silver/offers"):
         run_to_gate(warehouse, landing, dimensions)
-    run_to_gate(warehouse, landing, dimensions)
+    for _ in range(2):
+        run_to_gate(warehouse, landing, dimensions)
 
     runs = warehouse.daily_runs.read()
-    stopped = rows(runs.where("end_time IS NULL"), "run_date", "status")
-    assert stopped == [(day(on), "PENDING") for on in range(5)]
-    assert rows(runs.where("end_time > start_time"), *GRADES) == [
+    stopped = rows(runs.where("offers IS NULL AND end_time > start_time"), "run_date", "status")
+    assert stopped == [(day(on), "ERROR") for on in range(5)] and runs.count() == 3 * 5
+    assert rows(latest_attempts(runs).where("end_time > start_time"), *GRADES) == [
         (day(0), 0, 0, 1, True, "SUCCESS"),
         (day(1), 3, 0, 1, True, "PARTIAL_SUCCESS"),
         (day(2), 4, 0, 0, True, "ERROR"),
         (day(3), 2, 1, 1, True, "ERROR"),
         (day(4), 3, 0, 1, False, "ERROR"),
     ]
-    assert warehouse.daily_run_steps.read().count() == 5 * 9
+    assert warehouse.daily_run_steps.read().count() == 2 * 5 * 9
 
 
 def test_a_run_does_without_some_portals_but_not_without_all(build, dimensions, warehouse):
@@ -45,3 +51,15 @@ def test_a_run_does_without_some_portals_but_not_without_all(build, dimensions,
         (day(0), day(0), "PARTIAL_SUCCESS", 1),
         (day(1), day(1), "ERROR", 4),
     ]
+
+
+def test_an_exception_outside_every_step_ends_the_run_and_its_dates_as_errors(warehouse):
+    with pytest.raises(Crash), recorded_run(warehouse) as log, DatedRuns(warehouse, log) as runs:
+        runs.open(Days.of([day(0)]))
+        assert rows(warehouse.daily_runs.read(), "status", "end_time") == [("PENDING", None)]
+        with log.step("a_step_that_went_well"):
+            pass
+        raise Crash("made up for the test")
+    assert rows(warehouse.runs.read(), "status", "first_failed_step") == [("ERROR", "run")]
+    assert "made up" in log.events().where("event_type = 'ERROR'").first().error_details
+    assert rows(warehouse.daily_runs.read(), "run_date", "status") == [(day(0), "ERROR")]

@@ -1,9 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
+from offerlake.operators.landing import Landing
 from offerlake.operators.runs import step_ledger
-from offerlake.plans.refresh import daily_refresh, refresh_summary
+from offerlake.plans.receive import take_over_loads
+from offerlake.plans.refresh import daily_refresh, refresh_changed_dates, refresh_summary
 from tests.builders import Delivery, day, nofluff_record
-from tests.support import Crash, crash_at_commit, rows
+from tests.support import Crash, crash_at_commit, rows, versions
 
 
 def test_the_daily_job_isolates_failures_and_recovers_from_them(build, dimensions, warehouse):
@@ -33,3 +36,36 @@ def test_the_daily_job_isolates_failures_and_recovers_from_them(build, dimension
     assert rows(warehouse.audit.read(), "is_processed_to_silver") == [(True,)] * 3
     yearly_pay = warehouse.facts["year_salaries"].read()
     assert rows(yearly_pay, "salary_min_median", "salary_max_median") == [(10_000, 14_000)]
+
+    built = versions(warehouse, "Bronze", "Silver", "Gold")
+    sealed = landing.records.withColumn("body", F.raise_error(F.lit("a body was read")))
+    assert daily_refresh(warehouse, Landing(landing.files, sealed), dimensions) == {}
+    assert versions(warehouse, "Bronze", "Silver", "Gold") == built
+
+
+def test_a_refresh_without_dates_builds_just_what_was_added(build, dimensions, warehouse):
+    def take_over(file_id, on, status="SUCCESS", **values):
+        load = {"file_id": file_id, "portal": "nofluff", "file_date": day(on), "status": status}
+        record = nofluff_record("a", raw_id=file_id, source_file_id=file_id, **values)
+        take_over_loads(warehouse, build.audit(load), build.raw("nofluff", record))
+
+    take_over(1, 0)
+    take_over(2, 31)
+    assert refresh_changed_dates(warehouse, dimensions) == {day(0): True, day(31): True}
+    take_over(3, 31, salary_info=["5 000 EUR"])
+    take_over(4, 0, "ERROR")
+    with pytest.raises(Crash), crash_at_commit("year_offers"):
+        refresh_changed_dates(warehouse, dimensions)
+    assert refresh_changed_dates(warehouse, dimensions) == {day(31): False}
+
+    assert rows(warehouse.facts["year_offers"].read(), "total_offers") == [(1,)]
+    assert rows(warehouse.daily_runs.read(), "run_date", "offers", "status") == [
+        (day(0), 1, "PARTIAL_SUCCESS"),
+        (day(31), None, "ERROR"),
+        (day(31), 1, "PARTIAL_SUCCESS"),
+        (day(31), 2, "ERROR"),
+    ]
+    for table in (warehouse.offers, *warehouse.facts.values()):
+        assert not any(folder.endswith("2026-01") for folder in table.unused_folders())
+    built = versions(warehouse)
+    assert refresh_changed_dates(warehouse, dimensions) == {} and versions(warehouse) == built

@@ -16,7 +16,7 @@ from offerlake.streaming.refresh import refresh_from_folder, refresh_from_stream
 from offerlake.streaming.sightings import maintain_current_offers, maintain_listing_spells
 from offerlake.streaming.steps import maintain_step_ledger
 from tests.awkward import write_awkward_tables
-from tests.builders import Delivery, arrow_table, evening, nofluff_record, numbered
+from tests.builders import Delivery, arrow_table, day, evening, nofluff_record, numbered
 from tests.support import assert_matches_sql, crash_at_commit, rows
 
 STREAMS = {
@@ -95,6 +95,8 @@ def test_json_files_are_picked_up_once_however_old_they_look(tmp_path, warehouse
     events = warehouse.run_events().count()
     assert resume() == [(1, 1), (2, 1)] and warehouse.run_events().count() == events
     assert warehouse.offers.unused_folders() == []
+    graded = rows(warehouse.daily_runs.read(), "run_date", "missing_sources", "status")
+    assert graded == [(day(on), 3, "PARTIAL_SUCCESS") for on in (0, 31)]
 
 
 def test_a_backlog_in_small_batches_keeps_files_whole_and_in_order(
@@ -122,6 +124,6 @@ def test_one_more_event_rewrites_a_small_part_of_the_ledger(spark, tmp_path):
     starts = [{**event, "event_id": n, "run_id": n} for n in range(5_000)]
     for events in (starts, [{**event, "event_id": 5_000, "run_id": 4_000, "event_type": "ERROR"}]):
         add_file(inbox, "run_events", arrow_table(schemas.RUN_EVENTS, events))
-        ledger = maintain_step_ledger(inbox.stream("run_events"), str(tmp_path / "kept"))
+        ledger = maintain_step_ledger(inbox.stream("run_events"), str(tmp_path / "kept"), 200)
     assert rows(ledger.read().where("status != 'PENDING'"), "run_id") == [(4_000,)]
     assert ledger.read_folders(ledger.unused_folders()).count() < len(starts) / 7
