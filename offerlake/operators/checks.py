@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,19 @@ KEY_CHECKS = tuple(Check(OFFERS, column) for column in ("offer_id", "portal", "b
 GATE_CHECKS = KEY_CHECKS + NOT_NULL_CHECKS + ACCEPTED_VALUE_CHECKS
 
 
+def widened(checks: Sequence[Check], more: Iterable[tuple[str, str, str]]) -> tuple[Check, ...]:
+    """The checks with further accepted values, each given as text after its table and column."""
+    lists = {(check.table, check.column): check.accepted for check in checks if check.accepted}
+    for table, column, value in more:
+        if not (accepted := lists.get((table, column))):
+            raise ValueError(f"the gate has no list of values for {table}.{column}")
+        lists[table, column] = (*accepted, type(accepted[0])(value))
+    return tuple(
+        replace(check, accepted=lists[check.table, check.column]) if check.accepted else check
+        for check in checks
+    )
+
+
 def violations(silver: Silver, checks: Sequence[Check]) -> DataFrame:
     """One row per failing value: table_name, test_name, row_id and bad_value.
 

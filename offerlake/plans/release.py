@@ -1,18 +1,26 @@
-"""Recovering the dates that the quality gate blocked, by setting their failing offers aside."""
+"""Setting aside the offers that block a date at the quality gate, and bringing them back.
+
+The quarantine is kept by offer key, and every rebuild of Silver leaves out the offers in it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.days import ALL_DAYS, Days
-from offerlake.frames import distinct_dates, run_together
+from offerlake.frames import distinct_dates, local_frame, run_together
 from offerlake.functions.times import date_id
-from offerlake.operators.checks import failure_rows
+from offerlake.operators.checks import failure_rows, widened
 from offerlake.operators.dimensions import Dimensions
-from offerlake.plans.gold import build_gold
+from offerlake.operators.silver import Silver
+from offerlake.plans.gold import build_gold, publish_changed_dates
+from offerlake.plans.silver import leave_quarantine
+from offerlake.sources.changed_dates import Change
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.scratch import materialize
 from offerlake.sources.stored_silver import StoredSilver
@@ -54,6 +62,39 @@ def release_blocked_dates(
     return verdicts
 
 
+def restore_offers(
+    warehouse: Warehouse,
+    dimensions: Dimensions,
+    accept: Iterable[tuple[str, str, str]] = (),
+    days: Days = ALL_DAYS,
+    log: RunLog | None = None,
+) -> dict[date, bool]:
+    """Widen the gate for good, and move back the quarantined offers of those days that now pass.
+
+    Each of `accept` is a table, a column and a value, such as ("salaries", "currency", "EUR"). An
+    offer comes back as it was set aside. Its date, and every date that is still blocked, is tested
+    and published again, and the verdicts on those are returned.
+
+    An offer enters Silver before it leaves the quarantine, so the next call finishes a stopped one.
+    """
+    log, accept = log or warehouse.start_run(), set(accept)
+    with log.step("restore_offers"):
+        checks = widened(warehouse.checks(), accept)
+        if new := accept - set(map(tuple, warehouse.accepted_values.read().collect())):
+            blocked = distinct_dates(warehouse.gate_failures.read(), "offer_date")
+            warehouse.changed_dates.note(map(Change, blocked))
+            values = local_frame(warehouse.spark, schemas.ACCEPTED_VALUES, new)
+            warehouse.accepted_values.append(values)
+
+        held = warehouse.quarantined_offers.read(days)
+        passing = materialize(held.join(failure_rows(Silver(held), checks), "offer_id", "anti"))
+        if dates := distinct_dates(passing, "offer_date"):
+            warehouse.changed_dates.note(map(Change, dates))
+            warehouse.offers.merge(passing, passing.select("offer_id"), Days.of(dates))
+            leave_quarantine(warehouse, passing, Days.of(dates))
+    return publish_changed_dates(warehouse, warehouse.silver(), dimensions, log)
+
+
 def releases_per_period(warehouse: Warehouse) -> DataFrame:
     """The released dates and quarantined offers of each day, month and year (`period_id`)."""
     offers = warehouse.quarantined_failures.read().groupBy("offer_date")
@@ -72,7 +113,7 @@ def _quarantine(
     warehouse: Warehouse, silver: StoredSilver, quarantine: StoredSilver, days: Days
 ) -> None:
     """Copy the failing offers whole, then remove them. Each step may be repeated after a stop."""
-    failures = materialize(failure_rows(silver.read(days)))
+    failures = materialize(failure_rows(silver.read(days), warehouse.checks()))
     failing = failures.select("offer_id")
     as_stored = failures.selectExpr("string(offer_id) AS offer_id")
     warehouse.quarantined_failures.merge(failures, keys=as_stored, days=days)

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import distinct_dates
 from offerlake.functions.times import utc_now
-from offerlake.operators.audit import ACCEPTED, SUPERSEDED, accepted_loads, newly_processed
+from offerlake.operators.audit import (
+    SUCCESS_EMPTY,
+    SUPERSEDED,
+    accepted_loads,
+    newly_processed,
+    own_loads,
+)
 from offerlake.operators.normalise import LINEAGE, accepted_rows, attribute_rows, nested_offers
 from offerlake.portals import PORTALS, RawTables, union_portals
 from offerlake.sources.run_log import RunLog
@@ -43,13 +49,27 @@ def rebuild_slices(
     """Replace the offers of each accepted load of those days and portals, in one step.
 
     An offer's attributes go with it, and a load that has no rows, or was superseded, is left with
-    no offers.
+    no offers. Offers in quarantine stay out, and leave that too once their raw row is gone.
     """
     audit = warehouse.audit.read(days).where(F.col("portal").isin(*portals))
     if raw := raw_rows_of(warehouse, audit):
         offers = nested_offers(accepted_rows(raw, accepted_loads(audit)), now)
-        replaced = accepted_loads(audit, (*ACCEPTED, SUPERSEDED))
-        warehouse.offers.merge(offers, keys=replaced.select(*SLICE), days=days)
+        emptied = accepted_loads(own_loads(audit), (SUCCESS_EMPTY, SUPERSEDED))
+        slices = accepted_loads(audit).union(emptied).select(*SLICE)
+        if warehouse.quarantined_offers.folders(days):
+            held = materialize(warehouse.quarantined_offers.read(days).select("offer_id", *SLICE))
+            gone = held.join(slices, list(SLICE), "left_semi").join(offers, "offer_id", "left_anti")
+            leave_quarantine(warehouse, gone, days)
+            offers = offers.join(held, "offer_id", "left_anti")
+        warehouse.offers.merge(offers, keys=slices, days=days)
+
+
+def leave_quarantine(warehouse: Warehouse, offers: DataFrame, days: Days) -> None:
+    """Take some offers of those days out of quarantine, with the record of their failed tests."""
+    keys = materialize(offers.select("offer_id"))
+    if not keys.isEmpty():
+        warehouse.quarantined_failures.remove(keys, days)
+        warehouse.quarantined_offers.remove(keys, days)
 
 
 def raw_rows_of(warehouse: Warehouse, audit: DataFrame) -> RawTables:

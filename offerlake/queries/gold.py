@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlake.days import ALL_DAYS, Days
 from offerlake.frames import run_together
@@ -12,6 +13,9 @@ from offerlake.operators.specialisation import compare_choices
 from offerlake.plans import gold, refresh, release
 from offerlake.plans.dashboard import publish_dashboard
 from offerlake.plans.dictionaries import extend_calendar, seed_members
+from offerlake.plans.receive import take_over_loads
+from offerlake.plans.silver import build_silver
+from offerlake.portals import PORTALS
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.stored_silver import StoredSilver
 from offerlake.sources.warehouse import Warehouse
@@ -21,7 +25,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) ->
     """Take the waiting files and the raw tables to Gold, and sum up each date's results."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.raw())
-    warehouse.audit.append(data.table("audit_file_log"))
+    take_over_loads(warehouse, data.table("audit_file_log").where(days.contain("file_date")))
     refresh.daily_refresh(warehouse, data.landing(), data.dimensions(), days)
     return refresh.refresh_summary(warehouse)
 
@@ -54,6 +58,36 @@ def release_blocked_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_quarantined_offers(
+    spark: SparkSession, data_dir: str, currencies: tuple[str, ...] = ("EUR", "USD")
+) -> DataFrame:
+    """Each date's offers and totals with the failing offers set aside, and with some restored.
+
+    Both stages end with a rebuild of everything from the raw tables, which must undo neither.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, dimensions = Warehouse.temporary(spark, data.raw()), data.dimensions()
+    warehouse.audit.append(data.table("audit_file_log"))
+
+    def rebuilt(stage: str) -> DataFrame:
+        build_silver(warehouse, portals=dimensions.known("portal", PORTALS))
+        gold.build_gold(warehouse, warehouse.silver(), dimensions)
+        held = warehouse.quarantined_offers.read().groupBy("offer_date")
+        summary = refresh.refresh_summary(warehouse)
+        figures = "offers", "quarantined_offers", *refresh.TOTALS
+        return (
+            summary.join(held.agg(F.count("*").alias("quarantined_offers")), "offer_date", "full")
+            .selectExpr(f"'{stage}' AS stage", "offer_date", *figures)
+            .fillna(0)
+        )
+
+    rebuilt("BLOCKED")
+    release.release_blocked_dates(warehouse, dimensions)
+    held_back = rebuilt("REBUILT")
+    release.restore_offers(warehouse, dimensions, [("salaries", "currency", c) for c in currencies])
+    return held_back.union(rebuilt("RESTORED"))
+
+
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand and pay side by side, by name, with the change on the month before."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

@@ -1,10 +1,12 @@
 import pytest
 
 from offerlake.plans.gold import build_gold
-from offerlake.plans.release import release_blocked_dates, releases_per_period
+from offerlake.plans.refresh import daily_refresh
+from offerlake.plans.release import release_blocked_dates, releases_per_period, restore_offers
+from offerlake.plans.silver import build_silver
 from offerlake.sources.stored_silver import StoredSilver
-from tests.builders import day, mention, offer, salary
-from tests.support import Crash, crash_at_commit, rows
+from tests.builders import Delivery, day, mention, nofluff_record, offer, salary
+from tests.support import Crash, crash_at_commit, rows, versions
 
 
 def test_a_release_moves_each_offer_once_despite_stops(spark, build, dimensions, warehouse):
@@ -42,3 +44,36 @@ def test_a_release_moves_each_offer_once_despite_stops(spark, build, dimensions,
 
     folders = [table.folders() for table in warehouse.tables.values()]
     assert release() == {} and folders == [table.folders() for table in warehouse.tables.values()]
+
+
+def test_offers_stay_in_quarantine_until_they_are_restored_or_gone(build, dimensions, warehouse):
+    def paid_in(currency):
+        return nofluff_record(currency, salary_info=[f"5 000 {currency} (B2B) miesięcznie"])
+
+    def state():
+        places = warehouse.offers, warehouse.quarantined_offers, warehouse.quarantined_failures
+        ids = [[key for (key,) in rows(table.read(), "source_offer_id")] for table in places]
+        return *ids, rows(warehouse.facts["year_offers"].read(), "total_offers")
+
+    def refresh(*delivery, **options):
+        return daily_refresh(warehouse, build.landing(Delivery(*delivery, **options)), dimensions)
+
+    assert refresh("nofluff", 0, [*map(paid_in, ("PLN", "EUR", "USD"))]) == {day(0): False}
+    in_euro = rows(warehouse.offers.read().where("source_offer_id = 'EUR'"))
+    release_blocked_dates(warehouse, dimensions)
+    build_silver(warehouse)
+    assert refresh("protocol", 0, [{"id": "p"}]) == {day(0): True}
+    assert state() == (["PLN", "p"], ["EUR", "USD"], ["EUR", "USD"], [(1,)])
+
+    bronze, euro = versions(warehouse, "Bronze"), [("salaries", "currency", "eur")]
+    with pytest.raises(Crash), crash_at_commit("quarantined_offers"):
+        restore_offers(warehouse, dimensions, euro)
+    assert restore_offers(warehouse, dimensions, euro) == {day(0): True}
+    assert state() == (["EUR", "PLN", "p"], ["USD"], ["USD"], [(2,)])
+    assert rows(warehouse.offers.read().where("source_offer_id = 'EUR'")) == in_euro
+    assert versions(warehouse, "Bronze") == bronze
+    with pytest.raises(ValueError, match="no list of values"):
+        restore_offers(warehouse, dimensions, [("offers", "title", "x")])
+
+    assert refresh("nofluff", 0, [paid_in("EUR")], time="190000") == {day(0): True}
+    assert state() == (["EUR", "p"], [], [], [(1,)])
