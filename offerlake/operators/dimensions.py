@@ -37,11 +37,36 @@ OFFER_LISTS = {
 # a shuffle. A larger one is joined instead, with the same result.
 MAX_INLINE_TERMS = 1000
 
-_ANCHOR_LENGTH = 3
+ANCHOR_LENGTH = 3
 # Sorts a member without a priority after all others.
 _LAST_RANK = 2**31
 _MATCH = "struct<rank bigint, member_id bigint, text string>"
 
+# The matching rules are SQL text, as the warehouse's views are built from them too.
+_MODE_LABELS = ", ".join(f"'{name}', '{label}'" for label, name in MODE_MEMBERS.items())
+TERM_COLUMNS = (
+    "dim_name",
+    "member_id",
+    f"coalesce(priority, {_LAST_RANK}) AS rank",
+    f"""explode(array_distinct(array_compact(CASE
+        WHEN dim_name IN {PATTERN_DIMENSIONS} THEN like_patterns
+        WHEN dim_name = 'spec' THEN spec_aliases
+        WHEN dim_name = 'mode' THEN array(map({_MODE_LABELS})[member_name])
+        ELSE array(member_name) END))) AS term""",
+)
+# A `term` as Spark takes it, which refuses a backslash at the end or before an ordinary character.
+LIKE_SQL = r"""if(
+    term RLIKE r'(?s)\A(?:[^\\]|\\.)*+\z',
+    regexp_replace(term, r'(?s)(\\[%_\\])|\\(.)', '$1$2'), NULL)"""
+# The start of a `term`'s longest run of ordinary characters; empty if it has none.
+ANCHOR_SQL = rf"""left(
+    array_max(transform(split(term, r'[%_\\]'), x -> (length(x) AS size, x AS run))).run,
+    {ANCHOR_LENGTH})"""
+# Every distinct substring of a `text` that is short enough to be an anchor, the empty one included.
+SUBSTRINGS_SQL = "array_distinct(concat(array(''), {}))".format(
+    ", ".join(f"regexp_extract_all(text, '(?s)(?=(.{{{n + 1}}}))')" for n in range(ANCHOR_LENGTH))
+)
+
 
 class Dimensions:
     """The hand-kept dimensions, given as one table of members."""
@@ -68,18 +93,7 @@ class Dimensions:
 
         `like` is a pattern in the form that Spark accepts, or null if it can match nothing.
         """
-        mode_labels = ", ".join(f"'{name}', '{label}'" for label, name in MODE_MEMBERS.items())
-        terms = f"""CASE
-            WHEN dim_name IN {PATTERN_DIMENSIONS} THEN like_patterns
-            WHEN dim_name = 'spec' THEN spec_aliases
-            WHEN dim_name = 'mode' THEN array(map({mode_labels})[member_name])
-            ELSE array(member_name) END"""
-        return self.members.selectExpr(
-            "dim_name",
-            "member_id",
-            f"coalesce(priority, {_LAST_RANK}) AS rank",
-            f"explode(array_distinct(array_compact({terms}))) AS term",
-        ).withColumn("like", _as_spark_pattern(F.col("term")))
+        return self.members.selectExpr(*TERM_COLUMNS).withColumn("like", F.expr(LIKE_SQL))
 
     def with_matches(self, offers: DataFrame, dimension: str) -> DataFrame:
         """Add `<dimension>_matches`: a (rank, member_id, text) per element and member it means."""
@@ -120,8 +134,8 @@ class Dimensions:
         of those serve as the join key, so no text is compared with all patterns.
         """
         patterns = self.terms.where(F.col("dim_name").isin(*PATTERN_DIMENSIONS))
-        candidates = texts.withColumn("anchor", F.explode(_short_substrings("text"))).join(
-            patterns.withColumn("anchor", _anchor("term")), ["dim_name", "anchor"]
+        candidates = texts.withColumn("anchor", F.explode(F.expr(SUBSTRINGS_SQL))).join(
+            patterns.withColumn("anchor", F.expr(ANCHOR_SQL)), ["dim_name", "anchor"]
         )
         return candidates.where(F.like("text", "like")).drop("anchor", "like")
 
@@ -200,26 +214,3 @@ def _match_patterns(texts: Column, terms: list[Row]) -> Column:
         )
 
     return F.flatten(F.transform(texts, matches))
-
-
-def _as_spark_pattern(pattern: Column) -> Column:
-    """Spark refuses a backslash at the end, or before anything but a wildcard or backslash."""
-    is_whole = pattern.rlike(r"(?s)\A(?:[^\\]|\\.)*+\z")
-    return F.when(is_whole, F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)", "$1$2"))
-
-
-def _anchor(pattern: str) -> Column:
-    """The start of the pattern's longest run of ordinary characters; empty if it has none."""
-    runs = F.transform(
-        F.split(pattern, r"[%_\\]"), lambda run: F.struct(F.length(run), run.alias("run"))
-    )
-    return F.substring(F.array_max(runs)["run"], 1, _ANCHOR_LENGTH)
-
-
-def _short_substrings(text: str) -> Column:
-    """Every distinct substring that is short enough to be an anchor, the empty one included."""
-    by_length = (
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
-        for length in range(1, _ANCHOR_LENGTH + 1)
-    )
-    return F.array_distinct(F.concat(F.array(F.lit("")), *by_length))

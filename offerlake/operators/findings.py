@@ -22,9 +22,7 @@ def missing_fields(raw: RawTables) -> DataFrame:
     """Raw rows that lack mandatory fields, with the names of those fields."""
 
     def columns(portal: Portal) -> list[Column | str]:
-        names = (F.when(portal.is_missing(field), field) for field in portal.mandatory)
-        missing = F.concat_ws(", ", *names).alias("missing_columns")
-        return ["raw_id", "offer_id", _load_date(), missing]
+        return ["raw_id", "offer_id", _load_date(), F.expr(portal.missing_columns)]
 
     return union_portals(raw, columns).where("missing_columns != ''")
 
@@ -35,19 +33,14 @@ def duplicate_offers(raw: RawTables) -> DataFrame:
     return ids.groupBy(ids.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def unmatched_benefits(silver: Silver, dimensions: Dimensions, *, lazy: bool = False) -> DataFrame:
-    """Mentions (`cnt`) per day of each benefit wording that no pattern covers.
-
-    With `lazy`, nothing is worked out before the result is read, as a view needs it.
-    """
-    return _unmatched(silver, dimensions, "benefits", "benefit", lazy)
+def unmatched_benefits(silver: Silver, dimensions: Dimensions) -> DataFrame:
+    """Mentions (`cnt`) per day of each benefit wording that no pattern covers."""
+    return _unmatched(silver, dimensions, "benefits", "benefit")
 
 
-def unmatched_technologies(
-    silver: Silver, dimensions: Dimensions, *, lazy: bool = False
-) -> DataFrame:
+def unmatched_technologies(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Mentions (`cnt`) per day of each technology name that no pattern covers."""
-    return _unmatched(silver, dimensions, "technologies", "technology", lazy)
+    return _unmatched(silver, dimensions, "technologies", "technology")
 
 
 def with_day_rank(counts: DataFrame, name: str) -> DataFrame:
@@ -171,14 +164,11 @@ def pattern_coverage(silver: Silver, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _unmatched(
-    silver: Silver, dimensions: Dimensions, kind: str, dimension: str, lazy: bool
-) -> DataFrame:
+def _unmatched(silver: Silver, dimensions: Dimensions, kind: str, dimension: str) -> DataFrame:
     """Mentions are counted first, so that only the spellings of the offers at hand are matched."""
     name = f"{dimension}_name"
     mentions = silver.dated().children(kind).where(F.isnotnull(name))
-    counts = mentions.groupBy("offer_date", name).agg(F.count("*").alias("cnt"))
-    counts = counts if lazy else materialize(counts)
+    counts = materialize(mentions.groupBy("offer_date", name).agg(F.count("*").alias("cnt")))
     matched = dimensions.match_spellings(counts, name, dimension)
     return counts.join(matched, name, "left_anti").select("offer_date", name, "cnt")
 

@@ -1,70 +1,83 @@
-"""A stored warehouse as SQL views: its tables, flat attributes and diagnostic lists."""
+"""A stored warehouse as SQL views that always show its current state."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.frames import union_all
-from offerlake.operators import findings
+from offerlake.frames import run_together, union_all
 from offerlake.operators.admission import stored_ids
-from offerlake.operators.normalise import ATTRIBUTES, unmapped_schedules
-from offerlake.operators.runs import step_ledger
-from offerlake.portals import RawTables
+from offerlake.plans import view_sql
+from offerlake.portals import PORTALS, RawTables
+from offerlake.sources import live_sql
+from offerlake.sources.run_log import run_events_sql
+from offerlake.sources.stored_table import StoredTable
 from offerlake.sources.warehouse import Warehouse
 
-BRONZE_DIAGNOSTICS = {
-    "missing_fields": findings.missing_fields,
-    "duplicate_offers": findings.duplicate_offers,
-    "unmapped_schedules": lambda raw: unmapped_schedules(raw, dated=True),
-}
-SILVER_DIAGNOSTICS = {
-    "unmatched_benefits": lambda silver, dimensions: findings.with_day_rank(
-        findings.unmatched_benefits(silver, dimensions, lazy=True), "benefit_name"
-    ),
-    "unmatched_technologies": lambda silver, dimensions: findings.with_day_rank(
-        findings.unmatched_technologies(silver, dimensions, lazy=True), "technology_name"
-    ),
-    "unmatched_specs": lambda silver, known: findings.unmatched_specs(silver.offers, known),
-    "unknown_labels": lambda silver, known: findings.unknown_labels(silver.offers, known),
-    "incomplete_salaries": findings.incomplete_salaries,
-    "rejected_offers": findings.rejected_offers,
-    "rejected_offers_loc": partial(findings.rejected_offers, by_city=True),
-}
-
-
-def publish_views(warehouse: Warehouse, prefix: str = "") -> None:
-    """Make every table and diagnostic list readable from Spark SQL, as `prefix` and its name.
-
-    Each kind of attribute also appears as a flat table, such as `offer_levels`. The views follow
-    every later change that is made through this `warehouse`. To see another program's changes,
-    publish them again.
+MEASURED_LAYERS = ("Bronze", "Silver", "Gold")
+DIAGNOSTICS = (*view_sql.BRONZE_DIAGNOSTICS, *view_sql.SILVER_DIAGNOSTICS)
+SIZE_VIEWS = tuple(view_sql.size_views(dict.fromkeys(MEASURED_LAYERS, ())))
+
+
+def view_definitions(warehouse: Warehouse) -> dict[str, str]:
+    """The text of every view: the tables, staging, flat attributes, diagnostics, runs and sizes."""
+    tables = {name: f"SELECT * FROM stored_{name}" for _, name in warehouse.tables}
+    for name in (f"raw_offers_{portal}" for portal in PORTALS):
+        tables[name] += " SEMI JOIN stored_audit_file_log ON source_file_id = file_id"
+    for portal in warehouse.earlier_raw:
+        tables[f"raw_offers_{portal}"] += f" UNION ALL SELECT * FROM earlier_{portal}"
+    by_layer = {
+        layer: [name for own, name in warehouse.tables if own == layer] for layer in MEASURED_LAYERS
+    }
+    return {
+        **tables,
+        **view_sql.STAGING,
+        **view_sql.FLAT_ATTRIBUTES,
+        **view_sql.BRONZE_DIAGNOSTICS,
+        **view_sql.SILVER_DIAGNOSTICS,
+        **view_sql.RUN_VIEWS,
+        **view_sql.size_views(by_layer),
+    }
+
+
+def publish_views(
+    warehouse: Warehouse, prefix: str = "", names: Collection[str] | None = None
+) -> None:
+    """Make all `view_definitions`, or those named, readable from Spark SQL as `prefix` and name.
+
+    Each query on a view finds the tables' latest versions by itself, so it sees what any writer has
+    stored by then. The first publishing leaves a file of no rows in each table that it uses.
     """
-    one_at_a_time = Lock()
-
-    def publish(*layers: str) -> None:
-        with one_at_a_time:
-            for layer in layers:
-                for name, rows in _views(warehouse, layer).items():
-                    rows.createOrReplaceTempView(f"{prefix}{name}")
+    definitions, parts = view_definitions(warehouse), _parts(warehouse, prefix)
+
+    def publish(name: str) -> None:
+        used: dict[str, str] = {}
+
+        def gather(text: str) -> None:
+            for part in sorted(set(re.findall(r"(?:FROM|JOIN) (\w+)", text)) & parts.keys()):
+                if part not in used:
+                    gather(own := parts[part]())
+                    used[part] = own
+
+        gather(definitions[name])
+        with_clause = ", ".join(f"{part} AS ({text})" for part, text in used.items())
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS "
+            f"WITH {with_clause} SELECT * FROM ({definitions[name]})"
+        )
 
-    publish(*{layer for layer, _ in warehouse.tables})
-    for (layer, _), table in warehouse.tables.items():
-        table.after_commit = partial(publish, layer)
-    warehouse.members.after_commit = partial(publish, "Gold", "Silver")
+    run_together(warehouse.spark, publish, definitions if names is None else names)
 
 
 def findings_per_day(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """The rows of each published diagnostic view per date, beside the rows that were checked."""
 
-    def counted(names: list[str], date: str, checked: DataFrame) -> DataFrame:
-        found = union_all(
-            warehouse.spark.table(f"{prefix}{name}").select(F.lit(name).alias("view_name"), date)
-            for name in names
-        )
+    def counted(names: Iterable[str], date: str, checked: DataFrame) -> DataFrame:
+        found = union_all(own.select("view_name", date) for own in _read(warehouse, prefix, names))
         totals = checked.groupBy(date).agg(F.count("*").alias("offers_checked"))
         return (
             found.groupBy("view_name", date)
@@ -74,25 +87,59 @@ def findings_per_day(warehouse: Warehouse, prefix: str = "") -> DataFrame:
         )
 
     raw_rows = stored_ids(_all_bronze(warehouse)).withColumnRenamed("stored_on", "load_date")
-    in_bronze = counted(list(BRONZE_DIAGNOSTICS), "load_date", raw_rows)
-    return in_bronze.union(counted(list(SILVER_DIAGNOSTICS), "offer_date", warehouse.offers.read()))
-
-
-def _views(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
-    """A layer's tables, and the views that are worked out from them."""
-    views = {name: table.read() for (own, name), table in warehouse.tables.items() if own == layer}
-    if layer == "Bronze":
-        bronze = _all_bronze(warehouse)
-        views |= {f"raw_offers_{portal}": rows for portal, rows in warehouse.raw().items()}
-        views |= {name: view(bronze) for name, view in BRONZE_DIAGNOSTICS.items()}
-    elif layer == "Silver":
-        silver, dimensions = warehouse.silver(), warehouse.dimensions()
-        keyed = silver.with_offers(silver.offers.select("offer_id", "offer_date", *ATTRIBUTES))
-        views |= {f"offer_{kind}": keyed.children(kind).drop(*ATTRIBUTES) for kind in ATTRIBUTES}
-        views |= {name: view(silver, dimensions) for name, view in SILVER_DIAGNOSTICS.items()}
-    elif layer == "Operations":
-        views["run_steps"] = step_ledger(warehouse.run_events())
-    return views
+    in_silver = counted(view_sql.SILVER_DIAGNOSTICS, "offer_date", warehouse.offers.read())
+    return counted(view_sql.BRONZE_DIAGNOSTICS, "load_date", raw_rows).union(in_silver)
+
+
+def staging_and_sizes(warehouse: Warehouse, prefix: str = "") -> DataFrame:
+    """One row per published staging and size view, with what it shows at this moment."""
+    staged = (
+        rows.agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("staged_rows"),
+            F.count_distinct("company_name").alias("companies"),
+            F.max("offer_date").alias("latest_date"),
+        )
+        for name, rows in zip(view_sql.STAGING, _read(warehouse, prefix, view_sql.STAGING))
+    )
+    *layers, overall = _read(warehouse, prefix, SIZE_VIEWS)
+    sizes = [*layers, overall.where(F.col("layer") == view_sql.TOTAL)]
+    sizes = union_all(rows.select("view_name", "size_bytes") for rows in sizes)
+    sizes = sizes.groupBy("view_name").agg(F.sum("size_bytes").alias("size_bytes"))
+    return union_all(staged).unionByName(sizes, allowMissingColumns=True)
+
+
+def _read(warehouse: Warehouse, prefix: str, names: Iterable[str]) -> list[DataFrame]:
+    """Some published views, each with its `view_name`. Their files are listed side by side."""
+
+    def read(name: str) -> DataFrame:
+        return warehouse.spark.table(f"{prefix}{name}").withColumn("view_name", F.lit(name))
+
+    return run_together(warehouse.spark, read, names)
+
+
+def _parts(warehouse: Warehouse, prefix: str) -> dict[str, Callable[[], str]]:
+    """What gives the text of each name that the definitions read from."""
+
+    def declared(read: Callable[[StoredTable], str], table: StoredTable) -> str:
+        live_sql.declare(table)
+        return read(table)
+
+    texts = dict(view_sql.PARTS)
+    for portal, table in warehouse.bronze.items():
+        texts[f"all_raw_offers_{portal}"] = f"SELECT * FROM stored_raw_offers_{portal}"
+        if portal in warehouse.earlier_raw:
+            given = f"{prefix}given_raw_offers_{portal}"
+            warehouse.earlier_raw[portal].select(table.schema.names).createOrReplaceTempView(given)
+            texts[f"earlier_{portal}"] = f"SELECT * FROM {given}"
+            texts[f"all_raw_offers_{portal}"] += f" UNION ALL SELECT * FROM earlier_{portal}"
+
+    parts = {name: partial(str, text) for name, text in texts.items()}
+    parts["logged_events"] = partial(run_events_sql, warehouse.spark, warehouse.run_events_path)
+    for (_, name), table in warehouse.tables.items():
+        parts[f"stored_{name}"] = partial(declared, live_sql.rows_sql, table)
+        parts[f"files_{name}"] = partial(declared, live_sql.files_sql, table)
+    return parts
 
 
 def _all_bronze(warehouse: Warehouse) -> RawTables:

@@ -34,6 +34,8 @@ class Portal(ABC):
     pay_key = "salary_info"
     # Whether a record without `date_posted` is an unfinished one, to be skipped.
     needs_posting_date = False
+    # SQL for the `schedules`, which a view reads too.
+    schedule_texts = f"CAST(array() AS {LIST})"
 
     @property
     def raw_schema(self) -> str:
@@ -51,9 +53,15 @@ class Portal(ABC):
         """Those raw columns that are not plain copies of a key, as columns over `json_fields`."""
         return {}
 
-    def is_missing(self, field: str) -> Column:
-        """Whether a raw row lacks a mandatory field."""
-        return clean(field).isNull() | (F.upper(field) == NOT_GIVEN)
+    def is_missing(self, field: str) -> str:
+        """SQL for whether a raw row lacks a mandatory field."""
+        return f"nvl(trim({field}), '') = '' OR upper({field}) = '{NOT_GIVEN}'"
+
+    @property
+    def missing_columns(self) -> str:
+        """SQL for the names of the mandatory fields that a raw row lacks."""
+        names = (f"if({self.is_missing(field)}, '{field}', NULL)" for field in self.mandatory)
+        return f"concat_ws(', ', {', '.join(names)}) AS missing_columns"
 
     def title(self) -> Column:
         """The job title as Silver shows it."""
@@ -85,7 +93,7 @@ class Portal(ABC):
 
     def schedules(self) -> Column:
         """Texts that each state a working time."""
-        return no_texts()
+        return F.expr(self.schedule_texts)
 
     def specs(self) -> Column:
         """Specialisation names."""

@@ -90,6 +90,7 @@ class Joinit(Portal):
         "country": "location_country",
     }
     mandatory = ("title", "employer", "specialization")
+    schedule_texts = "array(job_schedule)"
 
     @property
     def json_fields(self) -> Mapping[str, str]:
@@ -108,9 +109,9 @@ class Joinit(Portal):
             "salary": F.col(self.pay_key),
         }
 
-    def is_missing(self, field: str) -> Column:
+    def is_missing(self, field: str) -> str:
         if field == "title":
-            return clean(field).isNull() | (F.col(field) == NOT_GIVEN)
+            return f"nvl(trim(title), '') = '' OR title = '{NOT_GIVEN}'"
         return super().is_missing(field)
 
     def title(self) -> Column:
@@ -127,9 +128,6 @@ class Joinit(Portal):
     def contracts(self) -> Column:
         return split_on("job_contract", ",")
 
-    def schedules(self) -> Column:
-        return F.array("job_schedule")
-
     def specs(self) -> Column:
         return F.array(F.trim("specialization"))
 

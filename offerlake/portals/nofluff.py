@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions import labels
-from offerlake.functions.lists import is_empty, joined
+from offerlake.functions.lists import joined
 from offerlake.functions.pay_text import EN_DASH, PayFormat
 from offerlake.functions.text import NOT_GIVEN, before, clean, first_label, folded, last_parentheses
 from offerlake.portals.base import LIST, TEXT, Portal, any_not_given, by_need, names_a_city, place
@@ -78,11 +78,11 @@ class Nofluff(Portal):
     }
     mandatory = ("job_title", "employer", "specialization", "job_level")
 
-    def is_missing(self, field: str) -> Column:
+    def is_missing(self, field: str) -> str:
         if self.fields[field] == TEXT:
             return super().is_missing(field)
-        is_placeholder = (F.size(field) == 1) & F.upper(F.get(field, 0)).isin("", NOT_GIVEN)
-        return is_empty(field) | is_placeholder
+        is_placeholder = f"size({field}) = 1 AND upper(get({field}, 0)) IN ('', '{NOT_GIVEN}')"
+        return f"size(nvl({field}, array())) = 0 OR {is_placeholder}"
 
     def title(self) -> Column:
         without_badge = F.regexp_replace(super().title(), REMOTE_BADGE, "")

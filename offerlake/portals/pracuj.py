@@ -81,6 +81,7 @@ class Pracuj(Portal):
         "employer_address": "employer_address",
     }
     mandatory = ("title", "employer")
+    schedule_texts = "split(job_schedule, ',')"
 
     def levels(self) -> Column:
         return split_on("employment_type", ",")
@@ -92,9 +93,6 @@ class Pracuj(Portal):
     def contracts(self) -> Column:
         return split_on("job_contract", ",")
 
-    def schedules(self) -> Column:
-        return split_on("job_schedule", ",")
-
     def specs(self) -> Column:
         return F.transform(split_on("specialization", ",", "&amp;"), lambda name: F.trim(name))
 

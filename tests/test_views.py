@@ -1,18 +1,100 @@
+import pytest
+
+from offerlake.frames import run_together
+from offerlake.operators import findings, normalise
+from offerlake.operators.audit import accepted_loads
+from offerlake.operators.runs import step_ledger
 from offerlake.plans.load import load_files
 from offerlake.plans.silver import build_silver
 from offerlake.plans.views import publish_views
+from offerlake.sources import live_sql
+from offerlake.sources.dataset import Dataset
+from offerlake.sources.stored_table import StoredTable
+from offerlake.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_tables
 from tests.builders import MEMBERS, Delivery, day, nofluff_record
-from tests.support import rows
+from tests.support import Crash, crash_at_commit, rows
+
 
+def test_views_over_an_empty_warehouse_show_what_another_writer_loads(spark, build, tmp_path):
+    def shown(name, *columns):
+        return rows(spark.table(f"shown_{name}"), *columns)
 
-def test_views_that_were_published_earlier_show_later_loads(spark, build, warehouse):
-    warehouse.members.append(build.table("dim_members", MEMBERS))
-    publish_views(warehouse, "shown_")
-    assert spark.table("shown_rejected_offers").isEmpty()
+    root = tmp_path / "a warehouse"
+    publish_views(Warehouse(spark, str(root)), "shown_")
+    assert shown("rejected_offers") == shown("stg_nofluff") == shown("run_steps") == []
 
+    writer = Warehouse(spark.newSession(), str(root))
+    writer.members.append(build.table("dim_members", MEMBERS))
     odd = nofluff_record("a", job_level="Director", benefits=["Owoce", "Sport"])
-    load_files(warehouse, build.landing(Delivery("nofluff", 0, [odd, nofluff_record("a")])))
-    build_silver(warehouse)
-    assert rows(spark.table("shown_duplicate_offers")) == [("nofluff", day(0), "a", 2)]
-    assert rows(spark.table("shown_unmatched_benefits")) == [(day(0), "Owoce", 1, 1)]
+    load_files(writer, build.landing(Delivery("nofluff", 0, [odd, nofluff_record("a")])))
+    for _ in range(2):
+        build_silver(writer)
+
+    assert shown("duplicate_offers") == [("nofluff", day(0), "a", 2)]
+    assert shown("unmatched_benefits") == [(day(0), "Owoce", 1, 1)]
     assert rows(spark.sql("SELECT missing_level FROM shown_rejected_offers")) == [(True,)]
+    assert shown("stg_nofluff", "offer_date", "specialization_list") == [(day(0), ["Backend"])] * 2
+    assert shown("run_steps") == rows(step_ledger(writer.run_events()))
+
+    sizes = dict.fromkeys(["Bronze", "Silver", "Gold", "Operations"], 0)
+    for (layer, name), table in writer.tables.items():
+        for folder in table.folders():
+            files = (root / layer.lower() / name / folder).glob("*.parquet")
+            sizes[layer] += sum(file.stat().st_size for file in files)
+    del sizes["Operations"]
+    totals = dict(shown("v_total_obj_sizes", "layer", "size_bytes"))
+    assert totals == sizes | {"Total": sum(sizes.values())}
+    assert ("offers", sizes["Silver"]) in shown("v_silver_obj_sizes", "table_name", "size_bytes")
+
+
+def test_a_view_follows_every_version_and_opens_no_unused_folder(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), "id long")
+    for number in range(12):
+        table.overwrite(spark.range(number, number + 1, numPartitions=1))
+        if number == 7:
+            live_sql.declare(table)
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW followed AS {live_sql.rows_sql(table)}")
+    with pytest.raises(Crash), crash_at_commit("table"):
+        table.append(spark.range(99))
+    # Corrupted on purpose.
+    for folder in table.unused_folders():
+        (tmp_path / "table" / folder / "spoilt.parquet").write_text("no Parquet")
+    assert rows(spark.table("followed")) == [(11,)]
+
+
+def test_the_views_have_the_rows_of_the_operators(spark, tmp_path):
+    data = Dataset(spark, write_awkward_tables(tmp_path))
+    raw, known, audit = data.raw(), data.dimensions(), data.table("audit_file_log")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), raw)
+    warehouse.members.append(known.members)
+    warehouse.audit.append(audit)
+    build_silver(warehouse)
+    warehouse.offers.append(data.table("silver_offers"))
+
+    silver = warehouse.silver()
+    staged = normalise.staged_offers(normalise.accepted_rows(raw, accepted_loads(audit)))
+    benefits = findings.unmatched_benefits(silver, known)
+    technologies = findings.unmatched_technologies(silver, known)
+    expected = {
+        **{f"stg_{portal}": staged.where(staged.portal == portal) for portal in raw},
+        "raw_offers_pracuj": raw["pracuj"],
+        "missing_fields": findings.missing_fields(raw),
+        "duplicate_offers": findings.duplicate_offers(raw),
+        "unmapped_schedules": normalise.unmapped_schedules(raw),
+        "unmatched_benefits": findings.with_day_rank(benefits, "benefit_name"),
+        "unmatched_technologies": findings.with_day_rank(technologies, "technology_name"),
+        "unmatched_specs": findings.unmatched_specs(silver.offers, known),
+        "unknown_labels": findings.unknown_labels(silver.offers, known),
+        "incomplete_salaries": findings.incomplete_salaries(silver, known),
+        "rejected_offers": findings.rejected_offers(silver, known),
+        "rejected_offers_loc": findings.rejected_offers(silver, known, by_city=True),
+    }
+    publish_views(warehouse, "same_", expected)
+
+    def differs(name):
+        wanted = rows(expected[name])
+        return not wanted or rows(spark.table(f"same_{name}"), *expected[name].columns) != wanted
+
+    verdicts = zip(expected, run_together(spark, differs, expected))
+    assert [name for name, is_different in verdicts if is_different] == []
