@@ -32,6 +32,8 @@ IS_LATE = "date(created_at) > offer_date"
 COUNTS = ("total_offers", "offer_count")
 MEDIANS = ("salary_min_median", "salary_max_median")
 
+_PERIOD_IDS = {"day": "d_date_id", "month": "year * 100 + month", "year": "year"}
+
 
 def day_offers(silver: Silver, dimensions: Dimensions) -> DataFrame:
     """Offers per day, specialisation (by priority), level, work mode and contract."""
@@ -149,10 +151,9 @@ def roll_up(fact: DataFrame, grain: Grain) -> DataFrame:
 
 def period_totals(fact: DataFrame, grain: Grain) -> DataFrame:
     """Control totals of a fact per period: its rows, its count and the sums of its medians."""
-    period_id = {"day": "d_date_id", "month": "year * 100 + month", "year": "year"}[grain]
     count = next(name for name in COUNTS if name in fact.columns)
     lower, upper = (name if name in fact.columns else "bigint(NULL)" for name in MEDIANS)
-    return fact.groupBy(F.expr(f"{period_id} AS period_id")).agg(
+    return fact.groupBy(F.expr(f"{_PERIOD_IDS[grain]} AS period_id")).agg(
         F.expr("count(*) AS fact_rows"),
         F.expr(f"sum({count}) AS total"),
         F.expr(f"sum({lower}) AS min_median_sum"),
@@ -160,6 +161,27 @@ def period_totals(fact: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
+def period_changes(before: DataFrame, after: DataFrame, grain: Grain) -> DataFrame:
+    """Per period of a fact: the rows that came, went or got other figures, and both its totals."""
+    figures = [name for name in (*COUNTS, *MEDIANS) if name in after.columns]
+    keys = [name for name in after.columns if name not in figures]
+    old, new = (
+        fact.select(*keys, F.struct(*figures).alias(name))
+        for name, fact in (("old", before), ("new", after))
+    )
+    return (
+        old.join(new, keys, "full")
+        .groupBy(F.expr(f"{_PERIOD_IDS[grain]} AS period_id"))
+        .agg(
+            F.expr("count_if(old IS NULL) AS rows_added"),
+            F.expr("count_if(new IS NULL) AS rows_removed"),
+            F.expr("count_if(old != new) AS rows_changed"),
+            F.expr(f"sum(nvl(old.{figures[0]}, 0)) AS total_before"),
+            F.expr(f"sum(nvl(new.{figures[0]}, 0)) AS total_after"),
+        )
+    )
+
+
 def _profiles(offers: DataFrame, *more_lists: str) -> DataFrame:
     """A day's offers counted by the lists that place them, so that equal ones are matched once."""
     lists = "specs", "levels", "modes", "contracts", *more_lists

@@ -15,21 +15,6 @@ def extend_calendar(warehouse: Warehouse, offers: DataFrame) -> None:
         warehouse.calendar.append(missing)
 
 
-def import_members(warehouse: Warehouse, edited: DataFrame) -> None:
-    """Take over hand-kept members, with their patterns, aliases and priorities, by name.
-
-    The facts point to member ids, so a stored member keeps its id and is never removed. Ids in
-    `edited` are ignored.
-    """
-    name = ["dim_name", "member_name"]
-    unclear = edited.groupBy(name).count().where("count > 1 OR (dim_name || member_name) IS NULL")
-    if example := unclear.first():
-        raise ValueError(f"members need unique, complete names: {example}")
-    seed_members(warehouse, edited)
-    ids = warehouse.members.read().select("member_id", *name)
-    warehouse.members.merge(edited.drop("member_id").join(ids, name), keys=edited.select(name))
-
-
 def seed_members(warehouse: Warehouse, wanted: DataFrame) -> None:
     """Add a member for each wanted dim_name and member_name that has none."""
     warehouse.members.append(new_members(warehouse.members.read(), wanted))

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.frames import run_together
+from offerlake.functions.times import timestamp_literal
 from offerlake.operators import checks, findings, normalise
+from offerlake.operators.suggestions import suggest_members
+from offerlake.plans import views
 from offerlake.plans.gold import run_gate
+from offerlake.plans.receive import take_over_loads
+from offerlake.plans.refresh import refresh_changed_dates
 from offerlake.plans.reports import all_findings, latest_warnings, report_warnings
 from offerlake.plans.silver import build_silver
-from offerlake.plans.views import findings_per_day, publish_views
+from offerlake.plans.view_sql import STAGING
 from offerlake.portals import PORTALS
 from offerlake.sources.dataset import Dataset
+from offerlake.sources.scratch import materialize
 from offerlake.sources.warehouse import Warehouse
 
 
@@ -83,10 +90,40 @@ def warehouse_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     run_together(spark, lambda name: given[name].append(data.table(name)), given)
     build_silver(warehouse, portals=warehouse.dimensions().known("portal", PORTALS))
-    # Views belong to a session, and the caller's may have others of the same names.
-    prefix = f"w{uuid4().hex}_"
-    publish_views(warehouse, prefix)
-    return findings_per_day(warehouse, prefix)
+    prefix = _own_prefix()
+    views.publish_views(warehouse, prefix, views.DIAGNOSTICS)
+    return views.findings_per_day(warehouse, prefix)
+
+
+def live_warehouse_views(
+    spark: SparkSession, data_dir: str, published_at: datetime = datetime(2026, 3, 25)
+) -> DataFrame:
+    """What the staging and size views show before and after another writer adds the later rows."""
+    data, warehouse, prefix = Dataset(spark, data_dir), Warehouse.temporary(spark), _own_prefix()
+    is_early = F.col("loaded_at") < timestamp_literal(published_at)
+
+    def write(is_added: Column) -> None:
+        writer = Warehouse(spark, warehouse.root)
+        added = {portal: rows.where(is_added) for portal, rows in data.raw().items()}
+        take_over_loads(writer, data.table("audit_file_log"), added)
+        refresh_changed_dates(writer, writer.dimensions())
+
+    def read(phase: str) -> DataFrame:
+        shown = views.staging_and_sizes(warehouse, prefix)
+        return materialize(shown.select(F.lit(phase).alias("phase"), "*"))
+
+    warehouse.members.append(data.table("dim_members"))
+    write(is_early)
+    views.publish_views(warehouse, prefix, [*STAGING, *views.SIZE_VIEWS])
+    before = read("BEFORE")
+    write(~is_early)
+    return before.union(read("AFTER"))
+
+
+def suggest_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched technologies, cities and specialisations, each with the member it may well mean."""
+    data = Dataset(spark, data_dir)
+    return suggest_members(data.silver("technologies"), data.dimensions())
 
 
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +191,10 @@ def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.pattern_coverage(data.silver("technologies"), data.dimensions())
 
 
+def _own_prefix() -> str:
+    """Views belong to a session, and the caller's may have others of the same names."""
+    return f"w{uuid4().hex}_"
+
+
 def _latest_warnings(data: Dataset) -> dict[str, DataFrame]:
     return latest_warnings(data.raw(), data.silver("technologies", "salaries"), data.dimensions())

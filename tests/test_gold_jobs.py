@@ -3,7 +3,8 @@ import pytest
 from offerlake.days import Days
 from offerlake.operators.dictionaries import seeds
 from offerlake.plans import gold
-from offerlake.plans.dictionaries import extend_calendar, import_members, seed_members
+from offerlake.plans.dictionaries import extend_calendar, seed_members
+from offerlake.plans.restatement import edit_members
 from tests.builders import ID, MEMBERS, day, evening, offer, salary
 from tests.support import Crash, crash_at_commit, rows
 
@@ -79,7 +80,7 @@ def test_seeding_adds_each_absent_name_once_under_a_new_id(build, dimensions, wa
 def test_imported_members_keep_their_ids_and_need_unique_names(build, dimensions, warehouse):
     warehouse.members.append(dimensions.members)
     edited = [(0, "technology", name, [name.lower()]) for name in ("Java", "Zig")]
-    import_members(warehouse, build.table("dim_members", edited))
+    edit_members(warehouse, build.table("dim_members", edited))
     stored = warehouse.members.read()
     assert stored.count() == len(MEMBERS) + 1
     assert rows(stored.where("member_name IN ('Java', 'Zig')"), "member_id", "like_patterns") == [
@@ -87,4 +88,4 @@ def test_imported_members_keep_their_ids_and_need_unique_names(build, dimensions
         (len(MEMBERS) + 1, ["zig"]),
     ]
     with pytest.raises(ValueError, match="unique"):
-        import_members(warehouse, build.table("dim_members", edited * 2))
+        edit_members(warehouse, build.table("dim_members", edited * 2))
