@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import importlib
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -16,19 +17,22 @@ from offerlake.days import ALL_DAYS, Days
 from offerlake.operators.audit import load_summary
 from offerlake.operators.dictionaries import STANDARD_MEMBERS, member_names
 from offerlake.operators.landing import Landing
-from offerlake.operators.runs import failed_steps, step_ledger, step_timings
+from offerlake.operators.runs import failed_steps, latest_attempts, step_ledger, step_timings
+from offerlake.operators.suggestions import suggest_members
 from offerlake.plans.compaction import compact
 from offerlake.plans.dashboard import publish_dashboard
-from offerlake.plans.dictionaries import import_members, seed_members
+from offerlake.plans.dictionaries import seed_members
 from offerlake.plans.gold import build_gold
 from offerlake.plans.history import add_to_history
-from offerlake.plans.load import load_files, receive_deliveries
-from offerlake.plans.refresh import daily_refresh, refresh_summary
-from offerlake.plans.release import release_blocked_dates
+from offerlake.plans.load import load_files
+from offerlake.plans.receive import receive_deliveries
+from offerlake.plans.refresh import daily_refresh, refresh_changed_dates, refresh_summary
+from offerlake.plans.release import release_blocked_dates, restore_offers
 from offerlake.plans.reports import all_findings, report_warnings, stored_warnings
+from offerlake.plans.restatement import edit_members
 from offerlake.plans.runs import recorded_run
 from offerlake.plans.silver import build_silver
-from offerlake.plans.views import publish_views
+from offerlake.plans.views import publish_views, view_definitions
 from offerlake.portals import PORTALS
 from offerlake.session import build_session
 from offerlake.sources.folder import BATCH_BYTES
@@ -59,23 +63,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _members(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take over hand-kept dimension members, and add the standard ones that are missing."""
+    """Take over hand-kept members, restate the facts that they change, and add standard ones."""
     warehouse = _warehouse(spark, args)
     if args.file:
         reader = spark.read.schema(schemas.DIM_MEMBERS).options(multiLine=True, mode="FAILFAST")
         kind = "json" if args.file.endswith(".json") else "parquet"
-        import_members(warehouse, reader.load(args.file, kind))
+        edit_members(warehouse, reader.load(args.file, kind))
     seed_members(warehouse, member_names(spark, STANDARD_MEMBERS))
     _show("Members", warehouse.members.read().groupBy("dim_name").count().orderBy("dim_name"))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take delivered files through Bronze, Silver and the quality gate to Gold."""
+    """Take new files through Bronze, Silver and the quality gate to Gold."""
     warehouse, days = _warehouse(spark, args), _days(args)
     with _run(warehouse, days) as log:
         landing = _receive(warehouse, args, log)
-        daily_refresh(warehouse, landing, warehouse.dimensions(), days, log)
-        _show("Dates", refresh_summary(warehouse, days).orderBy("offer_date"))
+        _show_dates(warehouse, daily_refresh(warehouse, landing, warehouse.dimensions(), days, log))
+
+
+def _build(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take whatever is loaded and not yet built to Gold, and finish what a stopped job left."""
+    warehouse = _warehouse(spark, args)
+    with _run(warehouse) as log:
+        _show_dates(warehouse, refresh_changed_dates(warehouse, warehouse.dimensions(), log))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +127,20 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> None:
         release_blocked_dates(warehouse, warehouse.dimensions(), days, log=log)
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let the gate accept further values, and bring back the quarantined offers that then pass."""
+    warehouse, days = _warehouse(spark, args), _days(args)
+    with _run(warehouse, days) as log:
+        restore_offers(warehouse, warehouse.dimensions(), map(tuple, args.accept), days, log)
+
+
+def _suggest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the names that no member matches, each with the member that it may misspell."""
+    warehouse = _warehouse(spark, args)
+    names = suggest_members(warehouse.silver(_days(args)), warehouse.dimensions())
+    _deliver(names.orderBy("mentions", ascending=False), args)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the table of monthly demand and pay that a dashboard reads."""
     publish_dashboard(_warehouse(spark, args))
@@ -134,11 +158,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     latest = warehouse.runs.read().orderBy("start_time", ascending=False).limit(1)
     steps = step_ledger(warehouse.run_events().join(latest, "run_id", "left_semi"))
     loads, warnings = load_summary(warehouse.audit.read(days)), stored_warnings(warehouse, days)
-    daily_runs = warehouse.daily_runs.read(days)
+    daily_runs = latest_attempts(warehouse.daily_runs.read(days))
     sections = {
         "loads": loads.orderBy("file_date", "portal", ascending=False),
         "quarantined_files": warehouse.quarantine.read().orderBy("arrived_at", ascending=False),
-        "daily_runs": daily_runs.orderBy("run_date", "run_id", ascending=False),
+        "daily_runs": daily_runs.orderBy("run_date", ascending=False),
         "latest_run": latest.drop("error_excerpt"),
         "steps": step_timings(steps).orderBy("step_no").drop("step_id", "run_id"),
         "failures": failed_steps(steps).select("step_name", "failure_kind", "error_details"),
@@ -182,7 +206,8 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the warehouse's tables and diagnostic views."""
-    publish_views(_warehouse(spark, args))
+    warehouse, words = _warehouse(spark, args), re.findall(r"\w+", args.statement.lower())
+    publish_views(warehouse, names=view_definitions(warehouse).keys() & words or None)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -227,6 +252,10 @@ def _days(args: argparse.Namespace) -> Days:
     return Days.of(args.date) if args.date else Days.between(args.since, args.until)
 
 
+def _show_dates(warehouse: Warehouse, dates: Iterable[date]) -> None:
+    _show("Dates", refresh_summary(warehouse, Days.of(dates)).orderBy("offer_date"))
+
+
 def _show(title: str, rows: DataFrame) -> None:
     print(title)
     rows.show(SHOWN_ROWS, truncate=False)
@@ -268,9 +297,14 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-bytes", type=int, default=BATCH_BYTES, help="how much to take to Gold at a time"
     )
     add("load", _load, warehouse, deliveries, days, portals, backfill)
+    add("build", _build, warehouse)
     add("silver", _silver, warehouse, days, portals)
     add("gold", _gold, warehouse, days)
     add("release", _release, warehouse, days)
+    add("restore", _restore, warehouse, days).add_argument(
+        "--accept", nargs=3, action="append", default=[], metavar=("TABLE", "COLUMN", "VALUE")
+    )
+    add("suggest", _suggest, warehouse, days, output)
     add("dashboard", _dashboard, warehouse)
     history = add("history", _history, days, output)
     history.add_argument("table", help="the folder of the history table")

@@ -53,6 +53,13 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     assert rows(warehouse.quarantined_offers.read(), "source_offer_id") == [("b",)]
     assert rows(warehouse.dashboard.read(), "spec_name", "total_offers") == [("Backend", 1)]
 
+    assert cli.main(["restore", warehouse.root, "--accept", "salaries", "currency", "EUR"]) == 0
+    assert warehouse.quarantined_offers.read().isEmpty()
+    assert cli.main(["load", warehouse.root, str(deliveries), "--punctual"]) == 0
+    assert cli.main(["build", warehouse.root]) == 1
+    assert rows(warehouse.offers.read(), "source_offer_id") == [("a",), ("b",), ("c",)]
+    assert cli.main(["suggest", warehouse.root]) == 0
+
 
 def test_the_history_keeps_an_edit_that_bronze_would_skip(spark, tmp_path):
     for on, title in enumerate(["Junior", "Senior"]):
