@@ -18,11 +18,14 @@ size instead, and a task compares the sets of one block, or of two: a *tile*.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,12 @@ from offerlake.sources.scratch import materialize
 
 # Blocks that meet only themselves are smaller by this factor, as they cost no copies.
 _SMALL_BLOCKS = 8
+# With strays for this many tiles, the last step costs about what one more pass would.
+_STRAY_TILES = 2
+# Passes that do not halve the strays go on only while those fill this many times more tiles each.
+_PATIENCE = 16
+# Up to this many edges between cells are joined within one task, and more by passes of shuffles.
+_EDGES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,20 +70,21 @@ class Linker:
         state = dealt.withColumn("component", F.col("cell"))
         edges = empty_frame(sets.sparkSession, "a long, b long")
         joined = edges.toDF("cell", "joined")
+        strays = math.inf
         for passes in count(1):
             open_sets = _still_open(state, passes)
-            strays = open_sets.agg(F.max("strays")).first()[0]
+            before, strays = strays, open_sets.agg(F.max("strays")).first()[0]
             if strays is None:
                 break
-            # Passes that do not help are few beside the last step, which they would have spared.
-            is_last = strays <= self.tile_sets * 2 ** (passes - 1)
+            patience = _PATIENCE ** (passes - 1) if 2 * strays > before else 1
+            is_last = strays <= self.tile_sets * _STRAY_TILES * patience
             if is_last:
                 links = self._across_blocks(sets, open_sets)
             else:
                 state = self._dealt(open_sets, passes, _SMALL_BLOCKS)
                 links = self._within_blocks(sets, state)
-            edges = edges.union(materialize(links.select("cell", "root").distinct()))
-            joined = materialize(connected_components(edges)).toDF("cell", "joined")
+            edges = edges.union(materialize(links.where("cell != root").drop("n_links").distinct()))
+            joined = _joined(edges).toDF("cell", "joined")
             if is_last:
                 break
             state = _with_component(self._with_reach_among(state, sets), joined)
@@ -101,7 +111,7 @@ class Linker:
         own = sets.join(state.select("set_id").hint("merge"), "set_id", "semi")
         reach = self._reach("size(shingles) - n_unshared").alias("reach")
         reaches = with_unshared_count(own, own, "shingles").select("set_id", reach)
-        return state.drop("reach").join(reaches, "set_id")
+        return state.drop("reach").join(materialize(reaches), "set_id")
 
     def _dealt(self, open_sets: DataFrame, seed: int, shrink: int = 1) -> DataFrame:
         """Deal the sets of each `party` to as many `blocks` as they fill."""
@@ -156,6 +166,25 @@ class Linker:
         )
 
 
+def _joined(edges: DataFrame) -> DataFrame:
+    """The `connected_components` of stored edges between cells. Few of them need no shuffle."""
+    if edges.count() > _EDGES_PER_TASK:
+        return materialize(connected_components(edges))
+    return materialize(edges.coalesce(1).mapInArrow(_join_in_task, "node long, component long"))
+
+
+def _join_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang each tree under the lowest that it has an edge to, and flatten them, until none can."""
+    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+    nodes, pairs = np.unique_inverse(np.hstack([np.empty((2, 0), np.int64), *ends]))
+    roots = np.arange(len(nodes))
+    while (roots[pairs[0]] != roots[pairs[1]]).any():
+        np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield pa.record_batch([nodes, nodes[roots]], ["node", "component"])
+
+
 def _still_open(state: DataFrame, seed: int) -> DataFrame:
     """The sets that have open `keys`, with the most `strays` of any of those.
 

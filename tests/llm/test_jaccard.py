@@ -34,6 +34,7 @@ def test_components_and_links_agree_with_comparing_every_pair(build, join):
 
 def test_salting_frequent_shingles_changes_no_link(build, monkeypatch):
     salt_small_tables(monkeypatch, jaccard, linking, shingle_sets)
+    monkeypatch.setattr(linking, "_EDGES_PER_TASK", 3)
     texts = similar_texts(random.Random(7))
     found = JaccardJoin(5, 0.8, block_sets=8).components(documents(build, texts), count_links=True)
     assert rows(found) == all_pairs(texts, 5, 0.8)
