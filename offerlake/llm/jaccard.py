@@ -72,7 +72,7 @@ class JaccardJoin:
         and a null id names a component only if that has no other. Texts of any length are read
         whole, other columns are ignored, and no rows give no rows.
         """
-        return self._labelled(keyed_texts(docs), count_links).selectExpr(
+        return self._labelled(keyed_texts(docs), count_links=count_links).selectExpr(
             "document.doc_id",
             "n_shingles",
             "nvl(first, document).doc_id AS component_id",
@@ -91,7 +91,7 @@ class JaccardJoin:
             key = F.col("document").withField("unnamed", F.lit(True))
             named = former_texts.where("doc_id IS NOT NULL")
             texts = texts.union(keyed_texts(named).withColumn("document", key))
-        labelled = self._labelled(texts)
+        labelled = self._labelled(texts, has_former=former_texts is not None)
         firsts = labelled.where("nvl(first, document) = document").select("document")
         if former_texts is not None:
             firsts = _first_of_joined(firsts, labelled)
@@ -101,14 +101,18 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _labelled(self, texts: DataFrame, count_links: bool = False) -> DataFrame:
+    def _labelled(self, texts: DataFrame, **options: bool) -> DataFrame:
         """Per text its `document` key, `n_shingles` and, if it is linked, its group's `first`."""
         with shuffles_released(texts.sparkSession):
-            return materialize_outcome(texts.sparkSession, lambda: self._join(texts, count_links))
+            return materialize_outcome(texts.sparkSession, lambda: self._join(texts, **options))
 
-    def _join(self, texts: DataFrame, count_links: bool) -> DataFrame:
+    def _join(
+        self, texts: DataFrame, count_links: bool = False, has_former: bool = False
+    ) -> DataFrame:
         rows = described_rows(texts, self.shingle_words, self._leading_part())
-        sets = materialize(with_unshared_count(distinct_sets(rows), rows, "summary"))
+        # What a text shares only with its own former text gives neither of them a partner.
+        twin = F.expr("xxhash64(document.doc_id) ^ -int(document.unnamed)") if has_former else None
+        sets = materialize(with_unshared_count(distinct_sets(rows), rows, "summary", twin))
         hopeful = sets.where(F.col("n_unshared") <= self._slack()).drop("digest", "n_unshared")
         ordered = materialize(self._ordered(with_shingles(hopeful, texts, self.shingle_words)))
 

@@ -71,17 +71,21 @@ def distinct_sets(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where("n_shingles > 0").groupBy("digest").agg(*lowest, F.count("*").alias("copies"))
 
 
-def with_unshared_count(sets: DataFrame, holders: DataFrame, values: str) -> DataFrame:
-    """Add `n_unshared`: how many of a set's `values` in `holders` no other row there has."""
-    unshared = (
-        holders.select("set_id", F.explode(values).alias("value"))
-        .groupBy("value")
-        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
-        .where("holders = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("n_unshared"))
-    )
-    return sets.join(unshared.hint("merge"), "set_id", "left").fillna(0, "n_unshared")
+def with_unshared_count(
+    sets: DataFrame, holders: DataFrame, values: str, twin: Column | None = None
+) -> DataFrame:
+    """Add `n_unshared`: how many of a set's `values` in `holders` no other row there has.
+
+    Two rows whose `twin` numbers are each other's bitwise complement are no others to each other.
+    """
+    held = holders.withColumn("value", F.explode(values)).groupBy("value")
+    lone = F.when(F.count("*") == 1, F.array(F.min("set_id")))
+    if twin is not None:
+        are_twins = (F.count("*") == 2) & (F.bit_xor(twin) == -1)
+        lone = lone.when(are_twins, F.array(F.min("set_id"), F.max("set_id")))
+    unshared = held.agg(lone.alias("lone")).select(F.explode("lone").alias("set_id"))
+    counts = unshared.groupBy("set_id").agg(F.count("*").alias("n_unshared"))
+    return sets.join(counts.hint("merge"), "set_id", "left").fillna(0, "n_unshared")
 
 
 def with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
