@@ -128,9 +128,9 @@ def take_over_loads(warehouse: Warehouse, audit: DataFrame, raw: RawTables | Non
     `audit` describes them. Their rows are those in `raw`, which are copied into Bronze, or else the
     warehouse's `earlier_raw`. Rows that were taken over before are replaced, so a stop is harmless.
     """
-    accepted = accepted_rows(raw or warehouse.earlier_raw, accepted_loads(audit))
-    filled = union_portals(accepted, lambda _: ["offer_date"]).distinct().collect()
-    warehouse.changed_dates.note(Change(load.offer_date, load.portal) for load in filled)
+    if accepted := accepted_rows(raw or warehouse.earlier_raw, accepted_loads(audit)):
+        filled = union_portals(accepted, lambda _: ["offer_date"]).distinct().collect()
+        warehouse.changed_dates.note(Change(load.offer_date, load.portal) for load in filled)
 
     def copy(portal: str) -> None:
         warehouse.bronze[portal].merge(raw[portal], raw[portal].select("source_file_id", "raw_id"))

@@ -120,6 +120,8 @@ class DatedRuns:
         return rows.withColumn("run_id", F.lit(self._log.run_id))
 
     def _grade(self) -> None:
+        if self._loads is None:
+            self.check_sources()
         warehouse, days, runs = self._warehouse, Days.of(self._started), self._rows(self._started)
         failures = warehouse.gate_failures.read(days)
         steps = dated_steps(runs.select("run_date"), self._loads, failures)
