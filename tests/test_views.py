@@ -7,13 +7,15 @@ from offerlake.operators.runs import step_ledger
 from offerlake.plans.load import load_files
 from offerlake.plans.silver import build_silver
 from offerlake.plans.views import publish_views
+from offerlake.queries.expected import expected_sql
+from offerlake.queries.quality import live_warehouse_views
 from offerlake.sources import live_sql
 from offerlake.sources.dataset import Dataset
 from offerlake.sources.stored_table import StoredTable
 from offerlake.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.builders import MEMBERS, Delivery, day, nofluff_record
-from tests.support import Crash, crash_at_commit, rows
+from tests.support import Crash, crash_at_commit, duckdb_over, in_order, rows, sample_dir
 
 
 def test_views_over_an_empty_warehouse_show_what_another_writer_loads(spark, build, tmp_path):
@@ -98,3 +100,21 @@ def test_the_views_have_the_rows_of_the_operators(spark, tmp_path):
 
     verdicts = zip(expected, run_together(spark, differs, expected))
     assert [name for name, is_different in verdicts if is_different] == []
+
+
+def test_staging_and_sizes_are_those_of_what_is_stored_at_each_moment(spark):
+    tables = sample_dir("sf0.001")
+    staged = f"""
+        SELECT phase, 'stg_' || portal, count(*), count(DISTINCT company_name), max(offer_date)
+        FROM ({expected_sql("stage_offers")})
+        JOIN ({expected_sql("raw_rows")}) USING (portal, raw_id)
+        JOIN (VALUES ('BEFORE'), ('AFTER')) t(phase) ON phase = 'AFTER' OR loaded_at < '2026-03-25'
+        GROUP BY ALL"""
+    expected = in_order(duckdb_over(tables).sql(staged).fetchall())
+    shown = rows(live_warehouse_views(spark, tables))
+    assert [row[:-1] for row in shown if row[-1] is None] == expected
+
+    after, before = ([row[-1] for row in half if row[-1]] for half in (shown[:8], shown[8:]))
+    for *layers, total in (before, after):
+        assert len(layers) == 3 and sum(layers) == total
+    assert after[-1] > before[-1]
