@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm import overlaps
-from offerlake.llm.linking import Linker
+from offerlake.llm.linking import Linker, joined_nodes
 from offerlake.llm.shingle_sets import (
     Summary,
     described_rows,
@@ -37,7 +37,6 @@ from offerlake.llm.shingle_sets import (
     with_unshared_count,
 )
 from offerlake.llm.tiles import LINK_SCHEMA, TILE
-from offerlake.operators.components import connected_components
 from offerlake.operators.skew import look_up
 from offerlake.sources.scratch import materialize, materialize_outcome
 
@@ -92,17 +91,17 @@ class JaccardJoin:
             named = former_texts.where("doc_id IS NOT NULL")
             texts = texts.union(keyed_texts(named).withColumn("document", key))
         labelled = self._labelled(texts, has_former=former_texts is not None)
-        firsts = labelled.where("nvl(first, document) = document").select("document")
+        firsts = labelled.where("nvl(first, document) = document")
         if former_texts is not None:
             firsts = _first_of_joined(firsts, labelled)
-        return only_documents(docs, firsts)
+        return only_documents(docs, firsts.select("document"))
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _labelled(self, texts: DataFrame, **options: bool) -> DataFrame:
-        """Per text its `document` key, `n_shingles` and, if it is linked, its group's `first`."""
+        """Per text its `document` key, `n_shingles`, `component` and, if linked, its `first`."""
         with shuffles_released(texts.sparkSession):
             return materialize_outcome(texts.sparkSession, lambda: self._join(texts, **options))
 
@@ -173,11 +172,11 @@ class JaccardJoin:
 
 def _first_of_joined(firsts: DataFrame, labelled: DataFrame) -> DataFrame:
     """The `firsts` that remain when the components of each document's two texts become one."""
-    texts = labelled.selectExpr("document.*", "first", "nvl(first, document) AS component")
+    texts = labelled.selectExpr("document.*", "first", "component")
     former = texts.where("unnamed AND doc_id IS NOT NULL AND first IS NOT NULL")
     present = texts.where("NOT unnamed").selectExpr("doc_id", "component AS b").distinct()
-    ties = former.selectExpr("doc_id", "first AS a").distinct()
-    joined = materialize(connected_components(ties.join(present.hint("merge"), "doc_id")))
-    lowest = joined.groupBy("component").agg(F.min("node").alias("document")).select("document")
-    tied = joined.selectExpr("node AS document").hint("merge")
-    return firsts.join(tied, "document", "anti").union(lowest)
+    ties = former.selectExpr("doc_id", "component AS a").distinct()
+    edges = materialize(ties.join(present.hint("merge"), "doc_id").where("a != b").drop("doc_id"))
+    joined = joined_nodes(edges).toDF("component", "joined").hint("merge")
+    groups = firsts.join(joined, "component", "left").groupBy(F.nvl("joined", "component"))
+    return groups.agg(F.min("document").alias("document"))

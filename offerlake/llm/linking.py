@@ -84,7 +84,7 @@ class Linker:
                 state = self._dealt(open_sets, passes, _SMALL_BLOCKS)
                 links = self._within_blocks(sets, state)
             edges = edges.union(materialize(links.where("cell != root").drop("n_links").distinct()))
-            joined = _joined(edges).toDF("cell", "joined")
+            joined = joined_nodes(edges).toDF("cell", "joined")
             if is_last:
                 break
             state = _with_component(self._with_reach_among(state, sets), joined)
@@ -166,8 +166,8 @@ class Linker:
         )
 
 
-def _joined(edges: DataFrame) -> DataFrame:
-    """The `connected_components` of stored edges between cells. Few of them need no shuffle."""
+def joined_nodes(edges: DataFrame) -> DataFrame:
+    """The `connected_components` of stored edges between numbers. Few of them need no shuffle."""
     if edges.count() > _EDGES_PER_TASK:
         return materialize(connected_components(edges))
     return materialize(edges.coalesce(1).mapInArrow(_join_in_task, "node long, component long"))

@@ -96,7 +96,7 @@ def with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 
 def with_first(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the `first` document of each row's component; null for a row that links with no other."""
+    """Add each row's `component` number and its `first` document, null for a row without links."""
     grouped = materialize(
         sets.join(components.hint("merge"), "set_id", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -106,8 +106,9 @@ def with_first(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataF
         F.min("document").alias("first"), F.count("*").alias("sets")
     )
     labels = look_up(grouped, firsts, ["component"], "sets", F.col("digest"))
-    labels = labels.select("digest", "copies", "first")
-    return look_up(rows.drop("summary"), labels, ["digest"], "copies", F.col("set_id"))
+    labels = labels.select("digest", "copies", "component", "first")
+    labelled = look_up(rows.drop("summary"), labels, ["digest"], "copies", F.col("set_id"))
+    return labelled.withColumn("component", F.nvl("component", "set_id"))
 
 
 def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -108,3 +108,18 @@ def test_a_tile_sums_its_fragments_to_the_true_overlaps(monkeypatch, right_block
     found = overlaps.sum_and_link(partials, Fraction(2, 3)).to_pydict()
     expected = {i: sum(j + 1 for j in range(30) if is_linked(i, j)) for i in range(30)}
     assert dict(zip(found["cell"], found["n_links"])) == {i: n for i, n in expected.items() if n}
+
+
+def test_a_chain_that_alternates_between_former_and_present_texts_leaves_one_document(spark):
+    def text(name):
+        return " ".join(f"{name}{number}" for number in range(30))
+
+    # 1 meets 2 as it was, 2 meets 3 as it was, and 3 meets 4. 5 and 6 meet nobody.
+    present = [(1, "a"), (2, "b"), (3, "c"), (4, "c"), (5, "d"), (6, "e"), (None, "f")]
+    former = [(2, "a"), (3, "b"), (5, "g")]
+    docs, before = (
+        spark.createDataFrame([(key, text(name)) for key, name in own], "doc_id long, text string")
+        for own in (present, former)
+    )
+    kept = JaccardJoin().deduplicate(docs, former_texts=before).collect()
+    assert sorted((row.doc_id for row in kept), key=str) == [1, 5, 6, None]
