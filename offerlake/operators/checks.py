@@ -93,14 +93,14 @@ def widened(checks: Sequence[Check], more: Iterable[tuple[str, str, str]]) -> tu
     )
 
 
-def violations(silver: Silver, checks: Sequence[Check]) -> DataFrame:
-    """One row per failing value: table_name, test_name, row_id and bad_value.
+def violations(silver: Silver, checks: Sequence[Check], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per failing value: table_name, test_name, row_id, bad_value and any to `keep`.
 
     The id is that of the child row, or of the offer if the attribute is a list on it.
     """
     return union_all(
         _failures(silver.child_tables.get(table, silver.offers), table, own_checks).selectExpr(
-            "table_name", "test_name", f"{silver.child_key(table)} AS row_id", "bad_value"
+            "table_name", "test_name", f"{silver.child_key(table)} AS row_id", "bad_value", *keep
         )
         for table, own_checks in _by_stored_table(silver, checks).items()
     )
@@ -110,18 +110,20 @@ def failure_rows(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> DataF
     """Each failing value of a dated offer, as in `violations`, with that offer's header.
 
     Offers whose key is not unique fail too, and are known only by that key and their date.
+
+    The failures of all child tables are stored and then joined to the offers at once. As long as
+    they are few, Spark sends them to the offers, and no header is shuffled.
     """
     silver = silver.dated()
     header = "offer_date", "offer_id", "portal", "source_offer_id", "url"
-    failures = []
-    for table, own_checks in _by_stored_table(silver, checks).items():
-        if table == OFFERS:
-            failing = _failures(silver.offers, table, own_checks)
-        else:
-            failing = _failures(silver.child_tables[table], table, own_checks)
-            failing = failing.join(silver.offers.select(*header), "offer_id")
-        row_id = F.col(silver.child_key(table)).alias("row_id")
-        failures.append(failing.select(*header, "table_name", "test_name", row_id, "bad_value"))
+    by_table, failures = _by_stored_table(silver, checks), []
+    if own_checks := by_table.pop(OFFERS, None):
+        failing = _failures(silver.offers, OFFERS, own_checks)
+        failures.append(failing.withColumn("row_id", F.col("offer_id")))
+    if child_checks := [check for group in by_table.values() for check in group]:
+        failing = materialize(violations(silver, child_checks, keep=["offer_id"]))
+        failures.append(failing.join(silver.offers.select(*header), "offer_id"))
+    columns = *header, "table_name", "test_name", "row_id", "bad_value"
     repeated_keys = (
         silver.offers.groupBy("offer_date", "offer_id")
         .count()
@@ -129,7 +131,8 @@ def failure_rows(silver: Silver, checks: Sequence[Check] = GATE_CHECKS) -> DataF
         .withColumn("row_id", F.explode(F.array_repeat("offer_id", F.col("count").cast("int"))))
         .select("offer_date", "offer_id", *_names(OFFERS, "unique_offer_id"), "row_id")
     )
-    return union_all(failures).unionByName(repeated_keys, allowMissingColumns=True)
+    failing = union_all(rows.select(*columns) for rows in failures)
+    return failing.unionByName(repeated_keys, allowMissingColumns=True)
 
 
 def failure_counts(failures: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyarrow import parquet
 
 from offerlake.days import Days
-from offerlake.operators import facts, findings, normalise
+from offerlake.operators import checks, facts, findings, normalise
 from offerlake.operators.admission import repeat_history
 from offerlake.operators.audit import accepted_loads
 from offerlake.operators.runs import run_outcomes
@@ -16,7 +16,7 @@ from offerlake.queries import gold, landing, market, quality, runs, silver, stre
 from offerlake.sources.dataset import TABLE_SCHEMAS, Dataset
 from offerlake.sources.warehouse import Warehouse
 from tests.builders import arrow_table, day, evening
-from tests.support import rows, sample_dir
+from tests.support import rows, sample_dir, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,19 @@ def test_a_days_unmatched_names_are_matched_without_the_history(spark, data):
     )
 
 
+def test_the_gate_shuffles_headers_only_if_its_failures_are_too_many_to_send(spark, data):
+    def gate(broadcast_limit):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        flat = Dataset(session, data.path).silver("technologies", "salaries")
+        failing = checks.failure_rows(flat)
+        return rows(failing), shuffled_rows(failing, "url")
+
+    (sent, moved_if_sent), (joined, moved_if_joined) = gate("8k"), gate("-1")
+    assert sent == joined != []
+    assert moved_if_sent == 0 and moved_if_joined <= data.table("silver_offers").count()
+
+
 def test_a_runs_span_comes_from_the_same_pass_as_its_steps(data):
     text = plan(run_outcomes(data.table("run_events")))
     assert text.count("FileScan") == 2 and "Join" not in text
