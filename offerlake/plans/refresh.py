@@ -19,7 +19,7 @@ from offerlake.operators.landing import Landing, deliveries
 from offerlake.plans.gold import build_gold, run_gate_step
 from offerlake.plans.load import PortalLoadError, load_files
 from offerlake.plans.runs import DatedRuns
-from offerlake.plans.silver import mark_processed, rebuild_slices
+from offerlake.plans.silver import mark_processed, rebuild_changes
 from offerlake.portals import PORTALS
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.warehouse import Warehouse
@@ -109,7 +109,7 @@ def _rebuild(
 
     def normalise() -> None:
         with log.step("silver_offers"):
-            rebuild_slices(warehouse, loaded, {change.portal for change in in_bronze}, now)
+            rebuild_changes(warehouse, in_bronze, now)
 
     def mark() -> None:
         with log.step("mark_processed"):

@@ -21,6 +21,7 @@ from offerlake.operators.audit import (
 )
 from offerlake.operators.normalise import LINEAGE, accepted_rows, attribute_rows, nested_offers
 from offerlake.portals import PORTALS, RawTables, union_portals
+from offerlake.sources.changed_dates import Change
 from offerlake.sources.run_log import RunLog
 from offerlake.sources.scratch import materialize
 from offerlake.sources.warehouse import Warehouse
@@ -51,7 +52,20 @@ def rebuild_slices(
     An offer's attributes go with it, and a load that has no rows, or was superseded, is left with
     no offers. Offers in quarantine stay out, and leave that too once their raw row is gone.
     """
-    audit = warehouse.audit.read(days).where(F.col("portal").isin(*portals))
+    _rebuild_loads(warehouse, days, F.col("portal").isin(*portals), now)
+
+
+def rebuild_changes(warehouse: Warehouse, changes: Collection[Change], now: datetime) -> None:
+    """Like `rebuild_slices`, but each portal only on the dates that changed for it."""
+    is_changed = F.lit(False)
+    for portal in sorted({change.portal for change in changes}):
+        own = Days.of(change.offer_date for change in changes if change.portal == portal)
+        is_changed |= (F.col("portal") == portal) & own.contain("file_date")
+    _rebuild_loads(warehouse, Days.of(change.offer_date for change in changes), is_changed, now)
+
+
+def _rebuild_loads(warehouse: Warehouse, days: Days, is_wanted: Column, now: datetime) -> None:
+    audit = warehouse.audit.read(days).where(is_wanted)
     if raw := raw_rows_of(warehouse, audit):
         offers = nested_offers(accepted_rows(raw, accepted_loads(audit)), now)
         emptied = accepted_loads(own_loads(audit), (SUCCESS_EMPTY, SUPERSEDED))

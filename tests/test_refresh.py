@@ -5,7 +5,9 @@ from offerlake.operators.landing import Landing
 from offerlake.operators.runs import step_ledger
 from offerlake.plans.receive import take_over_loads
 from offerlake.plans.refresh import daily_refresh, refresh_changed_dates, refresh_summary
-from tests.builders import Delivery, day, nofluff_record
+from offerlake.plans.silver import build_silver, rebuild_changes
+from offerlake.sources.changed_dates import Change
+from tests.builders import Delivery, day, evening, nofluff_record
 from tests.support import Crash, crash_at_commit, rows, versions
 
 
@@ -69,3 +71,16 @@ def test_a_refresh_without_dates_builds_just_what_was_added(build, dimensions, w
         assert not any(folder.endswith("2026-01") for folder in table.unused_folders())
     built = versions(warehouse)
     assert refresh_changed_dates(warehouse, dimensions) == {} and versions(warehouse) == built
+
+
+def test_a_change_rebuilds_only_its_own_portal_on_its_own_date(build, warehouse):
+    for portal, ids in (("nofluff", (1, 2)), ("protocol", (3, 4))):
+        loads = ({"file_id": n, "portal": portal, "file_date": day(on)} for on, n in enumerate(ids))
+        warehouse.audit.append(build.audit(*loads))
+        warehouse.earlier_raw |= build.raw(portal, *({"source_file_id": n} for n in ids))
+    build_silver(warehouse, now=evening(1))
+    rebuild_changes(warehouse, [Change(day(0), "nofluff"), Change(day(1), "protocol")], evening(9))
+
+    built = dict(rows(warehouse.offers.read(), "bronze_file_id", "created_at"))
+    assert built == {1: evening(9), 2: evening(1), 3: evening(1), 4: evening(9)}
+    assert warehouse.offers.read().count() == 4
