@@ -24,7 +24,7 @@ from offerlake.plans.dashboard import publish_dashboard
 from offerlake.plans.dictionaries import seed_members
 from offerlake.plans.gold import build_gold
 from offerlake.plans.history import add_to_history
-from offerlake.plans.load import load_files
+from offerlake.plans.load import close_files, load_files
 from offerlake.plans.receive import receive_deliveries
 from offerlake.plans.refresh import daily_refresh, refresh_changed_dates, refresh_summary
 from offerlake.plans.release import release_blocked_dates, restore_offers
@@ -190,6 +190,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         raise JobFailed(f"Could not compact: {', '.join(failed)}")
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the verdicts on old files final, and stop keeping their received records."""
+    warehouse, days = _warehouse(spark, args), Days.between(last=args.until)
+    with _run(warehouse, days) as log:
+        close_files(warehouse, days, log)
+
+
 def _sizes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the storage in use per table and layer, and what replaced folders still take up."""
     tables = _warehouse(spark, args).tables
@@ -311,6 +318,9 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("deliveries", help="the folder that holds the YYYYMMDD folders")
     add("report", _report, warehouse, days, output)
     add("compact", _compact, warehouse)
+    add("close", _close, warehouse).add_argument(
+        "--until", **day, required=True, help="the last file date to close"
+    )
     add("sizes", _sizes, warehouse)
     add("unused", _unused, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")

@@ -46,7 +46,7 @@ class _Backlog:
     """The files that a load deals with, and the `audit` rows of the warehouse's own loads by id.
 
     `pending` files are current and not loaded. `replaced` ones are all others of the days that are
-    pending or lose a load. `later` ones are loaded and stay, but arrived after one of those.
+    pending or lose a load. `later` ones are loaded and not closed, and arrived after one of those.
     """
 
     pending: list[ReceivedFile]
@@ -55,7 +55,8 @@ class _Backlog:
     audit: dict[int, Row]
 
     @staticmethod
-    def of(received: list[ReceivedFile], audit: dict[int, Row]) -> _Backlog:
+    def of(warehouse: Warehouse, received: list[ReceivedFile]) -> _Backlog:
+        audit = {load.file_id: load for load in own_loads(warehouse.audit.read()).collect()}
         current = current_files(received)
         ids = {file.file_id for file in current.values()}
         loaded = {key: _as_file(load) for key, load in audit.items() if load.status != SUPERSEDED}
@@ -67,7 +68,8 @@ class _Backlog:
 
         latest_first = sorted(pending + replaced, key=lambda file: file.turn, reverse=True)
         first_turn = {file.portal: file.turn for file in latest_first}
-        staying = (loaded[key] for key in ids & loaded.keys() if audit[key].status != ERROR)
+        kept = {file.file_id for file in current.values() if not file.is_closed}
+        staying = (loaded[key] for key in kept & loaded.keys() if audit[key].status != ERROR)
         later = [file for file in staying if file.turn > first_turn.get(file.portal, file.turn)]
         return _Backlog(pending, replaced, later, audit)
 
@@ -104,9 +106,7 @@ def load_files(
     """
     log = log or warehouse.start_run()
     with log.step("judge_records") as step:
-        received = keep_deliveries(warehouse, landing, days, portals)
-        loads = own_loads(warehouse.audit.read()).collect()
-        backlog = _Backlog.of(received, {load.file_id: load for load in loads})
+        backlog = _Backlog.of(warehouse, keep_deliveries(warehouse, landing, days, portals))
         if not backlog.pending and not backlog.replaced:
             step.skip()
             return
@@ -137,6 +137,32 @@ def load_files(
     run_together(warehouse.spark, load_portal, portals)
 
 
+def close_files(warehouse: Warehouse, days: Days, log: RunLog | None = None) -> None:
+    """Stop keeping the received records of those days' files, and make their verdicts final.
+
+    Bronze and the audit log stay as they are, and the files are still known if they come again. A
+    closed day can still be redelivered, and open files then gain and lose rows as usual. Closed
+    ones do not: an offer that only they had skipped as a repeat of the replaced file is gone.
+
+    Files that an unfinished load needs stay open, and fail the step. The others are marked before
+    their records are given up, so a stop in between costs only space until the next call.
+    """
+    log = log or warehouse.start_run()
+    with log.step("close_files") as step:
+        files, records = warehouse.received_files, warehouse.received_records
+        backlog = _Backlog.of(warehouse, [ReceivedFile(*row) for row in files.read().collect()])
+        unfinished = backlog.pending + backlog.replaced + backlog.later
+        needed = [file for file in unfinished if days.touches(str(file.file_date))]
+        is_settled = days.contain("file_date") & ~is_among("file_id", (f.file_id for f in needed))
+
+        is_closing = is_settled & F.expr("is_closed IS NOT TRUE")
+        closed = files.read(days).where(is_closing).withColumn("is_closed", F.lit(True))
+        files.replace_where(closed, is_closing, days)
+        records.replace_where(records.read_folders([]), is_settled, days)
+        if names := sorted({file.file_name for file in needed}):
+            step.fail(f"left open for an unfinished load: {', '.join(names)}")
+
+
 def loaded_records(warehouse: Warehouse, portal: str) -> DataFrame:
     """The records that the warehouse has loaded for a portal, each with its file."""
     loads = warehouse.audit.read().selectExpr("file_id AS source_file_id", "file_name", "file_date")
@@ -148,7 +174,8 @@ def loaded_records(warehouse: Warehouse, portal: str) -> DataFrame:
 def stored_verdicts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """What became of those landing records whose files were received: `verdict` and `bronze_rows`.
 
-    This reads what is stored and judges nothing. A replaced file's records are SUPERSEDED.
+    This reads what is stored and judges nothing. A replaced file's records are SUPERSEDED. Of a
+    closed file it is no longer known why a record was skipped, and all such count as repeats.
     """
     files = warehouse.received_files.read()
     current = selected_files(files).selectExpr("file_id", "true AS is_current")
@@ -196,7 +223,9 @@ def _changes(warehouse: Warehouse, backlog: _Backlog, unreadable: set[int]) -> D
     judged, stored = records_of(warehouse, readable), _stored(warehouse, unsettled)
     if backlog.later:
         # Offers are judged apart, so a later record can only be affected through its own id.
-        ids = materialize(records_of(warehouse, unsettled).select(OFFER).distinct())
+        # Of a closed file only the stored ids are left, and no others made a record a repeat.
+        ids = records_of(warehouse, unsettled).select(OFFER).union(stored.select(OFFER))
+        ids = materialize(ids.distinct())
         judged = judged.unionByName(records_of(warehouse, backlog.later).join(ids, OFFER, "semi"))
         stored = stored.unionByName(_stored(warehouse, backlog.later).join(ids, OFFER, "semi"))
 

@@ -2,7 +2,7 @@
 
 A record that is skipped as a repeat today is needed after all if the file that stored its offer
 is replaced tomorrow. So all records of a file are kept as they came, in `received_records`, and
-loading works from there. The delivered file is not needed again.
+loading works from there, until `load.close_files`. The delivered file is not needed again.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from offerlake.sources.warehouse import Warehouse
 
 
 class ReceivedFile(NamedTuple):
-    """A row of `received_files`: the latest content that was delivered under a name."""
+    """A row of `received_files`: the latest content that was delivered under a name.
+
+    Once it `is_closed`, its records are no longer kept and their verdicts are final.
+    """
 
     file_id: int
     file_name: str
@@ -39,6 +42,7 @@ class ReceivedFile(NamedTuple):
     delivery_digest: int
     records: int = 0
     stamp: str | None = None
+    is_closed: bool = False
 
     @property
     def day(self) -> tuple[str, date]:

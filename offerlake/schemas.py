@@ -10,7 +10,7 @@ LANDING_RECORDS = "record_id bigint, file_name string, body string"
 QUARANTINED_FILES = f"{LANDING_FILES}, portal string, file_date date, path string"
 RECEIVED_FILES = """
     file_id bigint, file_name string, portal string, file_date date, arrived_at timestamp_ntz,
-    delivery_digest bigint, records bigint, stamp string
+    delivery_digest bigint, records bigint, stamp string, is_closed boolean
 """
 RECEIVED_RECORDS = """
     file_id bigint, file_name string, portal string, file_date date, arrived_at timestamp_ntz,

@@ -4,6 +4,7 @@ import re
 import pytest
 
 from offerlake import cli
+from offerlake.plans.load import load_files
 from tests.builders import MEMBERS, Delivery, day, nofluff_record
 from tests.support import rows, sample_dir
 
@@ -61,6 +62,15 @@ def test_from_delivered_files_to_facts_and_reports(warehouse, tmp_path, capsys):
     assert cli.main(["suggest", warehouse.root]) == 0
 
 
+def test_closing_leaves_the_received_records_to_retention(build, warehouse):
+    load_files(warehouse, build.landing(Delivery("nofluff", 0, [nofluff_record("a")])))
+    folders = warehouse.received_records.folders()
+    assert cli.main(["close", warehouse.root, "--until", "2026-01-01"]) == 0
+    assert warehouse.received_records.folders() == []
+    assert warehouse.received_records.unused_folders() == folders != []
+    assert rows(warehouse.bronze["nofluff"].read(), "offer_id") == [("a",)]
+
+
 def test_the_history_keeps_an_edit_that_bronze_would_skip(spark, tmp_path):
     for on, title in enumerate(["Junior", "Senior"]):
         Delivery("nofluff", on, [nofluff_record("a", job_title=title)]).write_under(tmp_path)

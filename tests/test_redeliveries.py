@@ -4,11 +4,12 @@ import random
 
 import pytest
 
-from offerlake.plans.load import PortalLoadError, load_files, loaded_records
+from offerlake.days import ALL_DAYS, Days
+from offerlake.plans.load import PortalLoadError, close_files, load_files, loaded_records
 from offerlake.plans.refresh import daily_refresh
 from offerlake.sources.changed_dates import Change
 from tests.builders import Delivery, day, nofluff_record
-from tests.support import crash_at_commit, rows, versions
+from tests.support import Crash, crash_at_commit, rows, versions
 
 AUDITED = "file_name", "records_total", "records_inserted", "status"
 
@@ -84,3 +85,31 @@ def test_a_corrected_file_flips_a_chain_of_verdicts_up_to_gold(build, dimensions
         (day(20), "a"),
     ]
     assert not any(folder.endswith("2026-04") for folder in warehouse.offers.unused_folders())
+
+
+def test_closed_files_keep_their_rows_while_open_ones_are_judged_again(build, warehouse):
+    def kept():
+        return [on for (on,) in rows(warehouse.received_records.read(), "file_date")]
+
+    files = [delivery(0, "ab"), delivery(1, "abc"), delivery(2, "acd")]
+    load_files(warehouse, build.landing(*files))
+    with pytest.raises(Crash), crash_at_commit("received_records"):
+        close_files(warehouse, Days.between(last=day(1)))
+    close_files(warehouse, Days.between(last=day(1)))
+    assert kept() == [day(2)] * 3 and loaded(warehouse) == one_by_one(files)
+
+    closed = versions(warehouse)
+    load_files(warehouse, build.landing(*files))
+    assert versions(warehouse) == closed
+
+    corrected, log = delivery(0, "cz", arrives=3, time="190000"), warehouse.start_run()
+    with pytest.raises(PortalLoadError), crash_at_commit("audit_file_log"):
+        load_files(warehouse, build.landing(corrected))
+    close_files(warehouse, ALL_DAYS, log)
+    assert log.failed_steps == ["close_files"] and kept() == [day(0)] * 2 + [day(2)] * 3
+
+    load_files(warehouse, build.landing())
+    # The closed second day stands by what it had stored, so its skipped "b" is not brought back.
+    bronze, audit = loaded(warehouse)
+    assert bronze == one_by_one([corrected, delivery(1, "c"), files[2]])[0]
+    assert [load[1:3] for load in audit] == [(2, 1), (3, 1), (3, 2)]
