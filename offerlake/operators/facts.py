@@ -8,6 +8,7 @@ number of offers.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ IS_LATE = "date(created_at) > offer_date"
 COUNTS = ("total_offers", "offer_count")
 MEDIANS = ("salary_min_median", "salary_max_median")
 
+# About this many offers and mentions go to one task when they are linked to members.
+ROWS_PER_TASK = 500_000
+
 _PERIOD_IDS = {"day": "d_date_id", "month": "year * 100 + month", "year": "year"}
 
 
@@ -101,16 +105,15 @@ def day_salaries(silver: Silver, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def offer_members(silver: Silver, dimensions: Dimensions) -> DataFrame:
+def offer_members(
+    silver: Silver, dimensions: Dimensions, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """The bridge from offers to dimensions: one row per offer and member that its texts mean."""
     offers = dimensions.with_members(silver.offers, *OFFER_LISTS)
     ids = F.concat(*(f"{dimension}_ids" for dimension in OFFER_LISTS))
     links = [offers.select("offer_id", F.explode(ids))]
     for kind, dimension in (("technologies", "technology"), ("benefits", "benefit")):
-        name = f"{dimension}_name"
-        spellings = dimensions.spellings(silver.child_table(kind), name, dimension)
-        mentions = silver.children(kind).join(spellings, name)
-        links.append(mentions.select("offer_id", f"d_{dimension}_id").distinct())
+        links.append(_mentioned_members(silver, dimensions, kind, dimension, rows_per_task))
     return (
         union_all(rows.toDF("offer_id", "member_id") for rows in links)
         .join(dimensions.members, "member_id")
@@ -182,6 +185,27 @@ def period_changes(before: DataFrame, after: DataFrame, grain: Grain) -> DataFra
     )
 
 
+def _mentioned_members(
+    silver: Silver, dimensions: Dimensions, kind: str, dimension: str, rows_per_task: int
+) -> DataFrame:
+    """The distinct pairs of an offer and a member that one of its mentions of a kind means.
+
+    Spark sizes tasks by compressed bytes, and ids compress so well that one task would have to
+    hold millions of pairs. So the number of tasks is set here, by the number of rows.
+    """
+    name, mentions = f"{dimension}_name", silver.child_table(kind)
+    offers = silver.offers.select("offer_id")
+    needed = ceil(mentions.select("offer_id").union(offers).count() / rows_per_task)
+    tasks = max(needed, offers.sparkSession.sparkContext.defaultParallelism)
+
+    matched = mentions.join(dimensions.spellings(mentions, name, dimension), name)
+    pairs = matched.select("offer_id", f"d_{dimension}_id")
+    pairs = pairs.repartition(tasks, "offer_id").distinct()
+    if kind not in silver.child_tables:
+        return pairs
+    return pairs.join(offers.repartition(tasks, "offer_id").hint("merge"), "offer_id", "left_semi")
+
+
 def _profiles(offers: DataFrame, *more_lists: str) -> DataFrame:
     """A day's offers counted by the lists that place them, so that equal ones are matched once."""
     lists = "specs", "levels", "modes", "contracts", *more_lists

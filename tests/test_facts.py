@@ -1,3 +1,7 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from offerlake.analytics.pay import salary_outliers
 from offerlake.operators import facts
 from tests.builders import ID, mention, offer, salary
@@ -68,3 +72,17 @@ def test_pay_exactly_on_an_outlier_limit_is_not_flagged(build):
     salaries = [salary(1, amount, period="ANNUALLY", contract_type=None) for amount in amounts]
     outliers = salary_outliers(build.silver([offer(1)], salaries=salaries))
     assert rows(outliers, "salary_id", "reason") == [(1, "LOW"), (7, "HIGH")]
+
+
+def test_no_task_links_more_mentions_than_its_share(build, dimensions):
+    ids, names = range(1_500), ("SQL", "sql", "PostgreSQL")
+    silver = build.silver(
+        [offer(number, benefits=["Multisport", "multisport"]) for number in ids],
+        [mention(number, name) for number in (*ids, -1, None) for name in names],
+    )
+    links = facts.offer_members(silver, dimensions, rows_per_task=300)
+    placed = rows(links.select("offer_id", "member_name", "dim_name", F.spark_partition_id()))
+    mentioned = [link for link in placed if link[2] in ("technology", "benefit")]
+    members = "PostgreSQL", "SQL", "Sport"
+    assert [link[:2] for link in mentioned] == [(key, name) for key in ids for name in members]
+    assert max(Counter(task for *_, task in mentioned).values()) <= 300
