@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,15 +29,18 @@ def literal_list(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def count_at_most(numbers: Sequence[int], value: Column) -> Column:
-    """How many of some sorted integers do not exceed a value, by binary search; 0 for null."""
-    listed = literal_list(numbers, "long")
-    steps = [2**power for power in reversed(range(len(numbers).bit_length()))]
+def with_count_at_most(rows: DataFrame, name: str, numbers: Sequence[int], value: str) -> DataFrame:
+    """Add `name`: how many of some sorted integers do not exceed the column `value`; 0 for null.
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(listed, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(literal_list(steps, "int"), F.lit(0), advance)
+    Each step of the binary search is a projection, as Spark compiles those but interprets lambdas.
+    """
+    listed, count = literal_list(numbers, "long"), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(len(numbers).bit_length())):
+        further = count + 2**power
+        is_reached = F.get(listed, further - 1) <= F.col(value)
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(count))
+    return rows
 
 
 def literal_map(mapping: Mapping) -> Column:

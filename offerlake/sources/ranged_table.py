@@ -10,13 +10,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.lists import count_at_most, literal_list
+from offerlake.functions.lists import literal_list, with_count_at_most
 from offerlake.sources.stored_table import PERIOD, UNDATED, StoredTable, period_of
 
 PART_ROWS = 200_000
 
 # Parts are cut by a sample of this many rows each, which gets their sizes right to about an eighth.
 _SAMPLED_PER_PART = 64
+# Rows that would make no more files per full part than this from where they lie need no shuffle.
+_FILES_PER_PART = 3
 
 
 class RangedTable(StoredTable):
@@ -25,6 +27,7 @@ class RangedTable(StoredTable):
     A merge opens only the parts whose range has one of its ids, and rewrites only those that hold
     one. Its cost therefore follows the change and not the table, however the ids are distributed.
     Rows are read twice when they are written: once for their keys alone, to cut the ranges.
+    They are shuffled only if the ids of a part lie scattered over the tasks.
     """
 
     def __init__(
@@ -42,8 +45,8 @@ class RangedTable(StoredTable):
         ranges = {folder: _id_range(folder) for folder in folders}
         # The ends of all ranges divide the ids into stretches, which are told by their number.
         edges = sorted({end for low, high in ranges.values() for end in (low, high + 1)} - {2**63})
-        stretches = keys.select(count_at_most(edges, F.col(self.key))).distinct()
-        wanted = sorted(number for (number,) in stretches.collect())
+        stretches = with_count_at_most(keys, "_stretch", edges, self.key).select("_stretch")
+        wanted = sorted(number for (number,) in stretches.distinct().collect())
 
         def is_wanted(low: int, high: int) -> bool:
             first, last = bisect_right(edges, low), bisect_right(edges, high)
@@ -54,18 +57,34 @@ class RangedTable(StoredTable):
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         step = min(_SAMPLED_PER_PART, self.part_rows)
         drawn = F.when(F.rand(0) < step / self.part_rows, F.col(self.key)).alias("drawn")
-        summary = F.min(self.key), F.max(self.key), F.sort_array(F.collect_list("drawn"))
-        lowest, highest, sample = rows.select(self.key, drawn).agg(*summary).first()
-        if lowest is None:
+        tasks = (
+            rows.select(self.key, drawn, F.spark_partition_id().alias("task"))
+            .groupBy("task")
+            .agg(
+                F.min(self.key).alias("low"),
+                F.max(self.key).alias("high"),
+                F.collect_list("drawn").alias("sample"),
+            )
+            .where("low IS NOT NULL")
+            .collect()
+        )
+        if not tasks:
             return rows.withColumn(PERIOD, F.lit(UNDATED))
+        lowest, highest = min(task.low for task in tasks), max(task.high for task in tasks)
+        sample = sorted(key for task in tasks for key in task.sample)
 
         # An id that fills half a part gets one to itself, so that its neighbours do not move it.
         large = [key for key, count in Counter(sample).items() if count > max(step // 2, 1)]
         after_large = (key + 1 for key in large if key < highest)
         starts = sorted({lowest, *sample[step::step], *large, *after_large})
         names = [f"ids_{low}_{after - 1}" for low, after in pairwise([*starts, highest + 1])]
-        part = literal_list([UNDATED, *names], "string")[count_at_most(starts, F.col(self.key))]
-        return rows.withColumn(PERIOD, part).hint("rebalance", PERIOD)
+        parts = with_count_at_most(rows, "_part", starts, self.key)
+        files = sum(bisect_right(starts, t.high) - bisect_right(starts, t.low) + 1 for t in tasks)
+        if files > _FILES_PER_PART * (len(sample) // step):
+            parts = parts.hint("rebalance", "_part")
+        # Names are added last, as one can be longer than the rest of its row.
+        name = literal_list([UNDATED, *names], "string")[F.col("_part")]
+        return parts.withColumn(PERIOD, name).drop("_part")
 
 
 def _id_range(folder: str) -> tuple[int, int]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
 from offerlake.days import Days
+from offerlake.frames import run_together
 from offerlake.operators.silver import Silver
 from offerlake.sources.ranged_table import RangedTable
-from offerlake.sources.stored_table import StoredTable
+from offerlake.sources.stored_table import DailyTable, StoredTable
 
 
 @dataclass(frozen=True)
@@ -23,13 +24,16 @@ class StoredSilver:
 
     @classmethod
     def flat(cls, spark: SparkSession, root: str) -> StoredSilver:
-        """Silver under `root`, with technologies and salaries in child tables."""
+        """Silver under `root`, with technologies and salaries in child tables.
+
+        Offers are kept by day: a few scattered days touch every month, and so would rewrite all.
+        """
         kinds = {"technologies": schemas.SILVER_TECHNOLOGIES, "salaries": schemas.SILVER_SALARIES}
         children = {
             kind: RangedTable(spark, f"{root}/{kind}", schema, "offer_id")
             for kind, schema in kinds.items()
         }
-        offers = StoredTable(spark, f"{root}/offers", schemas.SILVER_OFFERS, "offer_date")
+        offers = DailyTable(spark, f"{root}/offers", schemas.SILVER_OFFERS, "offer_date")
         return cls(offers, children)
 
     @property
@@ -38,6 +42,14 @@ class StoredSilver:
         return {"offers": self.offers, **self.child_tables}
 
     def read(self, days: Days | None = None) -> Silver:
-        """The offers of all days or of some, with their attributes."""
-        children = {kind: table.read() for kind, table in self.child_tables.items()}
-        return Silver(self.offers.read(days), children)
+        """The offers of all days or of some, with their attributes.
+
+        For some days, only the parts of the child tables that can hold their offers are opened.
+        """
+        offers = self.offers.read(days)
+
+        def attributes(table: StoredTable) -> DataFrame:
+            return table.read() if days is None else table.read_folders(table.folders_for(offers))
+
+        children = run_together(offers.sparkSession, attributes, self.child_tables.values())
+        return Silver(offers, dict(zip(self.child_tables, children)))

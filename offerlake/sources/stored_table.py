@@ -36,6 +36,11 @@ VERSIONS = "_versions"
 SCHEMA_FOLDER = f"{WRITE}=0-schema/{PERIOD}={UNDATED}"
 _PERIOD_WIDTHS = {"year": len("YYYY"), "month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 
+# Rows that would make no more files per day than this from where they lie need no shuffle.
+_FILES_PER_DAY = 1.5
+# Nor do rows whose files would have this many rows on average.
+_ROWS_PER_FILE = 10_000
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -224,10 +229,13 @@ class StoredTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Add each row's folder. Rows stay where they are, unless a task could open very many."""
-        period = f"left(string({self._date or 'NULL'}), {_PERIOD_WIDTHS[self._grain]})"
-        rows = rows.withColumn(PERIOD, F.expr(f"coalesce({period}, '{UNDATED}')"))
+        rows = self._with_period(rows)
         return rows.hint("rebalance", PERIOD) if self._grain == "day" else rows
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        period = f"left(string({self._date or 'NULL'}), {_PERIOD_WIDTHS[self._grain]})"
+        return rows.withColumn(PERIOD, F.expr(f"coalesce({period}, '{UNDATED}')"))
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{WRITE}={uuid4().hex}"
         rows.write.options(**WRITE_OPTIONS).partitionBy(PERIOD).parquet(f"{self.path}/{write}")
@@ -263,6 +271,24 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/{VERSIONS}")
 
 
+class DailyTable(StoredTable):
+    """A table of wide rows kept by day, which are shuffled only if their days lie scattered.
+
+    Rows are read twice when they are written: once for their dates alone, to see where those lie.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: str) -> None:
+        super().__init__(spark, path, schema, date, "day")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(F.spark_partition_id(), F.expr(self._date).alias("day")).count()
+        per_day = sizes.groupBy("day").agg(F.count("*").alias("files"), F.sum("count").alias("n"))
+        files, count = per_day.agg(F.avg("files"), F.avg("n")).first()
+        if files and files > max(_FILES_PER_DAY, count / _ROWS_PER_FILE):
+            return super()._laid_out(rows)
+        return self._with_period(rows)
+
+
 class SummaryTable(StoredTable):
     """A table of summaries that `fold` can merge in any order, such as counts or newest values.
 

@@ -1,9 +1,11 @@
 import random
+from unittest import mock
 
 import pytest
 
 from offerlake.plans.compaction import compact
 from offerlake.sources.ranged_table import RangedTable
+from offerlake.sources.stored_table import DailyTable
 from offerlake.sources.usage import period_sizes
 from tests.support import in_order, rows
 
@@ -38,3 +40,19 @@ def test_merges_agree_with_a_plain_list_and_compaction_joins_small_parts(spark,
     content, parts = rows(table.read()), period_sizes(table).count()
     compact(table)
     assert rows(table.read()) == content and period_sizes(table).count() <= parts - 2
+
+
+@pytest.mark.parametrize("is_scattered", [False, True])
+@pytest.mark.parametrize("by_day", [False, True])
+def test_only_scattered_rows_are_shuffled_into_their_folders(spark, tmp_path, by_day, is_scattered):
+    place = spark, str(tmp_path), "id long, day date"
+    table = DailyTable(*place, "day") if by_day else RangedTable(*place, "id", part_rows=50)
+    ids = spark.range(600, numPartitions=4)
+    given = ids.selectExpr("id * 151 % 600 AS id") if is_scattered else ids
+    given = given.selectExpr("id", "DATE'2026-01-01' + int(id div 50) AS day")
+    with mock.patch.object(table, "_write", wraps=table._write) as write:
+        table.append(given)
+    (written,) = write.call_args.args
+    assert ("Exchange" in written._jdf.queryExecution().executedPlan().toString()) == is_scattered
+    assert rows(table.read()) == rows(given)
+    assert len(table.read().inputFiles()) == len(table.folders()) == 12

@@ -1,6 +1,7 @@
 import pytest
 
-from offerlake.plans.gold import build_gold
+from offerlake.days import Days
+from offerlake.plans.gold import build_gold, run_gate
 from offerlake.plans.refresh import daily_refresh
 from offerlake.plans.release import release_blocked_dates, releases_per_period, restore_offers
 from offerlake.plans.silver import build_silver
@@ -46,6 +47,27 @@ def test_a_release_moves_each_offer_once_despite_stops(spark, build, dimensions,
     assert release() == {} and folders == [table.folders() for table in warehouse.tables.values()]
 
 
+def test_a_release_leaves_the_rest_of_a_month_alone(spark, build, dimensions, warehouse):
+    given = build.silver(
+        [offer(1), offer(2, 1), offer(3, 1, modes=["?"]), offer(4, 2)],
+        [mention(number, "SQL") for number in (1, 2, 3, 4)],
+    )
+    silver, quarantine = (StoredSilver.flat(spark, f"{warehouse.root}/{n}") for n in ("in", "out"))
+    silver.child_tables["technologies"].part_rows = 1
+    for name, content in {"offers": given.offers, **given.child_tables}.items():
+        silver.tables[name].append(content)
+    run_gate(warehouse, silver.read())
+    before = set(silver.offers.folders())
+
+    verdicts = release_blocked_dates(warehouse, dimensions, silver=silver, quarantine=quarantine)
+
+    assert verdicts == {day(1): True}
+    rewritten = silver.offers.read_folders(sorted(set(silver.offers.folders()) - before))
+    assert rows(rewritten, "offer_id") == [(2,)]
+    assert rows(silver.read(Days.of([day(1)])).child_table("technologies"), "offer_id") == [(2,)]
+    assert rows(silver.read().children("technologies"), "offer_id") == [(1,), (2,), (4,)]
+
+
 def test_offers_stay_in_quarantine_until_they_are_restored_or_gone(build, dimensions, warehouse):
     def paid_in(currency):
         return nofluff_record(currency, salary_info=[f"5 000 {currency} (B2B) miesięcznie"])
